@@ -1,0 +1,54 @@
+"""Invoice aging buckets.
+
+An invoice falls in the first bucket that matches: status exactly 'Paid'
+(case and spaces matter; NULL does not match) gives the settled label;
+due on or after the as-of date gives 'Current'; otherwise the days late
+(as_of - due_date, whole days) pick '1-30 days', '31-60 days', '61-90 days'
+or '90+ days'. An unpaid invoice without a due date is '90+ days'.
+Status is the current one, so moving ``as_of`` moves the clock but is not a
+historical balance.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Bucket labels in report order; the settled label ('Paid' for payables,
+# 'Collected' for receivables) comes last.
+OPEN_BUCKETS = ("Current", "1-30 days", "31-60 days", "61-90 days", "90+ days")
+
+
+def _col(c) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def _date(as_of) -> Column:
+    if isinstance(as_of, (dt.date, str)):
+        return F.lit(as_of).cast("date") if isinstance(as_of, str) else F.lit(as_of)
+    return as_of
+
+
+def days_late(due_date, as_of) -> Column:
+    """Whole days from due date to as-of date; negative when not yet due."""
+    return F.datediff(_date(as_of), _col(due_date))
+
+
+def aging_bucket(status, due_date, as_of, settled_label: str = "Paid") -> Column:
+    late = days_late(due_date, as_of)
+    return (F.when(_col(status) == F.lit("Paid"), F.lit(settled_label))
+            .when(_col(due_date) >= _date(as_of), F.lit("Current"))
+            .when(late <= 30, F.lit("1-30 days"))
+            .when(late <= 60, F.lit("31-60 days"))
+            .when(late <= 90, F.lit("61-90 days"))
+            .otherwise(F.lit("90+ days")))
+
+
+def bucket_rank(bucket) -> Column:
+    """Position of a bucket in report order (the settled bucket last)."""
+    expr = F.lit(len(OPEN_BUCKETS))
+    for rank, label in reversed(list(enumerate(OPEN_BUCKETS))):
+        expr = F.when(_col(bucket) == label, F.lit(rank)).otherwise(expr)
+    return expr
