@@ -17,6 +17,12 @@ from finlake.operators import budget as B
 from finlake.operators import digests as DG
 from finlake.operators import expenses as EX
 from finlake.operators import ledger as GL
+from finlake.operators import quality as QA
+from finlake.operators import questions as QN
+from finlake.plans import answering as QA_PLAN
+from finlake.plans import load as LD
+from finlake.schemas import FINANCE_TABLES
+from finlake.session import run_dir
 from finlake.sources.extracts import read_extract
 
 # Defaults of the scheduled runs: the dashboard's fiscal year and the close
@@ -219,3 +225,124 @@ def ar_digest(spark, root, k: int = 50):
 
 def expense_digest(spark, root, k: int = 50):
     return DG.expense_digest(_read(spark, root, "expense_claims"), k)
+
+
+# --- loading and data quality -----------------------------------------------
+
+def _load_one(spark, root, table, warehouse=None, strict=False):
+    warehouse = warehouse or run_dir(spark, "warehouse")
+    result = LD.load_table(_read(spark, root, table), table, f"{warehouse}/{table}",
+                           f"{warehouse}/_quarantine/{table}", strict=strict)
+    return spark.read.parquet(result.target)
+
+
+def ledger_load(spark, root, warehouse: str | None = None, strict: bool = False):
+    return _load_one(spark, root, "general_ledger", warehouse, strict)
+
+
+def payables_load(spark, root, warehouse: str | None = None, strict: bool = False):
+    return _load_one(spark, root, "accounts_payable", warehouse, strict)
+
+
+def receivables_load(spark, root, warehouse: str | None = None, strict: bool = False):
+    return _load_one(spark, root, "accounts_receivable", warehouse, strict)
+
+
+def budget_load(spark, root, warehouse: str | None = None, strict: bool = False):
+    return _load_one(spark, root, "budget_forecast", warehouse, strict)
+
+
+def claims_load(spark, root, warehouse: str | None = None, strict: bool = False):
+    return _load_one(spark, root, "expense_claims", warehouse, strict)
+
+
+def finance_tables_load(spark, root, warehouse: str | None = None, strict: bool = False):
+    warehouse = warehouse or run_dir(spark, "warehouse")
+    extracts = {t: _read(spark, root, t) for t in FINANCE_TABLES}
+    results = LD.load_finance_tables(spark, extracts, _read(spark, root, "app_users"),
+                                     warehouse, strict=strict)
+    return LD.load_report(spark, results)
+
+
+def admin_account_seed(spark, root, warehouse: str | None = None, admin: dict | None = None):
+    target = f"{warehouse or run_dir(spark, 'warehouse')}/app_users"
+    LD.seed_admin(spark, _read(spark, root, "app_users"), target, admin)
+    return spark.read.parquet(target)
+
+
+def constraint_violation_report(spark, root):
+    parts = [QA.violation_counts(_read(spark, root, t), t) for t in FINANCE_TABLES]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+def catalog_profile(spark, root):
+    return QA.catalog_profile({t: _read(spark, root, t) for t in FINANCE_TABLES})
+
+
+def null_token_cleanup(spark, root, tokens=("", "NaT")):
+    return QA.normalize_nulls(_read(spark, root, "accounts_payable"), tokens)
+
+
+def duplicate_invoice_ids(spark, root):
+    return QA.duplicate_keys(_read(spark, root, "accounts_payable"), ["ap_id"])
+
+
+def gl_duplicate_lines(spark, root):
+    return QA.duplicate_keys(_read(spark, root, "general_ledger"), ["gl_id"])
+
+
+def budget_duplicate_rows(spark, root):
+    return QA.duplicate_keys(_read(spark, root, "budget_forecast"),
+                             ["fiscal_year", "dept", "quarter"], {"budget_sum": "budget_usd"})
+
+
+def orphan_user_references(spark, root):
+    return QA.orphan_user_references(_read(spark, root, "api_key_changes"),
+                                     _read(spark, root, "questions"),
+                                     _read(spark, root, "app_users"))
+
+
+# --- questions --------------------------------------------------------------
+
+def _finance(spark, root):
+    return {t: _read(spark, root, t) for t in FINANCE_TABLES}
+
+
+def screen_questions(spark, root):
+    return QN.screen_questions(_read(spark, root, "questions"))
+
+
+def check_table_selection(spark, root):
+    return QN.check_table_selection(_read(spark, root, "questions"))
+
+
+def build_context(spark, root, names=FINANCE_TABLES):
+    return QN.build_context(spark, _finance(spark, root), names)
+
+
+def fallback_summary(spark, root):
+    work = run_dir(spark, "answers")
+    context = QA_PLAN.write_context(spark, _finance(spark, root), f"{work}/context")
+    return QN.fallback_summary(_read(spark, root, "questions"), context)
+
+
+def question_answering_fallback(spark, root, log_path: str | None = None,
+                                store_label: str = QN.DEFAULT_STORE_LABEL):
+    work = run_dir(spark, "answers")
+    return QA_PLAN.answer_and_audit(spark, _read(spark, root, "questions"), _finance(spark, root),
+                                    work, log_path or f"{work}/query_audit_log", store_label)
+
+
+def audit_log_append(spark, root, log_path: str | None = None):
+    work = run_dir(spark, "answers")
+    log_path = log_path or f"{work}/query_audit_log"
+    QA_PLAN.answer_and_audit(spark, _read(spark, root, "questions"), _finance(spark, root),
+                             work, log_path)
+    return spark.read.parquet(log_path)
+
+
+def question_activity_by_user_day(spark, root):
+    return QN.activity_by_user_day(_read(spark, root, "questions"))
