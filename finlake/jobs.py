@@ -18,7 +18,9 @@ from finlake.operators import digests as DG
 from finlake.operators import expenses as EX
 from finlake.operators import ledger as GL
 from finlake.operators import quality as QA
+from finlake.operators import keys as KY
 from finlake.operators import questions as QN
+from finlake.plans import keys as KY_PLAN
 from finlake.plans import answering as QA_PLAN
 from finlake.plans import load as LD
 from finlake.schemas import FINANCE_TABLES
@@ -346,3 +348,44 @@ def audit_log_append(spark, root, log_path: str | None = None):
 
 def question_activity_by_user_day(spark, root):
     return QN.activity_by_user_day(_read(spark, root, "questions"))
+
+
+# --- provider keys and accounts ---------------------------------------------
+
+def key_secret(spark, secret: str | None = None) -> str:
+    """The key-encryption secret: the argument, else ``spark.finlake.key_secret``.
+
+    Local sessions without one use a fixed development secret; clusters must
+    set it.
+    """
+    secret = secret or spark.conf.get("spark.finlake.key_secret", None)
+    if secret:
+        return secret
+    if spark.sparkContext.master.startswith("local"):
+        return "finlake-local-development-secret"
+    raise RuntimeError("set spark.finlake.key_secret or pass a secret")
+
+
+def validate_key_records(spark, root):
+    return KY.validate_key_records(_read(spark, root, "api_key_changes"))
+
+
+def api_key_settings_sync(spark, root, secret: str | None = None, table_dir: str | None = None):
+    return KY_PLAN.sync_key_table(spark, _read(spark, root, "api_key_changes"),
+                                  _read(spark, root, "app_users"), key_secret(spark, secret),
+                                  table_dir or run_dir(spark, "api_keys"))
+
+
+def api_key_listing(spark, root, secret: str | None = None, listing_secret: str | None = None,
+                    table_dir: str | None = None):
+    state = api_key_settings_sync(spark, root, secret, table_dir)
+    return KY.key_listing(state, key_secret(spark, listing_secret or secret))
+
+
+def question_user_keys(spark, root):
+    checked = KY.checked_changes(_read(spark, root, "api_key_changes"), _read(spark, root, "app_users"))
+    return KY.question_user_keys(_read(spark, root, "questions"), KY.applied_changes(checked))
+
+
+def normalize_emails(spark, root):
+    return KY.normalize_emails(_read(spark, root, "app_users"))
