@@ -23,6 +23,8 @@ from finlake.operators import questions as QN
 from finlake.plans import keys as KY_PLAN
 from finlake.plans import answering as QA_PLAN
 from finlake.plans import load as LD
+from finlake.plans import models as MD
+from finlake.plans import sql as SQ
 from finlake.schemas import FINANCE_TABLES
 from finlake.session import run_dir
 from finlake.sources.extracts import read_extract
@@ -389,3 +391,46 @@ def question_user_keys(spark, root):
 
 def normalize_emails(spark, root):
     return KY.normalize_emails(_read(spark, root, "app_users"))
+
+
+# --- prompts, hosted models and ad-hoc SQL ----------------------------------
+
+def build_prompts(spark, root):
+    work = run_dir(spark, "prompts")
+    context = QA_PLAN.write_context(spark, _finance(spark, root), f"{work}/context")
+    accepted = QN.screen_and_resolve(_read(spark, root, "questions").dropDuplicates(["question_id"])) \
+        .filter("accepted")
+    return QN.build_prompts(accepted, context).select("question_id", "user_id", "tables", "messages")
+
+
+def question_answering_with_models(spark, root, responders=None, server_keys=None,
+                                   secret: str | None = None, log_path: str | None = None):
+    """Answer through the caller's responders (none by default: data summaries only)."""
+    work = run_dir(spark, "model_answers")
+    secret = key_secret(spark, secret)
+    state = KY_PLAN.sync_key_table(spark, _read(spark, root, "api_key_changes"),
+                                   _read(spark, root, "app_users"), secret, f"{work}/api_keys")
+    context = QA_PLAN.write_context(spark, _finance(spark, root), f"{work}/context")
+    answers = QN.answer_questions(_read(spark, root, "questions"), context)
+    accepted = QN.build_prompts(answers.filter("accepted"), context)
+    prompts = MD.user_keys(accepted, state, secret)
+    answered = MD.answer_with_models(prompts, responders, server_keys)
+    answered.write.mode("overwrite").parquet(f"{work}/answers")
+    written = spark.read.parquet(f"{work}/answers")
+    audit_input = written.join(answers.select("question_id", "accepted", "clean_text", "tables"),
+                               "question_id", "inner")
+    QA_PLAN.append_audit(spark, audit_input, log_path or f"{work}/query_audit_log")
+    return written
+
+
+# A caller's query run by the read-only SQL job when none is given: actual and
+# budget spend by year and department with subtotals.
+DEFAULT_SQL = """
+SELECT fiscal_year, dept, sum(actual_usd) AS actual_usd, sum(budget_usd) AS budget_usd
+FROM budget_forecast
+GROUP BY ROLLUP (fiscal_year, dept)
+"""
+
+
+def read_only_sql(spark, root, sql: str = DEFAULT_SQL, args: dict | None = None):
+    return SQ.read_only_sql(spark, sql, _finance(spark, root), args)

@@ -30,6 +30,18 @@ NO_MODEL_NOTICE = "*No LLM API key configured. Showing raw data context.*"
 NO_DATA = "No data available."
 DATA_SUMMARY_SOURCE = "Data Summary (no LLM key)"
 DEFAULT_STORE_LABEL = "PostgreSQL Database"
+# Our instructions to the model: what the tables hold and how to answer.
+SYSTEM_PROMPT = (
+    "You are a financial planning and analysis assistant. The data you are given comes from "
+    "five tables: budget_forecast (budget, forecast and actual spend per department and "
+    "quarter), general_ledger (debit and credit totals per account and department), "
+    "accounts_payable (vendor invoices by status), accounts_receivable (customer invoices by "
+    "status) and expense_claims (employee claims by category and status).\n"
+    "Answer briefly, in two to four sentences unless asked for detail. Lead with the key "
+    "figures and what they mean. Write money with $ and thousands separators and variances "
+    "as percentages. Say plainly when a variance is unfavourable. Use only the data given; "
+    "if it does not answer the question, say so.")
+CONTEXT_HEADING = "Relevant financial data:"
 SAMPLE_ROWS = 5
 SAMPLE_WHEN_AT_MOST = 10
 AUDIT_SUMMARY_CHARS = 500
@@ -233,3 +245,21 @@ def activity_by_user_day(questions: DataFrame) -> DataFrame:
     joined = counts.join(used, ["user_id", "day"], "left")
     return joined.select("user_id", "day", "asked", "accepted", "rejected",
                          F.coalesce("tables_used", F.array().cast("array<string>")).alias("tables_used"))
+
+
+def build_prompts(questions: DataFrame, context: DataFrame, system: str = SYSTEM_PROMPT) -> DataFrame:
+    """Add ``messages``: a system message and a user message with the question and its data.
+
+    ``questions`` carries ``clean_text`` and resolved ``tables``. The user
+    message holds the question, then the JSON of the question's tables (in
+    request order, repeats collapsed) mapped to their digest rows. The
+    context map is one scalar subquery bound to a column.
+    """
+    rows_by_table = context.agg(
+        F.map_from_entries(F.collect_list(F.struct("table_name", "rows")))).scalar()
+    tables = F.array_distinct(F.col("tables"))
+    data = F.map_from_arrays(tables, F.transform(tables, lambda t: F.try_element_at(F.col("_rows"), t)))
+    user = F.concat(F.col("clean_text"), F.lit("\n\n" + CONTEXT_HEADING + "\n"), F.to_json(data))
+    messages = F.array(F.struct(F.lit("system").alias("role"), F.lit(system).alias("content")),
+                       F.struct(F.lit("user").alias("role"), user.alias("content")))
+    return questions.withColumn("_rows", rows_by_table).withColumn("messages", messages).drop("_rows")
