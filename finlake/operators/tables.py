@@ -47,7 +47,7 @@ def insert_if_absent(spark: SparkSession, target: DataFrame, record: dict, key:
 
 def delete_by_key(target: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``target`` whose key is not in ``keys_df`` (unknown keys are ignored)."""
-    return target.join(keys_df.select(*keys).distinct(), keys, "left_anti")
+    return target.join(keys_df.select(*keys).distinct(), keys, "left_anti").select(*target.columns)
 
 
 def keyed_lookup(requests: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
@@ -86,5 +86,5 @@ def upsert(target: DataFrame, changes: DataFrame, keys: list[str], seq: list[str
         (F.when(F.col("_had"), F.col(f"_old_{c}")).otherwise(new_value(c)) if c in kept
          else new_value(c)).cast(types[c]).alias(c)
         for c in target.columns])
-    untouched = target.join(latest.select(*keys), keys, "left_anti")
+    untouched = target.join(latest.select(*keys), keys, "left_anti").select(*target.columns)
     return untouched.unionByName(replaced)
