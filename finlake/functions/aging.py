@@ -16,6 +16,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from finlake.functions import sqltext
+
 # Bucket labels in report order; the settled label ('Paid' for payables,
 # 'Collected' for receivables) comes last.
 OPEN_BUCKETS = ("Current", "1-30 days", "31-60 days", "61-90 days", "90+ days")
@@ -37,6 +39,8 @@ def days_late(due_date, as_of) -> Column:
 
 
 def aging_bucket(status, due_date, as_of, settled_label: str = "Paid") -> Column:
+    if isinstance(status, str) and isinstance(due_date, str) and isinstance(as_of, (str, dt.date)):
+        return F.expr(sqltext.aging_bucket(status, due_date, sqltext.date_literal(as_of), settled_label))
     late = days_late(due_date, as_of)
     return (F.when(_col(status) == F.lit("Paid"), F.lit(settled_label))
             .when(_col(due_date) >= _date(as_of), F.lit("Current"))
@@ -48,6 +52,8 @@ def aging_bucket(status, due_date, as_of, settled_label: str = "Paid") -> Column
 
 def bucket_rank(bucket) -> Column:
     """Position of a bucket in report order (the settled bucket last)."""
+    if isinstance(bucket, str):
+        return F.expr(sqltext.bucket_rank(bucket))
     expr = F.lit(len(OPEN_BUCKETS))
     for rank, label in reversed(list(enumerate(OPEN_BUCKETS))):
         expr = F.when(_col(bucket) == label, F.lit(rank)).otherwise(expr)

@@ -16,8 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finlake.functions.aging import OPEN_BUCKETS, aging_bucket, bucket_rank, days_late
-from finlake.functions.text import month_text
+from finlake.functions import sqltext
+from finlake.functions.aging import OPEN_BUCKETS
 
 SUM_TYPE = "decimal(25,2)"
 
@@ -29,15 +29,22 @@ def settled_label(party: str) -> str:
     return "Collected" if party == "customer" else "Paid"
 
 
+def _bucket(as_of, settled: str) -> str:
+    return sqltext.aging_bucket("status", "due_date", sqltext.date_literal(as_of), settled)
+
+
 def with_bucket(invoices: DataFrame, as_of, settled: str = "Paid") -> DataFrame:
-    return invoices.withColumn("bucket", aging_bucket("status", "due_date", as_of, settled))
+    return invoices.withColumn("bucket", F.expr(_bucket(as_of, settled)))
+
+
+def _bucket_totals():
+    return F.expr(f"{sqltext.sum_money('amount')} AS total_amount"), F.expr("count(1) AS count")
 
 
 def aging_report(invoices: DataFrame, as_of, settled: str = "Paid") -> DataFrame:
     """Amount and invoice count per aging bucket, in bucket order; empty buckets absent."""
-    grouped = with_bucket(invoices, as_of, settled).groupBy("bucket").agg(
-        F.sum("amount").cast(SUM_TYPE).alias("total_amount"), F.count(F.lit(1)).alias("count"))
-    return grouped.orderBy(bucket_rank("bucket")).select("bucket", "total_amount", "count")
+    grouped = with_bucket(invoices, as_of, settled).groupBy("bucket").agg(*_bucket_totals())
+    return grouped.orderBy(F.expr(sqltext.bucket_rank("bucket")))
 
 
 def ap_aging(payables: DataFrame, as_of) -> DataFrame:
@@ -50,16 +57,15 @@ def ar_aging(receivables: DataFrame, as_of) -> DataFrame:
 
 def ap_aging_detail(payables: DataFrame, as_of) -> DataFrame:
     """Every invoice with its days late and bucket."""
-    return payables.select(
+    return payables.selectExpr(
         "ap_id", "vendor", "due_date", "amount", "currency", "status",
-        days_late("due_date", as_of).alias("days_late"),
-        aging_bucket("status", "due_date", as_of, "Paid").alias("bucket"))
+        f"datediff({sqltext.date_literal(as_of)}, due_date) AS days_late",
+        f"{_bucket(as_of, 'Paid')} AS bucket")
 
 
 def aging_by_currency(invoices: DataFrame, as_of, settled: str = "Paid") -> DataFrame:
     """Aging split by currency as written ('usd' and 'USD' differ; NULL is a group)."""
-    return with_bucket(invoices, as_of, settled).groupBy("currency", "bucket").agg(
-        F.sum("amount").cast(SUM_TYPE).alias("total_amount"), F.count(F.lit(1)).alias("count"))
+    return with_bucket(invoices, as_of, settled).groupBy("currency", "bucket").agg(*_bucket_totals())
 
 
 def aging_matrix(invoices: DataFrame, party: str, as_of) -> DataFrame:
@@ -69,29 +75,22 @@ def aging_matrix(invoices: DataFrame, party: str, as_of) -> DataFrame:
     fixed schema whatever buckets occur.
     """
     settled = settled_label(party)
-    rows = with_bucket(invoices, as_of, settled)
-    amount, bucket = F.col("amount"), F.col("bucket")
-
-    def bucket_sum(label):
-        return F.coalesce(F.sum(F.when(bucket == label, amount)), F.lit(0)).cast(SUM_TYPE)
-
-    aggs = [bucket_sum(label).alias(name) for label, name in zip(OPEN_BUCKETS, BUCKET_COLUMNS)]
-    aggs.append(bucket_sum(settled).alias(settled.lower()))
-    aggs.append(F.coalesce(F.sum(F.when(bucket != settled, amount)), F.lit(0))
-                .cast(SUM_TYPE).alias("open_total"))
-    aggs.append(F.count(F.lit(1)).alias("invoice_count"))
-    return rows.groupBy(party).agg(*aggs)
+    labels = OPEN_BUCKETS + (settled,)
+    names = BUCKET_COLUMNS + (settled.lower(),)
+    in_bucket = "CASE WHEN bucket = '{}' THEN amount END"
+    aggs = [F.expr(f"{sqltext.sum0_money(in_bucket.format(label))} AS {name}") for label, name in zip(labels, names)]
+    still_open = f"CASE WHEN bucket <> '{settled}' THEN amount END"
+    aggs.append(F.expr(f"{sqltext.sum0_money(still_open)} AS open_total"))
+    aggs.append(F.expr("count(1) AS invoice_count"))
+    return with_bucket(invoices, as_of, settled).groupBy(party).agg(*aggs)
 
 
 def overdue_vendors(payables: DataFrame, as_of, k: int = 10) -> DataFrame:
     """The k vendors with the most unpaid invoices past due (NULL status is unpaid)."""
-    unpaid = F.col("status").isNull() | (F.col("status") != "Paid")
-    overdue = payables.filter(unpaid & (F.col("due_date") < F.lit(as_of)))
+    overdue = payables.filter(f"(status IS NULL OR status <> 'Paid') AND due_date < {sqltext.date_literal(as_of)}")
     per_vendor = overdue.groupBy("vendor").agg(
-        F.count(F.lit(1)).alias("overdue_count"),
-        F.sum("amount").cast(SUM_TYPE).alias("overdue_amount"))
-    return per_vendor.orderBy(F.col("overdue_count").desc(), F.col("overdue_amount").desc(),
-                              F.col("vendor").asc()).limit(k)
+        F.expr("count(1) AS overdue_count"), F.expr(f"{sqltext.sum_money('amount')} AS overdue_amount"))
+    return per_vendor.orderBy(F.desc("overdue_count"), F.desc("overdue_amount"), "vendor").limit(k)
 
 
 def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -118,33 +117,30 @@ def aging_month_ends(payables: DataFrame, first: dt.date, last: dt.date,
     ends = month_ends(first, last)
     if not ends:
         raise ValueError("the range holds no month end")
-    is_settled = F.coalesce(F.col("status") == "Paid", F.lit(False))
-    per_due = payables.groupBy(is_settled.alias("settled"), "due_date").agg(
-        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n"))
-    fanned = per_due.withColumn("as_of", F.explode(F.array(*[F.lit(d) for d in ends])))
-    status = F.when(F.col("settled"), F.lit("Paid")).otherwise(F.lit("open"))
-    bucket = aging_bucket(status, F.col("due_date"), F.col("as_of"), settled)
-    return fanned.groupBy("as_of", bucket.alias("bucket")).agg(
-        F.sum("amount").cast(SUM_TYPE).alias("total_amount"), F.sum("n").alias("count"))
+    per_due = payables.groupBy(F.expr("coalesce(status = 'Paid', false) AS settled"), "due_date").agg(
+        F.expr("sum(amount) AS amount"), F.expr("count(1) AS n"))
+    end_list = ", ".join(sqltext.date_literal(d) for d in ends)
+    fanned = per_due.selectExpr("*", f"explode(array({end_list})) AS as_of")
+    bucket = sqltext.aging_bucket("CASE WHEN settled THEN 'Paid' END", "due_date", "as_of", settled)
+    return fanned.groupBy("as_of", F.expr(f"{bucket} AS bucket")).agg(
+        F.expr(f"{sqltext.sum_money('amount')} AS total_amount"), F.expr("sum(n) AS count"))
 
 
 def customers_without_open_invoices(receivables: DataFrame) -> DataFrame:
     """Customers all of whose invoices have status exactly 'Paid'."""
-    paid = F.coalesce(F.col("status") == "Paid", F.lit(False))
     per_customer = receivables.groupBy("customer").agg(
-        F.count(F.lit(1)).alias("invoice_count"),
-        F.sum("amount").cast(SUM_TYPE).alias("total_amount"),
-        F.bool_and(paid).alias("all_paid"))
+        F.expr("count(1) AS invoice_count"), F.expr(f"{sqltext.sum_money('amount')} AS total_amount"),
+        F.expr("bool_and(coalesce(status = 'Paid', false)) AS all_paid"))
     return per_customer.filter("all_paid").drop("all_paid")
 
 
 def vendors_billed_not_next_month(payables: DataFrame) -> DataFrame:
     """(month, vendor) pairs where the vendor invoiced that month and not the next one."""
-    pairs = payables.select(F.trunc("invoice_date", "month").alias("month_start"), "vendor") \
-        .filter(F.col("month_start").isNotNull()).distinct()
-    billed_next = pairs.select(F.add_months("month_start", -1).alias("month_start"), "vendor")
+    pairs = payables.selectExpr("trunc(invoice_date, 'MM') AS month_start", "vendor") \
+        .filter("month_start IS NOT NULL").distinct()
+    billed_next = pairs.selectExpr("add_months(month_start, -1) AS month_start", "vendor")
     gone = pairs.join(billed_next, ["month_start", "vendor"], "left_anti")
-    return gone.select(month_text("month_start").alias("month"), "vendor")
+    return gone.selectExpr("date_format(month_start, 'yyyy-MM') AS month", "vendor")
 
 
 def distinct_counterparties_approx(payables: DataFrame, receivables: DataFrame,
@@ -157,14 +153,13 @@ def distinct_counterparties_approx(payables: DataFrame, receivables: DataFrame,
     sketch's list mode.
     """
     def per_month(df: DataFrame, col: str, name: str) -> DataFrame:
-        return df.groupBy(month_text("invoice_date").alias("month")).agg(
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double").alias(name))
-
-    vendors = per_month(payables, "vendor", "vendors_est")
-    customers = per_month(receivables, "customer", "customers_est")
-    joined = vendors.join(customers, "month", "full_outer")
-    return joined.select("month", F.coalesce("vendors_est", F.lit(0.0)).alias("vendors_est"),
-                         F.coalesce("customers_est", F.lit(0.0)).alias("customers_est"))
+        return df.groupBy(F.expr("date_format(invoice_date, 'yyyy-MM') AS month")).agg(
+            F.expr(f"CAST(hll_sketch_estimate(hll_sketch_agg({col}, {int(lg_k)})) AS DOUBLE) AS {name}"))
+
+    joined = per_month(payables, "vendor", "vendors_est").join(
+        per_month(receivables, "customer", "customers_est"), "month", "full_outer")
+    return joined.selectExpr("month", "coalesce(vendors_est, 0.0) AS vendors_est",
+                             "coalesce(customers_est, 0.0) AS customers_est")
 
 
 # DuckDB statements stating what the reports above return as of 2026-06-30.

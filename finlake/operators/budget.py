@@ -8,74 +8,68 @@ compared exactly as written ('Ops' and 'ops ' are two departments).
 Every report filters on ``fiscal_year`` first so the predicate reaches the
 Parquet scan, and aggregates with Spark's two-phase hash aggregate, so a hot
 department is combined inside each task before anything is shuffled.
+Per-row arithmetic is written as SQL expressions (see
+:mod:`finlake.functions.sqltext`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finlake.functions.money import (format_money, pct_decimal, pct_double,
-                                     rounded_pct)
+from finlake.functions.sqltext import (money_kpi, pct_decimal, pct_double, rounded_pct, sum0_money,
+                                       sum_money)
 
 SUM_TYPE = "decimal(25,2)"
 
 # The four KPI cards, in dashboard order.
 KPI_LABELS = ("Total Actual Spend", "Total Budget", "Budget Variance", "Forecast Accuracy")
 
+BVA_COLUMNS = ("dept", "quarter", "fiscal_year", "budget_usd", "actual_usd", "forecast_usd",
+               "actual_usd - budget_usd AS variance_usd",
+               f"{pct_double('actual_usd', 'budget_usd')} AS variance_pct")
 
-def _sum0(c: Column) -> Column:
-    """A sum that is 0 (not NULL) over no rows or only NULLs."""
-    return F.coalesce(F.sum(c), F.lit(0).cast(SUM_TYPE)).cast(SUM_TYPE)
+
+def _year(budget: DataFrame, fiscal_year: int) -> DataFrame:
+    return budget.filter(f"fiscal_year = {int(fiscal_year)}")
 
 
 def variance_columns(budget: DataFrame) -> DataFrame:
     """Stored variance columns: dollars and percent of budget (4 places, 0 on a 0 budget)."""
-    actual, plan = F.col("actual_usd"), F.col("budget_usd")
     return budget.withColumns({
-        "variance_usd": (actual - plan).cast("decimal(15,2)"),
-        "variance_pct": F.round(pct_decimal(actual, plan), 4).cast("decimal(8,4)"),
+        "variance_usd": F.expr("CAST(actual_usd - budget_usd AS DECIMAL(15,2))"),
+        "variance_pct": F.expr(f"CAST(round({pct_decimal('actual_usd', 'budget_usd')}, 4) AS DECIMAL(8,4))"),
     })
 
 
 def budget_vs_actual(budget: DataFrame, fiscal_year: int) -> DataFrame:
     """One year's budget rows with variance; percentage unrounded; by dept, quarter."""
-    actual, plan = F.col("actual_usd"), F.col("budget_usd")
-    return (budget.filter(F.col("fiscal_year") == fiscal_year)
-            .select("dept", "quarter", "fiscal_year", "budget_usd", "actual_usd", "forecast_usd",
-                    (actual - plan).alias("variance_usd"),
-                    pct_double(actual, plan).alias("variance_pct"))
-            .orderBy("dept", "quarter"))
+    return _year(budget, fiscal_year).selectExpr(*BVA_COLUMNS).orderBy("dept", "quarter")
 
 
 def budget_totals(budget: DataFrame, fiscal_year: int) -> DataFrame:
     """Totals for one year: always exactly one row, zeros for an empty year."""
-    year = budget.filter(F.col("fiscal_year") == fiscal_year)
-    totals = year.agg(_sum0(F.col("budget_usd")).alias("total_budget"),
-                      _sum0(F.col("actual_usd")).alias("total_actual"),
-                      _sum0(F.col("forecast_usd")).alias("total_forecast"))
-    return totals.withColumn("total_variance", F.col("total_actual") - F.col("total_budget"))
+    totals = _year(budget, fiscal_year).agg(
+        F.expr(f"{sum0_money('budget_usd')} AS total_budget"),
+        F.expr(f"{sum0_money('actual_usd')} AS total_actual"),
+        F.expr(f"{sum0_money('forecast_usd')} AS total_forecast"))
+    return totals.selectExpr("*", "total_actual - total_budget AS total_variance")
 
 
 def _kpi_rows(sums: DataFrame) -> DataFrame:
     """Four KPI rows from per-year sums ``A`` (actual), ``B``, ``F`` and ``P`` (prior actual)."""
-    a, b, f, p = F.col("A"), F.col("B"), F.col("F"), F.col("P")
-
-    def card(rank: int, label: str, value: Column, change: Column) -> Column:
-        return F.struct(F.lit(rank).alias("rank"), F.lit(label).alias("label"),
-                        value.cast(SUM_TYPE).alias("value"), change.alias("change_pct"))
-
-    cards = F.array(
-        card(0, KPI_LABELS[0], a, rounded_pct(a, p, 1, half_even=True)),
-        card(1, KPI_LABELS[1], b, F.lit(0.0)),
-        card(2, KPI_LABELS[2], a - b, rounded_pct(a, b, 1, half_even=True)),
-        card(3, KPI_LABELS[3], f, rounded_pct(a, f, 1, half_even=True)),
-    )
-    rows = sums.select(F.col("fiscal_year"), F.inline(cards))
-    return rows.select("fiscal_year", "rank", "label", "value",
-                       format_money(F.col("value"), "kpi").alias("formatted_value"),
-                       "change_pct",
-                       F.col("fiscal_year").cast("string").alias("period"))
+    cards = [
+        (KPI_LABELS[0], "A", rounded_pct("A", "P", 1, True)),
+        (KPI_LABELS[1], "B", "CAST(0 AS DOUBLE)"),
+        (KPI_LABELS[2], "A - B", rounded_pct("A", "B", 1, True)),
+        (KPI_LABELS[3], "F", rounded_pct("A", "F", 1, True)),
+    ]
+    structs = ", ".join(
+        f"named_struct('rank', {rank}, 'label', '{label}', 'value', CAST({value} AS DECIMAL(25,2)), "
+        f"'change_pct', {change})" for rank, (label, value, change) in enumerate(cards))
+    rows = sums.selectExpr("fiscal_year", f"inline(array({structs}))")
+    return rows.selectExpr("fiscal_year", "rank", "label", "value", f"{money_kpi('value')} AS formatted_value",
+                           "change_pct", "CAST(fiscal_year AS STRING) AS period")
 
 
 def kpi_summary(budget: DataFrame, fiscal_year: int) -> DataFrame:
@@ -86,24 +80,23 @@ def kpi_summary(budget: DataFrame, fiscal_year: int) -> DataFrame:
     'Forecast Accuracy' is the forecast in dollars, with its gap to actual as
     the change, as the dashboard shows it.
     """
-    year = F.col("fiscal_year")
-    rows = budget.filter(year.isin(fiscal_year, fiscal_year - 1))
-    this_year = year == fiscal_year
-    sums = rows.agg(
-        _sum0(F.when(this_year, F.col("actual_usd"))).alias("A"),
-        _sum0(F.when(this_year, F.col("budget_usd"))).alias("B"),
-        _sum0(F.when(this_year, F.col("forecast_usd"))).alias("F"),
-        _sum0(F.when(year == fiscal_year - 1, F.col("actual_usd"))).alias("P"),
-    ).withColumn("fiscal_year", F.lit(fiscal_year))
-    return _kpi_rows(sums).orderBy("rank").drop("rank", "fiscal_year")
+    y = int(fiscal_year)
+
+    def this_year(col):
+        return sum0_money(f"CASE WHEN fiscal_year = {y} THEN {col} END")
+
+    sums = budget.filter(f"fiscal_year IN ({y}, {y - 1})").agg(
+        F.expr(f"{this_year('actual_usd')} AS A"), F.expr(f"{this_year('budget_usd')} AS B"),
+        F.expr(f"{this_year('forecast_usd')} AS F"),
+        F.expr(f"{sum0_money(f'CASE WHEN fiscal_year = {y - 1} THEN actual_usd END')} AS P"))
+    return _kpi_rows(sums.selectExpr(f"{y} AS fiscal_year", "*")).orderBy("rank").drop("rank", "fiscal_year")
 
 
 def _yearly_actuals(budget: DataFrame) -> DataFrame:
     """Per fiscal year: sums of actual, budget and forecast."""
     return budget.groupBy("fiscal_year").agg(
-        _sum0(F.col("actual_usd")).alias("A"),
-        _sum0(F.col("budget_usd")).alias("B"),
-        _sum0(F.col("forecast_usd")).alias("F"))
+        F.expr(f"{sum0_money('actual_usd')} AS A"), F.expr(f"{sum0_money('budget_usd')} AS B"),
+        F.expr(f"{sum0_money('forecast_usd')} AS F"))
 
 
 def _with_prior_year(years: DataFrame) -> DataFrame:
@@ -112,38 +105,37 @@ def _with_prior_year(years: DataFrame) -> DataFrame:
     The join runs on the per-year aggregate, never on budget rows, and a
     plain ``lag`` would be wrong across gaps between years.
     """
-    prior = years.select((F.col("fiscal_year") + 1).alias("fiscal_year"), F.col("A").alias("P"))
-    return (years.join(prior, "fiscal_year", "left")
-            .withColumn("P", F.coalesce(F.col("P"), F.lit(0).cast(SUM_TYPE))))
+    prior = years.selectExpr("fiscal_year + 1 AS fiscal_year", "A AS P")
+    return years.join(prior, "fiscal_year", "left") \
+        .selectExpr("fiscal_year", "A", "B", "F", "coalesce(P, CAST(0 AS DECIMAL(25,2))) AS P")
 
 
 def kpi_summary_all_years(budget: DataFrame) -> DataFrame:
     """The four KPI rows for every fiscal year present."""
-    years = _with_prior_year(_yearly_actuals(budget))
-    return _kpi_rows(years).drop("rank")
+    return _kpi_rows(_with_prior_year(_yearly_actuals(budget))).drop("rank")
 
 
 def yoy_change(budget: DataFrame) -> DataFrame:
     """Each year's actual spend against exactly the year before."""
-    years = _with_prior_year(_yearly_actuals(budget))
-    return years.select("fiscal_year", F.col("A").alias("total_actual"),
-                        F.col("P").alias("prev_actual"),
-                        rounded_pct(F.col("A"), F.col("P"), 1, half_even=True).alias("change_pct"))
+    return _with_prior_year(_yearly_actuals(budget)).selectExpr(
+        "fiscal_year", "A AS total_actual", "P AS prev_actual",
+        f"{rounded_pct('A', 'P', 1, True)} AS change_pct")
+
+
+def _dept_totals(budget: DataFrame, fiscal_year: int) -> DataFrame:
+    return _year(budget, fiscal_year).groupBy("dept").agg(F.expr(f"{sum_money('actual_usd')} AS total"))
 
 
 def dept_breakdown(budget: DataFrame, fiscal_year: int) -> DataFrame:
     """Actual spend per department for a year, largest first."""
-    return (budget.filter(F.col("fiscal_year") == fiscal_year)
-            .groupBy("dept").agg(F.sum("actual_usd").cast(SUM_TYPE).alias("total"))
-            .orderBy(F.col("total").desc(), F.col("dept")))
+    return _dept_totals(budget, fiscal_year).orderBy(F.desc("total"), "dept")
 
 
 def dept_budget_rollup(budget: DataFrame, fiscal_year: int) -> DataFrame:
     """Budget, actual and forecast summed over a year's quarters per department."""
-    return (budget.filter(F.col("fiscal_year") == fiscal_year)
-            .groupBy("dept").agg(F.sum("budget_usd").cast(SUM_TYPE).alias("budget"),
-                                 F.sum("actual_usd").cast(SUM_TYPE).alias("actual"),
-                                 F.sum("forecast_usd").cast(SUM_TYPE).alias("forecast"))
+    return (_year(budget, fiscal_year).groupBy("dept")
+            .agg(F.expr(f"{sum_money('budget_usd')} AS budget"), F.expr(f"{sum_money('actual_usd')} AS actual"),
+                 F.expr(f"{sum_money('forecast_usd')} AS forecast"))
             .orderBy("dept"))
 
 
@@ -153,15 +145,12 @@ def dept_share(budget: DataFrame, fiscal_year: int) -> DataFrame:
     The grand total is a scalar subquery over the per-department totals, so
     nothing is gathered into one partition and no join is needed.
     """
-    depts = budget.filter(F.col("fiscal_year") == fiscal_year) \
-        .groupBy("dept").agg(F.sum("actual_usd").cast(SUM_TYPE).alias("total"))
-    grand = depts.agg(F.sum("total").alias("grand")).scalar()
-    share = F.when(grand != 0, F.col("total").cast("double") / grand.cast("double") * 100.0) \
-        .otherwise(F.lit(0.0))
-    return (depts.withColumn("share_pct", share)
-            .withColumn("label", F.concat(F.col("dept"), F.lit(" "),
-                                          F.round(F.col("share_pct"), 0).cast("long").cast("string"),
-                                          F.lit("%"))))
+    depts = _dept_totals(budget, fiscal_year)
+    grand = depts.agg(F.expr("sum(total) AS grand")).scalar()
+    share = depts.withColumn("_grand", grand).selectExpr(
+        "dept", "total",
+        "CASE WHEN _grand <> 0 THEN CAST(total AS DOUBLE) / CAST(_grand AS DOUBLE) * 100.0 ELSE 0.0 END AS share_pct")
+    return share.selectExpr("*", "concat(dept, ' ', CAST(CAST(round(share_pct, 0) AS BIGINT) AS STRING), '%') AS label")
 
 
 def variance_labels(budget: DataFrame, fiscal_year: int) -> DataFrame:
@@ -171,39 +160,36 @@ def variance_labels(budget: DataFrame, fiscal_year: int) -> DataFrame:
     of the absolute variance rounded half away from zero ('$1,485 under');
     the percentage to one place with '+' when not negative ('+0.0%').
     """
-    rows = budget_vs_actual(budget, fiscal_year)
-    v, pct = F.col("variance_usd"), F.col("variance_pct")
-    direction = F.when(v >= 0, F.lit("over")).otherwise(F.lit("under"))
-    dollars = F.format_number(F.round(F.abs(v), 0), 0)
-    magnitude = F.round(F.abs(pct).cast("decimal(38,10)"), 1).cast("decimal(38,1)").cast("string")
-    pct_text = F.when(pct < 0, F.concat(F.lit("-"), magnitude, F.lit("%"))) \
-        .otherwise(F.concat(F.lit("+"), magnitude, F.lit("%")))
-    return rows.select("dept", "quarter", "variance_usd", "variance_pct",
-                       F.concat(F.lit("Q"), F.col("quarter").cast("string")).alias("quarter_label"),
-                       direction.alias("direction"),
-                       F.concat(F.lit("$"), dollars, F.lit(" "), direction).alias("variance_text"),
-                       pct_text.alias("pct_text"))
+    magnitude = "CAST(CAST(round(CAST(abs(variance_pct) AS DECIMAL(38,10)), 1) AS DECIMAL(38,1)) AS STRING)"
+    labelled = budget_vs_actual(budget, fiscal_year).selectExpr(
+        "dept", "quarter", "variance_usd", "variance_pct",
+        "concat('Q', CAST(quarter AS STRING)) AS quarter_label",
+        "CASE WHEN variance_usd >= 0 THEN 'over' ELSE 'under' END AS direction",
+        f"CASE WHEN variance_pct < 0 THEN concat('-', {magnitude}, '%') "
+        f"ELSE concat('+', {magnitude}, '%') END AS pct_text")
+    return labelled.selectExpr(
+        "dept", "quarter", "variance_usd", "variance_pct", "quarter_label", "direction",
+        "concat('$', format_number(round(abs(variance_usd), 0), 0), ' ', direction) AS variance_text",
+        "pct_text")
 
 
 def over_budget_depts(budget: DataFrame, fiscal_year: int, quarter: int) -> DataFrame:
     """Departments whose summed actual is strictly above their summed budget in a quarter."""
-    sums = (budget.filter((F.col("fiscal_year") == fiscal_year) & (F.col("quarter") == quarter))
-            .groupBy("dept").agg(F.sum("budget_usd").cast(SUM_TYPE).alias("budget_usd"),
-                                 F.sum("actual_usd").cast(SUM_TYPE).alias("actual_usd")))
-    over = sums.filter(F.col("actual_usd") > F.col("budget_usd"))
-    return over.select("dept", "budget_usd", "actual_usd",
-                       (F.col("actual_usd") - F.col("budget_usd")).alias("variance_usd"),
-                       pct_double(F.col("actual_usd"), F.col("budget_usd")).alias("variance_pct"))
+    sums = (budget.filter(f"fiscal_year = {int(fiscal_year)} AND quarter = {int(quarter)}")
+            .groupBy("dept").agg(F.expr(f"{sum_money('budget_usd')} AS budget_usd"),
+                                 F.expr(f"{sum_money('actual_usd')} AS actual_usd")))
+    return sums.filter("actual_usd > budget_usd").selectExpr(
+        "dept", "budget_usd", "actual_usd", "actual_usd - budget_usd AS variance_usd",
+        f"{pct_double('actual_usd', 'budget_usd')} AS variance_pct")
 
 
 def spend_rollup_by_year_dept(budget: DataFrame) -> DataFrame:
     """Actual and budget by year and department, with year subtotals and a grand total."""
     rolled = budget.rollup("fiscal_year", "dept").agg(
-        F.sum("actual_usd").cast(SUM_TYPE).alias("actual_usd"),
-        F.sum("budget_usd").cast(SUM_TYPE).alias("budget_usd"),
-        F.grouping_id().alias("gid"))
-    level = F.when(F.col("gid") == 0, "dept").when(F.col("gid") == 1, "year").otherwise("all")
-    return rolled.select(level.alias("level"), "fiscal_year", "dept", "actual_usd", "budget_usd")
+        F.expr(f"{sum_money('actual_usd')} AS actual_usd"), F.expr(f"{sum_money('budget_usd')} AS budget_usd"),
+        F.expr("grouping_id() AS gid"))
+    return rolled.selectExpr("CASE gid WHEN 0 THEN 'dept' WHEN 1 THEN 'year' ELSE 'all' END AS level",
+                             "fiscal_year", "dept", "actual_usd", "budget_usd")
 
 
 def dashboard_summary(budget: DataFrame, fiscal_year: int) -> DataFrame:
@@ -215,34 +201,23 @@ def dashboard_summary(budget: DataFrame, fiscal_year: int) -> DataFrame:
     the KPI aggregate is the single anchor row and the two lists join it as
     scalar subqueries.
     """
-    kpis = kpi_summary(budget, fiscal_year)
-    year = budget.filter(F.col("fiscal_year") == fiscal_year)
-    actual, plan = F.col("actual_usd"), F.col("budget_usd")
-    bva_struct = F.struct(
-        F.col("dept"), F.col("quarter"), F.col("fiscal_year"), F.col("budget_usd"),
-        F.col("actual_usd"), F.col("forecast_usd"), (actual - plan).alias("variance_usd"),
-        pct_double(actual, plan).alias("variance_pct"))
-    bva = year.agg(F.coalesce(F.sort_array(F.collect_list(bva_struct)),
-                              F.array().cast("array<struct<dept:string,quarter:int,fiscal_year:int,"
-                                             "budget_usd:decimal(15,2),actual_usd:decimal(15,2),"
-                                             "forecast_usd:decimal(15,2),variance_usd:decimal(16,2),"
-                                             "variance_pct:double>>")))
-    per_dept = year.groupBy("dept").agg(F.sum("actual_usd").cast(SUM_TYPE).alias("total"))
-    by_total = F.sort_array(F.collect_list(F.struct("total", "dept")), asc=False)
-    breakdown = per_dept.agg(F.coalesce(
-        F.transform(by_total, lambda s: F.struct(s["dept"].alias("dept"), s["total"].alias("total"))),
-        F.array().cast("array<struct<dept:string,total:decimal(25,2)>>")))
-    kpi_list = kpis.agg(F.transform(
-        F.sort_array(F.collect_list(F.struct(
-            F.when(F.col("label") == KPI_LABELS[0], 0).when(F.col("label") == KPI_LABELS[1], 1)
-            .when(F.col("label") == KPI_LABELS[2], 2).otherwise(3).alias("rank"),
-            "label", "value", "formatted_value", "change_pct", "period"))),
-        lambda s: F.struct(s["label"].alias("label"), s["value"].alias("value"),
-                           s["formatted_value"].alias("formatted_value"),
-                           s["change_pct"].alias("change_pct"), s["period"].alias("period"))
-    ).alias("kpis"))
-    return kpi_list.select("kpis", bva.scalar().alias("budget_vs_actual"),
-                           breakdown.scalar().alias("dept_breakdown"))
+    bva_type = ("array<struct<dept:string,quarter:int,fiscal_year:int,budget_usd:decimal(15,2),"
+                "actual_usd:decimal(15,2),forecast_usd:decimal(15,2),variance_usd:decimal(16,2),"
+                "variance_pct:double>>")
+    bva = _year(budget, fiscal_year).selectExpr(*BVA_COLUMNS).agg(F.expr(
+        f"coalesce(sort_array(collect_list(struct(*))), CAST(array() AS {bva_type}))"))
+    breakdown = _dept_totals(budget, fiscal_year).agg(F.expr(
+        "coalesce(transform(sort_array(collect_list(struct(total, dept)), false), "
+        "s -> named_struct('dept', s.dept, 'total', s.total)), "
+        "CAST(array() AS array<struct<dept:string,total:decimal(25,2)>>))"))
+    kpis = kpi_summary(budget, fiscal_year).agg(F.expr(
+        "transform(sort_array(collect_list(struct(CASE label "
+        + " ".join(f"WHEN '{label}' THEN {i}" for i, label in enumerate(KPI_LABELS))
+        + " END AS rank, label, value, formatted_value, change_pct, period))), "
+        "s -> named_struct('label', s.label, 'value', s.value, 'formatted_value', s.formatted_value, "
+        "'change_pct', s.change_pct, 'period', s.period)) AS kpis"))
+    return kpis.select("kpis", bva.scalar().alias("budget_vs_actual"),
+                       breakdown.scalar().alias("dept_breakdown"))
 
 
 # DuckDB statements stating what the reports above return for fiscal year

@@ -10,54 +10,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finlake.functions.text import month_text
+from finlake.functions.sqltext import sum0_money, sum_money
 
 SUM_TYPE = "decimal(25,2)"
 
 
 def _totals():
-    return (F.sum("amount").cast(SUM_TYPE).alias("total"), F.count(F.lit(1)).alias("claim_count"))
+    return F.expr(f"{sum_money('amount')} AS total"), F.expr("count(1) AS claim_count")
 
 
 def expenses_by_category(claims: DataFrame) -> DataFrame:
-    return claims.groupBy("category").agg(*_totals()).orderBy(F.col("total").desc())
+    return claims.groupBy("category").agg(*_totals()).orderBy(F.desc("total"))
 
 
 def expenses_by_status(claims: DataFrame) -> DataFrame:
-    return claims.groupBy("status").agg(*_totals()).orderBy(F.col("total").desc())
+    return claims.groupBy("status").agg(*_totals()).orderBy(F.desc("total"))
 
 
 def expense_summary(claims: DataFrame) -> DataFrame:
     """Category and status totals in one result, from one scan (grouping sets)."""
     grouped = claims.groupingSets([["category"], ["status"]], "category", "status") \
-        .agg(*_totals(), F.grouping_id().alias("gid"))
-    by_category = F.col("gid") == 1
-    return grouped.select(
-        F.when(by_category, "by_category").otherwise("by_status").alias("section"),
-        F.when(by_category, F.col("category")).otherwise(F.col("status")).alias("key"),
-        "total", "claim_count")
+        .agg(*_totals(), F.expr("grouping_id() AS gid"))
+    return grouped.selectExpr("CASE gid WHEN 1 THEN 'by_category' ELSE 'by_status' END AS section",
+                              "CASE gid WHEN 1 THEN category ELSE status END AS key", "total", "claim_count")
 
 
-def employee_claim_totals(claims: DataFrame) -> DataFrame:
-    """Per employee: claims, amounts submitted, paid and rejected, last submission."""
-    amount, status = F.col("amount"), F.col("status")
+PAID_AMOUNT = "CASE WHEN status = 'Paid' THEN amount END"
+REJECTED_AMOUNT = "CASE WHEN status = 'Rejected' THEN amount END"
 
-    def sum0(c):
-        return F.coalesce(F.sum(c), F.lit(0)).cast(SUM_TYPE)
 
+def employee_claim_totals(claims: DataFrame) -> DataFrame:
+    """Per employee: claims, amounts submitted, paid and rejected, last submission."""
     return claims.groupBy("employee_id").agg(
-        F.count(F.lit(1)).alias("claim_count"),
-        sum0(amount).alias("submitted_amount"),
-        sum0(F.when(status == "Paid", amount)).alias("paid_amount"),
-        sum0(F.when(status == "Rejected", amount)).alias("rejected_amount"),
-        F.max("submit_date").alias("last_submit_date"))
+        F.expr("count(1) AS claim_count"),
+        F.expr(f"{sum0_money('amount')} AS submitted_amount"),
+        F.expr(f"{sum0_money(PAID_AMOUNT)} AS paid_amount"),
+        F.expr(f"{sum0_money(REJECTED_AMOUNT)} AS rejected_amount"),
+        F.expr("max(submit_date) AS last_submit_date"))
 
 
-def mean_double(c):
+def mean_double(c: str):
     """Mean of the non-NULL values as a double (sum / count, NULL when none)."""
-    c = F.col(c) if isinstance(c, str) else c
-    n = F.count(c)
-    return F.when(n > 0, F.sum(c).cast("double") / n)
+    return F.expr(f"CASE WHEN count({c}) > 0 THEN CAST(sum({c}) AS DOUBLE) / count({c}) END")
 
 
 def claims_above_category_average(claims: DataFrame) -> DataFrame:
@@ -69,28 +63,22 @@ def claims_above_category_average(claims: DataFrame) -> DataFrame:
     time, otherwise it stays a shuffle join (split further if a category is
     skewed).
     """
-    stats = claims.groupBy("category").agg(F.sum("amount").alias("cat_sum"),
-                                           F.count("amount").alias("cat_n"))
+    stats = claims.groupBy("category").agg(F.expr("sum(amount) AS cat_sum"), F.expr("count(amount) AS cat_n"))
     joined = claims.select("claim_id", "employee_id", "category", "amount") \
-        .filter(F.col("amount").isNotNull()) \
-        .join(stats, "category", "inner")
-    above = joined.filter(F.col("amount") * F.col("cat_n") > F.col("cat_sum"))
-    return above.select("claim_id", "employee_id", "category", "amount",
-                        (F.col("cat_sum").cast("double") / F.col("cat_n")).alias("category_avg"))
+        .filter("amount IS NOT NULL").join(stats, "category", "inner")
+    return joined.filter("amount * cat_n > cat_sum").selectExpr(
+        "claim_id", "employee_id", "category", "amount", "CAST(cat_sum AS DOUBLE) / cat_n AS category_avg")
 
 
 def claims_paid_turnaround(claims: DataFrame) -> DataFrame:
     """Per category and submission month: paid claims and days from submission to payment."""
-    paid = claims.filter((F.col("status") == "Paid") & F.col("submit_date").isNotNull()
-                         & F.col("pay_date").isNotNull())
-    days = F.datediff("pay_date", "submit_date")
-    return paid.groupBy("category", F.trunc("submit_date", "month").alias("m")).agg(
-        F.count(F.lit(1)).alias("paid_count"),
-        F.sum("amount").cast(SUM_TYPE).alias("paid_amount"),
-        F.avg(days).alias("avg_days"),
-        F.max(days).alias("max_days"),
-    ).select("category", month_text("m").alias("month"), "paid_count", "paid_amount",
-             "avg_days", "max_days")
+    paid = claims.filter("status = 'Paid' AND submit_date IS NOT NULL AND pay_date IS NOT NULL")
+    return paid.groupBy("category", F.expr("trunc(submit_date, 'MM') AS m")).agg(
+        F.expr("count(1) AS paid_count"), F.expr(f"{sum_money('amount')} AS paid_amount"),
+        F.expr("avg(datediff(pay_date, submit_date)) AS avg_days"),
+        F.expr("max(datediff(pay_date, submit_date)) AS max_days"),
+    ).selectExpr("category", "date_format(m, 'yyyy-MM') AS month", "paid_count", "paid_amount",
+                 "avg_days", "max_days")
 
 
 # DuckDB statements stating what the reports above return.

@@ -9,33 +9,31 @@ so.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finlake.functions.text import month_text
+from finlake.functions.sqltext import sum_money
 
 SUM_TYPE = "decimal(25,2)"
 
 
 def _debit_credit():
-    return (F.sum("debit").cast(SUM_TYPE).alias("total_debit"),
-            F.sum("credit").cast(SUM_TYPE).alias("total_credit"))
+    return (F.expr(f"{sum_money('debit')} AS total_debit"), F.expr(f"{sum_money('credit')} AS total_credit"))
 
 
-def _net():
-    return (F.col("total_credit") - F.col("total_debit")).alias("net")
+NET = "total_credit - total_debit AS net"
 
 
 def gl_by_account(ledger: DataFrame) -> DataFrame:
     """Debit, credit and net per account name, largest net first."""
     return (ledger.groupBy("account_name").agg(*_debit_credit())
-            .select("account_name", "total_debit", "total_credit", _net())
-            .orderBy(F.col("net").desc()))
+            .selectExpr("account_name", "total_debit", "total_credit", NET)
+            .orderBy(F.desc("net")))
 
 
 def gl_by_dept(ledger: DataFrame) -> DataFrame:
     """Debit and credit per department, largest debit first."""
-    return ledger.groupBy("dept").agg(*_debit_credit()).orderBy(F.col("total_debit").desc())
+    return ledger.groupBy("dept").agg(*_debit_credit()).orderBy(F.desc("total_debit"))
 
 
 def gl_monthly_trend(ledger: DataFrame) -> DataFrame:
@@ -44,15 +42,15 @@ def gl_monthly_trend(ledger: DataFrame) -> DataFrame:
     Lines are grouped by the month's first day and only the grouped rows are
     formatted as text.
     """
-    months = ledger.groupBy(F.trunc("txn_date", "month").alias("m")).agg(*_debit_credit())
-    return (months.select(month_text("m").alias("month"), "total_debit", "total_credit")
-            .orderBy(F.col("month").asc_nulls_last()))
+    months = ledger.groupBy(F.expr("trunc(txn_date, 'MM') AS m")).agg(*_debit_credit())
+    return (months.selectExpr("date_format(m, 'yyyy-MM') AS month", "total_debit", "total_credit")
+            .orderBy(F.asc_nulls_last("month")))
 
 
 def gl_by_cost_center(ledger: DataFrame) -> DataFrame:
     """Debit, credit and net per (department, cost center)."""
     return (ledger.groupBy("dept", "cost_center").agg(*_debit_credit())
-            .select("dept", "cost_center", "total_debit", "total_credit", _net()))
+            .selectExpr("dept", "cost_center", "total_debit", "total_credit", NET))
 
 
 def gl_summary(ledger: DataFrame) -> DataFrame:
@@ -62,17 +60,14 @@ def gl_summary(ledger: DataFrame) -> DataFrame:
     once and each line is expanded three ways inside the task before partial
     aggregation, so only grouped rows reach the shuffle.
     """
-    lines = ledger.select("account_name", "dept", F.trunc("txn_date", "month").alias("m"),
-                          "debit", "credit")
+    lines = ledger.selectExpr("account_name", "dept", "trunc(txn_date, 'MM') AS m", "debit", "credit")
     grouped = lines.groupingSets([["account_name"], ["dept"], ["m"]], "account_name", "dept", "m") \
-        .agg(*_debit_credit(), F.grouping_id().alias("gid"))
-    gid = F.col("gid")
-    section = F.when(gid == 3, "by_account").when(gid == 5, "by_dept").otherwise("monthly_trend")
-    key = F.when(gid == 3, F.col("account_name")).when(gid == 5, F.col("dept")) \
-        .otherwise(month_text("m"))
-    net = F.when(gid == 3, F.col("total_credit") - F.col("total_debit"))
-    return grouped.select(section.alias("section"), key.alias("key"), "total_debit",
-                          "total_credit", net.cast("decimal(26,2)").alias("net"))
+        .agg(*_debit_credit(), F.expr("grouping_id() AS gid"))
+    return grouped.selectExpr(
+        "CASE gid WHEN 3 THEN 'by_account' WHEN 5 THEN 'by_dept' ELSE 'monthly_trend' END AS section",
+        "CASE gid WHEN 3 THEN account_name WHEN 5 THEN dept ELSE date_format(m, 'yyyy-MM') END AS key",
+        "total_debit", "total_credit",
+        "CAST(CASE WHEN gid = 3 THEN total_credit - total_debit END AS DECIMAL(26,2)) AS net")
 
 
 def income_summary(ledger: DataFrame, chart: DataFrame) -> DataFrame:
@@ -82,20 +77,19 @@ def income_summary(ledger: DataFrame, chart: DataFrame) -> DataFrame:
     that aggregate meets the chart of accounts, so the join never shuffles
     ledger lines and its size is bounded by accounts x quarters.
     """
-    zero = F.lit(0)
-    per_account = (ledger.filter(F.col("txn_date").isNotNull())
-                   .groupBy("account_number", F.year("txn_date").alias("year"),
-                            F.quarter("txn_date").alias("quarter"))
-                   .agg(F.sum(F.coalesce("credit", zero) - F.coalesce("debit", zero)).alias("cr_less_dr")))
+    per_account = (ledger.filter("txn_date IS NOT NULL")
+                   .groupBy("account_number", F.expr("year(txn_date) AS year"),
+                            F.expr("quarter(txn_date) AS quarter"))
+                   .agg(F.expr("sum(coalesce(credit, 0) - coalesce(debit, 0)) AS cr_less_dr")))
     classes = chart.select("account_number", "account_class")
     classed = per_account.join(classes, "account_number", "inner") \
-        .filter(F.col("account_class").isin("revenue", "expense"))
-    is_rev = F.col("account_class") == "revenue"
+        .filter("account_class IN ('revenue', 'expense')")
     sums = classed.groupBy("year", "quarter").agg(
-        F.coalesce(F.sum(F.when(is_rev, F.col("cr_less_dr"))), zero).cast("decimal(26,2)").alias("revenue"),
-        F.coalesce(F.sum(F.when(~is_rev, -F.col("cr_less_dr"))), zero).cast("decimal(26,2)").alias("expenses"))
-    return sums.select("year", "quarter", "revenue", "expenses",
-                       (F.col("revenue") - F.col("expenses")).alias("net_income"))
+        F.expr("CAST(coalesce(sum(CASE WHEN account_class = 'revenue' THEN cr_less_dr END), 0) "
+               "AS DECIMAL(26,2)) AS revenue"),
+        F.expr("CAST(coalesce(sum(CASE WHEN account_class = 'expense' THEN -cr_less_dr END), 0) "
+               "AS DECIMAL(26,2)) AS expenses"))
+    return sums.selectExpr("year", "quarter", "revenue", "expenses", "revenue - expenses AS net_income")
 
 
 def account_running_balance(ledger: DataFrame) -> DataFrame:
@@ -104,15 +98,12 @@ def account_running_balance(ledger: DataFrame) -> DataFrame:
     Lines are first summed per (account, day); the running window then runs
     over days, so a busy account costs one row per day, not one per line.
     """
-    zero = F.lit(0)
-    days = (ledger.filter(F.col("txn_date").isNotNull())
-            .groupBy("account_number", "txn_date")
-            .agg(F.sum(F.coalesce("debit", zero)).cast(SUM_TYPE).alias("day_debit"),
-                 F.sum(F.coalesce("credit", zero)).cast(SUM_TYPE).alias("day_credit")))
-    running = Window.partitionBy("account_number").orderBy("txn_date") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    balance = F.sum(F.col("day_debit") - F.col("day_credit")).over(running)
-    return days.withColumn("balance", balance.cast("decimal(26,2)"))
+    days = (ledger.filter("txn_date IS NOT NULL").groupBy("account_number", "txn_date")
+            .agg(F.expr(f"{sum_money('coalesce(debit, 0)')} AS day_debit"),
+                 F.expr(f"{sum_money('coalesce(credit, 0)')} AS day_credit")))
+    return days.selectExpr(
+        "*", "CAST(sum(day_debit - day_credit) OVER (PARTITION BY account_number ORDER BY txn_date "
+             "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(26,2)) AS balance")
 
 
 def ledger_vs_budget_by_quarter(ledger: DataFrame, budget: DataFrame) -> DataFrame:
@@ -121,17 +112,15 @@ def ledger_vs_budget_by_quarter(ledger: DataFrame, budget: DataFrame) -> DataFra
     Both sides are aggregated before they meet; the full outer join keeps keys
     present on either side.
     """
-    zero = F.lit(0)
-    spend = (ledger.filter(F.col("txn_date").isNotNull())
-             .groupBy(F.year("txn_date").alias("year"), F.quarter("txn_date").alias("quarter"), "dept")
-             .agg(F.sum(F.coalesce("debit", zero) - F.coalesce("credit", zero))
-                  .cast("decimal(26,2)").alias("ledger_spend")))
-    plan = (budget.groupBy(F.col("fiscal_year").alias("year"), "quarter", "dept")
-            .agg(F.sum("budget_usd").cast(SUM_TYPE).alias("budget_usd"),
-                 F.sum("actual_usd").cast(SUM_TYPE).alias("actual_usd")))
+    spend = (ledger.filter("txn_date IS NOT NULL")
+             .groupBy(F.expr("year(txn_date) AS year"), F.expr("quarter(txn_date) AS quarter"), "dept")
+             .agg(F.expr("CAST(sum(coalesce(debit, 0) - coalesce(credit, 0)) AS DECIMAL(26,2)) AS ledger_spend")))
+    plan = (budget.groupBy(F.expr("fiscal_year AS year"), "quarter", "dept")
+            .agg(F.expr(f"{sum_money('budget_usd')} AS budget_usd"),
+                 F.expr(f"{sum_money('actual_usd')} AS actual_usd")))
     joined = spend.join(plan, ["year", "quarter", "dept"], "full_outer")
-    return joined.select("year", "quarter", "dept", "ledger_spend", "budget_usd", "actual_usd",
-                         (F.col("ledger_spend") - F.col("actual_usd")).alias("gap"))
+    return joined.selectExpr("year", "quarter", "dept", "ledger_spend", "budget_usd", "actual_usd",
+                             "ledger_spend - actual_usd AS gap")
 
 
 def ledger_json(ledger: DataFrame) -> DataFrame:
