@@ -66,3 +66,18 @@ def aging_bucket(status: str, due_date: str, as_of: str, settled: str = "Paid")
 def bucket_rank(bucket: str) -> str:
     return (f"CASE {bucket} WHEN 'Current' THEN 0 WHEN '1-30 days' THEN 1 WHEN '31-60 days' THEN 2 "
             f"WHEN '61-90 days' THEN 3 WHEN '90+ days' THEN 4 ELSE 5 END")
+
+
+def string_literal(text: str) -> str:
+    """``text`` as a Spark SQL string literal (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# One white-space character: Unicode White_Space plus U+001C..U+001F, which
+# Python's str.strip also removes.
+WS = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
+
+
+def strip_ws(column: str) -> str:
+    """Remove Unicode white space from both ends."""
+    return f"regexp_replace({column}, {string_literal(f'^{WS}+|{WS}+$')}, '')"

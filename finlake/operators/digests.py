@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finlake.functions.money import pct_decimal
+from finlake.functions.sqltext import pct_decimal, sum_money
 from finlake.operators.expenses import mean_double
 
 SUM_TYPE = "decimal(25,2)"
@@ -20,36 +20,32 @@ SUM_TYPE = "decimal(25,2)"
 
 def budget_digest(budget: DataFrame, k: int = 100) -> DataFrame:
     """Budget rows of all years, newest first, variance percent to two places."""
-    actual, plan = F.col("actual_usd"), F.col("budget_usd")
-    rows = budget.select(
+    rows = budget.selectExpr(
         "dept", "quarter", "fiscal_year", "budget_usd", "actual_usd", "forecast_usd",
-        (actual - plan).alias("variance_usd"),
-        F.round(pct_decimal(actual, plan), 2).cast("double").alias("variance_pct"))
-    return rows.orderBy(F.col("fiscal_year").desc(), "dept", "quarter",
+        "actual_usd - budget_usd AS variance_usd",
+        f"CAST(round({pct_decimal('actual_usd', 'budget_usd')}, 2) AS DOUBLE) AS variance_pct")
+    return rows.orderBy(F.desc("fiscal_year"), "dept", "quarter",
                         "budget_usd", "actual_usd", "forecast_usd").limit(k)
 
 
 def gl_digest(ledger: DataFrame, k: int = 50) -> DataFrame:
     """Totals per (account name, department), highest signed net first."""
     grouped = ledger.groupBy("account_name", "dept").agg(
-        F.sum("debit").cast(SUM_TYPE).alias("total_debit"),
-        F.sum("credit").cast(SUM_TYPE).alias("total_credit"),
-        F.count(F.lit(1)).alias("txn_count"))
-    rows = grouped.select("account_name", "dept", "total_debit", "total_credit",
-                          (F.col("total_credit") - F.col("total_debit")).alias("net"), "txn_count")
-    return rows.orderBy(F.col("net").desc_nulls_first(), F.col("account_name").asc_nulls_first(),
-                        F.col("dept").asc_nulls_first()).limit(k)
+        F.expr(f"{sum_money('debit')} AS total_debit"), F.expr(f"{sum_money('credit')} AS total_credit"),
+        F.expr("count(1) AS txn_count"))
+    rows = grouped.selectExpr("account_name", "dept", "total_debit", "total_credit",
+                              "total_credit - total_debit AS net", "txn_count")
+    return rows.orderBy(F.desc_nulls_first("net"), F.asc_nulls_first("account_name"),
+                        F.asc_nulls_first("dept")).limit(k)
 
 
 def invoice_digest(invoices: DataFrame, party: str, k: int = 50) -> DataFrame:
     """Totals per (counterparty, status), paid invoices included, largest amount first."""
     grouped = invoices.groupBy(party, "status").agg(
-        F.sum("amount").cast(SUM_TYPE).alias("total_amount"),
-        F.count(F.lit(1)).alias("invoice_count"),
-        F.min("due_date").alias("earliest_due"),
-        F.max("due_date").alias("latest_due"))
-    return grouped.orderBy(F.col("total_amount").desc_nulls_first(),
-                           F.col(party).asc_nulls_first(), F.col("status").asc_nulls_first()).limit(k)
+        F.expr(f"{sum_money('amount')} AS total_amount"), F.expr("count(1) AS invoice_count"),
+        F.expr("min(due_date) AS earliest_due"), F.expr("max(due_date) AS latest_due"))
+    return grouped.orderBy(F.desc_nulls_first("total_amount"), F.asc_nulls_first(party),
+                           F.asc_nulls_first("status")).limit(k)
 
 
 def ap_digest(payables: DataFrame, k: int = 50) -> DataFrame:
@@ -63,12 +59,10 @@ def ar_digest(receivables: DataFrame, k: int = 50) -> DataFrame:
 def expense_digest(claims: DataFrame, k: int = 50) -> DataFrame:
     """Totals per (category, status) with the unrounded mean amount."""
     grouped = claims.groupBy("category", "status").agg(
-        F.count(F.lit(1)).alias("claim_count"),
-        F.sum("amount").cast(SUM_TYPE).alias("total_amount"),
+        F.expr("count(1) AS claim_count"), F.expr(f"{sum_money('amount')} AS total_amount"),
         mean_double("amount").alias("avg_amount"))
-    return grouped.orderBy(F.col("total_amount").desc_nulls_first(),
-                           F.col("category").asc_nulls_first(),
-                           F.col("status").asc_nulls_first()).limit(k)
+    return grouped.orderBy(F.desc_nulls_first("total_amount"), F.asc_nulls_first("category"),
+                           F.asc_nulls_first("status")).limit(k)
 
 
 # Which digest summarises which table, for the question assistant.

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from finlake.functions.money import pct_decimal
+from finlake.functions import sqltext
 
 MONEY_LIMIT = 10 ** 13
 PCT_LIMIT = 10_000
@@ -66,27 +66,25 @@ RULES: dict[str, TableRules] = {
 }
 
 
-def rule_checks(table: str) -> list[tuple[str, F.Column]]:
-    """(rule name, Column that is true when a row breaks it) for a table."""
+def rule_sql(table: str) -> list[tuple[str, str]]:
+    """(rule name, SQL condition that is true when a row breaks it) for a table."""
     rules = RULES[table]
-    checks = [(f"not_null:{c}", F.col(c).isNull()) for c in rules.not_null]
-    checks += [(f"max_length:{c}", F.coalesce(F.length(c) > n, F.lit(False)))
+    checks = [(f"not_null:{c}", f"{c} IS NULL") for c in rules.not_null]
+    checks += [(f"max_length:{c}", f"coalesce(char_length({c}) > {n}, false)")
                for c, n in rules.max_length.items()]
-    checks += [(f"money_range:{c}", F.coalesce(F.abs(F.col(c)) >= MONEY_LIMIT, F.lit(False)))
-               for c in rules.money]
+    checks += [(f"money_range:{c}", f"coalesce(abs({c}) >= {MONEY_LIMIT}, false)") for c in rules.money]
     if rules.quarter:
-        checks.append(("quarter_range",
-                       F.coalesce(~F.col("quarter").between(1, 4), F.lit(False))))
+        checks.append(("quarter_range", "coalesce(quarter NOT BETWEEN 1 AND 4, false)"))
     if rules.variance_pct:
-        pct = F.round(pct_decimal(F.col("actual_usd"), F.col("budget_usd")), 4)
-        checks.append(("variance_pct_range", F.coalesce(F.abs(pct) >= PCT_LIMIT, F.lit(False))))
+        pct = f"round({sqltext.pct_decimal('actual_usd', 'budget_usd')}, 4)"
+        checks.append(("variance_pct_range", f"coalesce(abs({pct}) >= {PCT_LIMIT}, false)"))
     return checks
 
 
 def check_constraints(df: DataFrame, table: str) -> DataFrame:
     """Add ``violations``: the names of every rule the row breaks (empty when none)."""
-    broken = [F.when(cond, F.lit(name)) for name, cond in rule_checks(table)]
-    return df.withColumn("violations", F.array_compact(F.array(*broken)))
+    broken = ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in rule_sql(table))
+    return df.withColumn("violations", F.expr(f"array_compact(array({broken}))"))
 
 
 def violation_counts(df: DataFrame, table: str) -> DataFrame:
@@ -95,12 +93,12 @@ def violation_counts(df: DataFrame, table: str) -> DataFrame:
     One conditional count per rule in a single global aggregate, unpivoted
     afterwards: the extract is read once and nothing but counts is shuffled.
     """
-    checks = rule_checks(table)
-    counts = df.agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, cond) in enumerate(checks)])
-    pairs = F.array(*[F.struct(F.lit(name).alias("rule"), F.col(f"c{i}").alias("violating_rows"))
-                      for i, (name, _) in enumerate(checks)])
-    return counts.select(F.lit(table).alias("table_name"), F.inline(pairs)) \
-        .filter(F.col("violating_rows") > 0)
+    checks = rule_sql(table)
+    counts = df.agg(*[F.expr(f"count_if({cond}) AS c{i}") for i, (_, cond) in enumerate(checks)])
+    pairs = ", ".join(f"named_struct('rule', '{name}', 'violating_rows', c{i})"
+                      for i, (name, _) in enumerate(checks))
+    return counts.selectExpr(f"'{table}' AS table_name", f"inline(array({pairs}))") \
+        .filter("violating_rows > 0")
 
 
 def normalize_nulls(df: DataFrame, tokens=("", "NaT")) -> DataFrame:

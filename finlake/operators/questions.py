@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, DoubleType, FloatType
 
-from finlake.functions.text import WS, strip_ws
+from finlake.functions import sqltext
+from finlake.functions.text import WS
 from finlake.operators.digests import DIGESTS
 from finlake.schemas import DEFAULT_QUESTION_TABLES, FINANCE_TABLES
 
@@ -47,6 +48,23 @@ SAMPLE_WHEN_AT_MOST = 10
 AUDIT_SUMMARY_CHARS = 500
 
 
+def text_reject_sql(text: str = "query_text") -> str:
+    """SQL for the first failed text check, or NULL when the text passes."""
+    return (f"CASE WHEN {text} IS NULL OR char_length({text}) < {MIN_QUESTION_CHARS} THEN 'too_short' "
+            f"WHEN char_length({text}) > {MAX_QUESTION_CHARS} THEN 'too_long' "
+            f"WHEN {text} RLIKE {sqltext.string_literal(DISALLOWED_PATTERN)} THEN 'disallowed_pattern' END")
+
+
+ALLOWED_SQL = "array(" + ", ".join(f"'{t}'" for t in FINANCE_TABLES) + ")"
+RESOLVED_SQL = "coalesce(tables, array(" + ", ".join(f"'{t}'" for t in DEFAULT_QUESTION_TABLES) + "))"
+
+
+def table_reject_sql(tables: str = RESOLVED_SQL) -> str:
+    """SQL for the table-selection failure, or NULL when the selection is valid."""
+    return (f"CASE WHEN size({tables}) > {MAX_TABLES} THEN 'too_many_tables' "
+            f"WHEN size(array_except({tables}, {ALLOWED_SQL})) > 0 THEN 'invalid_tables' END")
+
+
 def screen_questions(questions: DataFrame) -> DataFrame:
     """Accept or reject each question's text; strip the accepted text.
 
@@ -54,14 +72,10 @@ def screen_questions(questions: DataFrame) -> DataFrame:
     ('too_short', also for NULL), more than 500 ('too_long'), then the
     disallowed patterns ('disallowed_pattern'). INSERT and other words pass.
     """
-    text = F.col("query_text")
-    n = F.length(text)
-    reason = (F.when(text.isNull() | (n < MIN_QUESTION_CHARS), F.lit("too_short"))
-              .when(n > MAX_QUESTION_CHARS, F.lit("too_long"))
-              .when(text.rlike(DISALLOWED_PATTERN), F.lit("disallowed_pattern")))
-    return questions.select(
-        "question_id", reason.isNull().alias("accepted"), reason.alias("reject_reason"),
-        F.when(reason.isNull(), strip_ws(text)).alias("query_text"))
+    checked = questions.selectExpr("question_id", "query_text", f"{text_reject_sql()} AS reject_reason")
+    return checked.selectExpr(
+        "question_id", "reject_reason IS NULL AS accepted", "reject_reason",
+        f"CASE WHEN reject_reason IS NULL THEN {sqltext.strip_ws('query_text')} END AS query_text")
 
 
 def resolved_tables(tables: Column) -> Column:
@@ -71,33 +85,23 @@ def resolved_tables(tables: Column) -> Column:
 
 def check_table_selection(questions: DataFrame) -> DataFrame:
     """Resolve each question's tables and check them against the five finance tables."""
-    tables = resolved_tables(F.col("tables"))
-    allowed = F.array(*[F.lit(t) for t in FINANCE_TABLES])
-    invalid = F.array_sort(F.array_except(tables, allowed))
-    reason = (F.when(F.size(tables) > MAX_TABLES, F.lit("too_many_tables"))
-              .when(F.size(invalid) > 0, F.lit("invalid_tables")))
-    return questions.select("question_id", tables.alias("tables"), invalid.alias("invalid_tables"),
-                            reason.isNull().alias("is_valid"), reason.alias("reject_reason"))
+    resolved = questions.selectExpr("question_id", f"{RESOLVED_SQL} AS tables")
+    checked = resolved.selectExpr(
+        "question_id", "tables", f"array_sort(array_except(tables, {ALLOWED_SQL})) AS invalid_tables",
+        f"{table_reject_sql('tables')} AS reject_reason")
+    return checked.selectExpr("question_id", "tables", "invalid_tables", "reject_reason IS NULL AS is_valid",
+                              "reject_reason")
 
 
 def screen_and_resolve(questions: DataFrame) -> DataFrame:
     """Both checks on one pass: ``accepted``, the first ``reject_reason``, stripped text, tables."""
-    text = F.col("query_text")
-    n = F.length(text)
-    text_reason = (F.when(text.isNull() | (n < MIN_QUESTION_CHARS), F.lit("too_short"))
-                   .when(n > MAX_QUESTION_CHARS, F.lit("too_long"))
-                   .when(text.rlike(DISALLOWED_PATTERN), F.lit("disallowed_pattern")))
-    tables = resolved_tables(F.col("tables"))
-    allowed = F.array(*[F.lit(t) for t in FINANCE_TABLES])
-    table_reason = (F.when(F.size(tables) > MAX_TABLES, F.lit("too_many_tables"))
-                    .when(F.size(F.array_except(tables, allowed)) > 0, F.lit("invalid_tables")))
-    reason = F.coalesce(text_reason, table_reason)
-    return questions.withColumns({
-        "accepted": reason.isNull(),
-        "reject_reason": reason,
-        "clean_text": F.when(reason.isNull(), strip_ws(text)),
-        "tables": tables,
-    })
+    reasons = questions.selectExpr(
+        "*", f"coalesce({text_reject_sql()}, {table_reject_sql()}) AS _reason")
+    return reasons.selectExpr(
+        *[c for c in questions.columns if c != "tables"],
+        "_reason IS NULL AS accepted", "_reason AS reject_reason",
+        f"CASE WHEN _reason IS NULL THEN {sqltext.strip_ws('query_text')} END AS clean_text",
+        f"{RESOLVED_SQL} AS tables")
 
 
 def _as_text(df: DataFrame) -> list[Column]:
