@@ -307,3 +307,22 @@ SELECT CASE grouping(fiscal_year, dept) WHEN 0 THEN 'dept' WHEN 1 THEN 'year' EL
        CAST(sum(budget_usd) AS DECIMAL(25,2)) AS budget_usd
 FROM budget_forecast GROUP BY ROLLUP (fiscal_year, dept)
 """
+
+KPI_SUMMARY_ALL_YEARS_SQL = """
+WITH y AS (SELECT fiscal_year, coalesce(sum(actual_usd), 0) AS a, coalesce(sum(budget_usd), 0) AS b,
+                  coalesce(sum(forecast_usd), 0) AS f
+           FROM budget_forecast GROUP BY fiscal_year),
+s AS (SELECT y.*, coalesce(p.a, 0) AS p FROM y LEFT JOIN y AS p ON p.fiscal_year = y.fiscal_year - 1),
+cards AS (
+  SELECT fiscal_year, 'Total Actual Spend' AS label, a AS value,
+         CASE WHEN p <> 0 THEN round_even((a - p) * 100 / p, 1) ELSE 0 END AS change_pct FROM s
+  UNION ALL SELECT fiscal_year, 'Total Budget', b, 0 FROM s
+  UNION ALL SELECT fiscal_year, 'Budget Variance', a - b,
+         CASE WHEN b <> 0 THEN round_even((a - b) * 100 / b, 1) ELSE 0 END FROM s
+  UNION ALL SELECT fiscal_year, 'Forecast Accuracy', f,
+         CASE WHEN f <> 0 THEN round_even((a - f) * 100 / f, 1) ELSE 0 END FROM s)
+SELECT fiscal_year, label, CAST(value AS DECIMAL(25,2)) AS value,
+       '$' || format('{:,}', CAST(round_even(value, 0) AS HUGEINT)) AS formatted_value,
+       CAST(change_pct AS DOUBLE) AS change_pct, CAST(fiscal_year AS VARCHAR) AS period
+FROM cards
+"""

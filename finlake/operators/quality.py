@@ -113,21 +113,21 @@ def normalize_nulls(df: DataFrame, tokens=("", "NaT")) -> DataFrame:
 def duplicate_keys(df: DataFrame, keys: list[str], sums: dict[str, str] | None = None) -> DataFrame:
     """Key values held by two or more rows, with ``row_count`` and ``distinct_versions``.
 
-    Rows are first grouped by all columns (NULL equal to NULL), which folds
-    exact copies inside each task; the key-level aggregate then counts rows
-    and versions. Rows with a NULL in the key are not key values and are
-    left out. ``sums`` maps output names to columns summed over all rows.
+    A row's version is the SHA-256 digest of its JSON form (every column, NULL
+    written as null, so NULL equals NULL and differs from ''). Rows are first
+    counted per (key, digest) - exact copies fold inside each task and only
+    the 32-byte digest, never the row's long text, crosses the shuffle - and
+    then per key. Rows with a NULL in the key are not key values and are left
+    out. ``sums`` maps output names to columns summed over all rows.
     """
-    present = df
-    for k in keys:
-        present = present.filter(F.col(k).isNotNull())
     sums = sums or {}
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(col).alias(f"_s_{name}") for name, col in sums.items()]
-    versions = present.groupBy(*df.columns).agg(*aggs)
-    key_aggs = [F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("distinct_versions")]
-    key_aggs += [F.sum(f"_s_{name}").cast("decimal(25,2)").alias(name) for name in sums]
-    return versions.groupBy(*keys).agg(*key_aggs).filter(F.col("row_count") >= 2)
+    present = df.filter(" AND ".join(f"{k} IS NOT NULL" for k in keys))
+    version = F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
+    aggs = [F.expr("count(1) AS n")] + [F.expr(f"sum({col}) AS _s_{name}") for name, col in sums.items()]
+    versions = present.groupBy(*keys, version.alias("_version")).agg(*aggs)
+    key_aggs = [F.expr("sum(n) AS row_count"), F.expr("count(1) AS distinct_versions")]
+    key_aggs += [F.expr(f"CAST(sum(_s_{name}) AS DECIMAL(25,2)) AS {name}") for name in sums]
+    return versions.groupBy(*keys).agg(*key_aggs).filter("row_count >= 2")
 
 
 def catalog_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -139,15 +139,11 @@ def catalog_profile(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in tables.items():
         fields = df.schema.fields
-        counts = df.agg(F.count(F.lit(1)).alias("row_count"),
-                        *[F.count_if(F.col(f.name).isNull()).alias(f"n{i}")
-                          for i, f in enumerate(fields)])
-        rows = F.array(*[F.struct(F.lit(f.name).alias("column_name"),
-                                  F.lit(f.dataType.simpleString()).alias("data_type"),
-                                  F.col(f"n{i}").alias("null_count"))
-                         for i, f in enumerate(fields)])
-        parts.append(counts.select(F.lit(name).alias("table_name"), F.col("row_count"),
-                                   F.inline(rows)))
+        counts = df.agg(F.expr("count(1) AS row_count"),
+                        *[F.expr(f"count_if(`{f.name}` IS NULL) AS n{i}") for i, f in enumerate(fields)])
+        rows = ", ".join(f"named_struct('column_name', '{f.name}', 'data_type', '{f.dataType.simpleString()}', "
+                         f"'null_count', n{i})" for i, f in enumerate(fields))
+        parts.append(counts.selectExpr(f"'{name}' AS table_name", "row_count", f"inline(array({rows}))"))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
@@ -185,3 +181,45 @@ def orphan_user_references(key_changes: DataFrame, questions: DataFrame,
                          .withColumn("table_name", F.lit("questions"))))
     orphans = orphan_rows(refs, users.select("user_id"), "user_id")
     return orphans.select("table_name", "user_id", "row_count")
+
+
+# DuckDB statements stating what the reports above return.
+
+NULL_TOKEN_CLEANUP_SQL = """
+SELECT CASE WHEN ap_id IN ('', 'NaT') THEN NULL ELSE ap_id END AS ap_id,
+       CASE WHEN vendor IN ('', 'NaT') THEN NULL ELSE vendor END AS vendor,
+       invoice_date, due_date, amount,
+       CASE WHEN currency IN ('', 'NaT') THEN NULL ELSE currency END AS currency,
+       CASE WHEN status IN ('', 'NaT') THEN NULL ELSE status END AS status,
+       paid_date,
+       CASE WHEN terms IN ('', 'NaT') THEN NULL ELSE terms END AS terms,
+       created_at
+FROM accounts_payable
+"""
+
+
+DUPLICATE_INVOICE_IDS_SQL = """
+WITH v AS (SELECT *, count(*) AS n FROM accounts_payable WHERE ap_id IS NOT NULL GROUP BY ALL)
+SELECT ap_id, sum(n) AS row_count, count(*) AS distinct_versions FROM v GROUP BY ap_id HAVING sum(n) >= 2
+"""
+
+GL_DUPLICATE_LINES_SQL = """
+WITH v AS (SELECT *, count(*) AS n FROM general_ledger WHERE gl_id IS NOT NULL GROUP BY ALL)
+SELECT gl_id, sum(n) AS row_count, count(*) AS distinct_versions FROM v GROUP BY gl_id HAVING sum(n) >= 2
+"""
+
+BUDGET_DUPLICATE_ROWS_SQL = """
+WITH v AS (SELECT *, count(*) AS n FROM budget_forecast
+           WHERE fiscal_year IS NOT NULL AND dept IS NOT NULL AND quarter IS NOT NULL GROUP BY ALL)
+SELECT fiscal_year, dept, quarter, sum(n) AS row_count, count(*) AS distinct_versions,
+       CAST(sum(budget_usd * n) AS DECIMAL(25,2)) AS budget_sum
+FROM v GROUP BY fiscal_year, dept, quarter HAVING sum(n) >= 2
+"""
+
+ORPHAN_USER_REFERENCES_SQL = """
+SELECT 'api_key_changes' AS table_name, user_id, count(*) AS row_count FROM api_key_changes
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM app_users) GROUP BY user_id
+UNION ALL
+SELECT 'questions', user_id, count(*) FROM questions
+WHERE user_id <> 0 AND user_id NOT IN (SELECT user_id FROM app_users) GROUP BY user_id
+"""

@@ -267,3 +267,21 @@ def build_prompts(questions: DataFrame, context: DataFrame, system: str = SYSTEM
     messages = F.array(F.struct(F.lit("system").alias("role"), F.lit(system).alias("content")),
                        F.struct(F.lit("user").alias("role"), user.alias("content")))
     return questions.withColumn("_rows", rows_by_table).withColumn("messages", messages).drop("_rows")
+
+
+# DuckDB statement stating what check_table_selection returns.
+
+CHECK_TABLE_SELECTION_SQL = """
+WITH r AS (SELECT question_id, coalesce(tables, ['budget_forecast', 'general_ledger', 'expense_claims']) AS tables
+           FROM questions),
+i AS (SELECT question_id, tables,
+             list_sort(list_distinct(list_filter(tables, lambda t: t IS NULL OR NOT list_contains(
+               ['general_ledger', 'accounts_payable', 'accounts_receivable', 'budget_forecast', 'expense_claims'], t))))
+               AS invalid_tables
+      FROM r)
+SELECT question_id, tables, invalid_tables,
+       len(tables) <= 10 AND len(invalid_tables) = 0 AS is_valid,
+       CASE WHEN len(tables) > 10 THEN 'too_many_tables' WHEN len(invalid_tables) > 0 THEN 'invalid_tables' END
+         AS reject_reason
+FROM i
+"""

@@ -5,13 +5,20 @@ from __future__ import annotations
 import pytest
 
 from finlake import jobs
-from finlake.operators import aging, budget, digests, expenses, ledger
+from finlake.operators import aging, budget, digests, expenses, ledger, quality, questions
 from tests.compare import assert_same_rows
 
 # (report job, DuckDB statement, result order is part of the answer)
 CASES = {
     "kpi_summary": (jobs.kpi_summary, budget.KPI_SUMMARY_SQL, True),
     "budget_totals": (jobs.budget_totals, budget.BUDGET_TOTALS_SQL, True),
+    "kpi_summary_all_years": (jobs.kpi_summary_all_years, budget.KPI_SUMMARY_ALL_YEARS_SQL, False),
+    "null_token_cleanup": (jobs.null_token_cleanup, quality.NULL_TOKEN_CLEANUP_SQL, False),
+    "duplicate_invoice_ids": (jobs.duplicate_invoice_ids, quality.DUPLICATE_INVOICE_IDS_SQL, False),
+    "gl_duplicate_lines": (jobs.gl_duplicate_lines, quality.GL_DUPLICATE_LINES_SQL, False),
+    "budget_duplicate_rows": (jobs.budget_duplicate_rows, quality.BUDGET_DUPLICATE_ROWS_SQL, False),
+    "orphan_user_references": (jobs.orphan_user_references, quality.ORPHAN_USER_REFERENCES_SQL, False),
+    "check_table_selection": (jobs.check_table_selection, questions.CHECK_TABLE_SELECTION_SQL, False),
     "budget_vs_actual": (jobs.budget_vs_actual, budget.BUDGET_VS_ACTUAL_SQL, False),
     "dept_breakdown": (jobs.dept_breakdown, budget.DEPT_BREAKDOWN_SQL, False),
     "dept_budget_rollup": (jobs.dept_budget_rollup, budget.DEPT_BUDGET_ROLLUP_SQL, True),
@@ -64,8 +71,9 @@ def test_matches_duckdb(spark, sf001, name):
     assert_same_rows(job(spark, sf001), sql, sf001, ordered=ordered)
 
 
-@pytest.mark.parametrize("name", ["kpi_summary", "ap_aging_report", "gl_summary_report",
-                                  "expense_digest", "ledger_vs_budget_by_quarter"])
+@pytest.mark.parametrize("name", ["kpi_summary", "ap_aging_report", "gl_summary_report", "expense_digest",
+                                  "ledger_vs_budget_by_quarter", "gl_duplicate_lines", "check_table_selection",
+                                  "null_token_cleanup", "orphan_user_references", "budget_duplicate_rows"])
 def test_matches_duckdb_on_odd_rows(spark, data_dir, name):
     job, sql, ordered = CASES[name]
     odd = f"{data_dir}/odd"
