@@ -104,13 +104,18 @@ def screen_and_resolve(questions: DataFrame) -> DataFrame:
         f"{RESOLVED_SQL} AS tables")
 
 
+# Digest columns held as doubles whose text keeps a fixed scale: the budget
+# variance percentage is rounded to two places.
+TEXT_SCALES = {"variance_pct": 2}
+
+
 def _as_text(df: DataFrame) -> list[Column]:
     """Each column as text: integers base 10, decimals plain with their scale, dates ISO."""
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, (DoubleType, FloatType)):
-            c = c.cast(DecimalType(38, 10))
+            c = c.cast(DecimalType(38, TEXT_SCALES.get(f.name, 10)))
         elif isinstance(f.dataType, DateType):
             c = F.date_format(c, "yyyy-MM-dd")
         cols.append(F.lit(f.name))

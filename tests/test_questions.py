@@ -76,7 +76,7 @@ def test_context_rows_are_text_in_digest_order(spark):
     budget = ctx["budget_forecast"]
     assert budget.record_count == 5 and budget.error is None
     assert [r["fiscal_year"] for r in budget.rows] == ["2025"] * 4 + ["2024"]
-    assert budget.rows[0]["budget_usd"] == "3000.00" and budget.rows[0]["variance_pct"].startswith("-49.5")
+    assert budget.rows[0]["budget_usd"] == "3000.00" and budget.rows[0]["variance_pct"] == "-49.50"
     context = QN.build_context(spark, finance(spark), ["budget_forecast"])
     (block,) = QN.context_blocks(context).collect()
     first = json.loads(block.block.split("\n")[1][4:])
