@@ -14,7 +14,7 @@ inside each task, so a user with many changes does not become one long task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finlake.functions.secrets import decrypt_column, encrypt_column, mask_column
@@ -126,30 +126,54 @@ def key_listing(state: DataFrame, secret: str) -> DataFrame:
                         "model_preference", F.lit(True).alias("has_key"))
 
 
-def question_user_keys(questions: DataFrame, log: DataFrame) -> DataFrame:
+def question_user_keys(questions: DataFrame, changes: DataFrame) -> DataFrame:
     """For each signed-in user's question, the providers holding a key when it was asked.
 
-    Changes and questions of a user form one time line; for each allowed
-    provider the last change at or before each question (changes first on
-    equal times) says whether a key is stored. The set of providers is
-    fixed by validation, so each question carries one column per provider.
+    An as-of lookup done as a distributed scan, so no window ever holds more
+    than one user's activity on one (UTC) day:
+
+    1. the last change per (user, provider, day) - an aggregate;
+    2. the state carried into each day a user asks questions, from a window over
+       those per-day rows (one row per user, provider and active day);
+    3. within each (user, day), changes and questions in time order (changes
+       first on equal times, ties by ``change_id``); the last change at or
+       before a question wins, else the carried-in state.
+
+    ``changes`` are the applied changes of :func:`applied_changes`; the
+    allowed providers are fixed, so each question carries one value per
+    provider.
     """
-    asked = questions.filter(F.col("user_id") > 0).dropDuplicates(["question_id"]) \
-        .select("question_id", "user_id", F.col("asked_at").alias("ts"), F.lit(1).alias("kind"),
-                F.lit(None).cast("string").alias("provider"), F.lit(None).cast("string").alias("action"),
-                F.lit(None).cast("long").alias("change_id"))
-    changes = log.select(F.lit(None).cast("long").alias("question_id"), "user_id",
-                         F.col("changed_at").alias("ts"), F.lit(0).alias("kind"),
-                         "provider", "action", "change_id")
-    timeline = asked.unionByName(changes)
-    upto = Window.partitionBy("user_id").orderBy("ts", "kind", "change_id") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    holds = []
-    for p in ALLOWED_PROVIDERS:
-        state = F.last(F.when(F.col("provider") == p, F.col("action")), ignorenulls=True).over(upto)
-        holds.append(F.when(state == "put", F.lit(p)))
-    marked = timeline.withColumn("providers", F.array_compact(F.array(*holds)))
-    return marked.filter(F.col("kind") == 1).select("question_id", "user_id", "providers")
+    day = "date_from_unix_date(CAST(floor(unix_micros(ts) / 86400000000) AS INT))"
+    asked = questions.filter("user_id > 0").dropDuplicates(["question_id"]) \
+        .selectExpr("question_id", "user_id", "asked_at AS ts").selectExpr("*", f"{day} AS day")
+    moves = changes.selectExpr("user_id", "provider", "action", "changed_at AS ts", "change_id") \
+        .selectExpr("*", f"{day} AS day")
+
+    daily = moves.groupBy("user_id", "provider", "day") \
+        .agg(F.expr("max_by(action, struct(ts, change_id)) AS action"), F.expr("1 AS kind"))
+    provider_list = ", ".join(f"'{p}'" for p in ALLOWED_PROVIDERS)
+    asking_days = asked.select("user_id", "day").distinct().selectExpr(
+        "user_id", f"explode(array({provider_list})) AS provider", "day",
+        "CAST(NULL AS STRING) AS action", "0 AS kind")
+    carried = daily.unionByName(asking_days).selectExpr(
+        "*", "last(action, true) OVER (PARTITION BY user_id, provider ORDER BY day, kind "
+             "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS carried").filter("kind = 0")
+    carry_in = carried.groupBy("user_id", "day").agg(
+        *[F.expr(f"max(CASE WHEN provider = '{p}' THEN carried END) AS carry_{p}") for p in ALLOWED_PROVIDERS])
+
+    timeline = asked.selectExpr("question_id", "user_id", "ts", "day", "1 AS kind", "CAST(NULL AS STRING) AS provider",
+                                "CAST(NULL AS STRING) AS action", "CAST(NULL AS BIGINT) AS change_id") \
+        .unionByName(moves.selectExpr("CAST(NULL AS BIGINT) AS question_id", "user_id", "ts", "day", "0 AS kind",
+                                      "provider", "action", "change_id"))
+    upto = "OVER (PARTITION BY user_id, day ORDER BY ts, kind, change_id " \
+           "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    same_day = timeline.selectExpr(
+        "question_id", "user_id", "day", "kind",
+        *[f"last(CASE WHEN provider = '{p}' THEN action END, true) {upto} AS today_{p}" for p in ALLOWED_PROVIDERS]
+    ).filter("kind = 1")
+    state = same_day.join(carry_in, ["user_id", "day"], "left")
+    held = ", ".join(f"CASE WHEN coalesce(today_{p}, carry_{p}) = 'put' THEN '{p}' END" for p in ALLOWED_PROVIDERS)
+    return state.selectExpr("question_id", "user_id", f"array_compact(array({held})) AS providers")
 
 
 def normalize_emails(users: DataFrame) -> DataFrame:

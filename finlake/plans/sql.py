@@ -59,9 +59,22 @@ def read_only_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
     allowed = set()
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-        allowed.update(df.inputFiles())
+        allowed.update(_scan_locations(df))
     result = spark.sql(text, args or None)
-    outside = [f for f in result.inputFiles() if f not in allowed]
+    outside = _scan_locations(result) - allowed
     if outside:
-        raise ReadOnlyViolation(f"the statement reads outside the registered tables: {outside[:3]}")
+        raise ReadOnlyViolation(f"the statement reads outside the registered tables: {sorted(outside)[:3]}")
     return result
+
+
+_LOCATION = re.compile(r"Location: \w+(?:\(\d+ paths?\))?\[([^\]]*)\]")
+
+
+def _scan_locations(df: DataFrame) -> set[str]:
+    """Root folders of the file scans in a DataFrame's physical plan.
+
+    Comparing scan roots (not the list of every input file) keeps the check
+    cheap on the driver however many files a table holds.
+    """
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return {loc.strip() for m in _LOCATION.finditer(plan) for loc in m.group(1).split(",")}

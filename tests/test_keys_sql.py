@@ -134,3 +134,20 @@ def test_retries_and_model_fallback(spark):
                            SECRET, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     joined = user_keys(spark.createDataFrame([(1,), (2,)], "user_id long"), state, SECRET).orderBy("user_id").collect()
     assert joined[0].openrouter_key == "sk-user1" and joined[1].openrouter_key is None
+
+
+def test_question_user_keys_across_days(spark):
+    def at(day, minute):
+        return dt.datetime(2025, 1, day, 0, minute)
+    rows = [(1, 1, "openrouter", "put", "sk-aaaa1", None, at(1, 5)), (2, 1, "perplexity", "put", "pplx-bbbb", None, at(2, 5)),
+            (3, 1, "openrouter", "delete", None, None, at(4, 0)), (4, 1, "openrouter", "put", "sk-cccc1", None, at(4, 0))]
+    ch = table(spark, "api_key_changes", [
+        {"change_id": cid, "user_id": u, "provider": p, "action": a, "api_key": k, "model_preference": m,
+         "changed_at": ts} for cid, u, p, a, k, m, ts in rows])
+    asks = [(1, at(1, 0)), (1, at(1, 5)), (1, at(3, 0)), (1, at(4, 0)), (1, at(9, 0)), (2, at(9, 0))]
+    qs = table(spark, "questions", [{"question_id": i, "user_id": u, "client_addr": "a", "asked_at": ts,
+                                      "received_at": ts, "query_text": "abc"} for i, (u, ts) in enumerate(asks)])
+    checked = KY.checked_changes(ch, users(spark))
+    got = {r.question_id: r.providers for r in KY.question_user_keys(qs, KY.applied_changes(checked)).collect()}
+    both = ["openrouter", "perplexity"]
+    assert got == {0: [], 1: ["openrouter"], 2: both, 3: both, 4: both, 5: []}
