@@ -286,6 +286,10 @@ def catalog_profile(spark, root):
     return QA.catalog_profile({t: _read(spark, root, t) for t in FINANCE_TABLES})
 
 
+def table_row_counts(spark, root):
+    return QA.row_counts({t: _read(spark, root, t) for t in FINANCE_TABLES + ("app_users",)})
+
+
 def null_token_cleanup(spark, root, tokens=("", "NaT")):
     return QA.normalize_nulls(_read(spark, root, "accounts_payable"), tokens)
 

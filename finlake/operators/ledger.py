@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finlake.functions.sqltext import sum_money
+from finlake.sources.sinks import export_json
 
 SUM_TYPE = "decimal(25,2)"
 
@@ -125,9 +126,7 @@ def ledger_vs_budget_by_quarter(ledger: DataFrame, budget: DataFrame) -> DataFra
 
 def ledger_json(ledger: DataFrame) -> DataFrame:
     """One JSON object per line, every column present (NULL as null), times in UTC."""
-    options = {"ignoreNullFields": "false", "timeZone": "UTC",
-               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "dateFormat": "yyyy-MM-dd"}
-    return ledger.select(F.to_json(F.struct(*ledger.columns), options).alias("json"))
+    return export_json(ledger)
 
 
 # DuckDB statements stating what the reports above return.
