@@ -27,6 +27,7 @@ from finlake.plans import models as MD
 from finlake.plans import sql as SQ
 from finlake.schemas import FINANCE_TABLES
 from finlake.session import run_dir
+from finlake.sources.tables import read_current
 from finlake.sources.extracts import read_extract
 
 # Defaults of the scheduled runs: the dashboard's fiscal year and the close
@@ -237,7 +238,7 @@ def _load_one(spark, root, table, warehouse=None, strict=False):
     warehouse = warehouse or run_dir(spark, "warehouse")
     result = LD.load_table(_read(spark, root, table), table, f"{warehouse}/{table}",
                            f"{warehouse}/_quarantine/{table}", strict=strict)
-    return spark.read.parquet(result.target)
+    return read_current(spark, result.target)
 
 
 def ledger_load(spark, root, warehouse: str | None = None, strict: bool = False):
@@ -271,7 +272,7 @@ def finance_tables_load(spark, root, warehouse: str | None = None, strict: bool
 def admin_account_seed(spark, root, warehouse: str | None = None, admin: dict | None = None):
     target = f"{warehouse or run_dir(spark, 'warehouse')}/app_users"
     LD.seed_admin(spark, _read(spark, root, "app_users"), target, admin)
-    return spark.read.parquet(target)
+    return read_current(spark, target)
 
 
 def constraint_violation_report(spark, root):
@@ -419,7 +420,7 @@ def question_answering_with_models(spark, root, responders=None, server_keys=Non
     accepted = QN.build_prompts(answers.filter("accepted"), context)
     prompts = MD.user_keys(accepted, state, secret)
     answered = MD.answer_with_models(prompts, responders, server_keys)
-    answered.write.mode("overwrite").parquet(f"{work}/answers")
+    answered.write.parquet(f"{work}/answers")
     written = spark.read.parquet(f"{work}/answers")
     audit_input = written.join(answers.select("question_id", "accepted", "clean_text", "tables"),
                                "question_id", "inner")

@@ -25,8 +25,8 @@ AUDIT_COLUMNS = ("question_id", "user_id", "query_text", "tables_accessed", "res
 
 
 def write_context(spark: SparkSession, tables: dict[str, DataFrame], path: str) -> DataFrame:
-    """Compute the digests once and keep them at ``path`` for the rest of the run."""
-    build_context(spark, tables, FINANCE_TABLES).write.mode("overwrite").parquet(path)
+    """Compute the digests once and keep them at ``path`` (a new folder) for the rest of the run."""
+    build_context(spark, tables, FINANCE_TABLES).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -51,8 +51,7 @@ def answer_and_audit(spark: SparkSession, questions: DataFrame, tables: dict[str
                      store_label: str = DEFAULT_STORE_LABEL) -> DataFrame:
     """Answer every question without a model and append the audit log; returns the answers."""
     context = write_context(spark, tables, f"{work_dir}/context")
-    answer_questions(questions, context, store_label).write.mode("overwrite") \
-        .parquet(f"{work_dir}/answers")
+    answer_questions(questions, context, store_label).write.parquet(f"{work_dir}/answers")
     answers = spark.read.parquet(f"{work_dir}/answers")
     append_audit(spark, answers, log_path)
     return answers.select(*ANSWER_COLUMNS)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from finlake.operators.keys import checked_changes, encrypted_log, key_state
+from finlake.sources.tables import read_current, write_version
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -29,7 +30,7 @@ def sync_key_table(spark: SparkSession, changes: DataFrame, users: DataFrame, se
 
     Layout below ``table_dir``: ``change_log`` (encrypted, append-only),
     ``rejected`` (changes that failed validation, with reasons) and
-    ``current`` (the key table).
+    ``current`` (the key table, one version per run).
     """
     log_path, rejected_path = f"{table_dir}/change_log", f"{table_dir}/rejected"
     logged = _read_or_none(spark, log_path)
@@ -44,5 +45,5 @@ def sync_key_table(spark: SparkSession, changes: DataFrame, users: DataFrame, se
         .select("change_id", "user_id", "provider", "action", "changed_at", "reject_reason") \
         .write.mode("append").parquet(rejected_path)
     encrypted_log(checked, secret).write.mode("append").parquet(log_path)
-    key_state(spark.read.parquet(log_path)).write.mode("overwrite").parquet(f"{table_dir}/current")
-    return spark.read.parquet(f"{table_dir}/current")
+    write_version(key_state(spark.read.parquet(log_path)), f"{table_dir}/current")
+    return read_current(spark, f"{table_dir}/current")

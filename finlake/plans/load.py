@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from finlake.operators.budget import variance_columns
 from finlake.operators.quality import check_constraints, violation_counts
 from finlake.operators.tables import assign_ids, insert_if_absent
+from finlake.sources.tables import new_version, read_current, write_version
 
 # Column order of the loaded budget table: the stored variance columns sit
 # after the money columns.
@@ -59,8 +60,8 @@ def load_table(extract: DataFrame, table: str, target: str, quarantine: str | No
 
     In strict mode one counting pass runs first and any violation raises
     :class:`ConstraintViolation` with the per-rule counts; nothing is written.
-    Otherwise accepted rows are written to ``target`` and broken rows, with
-    their rule names, to ``quarantine``.
+    Otherwise accepted rows are written as a new version of ``target`` and
+    broken rows, with their rule names, as a new version of ``quarantine``.
     """
     spark = extract.sparkSession
     good, bad = accepted_rows(extract, table)
@@ -69,15 +70,15 @@ def load_table(extract: DataFrame, table: str, target: str, quarantine: str | No
         if counts:
             detail = ", ".join(f"{r.rule}: {r.violating_rows}" for r in counts)
             raise ConstraintViolation(f"{table}: {detail}")
-    good.write.mode("overwrite").parquet(target)
+    version = new_version()
+    written = write_version(good, target, version)
     rejected = 0
     if not strict:
         if quarantine:
-            bad.write.mode("overwrite").parquet(quarantine)
-            rejected = spark.read.parquet(quarantine).count()
+            rejected = spark.read.parquet(write_version(bad, quarantine, version)).count()
         else:
             rejected = bad.count()
-    loaded = spark.read.parquet(target).count()
+    loaded = spark.read.parquet(written).count()
     return LoadResult(table, target, loaded, rejected)
 
 
@@ -90,8 +91,7 @@ def seed_admin(spark: SparkSession, users: DataFrame, target: str,
     admin = dict(DEFAULT_ADMIN if admin is None else admin)
     seeded = insert_if_absent(spark, users, admin, key="email", id_column="user_id",
                               created_column="created_at")
-    seeded.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).count()
+    return spark.read.parquet(write_version(seeded, target)).count()
 
 
 def load_finance_tables(spark: SparkSession, extracts: dict[str, DataFrame], users: DataFrame,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from finlake.schemas import QUESTIONS
+from finlake.sources.tables import write_version
 
 
 def window_counts(questions: DataFrame, limit: int = 10, window: str = "1 minute") -> DataFrame:
@@ -48,9 +49,9 @@ def start_request_quota(spark: SparkSession, source_dir: str, checkpoint_dir: st
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if mode == "complete":
-            batch.write.mode("overwrite").parquet(output_path)
+            write_version(batch, output_path, f"{batch_id:012d}", if_exists="ignore")
         else:
-            batch.write.mode("append").parquet(output_path)
+            batch.write.mode("ignore").parquet(f"{output_path}/batch={batch_id:012d}")
 
     writer = (counts.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir)
               .foreachBatch(write))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from finlake.operators import quality as QA
 from finlake.operators.tables import assign_ids, delete_by_key, insert_if_absent, keyed_lookup, upsert
 from finlake.plans import load as LD
+from finlake.sources.tables import read_current
 from tests.rows import TS, D, table
 
 
@@ -44,11 +45,11 @@ def test_budget_load_quarantine_law_and_variance(spark):
     out = fresh_dir()
     result = LD.load_table(budget_extract(spark), "budget_forecast", f"{out}/b", f"{out}/q")
     assert result.loaded_rows + result.rejected_rows == 8 and result.rejected_rows == 4
-    loaded = spark.read.parquet(f"{out}/b")
+    loaded = read_current(spark, f"{out}/b")
     assert loaded.columns[:1] == ["id"] and loaded.select("id").distinct().count() == 4
     pct = {(r.quarter, r.budget_usd): r.variance_pct for r in loaded.collect()}
     assert pct[(2, D(0))] == D("0.0000") and pct[(3, D(1))] == D("9999.0000")
-    quarantined = spark.read.parquet(f"{out}/q")
+    quarantined = read_current(spark, f"{out}/q")
     assert quarantined.filter(F.size("violations") == 0).count() == 0
 
 

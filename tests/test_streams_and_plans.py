@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from finlake import jobs
 from finlake.operators.ledger import gl_monthly_trend
 from finlake.sources.extracts import read_extract
+from finlake.sources.tables import read_current
 from finlake.streaming.ledger_trend import start_monthly_trend
 from finlake.streaming.request_quota import request_quota, start_request_quota
 from tests.rows import TS, D, table
@@ -22,7 +23,7 @@ def run_in_two_parts(spark, parts, schema_name, start):
         for part in group:
             part.write.mode("append").parquet(src)
         start(src, f"{work}/checkpoint", f"{work}/out").awaitTermination()
-    return spark.read.parquet(f"{work}/out")
+    return read_current(spark, f"{work}/out")
 
 
 def same_rows(a, b):
