@@ -135,12 +135,18 @@ def customers_without_open_invoices(receivables: DataFrame) -> DataFrame:
 
 
 def vendors_billed_not_next_month(payables: DataFrame) -> DataFrame:
-    """(month, vendor) pairs where the vendor invoiced that month and not the next one."""
-    pairs = payables.selectExpr("trunc(invoice_date, 'MM') AS month_start", "vendor") \
-        .filter("month_start IS NOT NULL").distinct()
-    billed_next = pairs.selectExpr("add_months(month_start, -1) AS month_start", "vendor")
-    gone = pairs.join(billed_next, ["month_start", "vendor"], "left_anti")
-    return gone.selectExpr("date_format(month_start, 'yyyy-MM') AS month", "vendor")
+    """(month, vendor) pairs where the vendor invoiced that month and not the next one.
+
+    One aggregate per vendor gathers the set of months it billed in - at most
+    one entry per calendar month, however many invoices the vendor has (the
+    set is deduplicated inside each task before the shuffle) - and the months
+    whose following month is missing from the set are kept.
+    """
+    months = payables.filter("invoice_date IS NOT NULL").groupBy("vendor").agg(
+        F.expr("collect_set(trunc(invoice_date, 'MM')) AS months"))
+    gone = months.selectExpr(
+        "vendor", "explode(filter(months, m -> NOT array_contains(months, add_months(m, 1)))) AS m")
+    return gone.selectExpr("date_format(m, 'yyyy-MM') AS month", "vendor")
 
 
 def distinct_counterparties_approx(payables: DataFrame, receivables: DataFrame,
