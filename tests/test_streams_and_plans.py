@@ -100,3 +100,19 @@ def test_repartitioning_changes_no_result(spark, sf0001):
     assert same_rows(kpi_summary_all_years(budget), kpi_summary_all_years(budget.repartition(7, "dept")))
     ledger = read_extract(spark, sf0001, "general_ledger")
     assert same_rows(gl_monthly_trend(ledger), gl_monthly_trend(ledger.repartition(5).withColumn("x", F.lit(1)).drop("x")))
+
+
+def test_request_quota_with_lateness_appends_closed_windows(spark):
+    def asks(ids, hour, minute):
+        return table(spark, "questions", [
+            {"question_id": i, "user_id": 1, "client_addr": "10.0.0.9", "received_at": TS, "query_text": "abc",
+             "asked_at": dt.datetime(2025, 1, 1, hour, minute, 10)} for i in ids])
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = f"{work}/source"
+    for part in (asks(range(0, 3), 10, 0), asks(range(3, 5), 10, 1), asks(range(0, 2), 10, 0),
+                 asks(range(5, 6), 12, 0)):
+        part.write.mode("append").parquet(src)
+    start_request_quota(spark, src, f"{work}/checkpoint", f"{work}/out", limit=2,
+                        lateness="10 minutes").awaitTermination()
+    got = {(r.window_start.minute, r.requests, r.over_limit) for r in spark.read.parquet(f"{work}/out").collect()}
+    assert (0, 3, 1) in got and (1, 2, 0) in got
