@@ -38,11 +38,18 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
 
 
 def append_audit(spark: SparkSession, answers: DataFrame, log_path: str) -> None:
-    """Append audit rows for questions not yet in the log; existing rows never change."""
+    """Append audit rows for questions not yet in the log; existing rows never change.
+
+    The log only grows, so it is never shuffled whole: it is first narrowed
+    to the question ids of this run (a semi join the planner can answer by
+    broadcasting this run's ids when they are few), and only that small set
+    meets the new rows.
+    """
     rows = audit_rows(answers)
     existing = read_log(spark, log_path)
     if existing is not None:
-        rows = rows.join(existing.select("question_id"), "question_id", "left_anti")
+        seen = existing.select("question_id").join(rows.select("question_id"), "question_id", "left_semi")
+        rows = rows.join(seen, "question_id", "left_anti")
     rows.select(*AUDIT_COLUMNS).write.mode("append").parquet(log_path)
 
 
