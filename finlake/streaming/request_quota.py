@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from finlake.schemas import QUESTIONS
-from finlake.sources.tables import write_version
 
 
 def window_counts(questions: DataFrame, limit: int = 10, window: str = "1 minute") -> DataFrame:
@@ -36,24 +35,39 @@ def request_quota(questions: DataFrame, limit: int = 10, window: str = "1 minute
 def start_request_quota(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_path: str,
                         limit: int = 10, window: str = "1 minute", lateness: str | None = None,
                         files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Start the stream; read its result with :func:`read_request_quota`.
+
+    Each micro-batch writes only the windows whose count changed, under
+    ``batch=<id>`` (a replayed batch finds its folder written and leaves it),
+    so the cost of a batch follows the batch, not the whole history.
+    """
     stream = (spark.readStream.schema(QUESTIONS)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
     if lateness:
-        stream = stream.withWatermark("asked_at", lateness) \
-            .dropDuplicatesWithinWatermark(["question_id"])
+        stream = stream.withWatermark("asked_at", lateness).dropDuplicatesWithinWatermark(["question_id"])
         mode = "append"
     else:
         stream = stream.dropDuplicates(["question_id"])
-        mode = "complete"
+        mode = "update"
     counts = window_counts(stream, limit, window)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if mode == "complete":
-            write_version(batch, output_path, f"{batch_id:012d}", if_exists="ignore")
-        else:
-            batch.write.mode("ignore").parquet(f"{output_path}/batch={batch_id:012d}")
+        batch.write.mode("ignore").parquet(f"{output_path}/batch={batch_id:012d}")
 
     writer = (counts.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir)
               .foreachBatch(write))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_request_quota(spark: SparkSession, output_path: str) -> DataFrame:
+    """Current counts: for each (client, window) the row of the latest batch that changed it.
+
+    Counts only grow, so the latest value is the final one; the pick is an
+    aggregate (``max_by``), safe for a client with many windows.
+    """
+    batches = spark.read.parquet(output_path)
+    latest = batches.groupBy("client_addr", "window_start").agg(
+        F.expr("max_by(struct(requests, over_limit), batch) AS last"))
+    return latest.selectExpr("client_addr", "window_start", "last.requests AS requests",
+                             "last.over_limit AS over_limit")

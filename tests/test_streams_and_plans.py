@@ -10,11 +10,11 @@ from finlake.operators.ledger import gl_monthly_trend
 from finlake.sources.extracts import read_extract
 from finlake.sources.tables import read_current
 from finlake.streaming.ledger_trend import start_monthly_trend
-from finlake.streaming.request_quota import request_quota, start_request_quota
+from finlake.streaming.request_quota import read_request_quota, request_quota, start_request_quota
 from tests.rows import TS, D, table
 
 
-def run_in_two_parts(spark, parts, schema_name, start):
+def run_in_two_parts(spark, parts, schema_name, start, read=None):
     """Feed ``parts`` as arriving files, stopping and restarting the stream halfway."""
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = f"{work}/source"
@@ -23,7 +23,7 @@ def run_in_two_parts(spark, parts, schema_name, start):
         for part in group:
             part.write.mode("append").parquet(src)
         start(src, f"{work}/checkpoint", f"{work}/out").awaitTermination()
-    return read_current(spark, f"{work}/out")
+    return (read or read_current)(spark, f"{work}/out")
 
 
 def same_rows(a, b):
@@ -54,7 +54,8 @@ def test_request_quota_stream_counts_each_question_once(spark):
              "asked_at": dt.datetime(2025, 1, 1, 10, minute, 30)} for i in ids])
     parts = [asks(range(0, 8), 1), asks(range(8, 14), 1), asks(range(0, 3), 1), asks(range(20, 22), 0, "10.0.0.2")]
     out = run_in_two_parts(spark, parts, "questions",
-                           lambda src, ck, o: start_request_quota(spark, src, ck, o, limit=10))
+                           lambda src, ck, o: start_request_quota(spark, src, ck, o, limit=10),
+                           read=read_request_quota)
     whole = parts[0]
     for p in parts[1:]:
         whole = whole.unionByName(p)
@@ -114,5 +115,5 @@ def test_request_quota_with_lateness_appends_closed_windows(spark):
         part.write.mode("append").parquet(src)
     start_request_quota(spark, src, f"{work}/checkpoint", f"{work}/out", limit=2,
                         lateness="10 minutes").awaitTermination()
-    got = {(r.window_start.minute, r.requests, r.over_limit) for r in spark.read.parquet(f"{work}/out").collect()}
+    got = {(r.window_start.minute, r.requests, r.over_limit) for r in read_request_quota(spark, f"{work}/out").collect()}
     assert (0, 3, 1) in got and (1, 2, 0) in got
