@@ -174,13 +174,11 @@ def _context_row(spark: SparkSession, name: str, error: str | None = None) -> Da
 def context_blocks(context: DataFrame) -> DataFrame:
     """Each table's summary block: '**name**: N records', then up to five sample rows
     as compact JSON when the digest holds one to ten rows."""
-    n = F.col("record_count")
-    heading = F.concat(F.lit("**"), F.col("table_name"), F.lit("**: "), n.cast("string"), F.lit(" records"))
-    samples = F.transform(F.slice(F.col("rows"), 1, SAMPLE_ROWS),
-                          lambda r: F.concat(F.lit("  - "), F.to_json(r)))
-    lines = F.when((n >= 1) & (n <= SAMPLE_WHEN_AT_MOST), F.concat(F.array(heading), samples)) \
-        .otherwise(F.array(heading))
-    return context.select("table_name", F.array_join(lines, "\n").alias("block"))
+    heading = "concat('**', table_name, '**: ', CAST(record_count AS STRING), ' records')"
+    samples = f"transform(slice(rows, 1, {SAMPLE_ROWS}), r -> concat('  - ', to_json(r)))"
+    return context.selectExpr("table_name", f"""array_join(
+        CASE WHEN record_count BETWEEN 1 AND {SAMPLE_WHEN_AT_MOST} THEN concat(array({heading}), {samples})
+             ELSE array({heading}) END, {sqltext.string_literal(chr(10))}) AS block""")
 
 
 def fallback_answers(questions: DataFrame, context: DataFrame) -> DataFrame:
@@ -190,13 +188,14 @@ def fallback_answers(questions: DataFrame, context: DataFrame) -> DataFrame:
     as a scalar subquery; each question then looks up its distinct tables in
     request order.
     """
-    blocks = context_blocks(context)
-    lookup = blocks.agg(F.map_from_entries(F.collect_list(F.struct("table_name", "block")))).scalar()
-    parts = F.transform(F.array_distinct(F.col("tables")), lambda t: F.try_element_at(F.col("_ctx"), t))
-    summary = F.when(F.size(F.col("tables")) == 0, F.lit(NO_DATA)).otherwise(F.array_join(parts, "\n"))
-    return questions.withColumn("_ctx", lookup).withColumn("answer", F.concat(
-        F.lit(ANSWER_HEADING), F.col("clean_text"), F.lit("\n\n"), F.lit(NO_MODEL_NOTICE),
-        F.lit("\n\n"), summary)).drop("_ctx")
+    lookup = context_blocks(context).agg(
+        F.expr("map_from_entries(collect_list(struct(table_name, block)))")).scalar()
+    newline, gap = sqltext.string_literal("\n"), sqltext.string_literal("\n\n")
+    summary = (f"CASE WHEN size(tables) = 0 THEN {sqltext.string_literal(NO_DATA)} "
+               f"ELSE array_join(transform(array_distinct(tables), t -> try_element_at(_ctx, t)), {newline}) END")
+    answer = (f"concat({sqltext.string_literal(ANSWER_HEADING)}, clean_text, {gap}, "
+              f"{sqltext.string_literal(NO_MODEL_NOTICE)}, {gap}, {summary}) AS answer")
+    return questions.withColumn("_ctx", lookup).selectExpr("*", answer).drop("_ctx")
 
 
 def fallback_summary(questions: DataFrame, context: DataFrame) -> DataFrame:
@@ -212,24 +211,19 @@ def answer_questions(questions: DataFrame, context: DataFrame,
     Repeated rows of a question are copies and collapse to one. Rejected
     questions keep their reason and get no answer or sources.
     """
-    distinct = questions.dropDuplicates(["question_id"])
-    checked = screen_and_resolve(distinct)
-    answered = fallback_answers(checked, context)
-    accepted = F.col("accepted")
-    return answered.select(
+    checked = screen_and_resolve(questions.dropDuplicates(["question_id"]))
+    sources = f"array({sqltext.string_literal(store_label)}, {sqltext.string_literal(DATA_SUMMARY_SOURCE)})"
+    return fallback_answers(checked, context).selectExpr(
         "question_id", "user_id", "accepted", "reject_reason", "tables",
-        F.when(accepted, F.col("answer")).alias("answer"),
-        F.when(accepted, F.array(F.lit(store_label), F.lit(DATA_SUMMARY_SOURCE))).alias("sources"),
-        "clean_text", "asked_at")
+        "CASE WHEN accepted THEN answer END AS answer",
+        f"CASE WHEN accepted THEN {sources} END AS sources", "clean_text", "asked_at")
 
 
 def audit_rows(answers: DataFrame) -> DataFrame:
     """Audit rows for answered questions of signed-in users (user_id > 0)."""
-    return answers.filter(F.col("accepted") & (F.col("user_id") > 0)).select(
-        "question_id", "user_id", F.col("clean_text").alias("query_text"),
-        F.col("tables").alias("tables_accessed"),
-        F.substring("answer", 1, AUDIT_SUMMARY_CHARS).alias("response_summary"),
-        F.current_timestamp().alias("created_at"))
+    return answers.filter("accepted AND user_id > 0").selectExpr(
+        "question_id", "user_id", "clean_text AS query_text", "tables AS tables_accessed",
+        f"substring(answer, 1, {AUDIT_SUMMARY_CHARS}) AS response_summary", "current_timestamp() AS created_at")
 
 
 def activity_by_user_day(questions: DataFrame) -> DataFrame:
