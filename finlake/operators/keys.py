@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from finlake.functions import sqltext
 from finlake.functions.secrets import decrypt_column, encrypt_column, mask_column
 from finlake.functions.text import strip_ws
 
@@ -35,39 +36,43 @@ def provider_norm(provider) -> Column:
     return F.lower(strip_ws(provider))
 
 
+PROVIDER_NORM_SQL = f"lower({sqltext.strip_ws('provider')})"
+
+
+def key_reject_sql() -> str:
+    """SQL for the first failed check of a key change, or NULL when it passes."""
+    providers = ", ".join(f"'{p}'" for p in ALLOWED_PROVIDERS)
+    actions = ", ".join(f"'{a}'" for a in ACTIONS)
+    stripped = sqltext.strip_ws("api_key")
+    prefixed = " OR ".join(f"startswith({stripped}, '{p}')" for p in KEY_PREFIXES)
+    return (f"CASE WHEN provider IS NULL OR char_length(provider) NOT BETWEEN 1 AND {MAX_PROVIDER_CHARS} "
+            f"THEN 'provider_length' "
+            f"WHEN NOT {PROVIDER_NORM_SQL} IN ({providers}) THEN 'invalid_provider' "
+            f"WHEN action IS NULL OR NOT action IN ({actions}) THEN 'invalid_action' "
+            f"WHEN action = 'put' AND (api_key IS NULL OR char_length(api_key) NOT BETWEEN 1 AND {MAX_KEY_CHARS}) "
+            f"THEN 'key_length' "
+            f"WHEN action = 'put' AND NOT ({prefixed}) THEN 'key_prefix' "
+            f"WHEN action = 'put' AND char_length(model_preference) > {MAX_MODEL_CHARS} THEN 'model_length' END")
+
+
 def key_reject_reason() -> Column:
     """The first failed check of a key change, or NULL when it passes."""
-    provider, action, key, model = (F.col("provider"), F.col("action"), F.col("api_key"),
-                                    F.col("model_preference"))
-    n_provider, n_key = F.length(provider), F.length(key)
-    stripped = strip_ws(key)
-    prefixed = F.lit(False)
-    for prefix in KEY_PREFIXES:
-        prefixed = prefixed | stripped.startswith(prefix)
-    is_put = action == "put"
-    return (F.when(n_provider.isNull() | (n_provider < 1) | (n_provider > MAX_PROVIDER_CHARS),
-                   F.lit("provider_length"))
-            .when(~provider_norm(provider).isin(*ALLOWED_PROVIDERS), F.lit("invalid_provider"))
-            .when(action.isNull() | ~action.isin(*ACTIONS), F.lit("invalid_action"))
-            .when(is_put & (key.isNull() | (n_key < 1) | (n_key > MAX_KEY_CHARS)), F.lit("key_length"))
-            .when(is_put & ~prefixed, F.lit("key_prefix"))
-            .when(is_put & (F.length(model) > MAX_MODEL_CHARS), F.lit("model_length")))
+    return F.expr(key_reject_sql())
 
 
 def validate_key_records(changes: DataFrame) -> DataFrame:
     """Every change with its normalized provider and first reject reason (NULL when valid)."""
-    return changes.select("change_id", "user_id", provider_norm("provider").alias("provider_norm"),
-                          "action", key_reject_reason().alias("reject_reason"))
+    return changes.selectExpr("change_id", "user_id", f"{PROVIDER_NORM_SQL} AS provider_norm", "action",
+                              f"{key_reject_sql()} AS reject_reason")
 
 
 def checked_changes(changes: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct changes with ``reject_reason`` set for invalid ones and unknown users."""
-    distinct = changes.dropDuplicates(["change_id"])
     known = users.select("user_id").distinct().withColumn("_known", F.lit(True))
-    joined = distinct.join(known, "user_id", "left")
-    reason = F.coalesce(key_reject_reason(),
-                        F.when(F.col("_known").isNull(), F.lit("unknown_user")))
-    return joined.withColumn("reject_reason", reason).drop("_known")
+    joined = changes.dropDuplicates(["change_id"]).join(known, "user_id", "left")
+    return joined.selectExpr(
+        *[c for c in changes.columns],
+        f"coalesce({key_reject_sql()}, CASE WHEN _known IS NULL THEN 'unknown_user' END) AS reject_reason")
 
 
 def encrypted_log(checked: DataFrame, secret: str) -> DataFrame:
@@ -78,8 +83,8 @@ def encrypted_log(checked: DataFrame, secret: str) -> DataFrame:
     """
     key = strip_ws("api_key")
     is_put = F.col("action") == "put"
-    return checked.filter(F.col("reject_reason").isNull()).select(
-        "change_id", "user_id", provider_norm("provider").alias("provider"), "action",
+    return checked.filter("reject_reason IS NULL").select(
+        "change_id", "user_id", F.expr(PROVIDER_NORM_SQL).alias("provider"), "action",
         F.when(is_put, encrypt_column(key, secret)).alias("encrypted_key"),
         F.when(is_put, mask_column(key)).alias("masked_key"),
         "model_preference", "changed_at")
@@ -87,8 +92,8 @@ def encrypted_log(checked: DataFrame, secret: str) -> DataFrame:
 
 def applied_changes(checked: DataFrame) -> DataFrame:
     """The valid changes with their normalized provider, without key material."""
-    return checked.filter(F.col("reject_reason").isNull()).select(
-        "change_id", "user_id", provider_norm("provider").alias("provider"), "action", "changed_at")
+    return checked.filter("reject_reason IS NULL").selectExpr(
+        "change_id", "user_id", f"{PROVIDER_NORM_SQL} AS provider", "action", "changed_at")
 
 
 def key_state(log: DataFrame) -> DataFrame:
