@@ -190,3 +190,34 @@ def normalize_emails(users: DataFrame) -> DataFrame:
     valid = F.coalesce(valid, F.lit(False))
     return users.select("user_id", F.when(valid, F.lower(strip_ws(email))).alias("email_norm"),
                         valid.alias("is_valid"))
+
+
+# DuckDB statements stating what the checks above return; white space is
+# listed explicitly (Unicode White_Space plus U+001C..U+001F).
+_WS = (r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+       r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+
+
+def _strip_sql(col: str) -> str:
+    return f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+VALIDATE_KEY_RECORDS_SQL = f"""
+SELECT change_id, user_id, lower({_strip_sql('provider')}) AS provider_norm, action,
+       CASE WHEN length(provider) NOT BETWEEN 1 AND 50 THEN 'provider_length'
+            WHEN lower({_strip_sql('provider')}) NOT IN ('openrouter', 'perplexity') THEN 'invalid_provider'
+            WHEN action NOT IN ('put', 'delete') THEN 'invalid_action'
+            WHEN action = 'put' AND (api_key IS NULL OR length(api_key) NOT BETWEEN 1 AND 500) THEN 'key_length'
+            WHEN action = 'put' AND NOT (starts_with({_strip_sql('api_key')}, 'sk-')
+                                         OR starts_with({_strip_sql('api_key')}, 'pplx-')) THEN 'key_prefix'
+            WHEN action = 'put' AND length(model_preference) > 100 THEN 'model_length' END AS reject_reason
+FROM api_key_changes
+"""
+
+NORMALIZE_EMAILS_SQL = f"""
+SELECT user_id, CASE WHEN ok THEN lower({_strip_sql('email')}) END AS email_norm, ok AS is_valid
+FROM (SELECT user_id, email,
+             coalesce(length(email) BETWEEN 5 AND 254 AND contains(email, '@')
+                      AND contains(split_part(email, '@', -1), '.'), false) AS ok
+      FROM app_users)
+"""

@@ -223,3 +223,23 @@ UNION ALL
 SELECT 'questions', user_id, count(*) FROM questions
 WHERE user_id <> 0 AND user_id NOT IN (SELECT user_id FROM app_users) GROUP BY user_id
 """
+
+
+def _violations_sql(table: str) -> str:
+    """DuckDB statement counting rule breaches of one extract, written from the rule table."""
+    rules = RULES[table]
+    parts = [(f"not_null:{c}", f"{c} IS NULL") for c in rules.not_null]
+    parts += [(f"max_length:{c}", f"coalesce(length({c}) > {n}, false)") for c, n in rules.max_length.items()]
+    parts += [(f"money_range:{c}", f"coalesce(abs({c}) >= {MONEY_LIMIT}, false)") for c in rules.money]
+    if rules.quarter:
+        parts.append(("quarter_range", "coalesce(quarter NOT BETWEEN 1 AND 4, false)"))
+    if rules.variance_pct:
+        parts.append(("variance_pct_range",
+                      "coalesce(abs(round(CASE WHEN budget_usd <> 0 THEN (actual_usd - budget_usd) * 100 / budget_usd "
+                      "ELSE 0 END, 4)) >= 10000, false)"))
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, '{name}' AS rule, count(*) AS violating_rows FROM {table} "
+        f"WHERE {cond} HAVING count(*) > 0" for name, cond in parts)
+
+
+CONSTRAINT_VIOLATION_REPORT_SQL = "\nUNION ALL\n".join(_violations_sql(t) for t in RULES)

@@ -284,3 +284,20 @@ SELECT question_id, tables, invalid_tables,
          AS reject_reason
 FROM i
 """
+
+# White space in DuckDB's regular expressions, listed: the Unicode White_Space
+# characters plus U+001C..U+001F.
+DUCKDB_WS = (r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+             r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+
+SCREEN_QUESTIONS_SQL = f"""
+SELECT question_id, reason IS NULL AS accepted, reason AS reject_reason,
+       CASE WHEN reason IS NULL THEN regexp_replace(query_text, '^{DUCKDB_WS}+|{DUCKDB_WS}+$', '', 'g') END
+         AS query_text
+FROM (SELECT question_id, query_text,
+             CASE WHEN query_text IS NULL OR length(query_text) < 3 THEN 'too_short'
+                  WHEN length(query_text) > 500 THEN 'too_long'
+                  WHEN regexp_matches(query_text, '(?i)--|/\\*|;{DUCKDB_WS}*(drop|delete|update){DUCKDB_WS}')
+                    THEN 'disallowed_pattern' END AS reason
+      FROM questions)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from finlake import jobs
-from finlake.operators import aging, budget, digests, expenses, ledger, quality, questions
+from finlake.operators import aging, budget, digests, expenses, keys, ledger, quality, questions
 from tests.compare import assert_same_rows
 
 # (report job, DuckDB statement, result order is part of the answer)
@@ -19,6 +19,11 @@ CASES = {
     "budget_duplicate_rows": (jobs.budget_duplicate_rows, quality.BUDGET_DUPLICATE_ROWS_SQL, False),
     "orphan_user_references": (jobs.orphan_user_references, quality.ORPHAN_USER_REFERENCES_SQL, False),
     "check_table_selection": (jobs.check_table_selection, questions.CHECK_TABLE_SELECTION_SQL, False),
+    "screen_questions": (jobs.screen_questions, questions.SCREEN_QUESTIONS_SQL, False),
+    "validate_key_records": (jobs.validate_key_records, keys.VALIDATE_KEY_RECORDS_SQL, False),
+    "normalize_emails": (jobs.normalize_emails, keys.NORMALIZE_EMAILS_SQL, False),
+    "constraint_violation_report": (jobs.constraint_violation_report,
+                                    quality.CONSTRAINT_VIOLATION_REPORT_SQL, False),
     "budget_vs_actual": (jobs.budget_vs_actual, budget.BUDGET_VS_ACTUAL_SQL, False),
     "dept_breakdown": (jobs.dept_breakdown, budget.DEPT_BREAKDOWN_SQL, False),
     "dept_budget_rollup": (jobs.dept_budget_rollup, budget.DEPT_BUDGET_ROLLUP_SQL, True),
@@ -73,7 +78,9 @@ def test_matches_duckdb(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["kpi_summary", "ap_aging_report", "gl_summary_report", "expense_digest",
                                   "ledger_vs_budget_by_quarter", "gl_duplicate_lines", "check_table_selection",
-                                  "null_token_cleanup", "orphan_user_references", "budget_duplicate_rows"])
+                                  "null_token_cleanup", "orphan_user_references", "budget_duplicate_rows",
+                                  "screen_questions", "validate_key_records", "normalize_emails",
+                                  "constraint_violation_report"])
 def test_matches_duckdb_on_odd_rows(spark, data_dir, name):
     job, sql, ordered = CASES[name]
     odd = f"{data_dir}/odd"
