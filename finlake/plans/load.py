@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from finlake.operators.budget import variance_columns
 from finlake.operators.quality import check_constraints, violation_counts
 from finlake.operators.tables import assign_ids, insert_if_absent
-from finlake.sources.tables import new_version, read_current, write_version
+from finlake.sources.tables import new_version, write_version
 
 # Column order of the loaded budget table: the stored variance columns sit
 # after the money columns.

@@ -1,7 +1,5 @@
 import datetime as dt
-from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from finlake.operators import expenses as EX
 from finlake.operators import ledger as GL
