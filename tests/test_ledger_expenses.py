@@ -1,6 +1,5 @@
 import datetime as dt
 
-
 from finlake.operators import expenses as EX
 from finlake.operators import ledger as GL
 from tests.rows import TS, D, table
