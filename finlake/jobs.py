@@ -161,6 +161,11 @@ def vendors_billed_not_next_month(spark, root):
     return AG.vendors_billed_not_next_month(_read(spark, root, "accounts_payable"))
 
 
+def ap_payment_timeliness(spark, root):
+    """Per vendor, paid invoices, how many were paid late and the mean days late."""
+    return AG.payment_timeliness(_read(spark, root, "accounts_payable"))
+
+
 def distinct_counterparties_approx(spark, root):
     """Estimated distinct vendors and customers invoicing per month."""
     return AG.distinct_counterparties_approx(_read(spark, root, "accounts_payable"),
@@ -200,6 +205,11 @@ def income_summary(spark, root):
                              _read(spark, root, "chart_of_accounts"))
 
 
+def gl_trial_balance(spark, root):
+    """Per account number and month, opening balance, debits, credits and closing balance."""
+    return GL.trial_balance(_read(spark, root, "general_ledger"))
+
+
 def account_running_balance(spark, root):
     """Each account's running balance at the end of every day with postings."""
     return GL.account_running_balance(_read(spark, root, "general_ledger"))

@@ -168,6 +168,24 @@ def distinct_counterparties_approx(payables: DataFrame, receivables: DataFrame,
                              "coalesce(customers_est, 0.0) AS customers_est")
 
 
+def payment_timeliness(payables: DataFrame) -> DataFrame:
+    """Per vendor: paid invoices, how many were paid after their due date, and mean days late.
+
+    Considers invoices with status exactly 'Paid' and both ``paid_date`` and
+    ``due_date`` set; days late is paid_date - due_date (negative when paid
+    early). One grouped aggregate per vendor.
+    """
+    paid = payables.filter("status = 'Paid' AND paid_date IS NOT NULL AND due_date IS NOT NULL")
+    per_vendor = paid.groupBy("vendor").agg(
+        F.expr("count(1) AS paid_count"),
+        F.expr("count_if(paid_date > due_date) AS paid_late_count"),
+        F.expr("avg(datediff(paid_date, due_date)) AS avg_days_late"),
+        F.expr("max(datediff(paid_date, due_date)) AS max_days_late"))
+    return per_vendor.selectExpr("vendor", "paid_count", "paid_late_count",
+                                 "CAST(paid_late_count AS DOUBLE) / paid_count AS late_share",
+                                 "avg_days_late", "max_days_late")
+
+
 # DuckDB statements stating what the reports above return as of 2026-06-30.
 
 def _bucket_sql(settled: str) -> str:
@@ -255,3 +273,12 @@ WITH p AS (SELECT DISTINCT date_trunc('month', invoice_date) AS m, vendor FROM a
 SELECT strftime(m, '%Y-%m') AS month, vendor FROM p
 WHERE NOT EXISTS (SELECT 1 FROM p q WHERE q.vendor = p.vendor AND q.m = p.m + INTERVAL 1 MONTH)
 """
+
+AP_PAYMENT_TIMELINESS_SQL = """
+SELECT vendor, count(*) AS paid_count, count(*) FILTER (WHERE paid_date > due_date) AS paid_late_count,
+       CAST(count(*) FILTER (WHERE paid_date > due_date) AS DOUBLE) / count(*) AS late_share,
+       avg(paid_date - due_date) AS avg_days_late, CAST(max(paid_date - due_date) AS INTEGER) AS max_days_late
+FROM accounts_payable
+WHERE status = 'Paid' AND paid_date IS NOT NULL AND due_date IS NOT NULL
+GROUP BY vendor
+"""

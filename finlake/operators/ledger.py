@@ -129,6 +129,28 @@ def ledger_json(ledger: DataFrame) -> DataFrame:
     return export_json(ledger)
 
 
+def trial_balance(ledger: DataFrame) -> DataFrame:
+    """Per account number and month with postings: opening balance, debits, credits, closing balance.
+
+    Balances are debit minus credit (NULL as 0) over all earlier lines.
+    Lines are summed per (account, month) first, so the running window covers
+    one row per account and month - bounded by the calendar, however busy the
+    account.
+    """
+    months = (ledger.filter("txn_date IS NOT NULL")
+              .groupBy("account_number", F.expr("trunc(txn_date, 'MM') AS m"))
+              .agg(F.expr(f"{sum_money('coalesce(debit, 0)')} AS period_debit"),
+                   F.expr(f"{sum_money('coalesce(credit, 0)')} AS period_credit")))
+    closing = ("CAST(sum(period_debit - period_credit) OVER (PARTITION BY account_number ORDER BY m "
+               "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(26,2))")
+    with_closing = months.selectExpr("account_number", "m", "period_debit", "period_credit",
+                                     f"{closing} AS closing_balance")
+    return with_closing.selectExpr(
+        "account_number", "date_format(m, 'yyyy-MM') AS month",
+        "closing_balance - (period_debit - period_credit) AS opening_balance",
+        "period_debit", "period_credit", "closing_balance")
+
+
 # DuckDB statements stating what the reports above return.
 
 GL_BY_ACCOUNT_SQL = """
@@ -205,3 +227,18 @@ SELECT coalesce(s.year, b.year) AS year, coalesce(s.quarter, b.quarter) AS quart
        s.ledger_spend, b.budget_usd, b.actual_usd, s.ledger_spend - b.actual_usd AS gap
 FROM s FULL OUTER JOIN b ON s.year = b.year AND s.quarter = b.quarter AND s.dept = b.dept
 """
+
+GL_TRIAL_BALANCE_SQL = """
+WITH m AS (
+  SELECT account_number, date_trunc('month', txn_date) AS m,
+         CAST(sum(coalesce(debit, 0)) AS DECIMAL(25,2)) AS period_debit,
+         CAST(sum(coalesce(credit, 0)) AS DECIMAL(25,2)) AS period_credit
+  FROM general_ledger WHERE txn_date IS NOT NULL GROUP BY ALL),
+c AS (
+  SELECT *, CAST(sum(period_debit - period_credit) OVER (PARTITION BY account_number ORDER BY m
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(26,2)) AS closing_balance
+  FROM m)
+SELECT account_number, strftime(m, '%Y-%m') AS month, closing_balance - (period_debit - period_credit) AS opening_balance,
+       period_debit, period_credit, closing_balance
+FROM c
+"""

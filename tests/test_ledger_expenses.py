@@ -86,3 +86,14 @@ def test_claims_above_average_is_exact(spark):
     assert sorted((r.claim_id, r.category) for r in got) == [("C0", "Travel"), ("C1", "Travel")]
     totals = EX.employee_claim_totals(claims(spark)).collect()[0]
     assert (totals.paid_amount, totals.rejected_amount, totals.claim_count) == (D("20.01"), D(5), 5)
+
+
+def test_trial_balance_reconciles_with_running_balance(spark):
+    gl = ledger(spark)
+    months = GL.trial_balance(gl).collect()
+    days = GL.account_running_balance(gl).collect()
+    for m in months:
+        last = max((d for d in days if d.account_number == m.account_number
+                    and d.txn_date.strftime("%Y-%m") <= m.month), key=lambda d: d.txn_date)
+        assert m.closing_balance == last.balance
+        assert m.opening_balance + m.period_debit - m.period_credit == m.closing_balance

@@ -50,6 +50,8 @@ CASES = {
     "gl_by_cost_center": (jobs.gl_by_cost_center, ledger.GL_BY_COST_CENTER_SQL, False),
     "gl_summary_report": (jobs.gl_summary_report, ledger.GL_SUMMARY_REPORT_SQL, False),
     "income_summary": (jobs.income_summary, ledger.INCOME_SUMMARY_SQL, False),
+    "gl_trial_balance": (jobs.gl_trial_balance, ledger.GL_TRIAL_BALANCE_SQL, False),
+    "ap_payment_timeliness": (jobs.ap_payment_timeliness, aging.AP_PAYMENT_TIMELINESS_SQL, False),
     "account_running_balance": (jobs.account_running_balance,
                                 ledger.ACCOUNT_RUNNING_BALANCE_SQL, False),
     "ledger_vs_budget_by_quarter": (jobs.ledger_vs_budget_by_quarter,
