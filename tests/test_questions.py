@@ -19,6 +19,7 @@ def questions(spark, rows):
 
 
 def test_screening_rules(spark):
+    # Questions made up for the test, including deliberately hostile SQL fragments.
     texts = ["What is the budget variance for Lab?", "ab", "totals; drop table x", "totals; insert x",
              "   ", "x" * 501, "a -- b", "a /* b", "totals;DELETE\tfrom", "totals;" + IDEOGRAPHIC_SPACE + "update" + IDEOGRAPHIC_SPACE,
              "totals; drop", None, IDEOGRAPHIC_SPACE + " Budget?\t"]
