@@ -117,3 +117,26 @@ def test_request_quota_with_lateness_appends_closed_windows(spark):
                         lateness="10 minutes").awaitTermination()
     got = {(r.window_start.minute, r.requests, r.over_limit) for r in read_request_quota(spark, f"{work}/out").collect()}
     assert (0, 3, 1) in got and (1, 2, 0) in got
+
+
+def test_grouped_reports_combine_before_the_shuffle(spark, sf0001):
+    for name in ("ap_aging_report", "vendor_aging_matrix", "gl_by_account", "gl_summary_report",
+                 "expenses_by_category", "employee_claim_totals", "gl_duplicate_lines", "income_summary",
+                 "account_running_balance", "vendors_billed_not_next_month", "orphan_user_references"):
+        text = plan_text(getattr(jobs, name)(spark, sf0001))
+        first_exchange = text.find("Exchange")
+        assert first_exchange > 0, name
+        assert "partial_" in text[first_exchange:], name
+
+
+def test_a_vendor_with_a_third_of_the_invoices(spark):
+    from finlake.operators import aging as AG
+    as_of = dt.date(2025, 6, 30)
+    rows = [{"ap_id": str(i), "vendor": "Hot Vendor" if i % 3 == 0 else f"v{i % 50}", "invoice_date": as_of,
+             "due_date": as_of - dt.timedelta(days=i % 120), "amount": D(i % 97), "status": "Open" if i % 4 else "Paid",
+             "created_at": TS} for i in range(3000)]
+    df = table(spark, "accounts_payable", rows).repartition(8)
+    matrix = {r.vendor: r for r in AG.aging_matrix(df, "vendor", as_of).collect()}
+    hot = [r for r in rows if r["vendor"] == "Hot Vendor"]
+    assert matrix["Hot Vendor"].invoice_count == len(hot) == 1000
+    assert matrix["Hot Vendor"].open_total == sum(r["amount"] for r in hot if r["status"] != "Paid")
