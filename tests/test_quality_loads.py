@@ -114,6 +114,9 @@ def test_table_steps(spark):
     got = sorted((tuple(r)[:3] for r in upsert(target, changes.drop("created_at"), ["k"], ["seq"]).collect()),
                  key=lambda t: t[1])
     assert got == [(1, "a", 10), (2, "b", None), (None, "c", 30)]
+    once = upsert(target, changes.drop("created_at"), ["k"], ["seq"])
+    twice = upsert(spark.createDataFrame(once.collect(), once.schema), changes.drop("created_at"), ["k"], ["seq"])
+    assert sorted(map(str, twice.collect())) == sorted(map(str, once.collect()))
     assert [r.k for r in delete_by_key(target, changes, ["k"]).collect()] == ["a"]
     found = {r.k: r.found for r in keyed_lookup(changes.select("k"), target, ["k"]).collect()}
     assert found == {"b": True, "c": False}
