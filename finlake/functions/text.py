@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One white-space character: Unicode White_Space plus U+001C..U+001F.
-WS = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
+from finlake.functions.sqltext import WS
 
 
 def _col(c) -> Column:
