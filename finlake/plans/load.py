@@ -45,8 +45,17 @@ class LoadResult:
 
 
 def accepted_rows(extract: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """(rows to load, with ids and stored columns; rows to quarantine, with ``violations``)."""
+    """(rows to load, with ids and stored columns; rows to quarantine, with ``violations``).
+
+    An extract typed by :func:`finlake.sources.csv_ingest.conform_schema`
+    carries ``parse_errors``; a value that did not parse is reported as
+    'parse:COLUMN' instead of the 'not_null:COLUMN' its NULL would raise.
+    """
     checked = check_constraints(extract, table)
+    if "parse_errors" in extract.columns:
+        checked = checked.withColumn("violations", F.expr(
+            "concat(parse_errors, array_except(violations, "
+            "transform(parse_errors, e -> replace(e, 'parse:', 'not_null:'))))")).drop("parse_errors")
     broken = F.size("violations") > 0
     good = checked.filter(~broken).drop("violations")
     if table == "budget_forecast":

@@ -51,3 +51,19 @@ def test_missing_file_and_positional_binding(spark):
 def test_export_json_as_strings(spark):
     df = spark.createDataFrame([(1, None, Decimal("2.50"))], "a int, b string, c decimal(15,2)")
     assert export_json(df, as_strings=True).first().json == '{"a":"1","b":null,"c":"2.50"}'
+
+
+def test_unparseable_values_are_quarantined(spark):
+    import tempfile as tf
+
+    from finlake.plans.load import load_table
+    from finlake.sources.tables import read_current
+    path = write_csv("FiscalYear,Dept,Quarter,BudgetUSD,ForecastUSD,ActualUSD,Notes\n"
+                     "2025,Lab,1,3000.00,900,1515,\n2025,Ops,2,abc,0,50,\n")
+    typed = conform_schema(normalize_nulls(csv_ingest(spark, path, "budget_forecast")), "budget_forecast")
+    out = tf.mkdtemp(prefix="run-", dir="/tmp")
+    result = load_table(typed, "budget_forecast", f"{out}/b", f"{out}/q")
+    assert (result.loaded_rows, result.rejected_rows) == (1, 1)
+    (bad,) = read_current(spark, f"{out}/q").collect()
+    assert bad.violations == ["parse:budget_usd"]
+    assert "parse_errors" not in read_current(spark, f"{out}/b").columns
