@@ -59,22 +59,22 @@ def read_only_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
     allowed = set()
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-        allowed.update(_scan_locations(df))
-    result = spark.sql(text, args or None)
-    outside = _scan_locations(result) - allowed
+        allowed.update(_scan_locations(spark, f"SELECT * FROM {name}"))
+    outside = _scan_locations(spark, text, args) - allowed
     if outside:
         raise ReadOnlyViolation(f"the statement reads outside the registered tables: {sorted(outside)[:3]}")
-    return result
+    return spark.sql(text, args or None)
 
 
-_LOCATION = re.compile(r"Location: \w+(?:\(\d+ paths?\))?\[([^\]]*)\]")
+_LOCATION = re.compile(r"Location: \w+(?:\(\d+ paths?\))?\s*\[([^\]]*)\]")
 
 
-def _scan_locations(df: DataFrame) -> set[str]:
-    """Root folders of the file scans in a DataFrame's physical plan.
+def _scan_locations(spark: SparkSession, query: str, args: dict | None = None) -> set[str]:
+    """Root folders of the file scans in a query's physical plan, from ``EXPLAIN``.
 
     Comparing scan roots (not the list of every input file) keeps the check
-    cheap on the driver however many files a table holds.
+    cheap on the driver however many files a table holds; ``EXPLAIN`` plans
+    the query without running it.
     """
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = "\n".join(r[0] for r in spark.sql(f"EXPLAIN FORMATTED {query}", args or None).collect())
     return {loc.strip() for m in _LOCATION.finditer(plan) for loc in m.group(1).split(",")}

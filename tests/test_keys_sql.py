@@ -151,3 +151,12 @@ def test_question_user_keys_across_days(spark):
     got = {r.question_id: r.providers for r in KY.question_user_keys(qs, KY.applied_changes(checked)).collect()}
     both = ["openrouter", "perplexity"]
     assert got == {0: [], 1: ["openrouter"], 2: both, 3: both, 4: both, 5: []}
+
+
+def test_read_only_sql_refuses_other_registered_views(spark, sf0001):
+    from finlake.sources.extracts import read_extract
+    spark.read.parquet(f"{sf0001}/orders.parquet").createOrReplaceTempView("not_finance")
+    tables = {"budget_forecast": read_extract(spark, sf0001, "budget_forecast")}
+    with pytest.raises(ReadOnlyViolation):
+        read_only_sql(spark, "SELECT count(*) FROM not_finance", tables)
+    assert read_only_sql(spark, "SELECT count(*) AS n FROM budget_forecast", tables).first().n > 0
