@@ -11,6 +11,7 @@ ones loaded, and a rerun on the same input gives the same tables (ids aside).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,11 +107,21 @@ def seed_admin(spark: SparkSession, users: DataFrame, target: str,
 def load_finance_tables(spark: SparkSession, extracts: dict[str, DataFrame], users: DataFrame,
                         warehouse: str, strict: bool = False,
                         admin: dict | None = None) -> list[LoadResult]:
-    """Load the five finance tables, then seed the administrator into ``app_users``."""
-    results = []
-    for table, extract in extracts.items():
-        results.append(load_table(extract, table, f"{warehouse}/{table}",
-                                  f"{warehouse}/_quarantine/{table}", strict=strict))
+    """Load the five finance tables, then seed the administrator into ``app_users``.
+
+    The tables are independent, so their loads are submitted as concurrent
+    Spark jobs; each one commits or fails on its own, and a failure is raised
+    once the others have finished (their tables stay loaded).
+    """
+    def load(item):
+        table, extract = item
+        return load_table(extract, table, f"{warehouse}/{table}", f"{warehouse}/_quarantine/{table}",
+                          strict=strict)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(extracts))) as pool:
+        futures = [pool.submit(load, item) for item in extracts.items()]
+        wait(futures)
+    results = [f.result() for f in futures]
     users_target = f"{warehouse}/app_users"
     results.append(LoadResult("app_users", users_target, seed_admin(spark, users, users_target, admin), 0))
     return results
