@@ -65,6 +65,16 @@ def expense_digest(claims: DataFrame, k: int = 50) -> DataFrame:
                            F.asc_nulls_first("status")).limit(k)
 
 
+# The order each digest returns its rows in, as SQL (the same order its
+# top-k uses), so the rows can be numbered after the limit.
+DIGEST_ORDER = {
+    "budget_forecast": "fiscal_year DESC, dept, quarter, budget_usd, actual_usd, forecast_usd",
+    "general_ledger": "net DESC NULLS FIRST, account_name ASC NULLS FIRST, dept ASC NULLS FIRST",
+    "accounts_payable": "total_amount DESC NULLS FIRST, vendor ASC NULLS FIRST, status ASC NULLS FIRST",
+    "accounts_receivable": "total_amount DESC NULLS FIRST, customer ASC NULLS FIRST, status ASC NULLS FIRST",
+    "expense_claims": "total_amount DESC NULLS FIRST, category ASC NULLS FIRST, status ASC NULLS FIRST",
+}
+
 # Which digest summarises which table, for the question assistant.
 DIGESTS = {
     "budget_forecast": budget_digest,

@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, DecimalType, DoubleType, FloatType
 
 from finlake.functions import sqltext
 from finlake.functions.text import WS
-from finlake.operators.digests import DIGESTS
+from finlake.operators.digests import DIGEST_ORDER, DIGESTS
 from finlake.schemas import DEFAULT_QUESTION_TABLES, FINANCE_TABLES
 
 MIN_QUESTION_CHARS = 3
@@ -126,11 +126,11 @@ def _as_text(df: DataFrame) -> list[Column]:
 def digest_context(name: str, digest: DataFrame) -> DataFrame:
     """One context row for a digest: its rows, in digest order, as maps of text.
 
-    A digest ends in a top-k, whose output is one sorted partition of at most
-    k rows; numbering those rows in that order and gathering them into one
-    list touches only the k rows.
+    A digest ends in a top-k of at most k rows; numbering those rows in the
+    digest's own order and gathering them into one list touches only the k
+    rows.
     """
-    ranked = digest.select(F.monotonically_increasing_id().alias("_pos"),
+    ranked = digest.select(F.expr(f"row_number() OVER (ORDER BY {DIGEST_ORDER[name]})").alias("_pos"),
                            F.create_map(*_as_text(digest)).alias("row"))
     by_position = F.array_sort(
         F.collect_list(F.struct("_pos", "row")),
