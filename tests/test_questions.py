@@ -120,3 +120,14 @@ def test_activity_by_user_day(spark):
     assert (row.asked, row.accepted, row.rejected) == (3, 1, 2)
     assert row.tables_used == ["budget_forecast", "expense_claims", "general_ledger"]
     assert row.day == dt.date(2025, 1, 1)
+
+
+def test_context_keeps_each_digest_order(spark, sf001):
+    from finlake.operators.digests import DIGESTS
+    from finlake.sources.extracts import read_extract
+    tables = {name: read_extract(spark, sf001, name) for name in FINANCE_TABLES}
+    context = {r.table_name: r for r in QN.build_context(spark, tables).collect()}
+    for name, digest in DIGESTS.items():
+        rows = digest(tables[name]).collect()
+        key = rows[0].__fields__[0]
+        assert [str(r[key]) for r in rows] == [m[key] for m in context[name].rows], name
