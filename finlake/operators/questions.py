@@ -301,3 +301,22 @@ FROM (SELECT question_id, query_text,
                     THEN 'disallowed_pattern' END AS reason
       FROM questions)
 """
+
+QUESTION_ACTIVITY_BY_USER_DAY_SQL = f"""
+WITH q AS (SELECT DISTINCT ON (question_id) * FROM questions ORDER BY question_id),
+r AS (
+  SELECT user_id, CAST(timezone('UTC', asked_at) AS DATE) AS day,
+         coalesce(tables, ['budget_forecast', 'general_ledger', 'expense_claims']) AS tables,
+         query_text IS NOT NULL AND length(query_text) BETWEEN 3 AND 500
+           AND NOT regexp_matches(query_text, '(?i)--|/\\\\*|;{DUCKDB_WS}*(drop|delete|update){DUCKDB_WS}')
+           AND len(coalesce(tables, ['budget_forecast', 'general_ledger', 'expense_claims'])) <= 10
+           AND len(list_filter(coalesce(tables, ['budget_forecast', 'general_ledger', 'expense_claims']),
+                               lambda t: t IS NULL OR NOT list_contains(
+                                 ['general_ledger', 'accounts_payable', 'accounts_receivable', 'budget_forecast',
+                                  'expense_claims'], t))) = 0 AS accepted
+  FROM q)
+SELECT user_id, day, count(*) AS asked, count(*) FILTER (WHERE accepted) AS accepted,
+       count(*) FILTER (WHERE NOT accepted) AS rejected,
+       list_sort(list_distinct(flatten(list(CASE WHEN accepted THEN tables ELSE [] END)))) AS tables_used
+FROM r GROUP BY user_id, day
+"""

@@ -20,6 +20,8 @@ CASES = {
     "orphan_user_references": (jobs.orphan_user_references, quality.ORPHAN_USER_REFERENCES_SQL, False),
     "check_table_selection": (jobs.check_table_selection, questions.CHECK_TABLE_SELECTION_SQL, False),
     "screen_questions": (jobs.screen_questions, questions.SCREEN_QUESTIONS_SQL, False),
+    "question_activity_by_user_day": (jobs.question_activity_by_user_day,
+                                      questions.QUESTION_ACTIVITY_BY_USER_DAY_SQL, False),
     "validate_key_records": (jobs.validate_key_records, keys.VALIDATE_KEY_RECORDS_SQL, False),
     "normalize_emails": (jobs.normalize_emails, keys.NORMALIZE_EMAILS_SQL, False),
     "constraint_violation_report": (jobs.constraint_violation_report,
@@ -82,7 +84,7 @@ def test_matches_duckdb(spark, sf001, name):
                                   "ledger_vs_budget_by_quarter", "gl_duplicate_lines", "check_table_selection",
                                   "null_token_cleanup", "orphan_user_references", "budget_duplicate_rows",
                                   "screen_questions", "validate_key_records", "normalize_emails",
-                                  "constraint_violation_report"])
+                                  "constraint_violation_report", "question_activity_by_user_day"])
 def test_matches_duckdb_on_odd_rows(spark, data_dir, name):
     job, sql, ordered = CASES[name]
     odd = f"{data_dir}/odd"
