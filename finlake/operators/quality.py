@@ -243,3 +243,18 @@ def _violations_sql(table: str) -> str:
 
 
 CONSTRAINT_VIOLATION_REPORT_SQL = "\nUNION ALL\n".join(_violations_sql(t) for t in RULES)
+
+
+def _profile_sql() -> str:
+    """DuckDB statement profiling the five finance extracts, column by column in schema order."""
+    from finlake.schemas import EXTRACTS, FINANCE_TABLES
+    parts = []
+    for table in FINANCE_TABLES:
+        for field in EXTRACTS[table].fields:
+            parts.append(f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, "
+                         f"'{field.dataType.simpleString()}' AS data_type, count(*) AS row_count, "
+                         f"count(*) FILTER (WHERE \"{field.name}\" IS NULL) AS null_count FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+CATALOG_PROFILE_SQL = _profile_sql()

@@ -24,6 +24,7 @@ CASES = {
                                       questions.QUESTION_ACTIVITY_BY_USER_DAY_SQL, False),
     "validate_key_records": (jobs.validate_key_records, keys.VALIDATE_KEY_RECORDS_SQL, False),
     "normalize_emails": (jobs.normalize_emails, keys.NORMALIZE_EMAILS_SQL, False),
+    "catalog_profile": (jobs.catalog_profile, quality.CATALOG_PROFILE_SQL, False),
     "constraint_violation_report": (jobs.constraint_violation_report,
                                     quality.CONSTRAINT_VIOLATION_REPORT_SQL, False),
     "budget_vs_actual": (jobs.budget_vs_actual, budget.BUDGET_VS_ACTUAL_SQL, False),
