@@ -99,6 +99,11 @@ def spend_rollup_by_year_dept(spark, root):
     return B.spend_rollup_by_year_dept(_budget(spark, root))
 
 
+def budget_forecast_drift(spark, root):
+    """For repeated budget keys, how far revisions moved the budget."""
+    return B.budget_forecast_drift(_budget(spark, root))
+
+
 def dashboard_summary(spark, root, fiscal_year: int = DEFAULT_FISCAL_YEAR):
     """The dashboard's budget summary for a fiscal year as one nested row."""
     return B.dashboard_summary(_budget(spark, root), fiscal_year)

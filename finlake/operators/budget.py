@@ -220,6 +220,24 @@ def dashboard_summary(budget: DataFrame, fiscal_year: int) -> DataFrame:
                        breakdown.scalar().alias("dept_breakdown"))
 
 
+def budget_forecast_drift(budget: DataFrame) -> DataFrame:
+    """How far revisions moved the budget of each repeated (fiscal_year, dept, quarter) key.
+
+    Keys whose rows carry two or more distinct ``budget_usd`` values: how many
+    distinct values, the lowest and highest, their spread, and the budget of
+    the most recently loaded row (latest ``created_at``; ties by the larger
+    budget). One grouped aggregate; the distinct count is planned in two
+    phases, so a much-revised key does not gather its rows in one task.
+    """
+    drift = budget.groupBy("fiscal_year", "dept", "quarter").agg(
+        F.expr("count(DISTINCT budget_usd) AS budget_versions"),
+        F.expr("min(budget_usd) AS min_budget"), F.expr("max(budget_usd) AS max_budget"),
+        F.expr("max_by(budget_usd, struct(created_at, budget_usd)) AS latest_budget"))
+    return drift.filter("budget_versions >= 2").selectExpr(
+        "fiscal_year", "dept", "quarter", "budget_versions", "min_budget", "max_budget",
+        "max_budget - min_budget AS spread", "latest_budget")
+
+
 # DuckDB statements stating what the reports above return for fiscal year
 # 2025 (quarter 2 for the over-budget report); the tests compare them.
 
@@ -326,3 +344,11 @@ SELECT fiscal_year, label, CAST(value AS DECIMAL(25,2)) AS value,
        CAST(change_pct AS DOUBLE) AS change_pct, CAST(fiscal_year AS VARCHAR) AS period
 FROM cards
 """
+
+BUDGET_FORECAST_DRIFT_SQL = """
+SELECT fiscal_year, dept, quarter, count(DISTINCT budget_usd) AS budget_versions, min(budget_usd) AS min_budget,
+       max(budget_usd) AS max_budget, max(budget_usd) - min(budget_usd) AS spread,
+       arg_max(budget_usd, (created_at, budget_usd)) AS latest_budget
+FROM budget_forecast GROUP BY fiscal_year, dept, quarter
+HAVING count(DISTINCT budget_usd) >= 2
+"""

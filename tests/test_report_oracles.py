@@ -12,6 +12,7 @@ from tests.compare import assert_same_rows
 CASES = {
     "kpi_summary": (jobs.kpi_summary, budget.KPI_SUMMARY_SQL, True),
     "budget_totals": (jobs.budget_totals, budget.BUDGET_TOTALS_SQL, True),
+    "budget_forecast_drift": (jobs.budget_forecast_drift, budget.BUDGET_FORECAST_DRIFT_SQL, False),
     "kpi_summary_all_years": (jobs.kpi_summary_all_years, budget.KPI_SUMMARY_ALL_YEARS_SQL, False),
     "null_token_cleanup": (jobs.null_token_cleanup, quality.NULL_TOKEN_CLEANUP_SQL, False),
     "duplicate_invoice_ids": (jobs.duplicate_invoice_ids, quality.DUPLICATE_INVOICE_IDS_SQL, False),
@@ -85,7 +86,8 @@ def test_matches_duckdb(spark, sf001, name):
                                   "ledger_vs_budget_by_quarter", "gl_duplicate_lines", "check_table_selection",
                                   "null_token_cleanup", "orphan_user_references", "budget_duplicate_rows",
                                   "screen_questions", "validate_key_records", "normalize_emails",
-                                  "constraint_violation_report", "question_activity_by_user_day"])
+                                  "constraint_violation_report", "question_activity_by_user_day",
+                                  "budget_forecast_drift"])
 def test_matches_duckdb_on_odd_rows(spark, data_dir, name):
     job, sql, ordered = CASES[name]
     odd = f"{data_dir}/odd"
