@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.llm import bpe, contamination, language, lines, neighbours
+from finlake.llm import bpe, contamination, language, lines, neighbours, quality, toxicity
 from finlake.llm.common import held_out, read_table
 
 
@@ -17,6 +17,24 @@ def _sha256(value) -> F.Column:
     return F.sha2(value, 256)
 
 
+def documents_by_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from two thirds of the labelled ones."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    apart = held_out(F.col("doc_id"), 3, 1)
+    scored = quality.score_quality(docs.select("doc_id", "text", "n_chars"), quality.learn_quality(docs, labels.filter(~apart)))
+    return scored.select("doc_id", apart.alias("held_out"), F.col("quality").alias("score"),
+                         (F.col("quality") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_by_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learned from three quarters of the labelled ones."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    apart = held_out(F.col("doc_id"), 4, 2)
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text", "n_chars"), toxicity.learn_toxicity(docs, labels.filter(~apart)))
+    return scored.select("doc_id", apart.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
 def documents_by_language(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document, learned from three quarters of the labelled ones."""
     docs = read_table(spark, root, "documents")
