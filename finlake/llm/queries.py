@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.llm import bpe, contamination, language, lines, neighbours, quality, toxicity
+from finlake.llm import bpe, contamination, language, lines, neighbours, personal, quality, toxicity
 from finlake.llm.common import held_out, read_table
 
 
@@ -35,6 +35,16 @@ def documents_by_toxicity(spark: SparkSession, root: str) -> DataFrame:
                          (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
 
 
+def documents_with_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data found in every document: counts and a digest of the well-formed spans, and all spans."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = personal.find_personal_data(docs, personal.learn(docs))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal.KINDS), _sha256(listed("pattern_spans")).alias("base_sha256"),
+                        listed("spans").alias("spans"))
+
+
 def documents_by_language(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document, learned from three quarters of the labelled ones."""
     docs = read_table(spark, root, "documents")
