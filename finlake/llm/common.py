@@ -45,3 +45,13 @@ def held_out(doc_id: Column, parts: int, part: int) -> Column:
 def row_key(*columns: str) -> Column:
     """A 64-bit key of a row's id and text; equal rows share it, and their result."""
     return F.xxhash64(*[F.col(c) for c in columns or ("doc_id", "text")])
+
+
+def thinned(rows: DataFrame, order: Column, wanted: int) -> DataFrame:
+    """About twice ``wanted`` rows (or all, if fewer), chosen by the hash ``order``.
+
+    Followed by an ordered limit, this gives a bounded, repeatable sample
+    without every task sending its own first rows to the driver.
+    """
+    part = min(1.0, (2 * wanted + 100) / max(rows.count(), 1))
+    return rows.filter(F.pmod(order, F.lit(1 << 40)) < int(part * (1 << 40)))

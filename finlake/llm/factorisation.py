@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from finlake.llm.common import thinned
+
 HASH_BITS = 22
 STEM_BYTES = 4
 TRAIN_DOCS = 10_000      # labelled documents learned from, at most
@@ -185,7 +187,8 @@ def learn(docs: DataFrame, labels: DataFrame, label: str, terms: bool = True, st
     At most ``max_docs`` labelled documents are used, chosen by a hash of
     their id; only their features reach the driver. Null labels are left out.
     """
-    sample = (labels.filter(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("target"))
+    known = labels.filter(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("target"))
+    sample = (thinned(known, F.xxhash64("doc_id"), max_docs)
               .orderBy(F.xxhash64("doc_id"), "doc_id", "target").limit(max_docs))
     chosen = docs.select("doc_id", "text", _size(docs).alias("size")).join(F.broadcast(sample), "doc_id").drop("doc_id")
 

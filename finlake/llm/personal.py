@@ -23,13 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finlake.llm import tagger
+from finlake.llm.common import thinned
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW = 96              # characters tagged at a time
 STRIDE = WINDOW // 2
 MARGIN = 24              # context on both sides of a digit or @
 TRAIN_WINDOWS = 3_000    # labelled windows learned from, at most
-BATCH_WINDOWS = 4_096
+BATCH_WINDOWS = 1_024
 
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int>>"
 
@@ -117,7 +118,8 @@ def learn(docs: DataFrame, windows: int = TRAIN_WINDOWS) -> dict[str, np.ndarray
             if pairs:
                 yield pa.RecordBatch.from_arrays([pa.array(part, pa.binary()) for part in zip(*pairs)], ["symbols", "tags"])
 
-    rows = (docs.filter(F.col("text").rlike("[0-9@]")).select("text").mapInArrow(label, "symbols binary, tags binary")
+    holders = docs.filter(F.col("text").rlike("[0-9@]")).select("text")
+    rows = (thinned(holders, F.xxhash64("text"), windows).mapInArrow(label, "symbols binary, tags binary")
             .orderBy(F.xxhash64("symbols", "tags"), "symbols", "tags").limit(windows).collect())
     symbols = np.array([np.frombuffer(row["symbols"], np.uint8) for row in rows]).reshape(-1, WINDOW)
     tags = np.array([np.frombuffer(row["tags"], np.uint8) for row in rows]).reshape(-1, WINDOW)

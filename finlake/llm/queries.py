@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.llm import bpe, contamination, language, lines, neighbours, personal, quality, toxicity
+from finlake.llm import bpe, contamination, language, lines, near_copies, neighbours, personal, quality, toxicity
 from finlake.llm.common import held_out, read_table
 
 
@@ -35,6 +35,11 @@ def documents_by_toxicity(spark: SparkSession, root: str) -> DataFrame:
                          (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
 
 
+def documents_by_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate class of every document, and its number of shingles."""
+    return near_copies.near_copy_classes(read_table(spark, root, "documents"))
+
+
 def documents_with_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data found in every document: counts and a digest of the well-formed spans, and all spans."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
