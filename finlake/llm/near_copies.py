@@ -6,9 +6,10 @@ similarity of at least 75 %; the classes are the connected components.
 Distances between unrelated texts are all close to 1, where pivots cannot tell
 them apart, so documents first meet by content. Linked sets share many of
 their smallest shingle hashes; documents without enough such partners have no
-link and leave. Those that stay form groups connected by common small hashes,
-and each group is joined exactly in the metric space (``regions``). Exact
-copies count as one set throughout.
+link and leave. Those that stay form groups: each set is tied to the sets it
+shares many small hashes with, and lets go of those it shares so few with
+(a passage, a licence) that no link can depend on them. Each group is joined
+exactly in the metric space (``regions``). Exact copies count as one set.
 """
 
 from __future__ import annotations
@@ -19,31 +20,32 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from finlake.llm.common import row_key, stored
+from finlake.llm.common import stored
 from finlake.llm.components import connected_components
 from finlake.llm.regions import link_sets
 from finlake.llm.shingles import shingle_sets
 
 PERCENT = 75
-EXTRA = 0.1                    # further share of a set's hashes looked at, to ask for many partners
+EXTRA = 0.1                    # share of its hashes a set must have in common, among the first ones
+TIED = 0.35                    # the same, once most documents have left
 BUCKET_CHARS = 1 << 24         # characters of text whose hashes meet in one bucket
 
 _ENTRIES = "bucket int, hashes binary, owners binary, met boolean"
 
 
-def _asked(sizes: np.ndarray) -> np.ndarray:
-    """How many of its first hashes a set of each size must share at least, with an equal set."""
-    return np.ceil(sizes * EXTRA).astype(np.int64)
+def _asked(sizes: np.ndarray, share: float) -> np.ndarray:
+    """How many of its first hashes a set of each size shares at least with a linked set, whatever that one's size."""
+    return np.ceil(sizes * share).astype(np.int64) * PERCENT // 100
 
 
-def _first_hashes(values: np.ndarray, starts: np.ndarray, extra: bool) -> tuple[np.ndarray, np.ndarray]:
+def _first_hashes(values: np.ndarray, starts: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
     """Each set's smallest hashes, among which linked sets must meet, and their sets' numbers."""
     sizes = np.diff(starts)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    length = sizes * (100 - PERCENT) // 100 + (_asked(sizes) if extra else 1)
+    length = sizes * (100 - PERCENT) // 100 + np.ceil(sizes * share).astype(np.int64)
     first = np.arange(len(values)) - starts[owner] < length[owner]
     return values[first], owner[first]
 
@@ -85,7 +87,7 @@ def _partner_counts(docs: DataFrame, buckets: int) -> DataFrame:
         for number, batch in enumerate(batches):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             parts = [(part, first + own) for first, values, starts in shingle_sets(batch.column(1).to_pylist())
-                     for part, own in [_first_hashes(values, starts, True)]]
+                     for part, own in [_first_hashes(values, starts, EXTRA)]]
             if not parts:
                 continue
             hashes, owners, heads, shared = _meet(np.concatenate([p for p, _ in parts]), ids[np.concatenate([o for _, o in parts])])
@@ -114,7 +116,7 @@ def _profiles(docs: DataFrame, partners: DataFrame) -> DataFrame:
             rows, known = [], set()
             for first, values, starts in shingle_sets(batch.column(1).to_pylist()):
                 sizes = np.diff(starts)
-                open_to = (count[first:first + len(sizes)] >= _asked(sizes) * PERCENT // 100) & (sizes > 0)
+                open_to = (count[first:first + len(sizes)] >= _asked(sizes, EXTRA)) & (sizes > 0)
                 for number, size in enumerate(sizes.tolist()):
                     members = values[starts[number]:starts[number + 1]].tobytes()
                     node = hashlib.blake2b(members, digest_size=16).digest()
@@ -126,17 +128,22 @@ def _profiles(docs: DataFrame, partners: DataFrame) -> DataFrame:
                                                  ["doc_id", "size", "node", "members"])
 
     joined = docs.join(partners, F.col("_row") == F.col("row"), "left").select("doc_id", "text", F.coalesce("partners", F.lit(0)).alias("partners"))
-    return joined.mapInArrow(describe, "doc_id long, size long, node binary, members binary")
+    return joined.mapInArrow(describe, "doc_id long, size long, node binary, members binary").withColumn("place", F.monotonically_increasing_id())
 
 
 def _meetings(nodes: DataFrame, buckets: int) -> DataFrame:
-    """Edges (a, b) that connect the sets meeting in a hash, each to the first of them."""
+    """Edges (a, b) that connect all linked sets, each to the first set its hashes meet in.
+
+    A set drops the edges with the fewest common hashes while their sum stays
+    below half of what it shares with any linked set. Two linked sets then keep
+    at least one common hash, and so a common first set.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [np.frombuffer(own, np.uint64) for own in batch.column(1).to_pylist()]
             if sets:
-                values, owner = _first_hashes(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(own) for own in sets])]), False)
+                values, owner = _first_hashes(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(own) for own in sets])]), TIED)
                 ids = batch.column(0).to_numpy(zero_copy_only=False)
                 hashes, owners, *_ = _meet(values, ids[owner])
                 yield from _batch(list(_entry_rows(hashes, owners, buckets)))
@@ -144,9 +151,15 @@ def _meetings(nodes: DataFrame, buckets: int) -> DataFrame:
     def connect(group: pd.DataFrame) -> pd.DataFrame:
         _, owners, heads, shared = _meet(np.frombuffer(b"".join(group["hashes"]), np.uint64), np.frombuffer(b"".join(group["owners"]), np.int64))
         first = np.repeat(owners[heads], np.diff(np.append(heads, len(owners))))
-        return pd.DataFrame({"a": owners[shared], "b": first[shared]}).query("a != b").drop_duplicates()
+        met = pd.DataFrame({"a": owners[shared], "b": first[shared]}).query("a != b")
+        return met.groupby(["a", "b"], as_index=False).size().rename(columns={"size": "met"})
 
-    return nodes.select("id", "members").mapInArrow(describe, _ENTRIES).groupBy("bucket").applyInPandas(connect, "a long, b long").distinct()
+    edges = (nodes.select("id", "members").mapInArrow(describe, _ENTRIES).groupBy("bucket").applyInPandas(connect, "a long, b long, met long")
+             .groupBy("a", "b").agg(F.sum("met").alias("met")))
+    least = Window.partitionBy("a").orderBy("met", "b").rowsBetween(Window.unboundedPreceding, 0)
+    asked = F.floor(F.ceil(F.col("size") * TIED) * PERCENT / 100)
+    return (edges.join(nodes.select(F.col("id").alias("a"), "size"), "a").withColumn("below", F.sum("met").over(least))
+            .filter((F.col("below") * 2 >= asked)).select("a", "b"))
 
 
 def _joined(nodes: DataFrame, groups: DataFrame) -> DataFrame:
@@ -169,12 +182,13 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     texts and texts without words have no shingles and are linked with nothing.
     Rows that repeat an id are documents of their own; null ids count last.
     """
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("_row", row_key())
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("_row", F.coalesce("doc_id", F.xxhash64("text")))
     chars = keyed.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = int(chars // BUCKET_CHARS) + 8
     profiles = stored(_profiles(keyed, _partner_counts(keyed, buckets)), "set-profiles")
-    nodes = stored(profiles.filter("members IS NOT NULL").groupBy("node").agg(F.any_value("members").alias("members"))
-                   .withColumn("id", F.xxhash64("node")), "sets")
+    sets = profiles.filter("members IS NOT NULL")
+    chosen = sets.groupBy("node").agg(F.min("place").alias("place"))
+    nodes = sets.join(chosen, ["node", "place"], "left_semi").select(F.xxhash64("node").alias("id"), "node", "size", "members")
     groups = connected_components(_meetings(nodes, buckets))
     roots = _joined(nodes, groups).filter("node != root")
     placed = profiles.select("doc_id", "size", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
