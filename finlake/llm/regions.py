@@ -14,6 +14,7 @@ import numpy as np
 
 PIVOTS = 8
 SMALL = 48               # sets compared directly
+PAIRS_PER_SET = 2_000    # with more candidate pairs a set, whole passes over the region cost less
 
 
 class Region:
@@ -25,6 +26,7 @@ class Region:
         self.starts = np.cumsum(self.sizes) - self.sizes
         _, self.items = np.unique(np.concatenate(sets), return_inverse=True)
         self.labels = np.arange(len(sets))
+        self._compared = np.zeros(len(sets), bool)
         self._marked = np.zeros(int(self.items.max()) + 1, bool)
 
     def _places(self, members: np.ndarray) -> np.ndarray:
@@ -74,6 +76,8 @@ class Region:
         items, place = items[order], np.arange(len(items)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         first = (place <= (sizes * (100 - self.percent) // 100)[owner]) & (counts[items] > 1)
         items, owner = items[first], owner[first]
+        if (np.bincount(items).astype(np.float64) ** 2).sum() > PAIRS_PER_SET * len(members):
+            return self._one_by_one(members)
         order = np.lexsort((owner, items))
         items, owner = items[order], owner[order]
         pairs = np.empty(0, np.int64)
@@ -93,6 +97,23 @@ class Region:
                 self._compare(members[one[at]], partners)
 
 
+    def _one_by_one(self, members: np.ndarray) -> None:
+        """Compare each set outside the largest component with all others, for sets that share most items."""
+        items, owner = self.items[self._places(members)], np.repeat(np.arange(len(members)), self.sizes[members])
+        common = np.bincount(items)[items] > 1
+        items, owner = items[common], owner[common]
+        while True:
+            labels, counts = np.unique(self.labels[members], return_counts=True)
+            apart = members[self.labels[members] != labels[counts.argmax()]]
+            apart = apart[~self._compared[apart]][:SMALL]
+            if not len(apart):
+                break
+            for one in apart:
+                self._compare(one, members, items, owner)
+            self._compared[apart] = True
+        self._compared[members] = False
+
+
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the number of the first set it is connected with by links of ``percent`` similarity or more."""
     region = Region(sets, percent)
