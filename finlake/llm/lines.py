@@ -56,6 +56,11 @@ def _marked(bitmap: np.ndarray, probes) -> np.ndarray:
     return (found[0] & found[1]).astype(bool)
 
 
+def in_filter(bitmap: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Which hashes a filter of ``bits`` bits may hold."""
+    return _marked(bitmap, _probes(hashes, bits))
+
+
 def _blocks(filters: dict[int, tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     for number, (once, twice) in filters.items():
         yield pa.RecordBatch.from_pydict({"block": pa.array([number], pa.int32()), "once": [once.tobytes()], "twice": [twice.tobytes()]})
@@ -114,7 +119,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: in
     @F.arrow_udf("boolean")
     def suspected(hashes: pa.Array) -> pa.Array:
         values = hashes.to_numpy(zero_copy_only=False)
-        return pa.array(_marked(np.frombuffer(seen.value, np.uint8), _probes(values, bits)))
+        return pa.array(in_filter(np.frombuffer(seen.value, np.uint8), values, bits))
 
     repeats = stored(lines.filter(suspected("hash")).select("doc_id", F.unhex(F.md5("line")).alias("line")), "line-repeats")
     confirmed = (repeats.groupBy("line").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.llm import bpe, contamination, language, lines, near_copies, neighbours, personal, quality, toxicity
+from finlake.llm import bpe, contamination, language, lines, near_copies, neighbours, personal, quality, repeats, toxicity
 from finlake.llm.common import held_out, read_table
 
 
@@ -35,6 +35,12 @@ def documents_by_toxicity(spark: SparkSession, root: str) -> DataFrame:
                          (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
 
 
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes removed per document because they occurred earlier, with a digest of those that stay."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", _sha256("kept").alias("kept_sha256"))
+
+
 def documents_by_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate class of every document, and its number of shingles."""
     return near_copies.near_copy_classes(read_table(spark, root, "documents"))
