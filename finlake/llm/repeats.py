@@ -24,8 +24,8 @@ from finlake.llm.suffixes import LENGTH, repeated_suffixes
 ANCHOR = 20
 CHOICES = LENGTH - ANCHOR + 1      # anchors to choose from in each string
 BITS_PER_ANCHOR = 8
-CHUNK_BYTES = 1 << 21
-BUCKET_CHARS = 1 << 24             # characters of text whose stretches meet in one bucket
+CHUNK_BYTES = 1 << 20
+BUCKET_CHARS = 1 << 23             # characters of text whose stretches meet in one bucket
 
 _CODES = np.random.default_rng(23).integers(1, 1 << 63, 256, np.uint64)
 _BASE = 0xD1342543DE82EF95
@@ -97,6 +97,22 @@ def _settle(records: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.nda
     return keep, again
 
 
+def _packed(records: np.ndarray, texts: list[bytes], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Stretches packed by bucket. Of equal ones only the first goes on; the others are settled."""
+    keep, again = _settle(records, texts)
+    bucket = (records["anchor"] % np.uint64(buckets)).astype(np.int64)
+    order = np.flatnonzero(keep)[np.argsort(bucket[keep], kind="stable")]
+    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    rows = [(n, records[part].tobytes(), b"".join(texts[p] for p in part), False)
+            for n in range(buckets) if len(part := order[edges[n]:edges[n + 1]])]
+    if again.any():
+        rows.append((int(bucket[0]), records[again].tobytes(), b"", True))
+    if rows:
+        kinds = (pa.int32(), pa.binary(), pa.binary(), pa.bool_())
+        yield pa.RecordBatch.from_arrays([pa.array(part, kind) for part, kind in zip(zip(*rows), kinds)],
+                                         ["bucket", "records", "texts", "settled"])
+
+
 def _covered(records: np.ndarray) -> pd.DataFrame:
     """Runs of repeated starts as one row per document."""
     rows = pd.DataFrame({name: records[name] for name in ("doc", "row", "start", "count")})
@@ -112,29 +128,15 @@ def _repeated_runs(docs: DataFrame, seen, bits: int, buckets: int) -> DataFrame:
         for batch in batches:
             ids, keys = (batch.column(n).to_numpy(zero_copy_only=False) for n in (0, 1))
             order = np.lexsort((keys, ids))
-            whole = batch.column(2).take(pa.array(order)).to_pylist()
-            records, texts = [np.empty(0, _STRETCH)], []
-            for first, raw in _chunks(whole):
+            for first, raw in _chunks(batch.column(2).take(pa.array(order)).to_pylist()):
                 anchor, owner, start, count = _stretches(raw)
                 may = lines.in_filter(known, anchor.view(np.int64), bits)
-                found = np.empty(int(may.sum()), _STRETCH)
+                records = np.empty(int(may.sum()), _STRETCH)
                 place = order[first + owner[may]]
                 for name, value in zip(_STRETCH.names, (anchor[may], ids[place], keys[place], start[may], count[may])):
-                    found[name] = value
-                records.append(found)
-                texts += [raw[o][s:s + c + LENGTH - 1] for o, s, c in zip(owner[may].tolist(), start[may].tolist(), count[may].tolist())]
-            records = np.concatenate(records)
-            keep, again = _settle(records, texts)
-            bucket = (records["anchor"] % np.uint64(buckets)).astype(np.int64)
-            order = np.flatnonzero(keep)[np.argsort(bucket[keep], kind="stable")]
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            rows = [(n, records[part].tobytes(), b"".join(texts[p] for p in part), False)
-                    for n in range(buckets) if len(part := order[edges[n]:edges[n + 1]])]
-            if again.any():
-                rows.append((int(records["anchor"][0] % np.uint64(buckets)), records[again].tobytes(), b"", True))
-            if rows:
-                kinds = (pa.int32(), pa.binary(), pa.binary(), pa.bool_())
-                yield pa.RecordBatch.from_arrays([pa.array(part, kind) for part, kind in zip(zip(*rows), kinds)], ["bucket", "records", "texts", "settled"])
+                    records[name] = value
+                texts = [raw[o][s:s + c + LENGTH - 1] for o, s, c in zip(owner[may].tolist(), start[may].tolist(), count[may].tolist())]
+                yield from _packed(records, texts, buckets)
 
     def sort(group: pd.DataFrame) -> pd.DataFrame:
         settled = np.frombuffer(b"".join(group["records"][group["settled"]]), _STRETCH)
