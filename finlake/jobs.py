@@ -503,8 +503,7 @@ def question_answering_with_models(spark, root, responders=None, server_keys=Non
                                    _read(spark, root, "app_users"), secret, f"{work}/api_keys")
     context = QA_PLAN.write_context(spark, _finance(spark, root), f"{work}/context")
     answers = QN.answer_questions(_read(spark, root, "questions"), context)
-    accepted = QN.build_prompts(answers.filter("accepted"), context)
-    prompts = MD.user_keys(accepted, state, secret)
+    prompts = QN.build_prompts(MD.user_keys(answers.filter("accepted"), state, secret), context)
     answered = MD.answer_with_models(prompts, responders, server_keys)
     answered.write.parquet(f"{work}/answers")
     written = spark.read.parquet(f"{work}/answers")

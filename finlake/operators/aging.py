@@ -156,11 +156,11 @@ def distinct_counterparties_approx(payables: DataFrame, receivables: DataFrame,
     HyperLogLog sketches (``hll_sketch_agg``) are merged across tasks, so the
     estimate needs memory per month, not per counterparty. At ``lg_k=14`` the
     relative standard error is about 0.8%; small counts are held exactly in the
-    sketch's list mode.
+    sketch's list mode. Names get a prefix because a sketch skips empty strings.
     """
     def per_month(df: DataFrame, col: str, name: str) -> DataFrame:
         return df.groupBy(F.expr("date_format(invoice_date, 'yyyy-MM') AS month")).agg(
-            F.expr(f"CAST(hll_sketch_estimate(hll_sketch_agg({col}, {int(lg_k)})) AS DOUBLE) AS {name}"))
+            F.expr(f"CAST(hll_sketch_estimate(hll_sketch_agg(concat('=', {col}), {int(lg_k)})) AS DOUBLE) AS {name}"))
 
     joined = per_month(payables, "vendor", "vendors_est").join(
         per_month(receivables, "customer", "customers_est"), "month", "full_outer")

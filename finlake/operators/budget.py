@@ -105,8 +105,8 @@ def _with_prior_year(years: DataFrame) -> DataFrame:
     The join runs on the per-year aggregate, never on budget rows, and a
     plain ``lag`` would be wrong across gaps between years.
     """
-    prior = years.selectExpr("fiscal_year + 1 AS fiscal_year", "A AS P")
-    return years.join(prior, "fiscal_year", "left") \
+    prior = years.selectExpr("CAST(fiscal_year AS BIGINT) + 1 AS next_year", "A AS P")
+    return years.join(prior, F.col("fiscal_year").cast("bigint") == F.col("next_year"), "left") \
         .selectExpr("fiscal_year", "A", "B", "F", "coalesce(P, CAST(0 AS DECIMAL(25,2))) AS P")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finlake.functions.sqltext import sum0_money, sum_money
+from finlake.session import run_dir
 
 SUM_TYPE = "decimal(25,2)"
 
@@ -58,12 +59,15 @@ def claims_above_category_average(claims: DataFrame) -> DataFrame:
     """Claims whose amount is strictly above the mean amount of their category.
 
     The comparison is exact (amount x count > sum), so no rounded mean decides
-    a borderline claim. The per-category sums are an aggregate joined back to
-    the claims; when it is small the adaptive planner broadcasts it at run
-    time, otherwise it stays a shuffle join (split further if a category is
-    skewed).
+    a borderline claim. The per-category sums are written first, so the planner
+    knows their true size and broadcasts them when small: the claims are then
+    not shuffled by their few categories.
     """
-    stats = claims.groupBy("category").agg(F.expr("sum(amount) AS cat_sum"), F.expr("count(amount) AS cat_n"))
+    spark = claims.sparkSession
+    stats_path = run_dir(spark, "category-sums")
+    claims.groupBy("category").agg(F.expr("sum(amount) AS cat_sum"), F.expr("count(amount) AS cat_n")) \
+        .coalesce(1).write.parquet(stats_path)
+    stats = spark.read.parquet(stats_path)
     joined = claims.select("claim_id", "employee_id", "category", "amount") \
         .filter("amount IS NOT NULL").join(stats, "category", "inner")
     return joined.filter("amount * cat_n > cat_sum").selectExpr(

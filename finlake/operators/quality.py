@@ -77,6 +77,7 @@ def rule_sql(table: str) -> list[tuple[str, str]]:
         checks.append(("quarter_range", "coalesce(quarter NOT BETWEEN 1 AND 4, false)"))
     if rules.variance_pct:
         pct = f"round({sqltext.pct_decimal('actual_usd', 'budget_usd')}, 4)"
+        checks.append(("variance_usd_range", f"coalesce(abs(actual_usd - budget_usd) >= {MONEY_LIMIT}, false)"))
         checks.append(("variance_pct_range", f"coalesce(abs({pct}) >= {PCT_LIMIT}, false)"))
     return checks
 
@@ -113,16 +114,16 @@ def normalize_nulls(df: DataFrame, tokens=("", "NaT")) -> DataFrame:
 def duplicate_keys(df: DataFrame, keys: list[str], sums: dict[str, str] | None = None) -> DataFrame:
     """Key values held by two or more rows, with ``row_count`` and ``distinct_versions``.
 
-    A row's version is the SHA-256 digest of its JSON form (every column, NULL
-    written as null, so NULL equals NULL and differs from ''). Rows are first
-    counted per (key, digest) - exact copies fold inside each task and only
-    the 32-byte digest, never the row's long text, crosses the shuffle - and
-    then per key. Rows with a NULL in the key are not key values and are left
+    A row's version is a 128-bit hash of its column values and of which are
+    NULL, so NULL equals NULL and differs from ''. Rows are first counted per
+    (key, version) - exact copies fold inside each task and only the hash, never
+    the row's long text, crosses the shuffle - and then per key. Rows with a NULL in the key are not key values and are left
     out. ``sums`` maps output names to columns summed over all rows.
     """
     sums = sums or {}
     present = df.filter(" AND ".join(f"{k} IS NOT NULL" for k in keys))
-    version = F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
+    missing = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
+    version = F.struct(F.xxhash64(missing, *df.columns), F.xxhash64(*reversed(df.columns), missing))
     aggs = [F.expr("count(1) AS n")] + [F.expr(f"sum({col}) AS _s_{name}") for name, col in sums.items()]
     versions = present.groupBy(*keys, version.alias("_version")).agg(*aggs)
     key_aggs = [F.expr("sum(n) AS row_count"), F.expr("count(1) AS distinct_versions")]

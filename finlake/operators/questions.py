@@ -31,17 +31,14 @@ NO_MODEL_NOTICE = "*No LLM API key configured. Showing raw data context.*"
 NO_DATA = "No data available."
 DATA_SUMMARY_SOURCE = "Data Summary (no LLM key)"
 DEFAULT_STORE_LABEL = "PostgreSQL Database"
-# Our instructions to the model: what the tables hold and how to answer.
+# What a model must know to read the data it gets with a question.
 SYSTEM_PROMPT = (
-    "You are a financial planning and analysis assistant. The data you are given comes from "
-    "five tables: budget_forecast (budget, forecast and actual spend per department and "
-    "quarter), general_ledger (debit and credit totals per account and department), "
-    "accounts_payable (vendor invoices by status), accounts_receivable (customer invoices by "
-    "status) and expense_claims (employee claims by category and status).\n"
-    "Answer briefly, in two to four sentences unless asked for detail. Lead with the key "
-    "figures and what they mean. Write money with $ and thousands separators and variances "
-    "as percentages. Say plainly when a variance is unfavourable. Use only the data given; "
-    "if it does not answer the question, say so.")
+    "The user's question is followed by one JSON object. Its keys are finance tables, its values "
+    "summary rows written as text.\n"
+    "1. A list may stop at its top rows, so its sum is not a company total.\n"
+    "2. Amounts were added up across currencies without conversion.\n"
+    "3. Name the table and the row each statement rests on.\n"
+    "4. Where the rows do not settle the question, say which table or period is missing and stop.")
 CONTEXT_HEADING = "Relevant financial data:"
 SAMPLE_ROWS = 5
 SAMPLE_WHEN_AT_MOST = 10
@@ -255,17 +252,16 @@ def build_prompts(questions: DataFrame, context: DataFrame, system: str = SYSTEM
 
     ``questions`` carries ``clean_text`` and resolved ``tables``. The user
     message holds the question, then the JSON of the question's tables (in
-    request order, repeats collapsed) mapped to their digest rows. The
-    context map is one scalar subquery bound to a column.
+    request order, repeats collapsed) mapped to their digest rows. Each table's
+    rows become JSON once, in a scalar subquery; a question only joins texts.
     """
-    rows_by_table = context.agg(
-        F.map_from_entries(F.collect_list(F.struct("table_name", "rows")))).scalar()
-    tables = F.array_distinct(F.col("tables"))
-    data = F.map_from_arrays(tables, F.transform(tables, lambda t: F.try_element_at(F.col("_rows"), t)))
-    user = F.concat(F.col("clean_text"), F.lit("\n\n" + CONTEXT_HEADING + "\n"), F.to_json(data))
+    json_by_table = context.agg(F.map_from_entries(F.collect_list(F.struct("table_name", F.to_json("rows"))))).scalar()
+    parts = F.transform(F.array_distinct("tables"), lambda t: F.concat(
+        F.lit('"'), t, F.lit('":'), F.coalesce(F.try_element_at(F.col("_json"), t), F.lit("null"))))
+    user = F.concat(F.col("clean_text"), F.lit("\n\n" + CONTEXT_HEADING + "\n{"), F.array_join(parts, ","), F.lit("}"))
     messages = F.array(F.struct(F.lit("system").alias("role"), F.lit(system).alias("content")),
                        F.struct(F.lit("user").alias("role"), user.alias("content")))
-    return questions.withColumn("_rows", rows_by_table).withColumn("messages", messages).drop("_rows")
+    return questions.withColumn("_json", json_by_table).withColumn("messages", messages).drop("_json")
 
 
 # DuckDB statement stating what check_table_selection returns.

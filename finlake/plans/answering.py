@@ -13,6 +13,7 @@ responders again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from finlake.operators.questions import (DEFAULT_STORE_LABEL, answer_questions, audit_rows,
@@ -40,15 +41,18 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
 def append_audit(spark: SparkSession, answers: DataFrame, log_path: str) -> None:
     """Append audit rows for questions not yet in the log; existing rows never change.
 
-    The log only grows, so it is never shuffled whole: it is first narrowed
-    to the question ids of this run (a semi join the planner can answer by
+    The log only grows, so it is never read whole: the lowest and highest
+    question id of this run let Parquet statistics skip most of it, and what is
+    left is narrowed to the question ids of this run (a semi join the planner can answer by
     broadcasting this run's ids when they are few), and only that small set
     meets the new rows.
     """
     rows = audit_rows(answers)
     existing = read_log(spark, log_path)
     if existing is not None:
-        seen = existing.select("question_id").join(rows.select("question_id"), "question_id", "left_semi")
+        low, high = answers.agg(F.min("question_id"), F.max("question_id")).first()
+        near = existing.select("question_id").filter(F.col("question_id").between(low, high))
+        seen = near.join(rows.select("question_id"), "question_id", "left_semi")
         rows = rows.join(seen, "question_id", "left_anti")
     rows.select(*AUDIT_COLUMNS).write.mode("append").parquet(log_path)
 

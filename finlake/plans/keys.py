@@ -4,7 +4,8 @@ A run validates the changes it has not applied yet (by ``change_id``),
 encrypts their keys and appends them to the table's change log; the current
 key table is then recomputed from the log and replaced whole. A restart
 after a stop finds the changes it already logged and does not apply them
-twice; rejected changes are written with their reasons for review.
+twice. Rejected changes are written once with their reasons for review; those
+of an unknown user are tried again, as the account may be created later.
 """
 
 from __future__ import annotations
@@ -33,16 +34,16 @@ def sync_key_table(spark: SparkSession, changes: DataFrame, users: DataFrame, se
     ``current`` (the key table, one version per run).
     """
     log_path, rejected_path = f"{table_dir}/change_log", f"{table_dir}/rejected"
-    logged = _read_or_none(spark, log_path)
+    logged, rejected_before = _read_or_none(spark, log_path), _read_or_none(spark, rejected_path)
     checked = checked_changes(changes, users)
     if logged is not None:
-        seen = logged.select("change_id")
-        rejected_before = _read_or_none(spark, rejected_path)
-        if rejected_before is not None:
-            seen = seen.unionByName(rejected_before.select("change_id"))
-        checked = checked.join(seen, "change_id", "left_anti")
-    checked.filter(F.col("reject_reason").isNotNull()) \
-        .select("change_id", "user_id", "provider", "action", "changed_at", "reject_reason") \
+        checked = checked.join(logged.select("change_id"), "change_id", "left_anti")
+    rejected = checked.filter(F.col("reject_reason").isNotNull())
+    if rejected_before is not None:
+        final = rejected_before.filter("reject_reason != 'unknown_user'").select("change_id")
+        checked = checked.join(final, "change_id", "left_anti")
+        rejected = rejected.join(rejected_before, ["change_id", "reject_reason"], "left_anti")
+    rejected.select("change_id", "user_id", "provider", "action", "changed_at", "reject_reason") \
         .write.mode("append").parquet(rejected_path)
     encrypted_log(checked, secret).write.mode("append").parquet(log_path)
     write_version(key_state(spark.read.parquet(log_path)), f"{table_dir}/current")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.operators.budget import variance_columns
-from finlake.operators.quality import check_constraints, violation_counts
+from finlake.operators.quality import check_constraints
 from finlake.operators.tables import assign_ids, insert_if_absent
 from finlake.sources.tables import new_version, write_version
 
@@ -68,7 +68,7 @@ def load_table(extract: DataFrame, table: str, target: str, quarantine: str | No
                strict: bool = False) -> LoadResult:
     """Validate ``extract`` and replace the table at ``target``.
 
-    In strict mode one counting pass runs first and any violation raises
+    In strict mode the rows to reject are counted per rule first; any raises
     :class:`ConstraintViolation` with the per-rule counts; nothing is written.
     Otherwise accepted rows are written as a new version of ``target`` and
     broken rows, with their rule names, as a new version of ``quarantine``.
@@ -76,7 +76,8 @@ def load_table(extract: DataFrame, table: str, target: str, quarantine: str | No
     spark = extract.sparkSession
     good, bad = accepted_rows(extract, table)
     if strict:
-        counts = violation_counts(extract, table).collect()
+        counts = bad.select(F.explode("violations").alias("rule")).groupBy("rule") \
+            .agg(F.count("*").alias("violating_rows")).orderBy("rule").collect()
         if counts:
             detail = ", ".join(f"{r.rule}: {r.violating_rows}" for r in counts)
             raise ConstraintViolation(f"{table}: {detail}")

@@ -103,8 +103,9 @@ def answer_with_models(prompts: DataFrame, responders: dict[str, Responder] | No
     key_cols = [c for p in ALLOWED_PROVIDERS for c in (f"{p}_key", f"{p}_model")]
     flat = prompts.select("question_id", "user_id", "answer", *key_cols,
                           F.to_json("messages").alias("messages_json"))
-    out_schema = StructType(flat.schema.fields + [StructField("model_answer", StringType()),
-                                                   StructField("model_source", StringType())])
+    kept = ["question_id", "user_id", "answer"]
+    out_schema = StructType([flat.schema[c] for c in kept] + [StructField("model_answer", StringType()),
+                                                              StructField("model_source", StringType())])
 
     def answer_batches(batches):
         for pdf in batches:
@@ -122,7 +123,7 @@ def answer_with_models(prompts: DataFrame, responders: dict[str, Responder] | No
                         break
                 answers.append(got or None)
                 sources.append(source)
-            yield pdf.assign(model_answer=answers, model_source=sources)
+            yield pdf[kept].assign(model_answer=answers, model_source=sources)
 
     answered = flat.mapInPandas(answer_batches, out_schema)
     has_model = F.col("model_answer").isNotNull()

@@ -1,50 +1,66 @@
 """Read-only SQL over the finance tables.
 
-A caller's statement runs only when it is a single query: Spark's own parser
-must accept it as a query (which refuses DROP, INSERT, SET, ``WITH ...
-INSERT``, ``EXECUTE IMMEDIATE`` and several statements), it may not call
-functions that reach the JVM or a shell (``reflect``, ``java_method``,
-``TRANSFORM ... USING``) or build table names dynamically (``IDENTIFIER``),
-and every file it reads must belong to the registered tables (so paths used
-as tables are refused). The result is a lazy DataFrame; there is no row
-limit or timeout.
+A caller's statement runs only when Spark's own parser accepts it as a single
+query, which refuses DROP, INSERT, SET, ``WITH ... INSERT``, ``EXECUTE
+IMMEDIATE`` and several statements. The parsed plan is then searched, however
+the text was written: every relation must be one of the given tables or a
+common table expression of the statement, and it may not call functions that
+reach the JVM (``reflect``, ``java_method``), run scripts (``TRANSFORM ...
+USING``) or build names at run time (``IDENTIFIER``). The result is a lazy
+DataFrame; there is no row limit or timeout.
 
 This guards against mistakes; it is not a security boundary.
 """
 
 from __future__ import annotations
 
-import re
+import json
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-_FORBIDDEN = re.compile(
-    r"\b(reflect|java_method|try_reflect|identifier)\s*\(|\busing\s+['\"]|"
-    r"\b(parquet|orc|json|csv|text|avro|delta|binaryfile)\s*\.\s*`",
-    re.IGNORECASE)
-_QUERY_START = re.compile(r"^\s*(\(\s*)*(select|with|values|table|from)\b", re.IGNORECASE)
+REFUSED_FUNCTIONS = {"reflect", "java_method", "try_reflect"}
+REFUSED_NODES = ("ScriptTransformation", "WithUnresolvedIdentifier", "UnresolvedIdentifier")
 
 
 class ReadOnlyViolation(ValueError):
     """The statement is not a single read-only query over the registered tables."""
 
 
-def _parse_as_query(spark: SparkSession, text: str) -> None:
-    """Ask Spark's parser whether ``text`` is exactly one query.
-
-    The parser is reached through the session's JVM handle, which classic
-    sessions have; elsewhere the check falls back to the statement's first
-    keyword.
-    """
-    jsession = getattr(spark, "_jsparkSession", None)
-    if jsession is None:
-        if not _QUERY_START.match(text) or ";" in text:
-            raise ReadOnlyViolation("only a single SELECT, WITH, VALUES or TABLE query is allowed")
-        return
+def _parsed_nodes(spark: SparkSession, text: str) -> Iterator[dict]:
+    """Every node of the statement's parsed plan, with those of subqueries and expressions."""
     try:
-        jsession.sessionState().sqlParser().parseQuery(text)
+        plan = json.loads(spark._jsparkSession.sessionState().sqlParser().parseQuery(text).toJSON())
     except Exception as exc:
         raise ReadOnlyViolation(f"not a single read-only query: {str(exc).splitlines()[0]}") from None
+    waiting = [plan]
+    while waiting:
+        node = waiting.pop()
+        if isinstance(node, dict):
+            yield node
+            waiting.extend(node.values())
+        elif isinstance(node, list):
+            waiting.extend(node)
+
+
+def _names(parts) -> list[str]:
+    """Name parts, which the plan gives as a list or as '[a, b]'."""
+    parts = parts if isinstance(parts, list) else str(parts).strip("[]").split(", ")
+    return [str(part).lower() for part in parts]
+
+
+def _check(nodes: list[dict], tables: set[str]) -> None:
+    own = {str(entry["_1"]).lower() for node in nodes for entry in node.get("cteRelations") or [] if isinstance(entry, dict)}
+    for node in nodes:
+        kind = str(node.get("class", "")).rsplit(".", 1)[-1]
+        if any(name in kind for name in REFUSED_NODES):
+            raise ReadOnlyViolation("the statement runs a script or builds names at run time")
+        if kind == "UnresolvedFunction" and _names(node.get("nameParts"))[-1] in REFUSED_FUNCTIONS:
+            raise ReadOnlyViolation("the statement calls a function that is not allowed")
+        if kind == "UnresolvedRelation":
+            name = _names(node["multipartIdentifier"])
+            if len(name) > 1 or name[0] not in tables | own:
+                raise ReadOnlyViolation(f"the statement reads outside the registered tables: {'.'.join(name)}")
 
 
 def read_only_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
@@ -53,28 +69,7 @@ def read_only_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
     text = sql.strip()
     while text.endswith(";"):
         text = text[:-1].rstrip()
-    if _FORBIDDEN.search(text):
-        raise ReadOnlyViolation("the statement calls a function or source that is not allowed")
-    _parse_as_query(spark, text)
-    allowed = set()
+    _check(list(_parsed_nodes(spark, text)), {name.lower() for name in tables})
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-        allowed.update(_scan_locations(spark, f"SELECT * FROM {name}"))
-    outside = _scan_locations(spark, text, args) - allowed
-    if outside:
-        raise ReadOnlyViolation(f"the statement reads outside the registered tables: {sorted(outside)[:3]}")
     return spark.sql(text, args or None)
-
-
-_LOCATION = re.compile(r"Location: \w+(?:\(\d+ paths?\))?\s*\[([^\]]*)\]")
-
-
-def _scan_locations(spark: SparkSession, query: str, args: dict | None = None) -> set[str]:
-    """Root folders of the file scans in a query's physical plan, from ``EXPLAIN``.
-
-    Comparing scan roots (not the list of every input file) keeps the check
-    cheap on the driver however many files a table holds; ``EXPLAIN`` plans
-    the query without running it.
-    """
-    plan = "\n".join(r[0] for r in spark.sql(f"EXPLAIN FORMATTED {query}", args or None).collect())
-    return {loc.strip() for m in _LOCATION.finditer(plan) for loc in m.group(1).split(",")}

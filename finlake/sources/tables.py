@@ -15,7 +15,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 VERSION_COLUMN = "v"
 
@@ -25,23 +24,21 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, table_dir: str, version: str | None = None, if_exists: str = "error") -> str:
-    """Write ``df`` as a new version of the table at ``table_dir``; returns its folder.
-
-    ``if_exists="ignore"`` makes writing an already committed version (a
-    retried streaming batch) a no-op.
-    """
+def write_version(df: DataFrame, table_dir: str, version: str | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``table_dir``; returns its folder."""
     path = f"{table_dir.rstrip('/')}/{VERSION_COLUMN}={version or new_version()}"
-    df.write.mode("ignore" if if_exists == "ignore" else "errorifexists").parquet(path)
+    df.write.parquet(path)
     return path
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest committed version of the table at ``table_dir``.
+    """The newest committed version of the table at ``table_dir``, which may be empty.
 
-    Versions are partition values of the folder; the newest one is chosen by
-    a scalar subquery, so only its files are scanned.
+    Versions are chosen by folder name and commit marker, so older ones are
+    never opened, however many there are.
     """
-    versions = spark.read.option("basePath", table_dir).parquet(table_dir)
-    newest = versions.select(F.max(VERSION_COLUMN)).scalar()
-    return versions.filter(F.col(VERSION_COLUMN) == newest).drop(VERSION_COLUMN)
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{VERSION_COLUMN}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    if not found:
+        raise FileNotFoundError(f"no committed version of {table_dir}")
+    return spark.read.parquet(max(status.getPath().getParent().toString() for status in found))

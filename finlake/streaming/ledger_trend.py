@@ -5,9 +5,9 @@ keeps one running (debit, credit) total per calendar month in Spark's state
 store. There is no watermark: a late line months older than what was seen
 still lands in its own month, and the state is one row per month, bounded
 by the calendar rather than by the data. Each micro-batch writes the complete
-totals as the output table's next version (named by the batch id); a batch
-re-run after a stop finds its version already written and leaves it, and the
-checkpoint makes sure no file is counted twice or skipped. Read the result
+totals as the output table's next version, named by the batch id and the
+attempt; a batch re-run after a stop writes a newer version of the same totals,
+and the checkpoint makes sure no file is counted twice or skipped. Read the result
 with :func:`finlake.sources.tables.read_current`.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from finlake.functions.text import month_text
 from finlake.schemas import GENERAL_LEDGER
-from finlake.sources.tables import write_version
+from finlake.sources.tables import new_version, write_version
 
 
 def monthly_totals(lines: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def start_monthly_trend(spark: SparkSession, source_dir: str, checkpoint_dir: st
              .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
 
     def replace_table(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, output_path, f"{batch_id:012d}", if_exists="ignore")
+        write_version(batch, output_path, f"{batch_id:012d}-{new_version()}")
 
     writer = (monthly_totals(lines).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_dir).foreachBatch(replace_table))

@@ -38,8 +38,8 @@ def start_request_quota(spark: SparkSession, source_dir: str, checkpoint_dir: st
     """Start the stream; read its result with :func:`read_request_quota`.
 
     Each micro-batch writes only the windows whose count changed, under
-    ``batch=<id>`` (a replayed batch finds its folder written and leaves it),
-    so the cost of a batch follows the batch, not the whole history.
+    ``batch=<id>``. A batch replayed after a stop adds the same rows again, which
+    the reader takes once. The cost of a batch follows the batch, not the whole history.
     """
     stream = (spark.readStream.schema(QUESTIONS)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
@@ -52,7 +52,7 @@ def start_request_quota(spark: SparkSession, source_dir: str, checkpoint_dir: st
     counts = window_counts(stream, limit, window)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("ignore").parquet(f"{output_path}/batch={batch_id:012d}")
+        batch.write.mode("append").parquet(f"{output_path}/batch={batch_id:012d}")
 
     writer = (counts.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir)
               .foreachBatch(write))
