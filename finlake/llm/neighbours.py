@@ -41,7 +41,7 @@ def _usable(vectors: DataFrame, vector_col: str) -> DataFrame:
 def _pack(rows: DataFrame, blocks: int) -> DataFrame:
     """One row per block of vectors of one length: ids, int8 codes, scales, originals."""
 
-    def pack(key, group: pd.DataFrame) -> pd.DataFrame:
+    def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         if group["vec_id"].duplicated().any():
             group = (group.assign(order=[v.tobytes() for v in group["vector"]]).sort_values(["vec_id", "order"])
                      .drop_duplicates("vec_id"))
