@@ -48,6 +48,36 @@ def kpi_summary(spark, root, fiscal_year: int = DEFAULT_FISCAL_YEAR):
     return B.kpi_summary(_budget(spark, root), fiscal_year)
 
 
+def kpi_cards(spark, root, fiscal_year: int = DEFAULT_FISCAL_YEAR):
+    """The KPI cards as shown on screen: value text, signed change text and trend."""
+    return B.kpi_cards(_budget(spark, root), fiscal_year)
+
+
+def forecast_accuracy_by_dept(spark, root, fiscal_year: int = 2026, quarter: int = DEFAULT_QUARTER):
+    """How closely each department's forecasts matched actual spend up to the last closed quarter."""
+    return B.forecast_accuracy_by_dept(_budget(spark, root), fiscal_year, quarter)
+
+
+def gl_by_name_in_force(spark, root):
+    """Ledger totals per account under the name in force on each line's transaction date."""
+    return GL.gl_by_name_in_force(_read(spark, root, "general_ledger"), _read(spark, root, "account_history"))
+
+
+def gl_changes_after_close(spark, root, close_days: int = 10):
+    """Each month's ledger totals at its close, and what late postings added since."""
+    return GL.gl_changes_after_close(_read(spark, root, "general_ledger"), close_days)
+
+
+def possible_duplicate_invoices(spark, root, max_gap_days: int = 7):
+    """Vendor invoices probably billed twice under different ids, with the amount at risk."""
+    return AG.possible_duplicate_invoices(_read(spark, root, "accounts_payable"), max_gap_days)
+
+
+def account_login_check(spark, root):
+    """Accounts whose owner cannot log in with the stored email, and why."""
+    return KY.account_login_check(_read(spark, root, "app_users"))
+
+
 def kpi_summary_all_years(spark, root):
     """The four KPI cards for every fiscal year in the budget."""
     return B.kpi_summary_all_years(_budget(spark, root))

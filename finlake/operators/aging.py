@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finlake.functions import sqltext
@@ -282,3 +282,24 @@ FROM accounts_payable
 WHERE status = 'Paid' AND paid_date IS NOT NULL AND due_date IS NOT NULL
 GROUP BY vendor
 """
+
+
+def possible_duplicate_invoices(payables: DataFrame, max_gap_days: int = 7) -> DataFrame:
+    """Invoices of one vendor, amount and currency billed close together under different ids.
+
+    Invoices are first folded to one row per day, so a busy vendor's window is
+    bounded by the calendar. A gap of more than ``max_gap_days`` starts a new
+    group; groups with two or more ids are returned with the amount at risk.
+    """
+    same = ["vendor_norm", "amount", "currency"]
+    days = (payables.filter("amount > 0")
+            .selectExpr(f"lower({sqltext.strip_ws('vendor')}) AS vendor_norm", "amount", "currency", "invoice_date", "ap_id")
+            .groupBy(*same, "invoice_date").agg(F.collect_set("ap_id").alias("ids")))
+    by_date = Window.partitionBy(*same).orderBy("invoice_date")
+    gap = F.datediff("invoice_date", F.lag("invoice_date").over(by_date)) > int(max_gap_days)
+    groups = days.withColumn("apart", gap.cast("int")).withColumn("number", F.sum(F.coalesce("apart", F.lit(0))).over(by_date))
+    found = groups.groupBy(*same, "number").agg(
+        F.min("invoice_date").alias("first_date"), F.max("invoice_date").alias("last_date"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("ap_ids"))
+    return found.filter("size(ap_ids) > 1").selectExpr(
+        *same, "first_date", "last_date", "ap_ids", "CAST(amount * (size(ap_ids) - 1) AS DECIMAL(25,2)) AS excess_amount")

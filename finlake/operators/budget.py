@@ -110,6 +110,42 @@ def _with_prior_year(years: DataFrame) -> DataFrame:
         .selectExpr("fiscal_year", "A", "B", "F", "coalesce(P, CAST(0 AS DECIMAL(25,2))) AS P")
 
 
+def kpi_cards(budget: DataFrame, fiscal_year: int) -> DataFrame:
+    """The KPI rows as the cards show them: value text, signed change text and trend."""
+    change = "CAST(change_pct AS DECIMAL(30,1))"
+    return kpi_summary(budget, fiscal_year).selectExpr(
+        "label", "formatted_value AS value_text",
+        f"concat(if({change} > 0, '+', ''), CAST({change} AS STRING), '%') AS change_text",
+        f"CASE WHEN {change} > 0 THEN 'up' WHEN {change} < 0 THEN 'down' ELSE 'flat' END AS trend")
+
+
+def forecast_accuracy_by_dept(budget: DataFrame, fiscal_year: int, quarter: int) -> DataFrame:
+    """Per department, how far forecasts lay from actual spend up to the last closed quarter.
+
+    ``error_pct`` sums each quarter's absolute gap, ``bias_pct`` its signed gap
+    (positive: forecasts too high), both as a share of absolute actual spend.
+    Repeated rows of a quarter are summed first.
+    """
+    closed = budget.filter(f"quarter BETWEEN 1 AND 4 AND forecast_usd IS NOT NULL AND (fiscal_year < {int(fiscal_year)} "
+                           f"OR fiscal_year = {int(fiscal_year)} AND quarter <= {int(quarter)})")
+    quarters = closed.groupBy("dept", "fiscal_year", "quarter").agg(
+        F.expr("sum(forecast_usd) AS f"), F.expr("sum(actual_usd) AS a"))
+    share = "CASE WHEN sum(abs(a)) <> 0 THEN CAST({} AS DOUBLE) / CAST(sum(abs(a)) AS DOUBLE) * 100 ELSE 0.0D END"
+    return quarters.groupBy("dept").agg(F.expr("count(1) AS quarters"), F.expr(share.format("sum(abs(f - a))")).alias("error_pct"),
+                                        F.expr(share.format("sum(f - a)")).alias("bias_pct"))
+
+
+FORECAST_ACCURACY_BY_DEPT_SQL = """
+WITH q AS (SELECT dept, sum(forecast_usd) f, sum(actual_usd) a FROM budget_forecast
+           WHERE quarter BETWEEN 1 AND 4 AND forecast_usd IS NOT NULL AND (fiscal_year, quarter) <= (2026, 2)
+           GROUP BY dept, fiscal_year, quarter)
+SELECT dept, count(*) AS quarters,
+       CASE WHEN sum(abs(a)) = 0 THEN 0 ELSE CAST(sum(abs(f - a)) AS DOUBLE) / CAST(sum(abs(a)) AS DOUBLE) * 100 END AS error_pct,
+       CASE WHEN sum(abs(a)) = 0 THEN 0 ELSE CAST(sum(f - a) AS DOUBLE) / CAST(sum(abs(a)) AS DOUBLE) * 100 END AS bias_pct
+FROM q GROUP BY dept
+"""
+
+
 def kpi_summary_all_years(budget: DataFrame) -> DataFrame:
     """The four KPI rows for every fiscal year present."""
     return _kpi_rows(_with_prior_year(_yearly_actuals(budget))).drop("rank")

@@ -192,6 +192,20 @@ def normalize_emails(users: DataFrame) -> DataFrame:
                         valid.alias("is_valid"))
 
 
+def account_login_check(users: DataFrame) -> DataFrame:
+    """Whether each account's owner can log in with the email stored for it, and why not.
+
+    The login form strips and lower-cases what is typed, then looks for an
+    account stored exactly so; of several the smallest ``user_id`` answers.
+    """
+    stored = users.groupBy(F.col("email").alias("email_norm")).agg(
+        F.min(F.struct("user_id", "is_active")).alias("match"))
+    typed = normalize_emails(users).join(stored, "email_norm", "left")
+    outcome = (F.when(F.col("email_norm").isNull(), "invalid_email").when(F.col("match").isNull(), "no_account")
+               .when(F.coalesce("match.is_active", F.lit(False)), "ok").otherwise("disabled"))
+    return typed.select("user_id", "email_norm", F.col("match.user_id").alias("matched_user_id"), outcome.alias("outcome"))
+
+
 # DuckDB statements stating what the checks above return; white space is
 # listed explicitly (Unicode White_Space plus U+001C..U+001F).
 _WS = (r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"

@@ -9,7 +9,7 @@ so.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finlake.functions.sqltext import sum_money
@@ -242,3 +242,67 @@ SELECT account_number, strftime(m, '%Y-%m') AS month, closing_balance - (period_
        period_debit, period_credit, closing_balance
 FROM c
 """
+
+
+def gl_by_name_in_force(ledger: DataFrame, history: DataFrame) -> DataFrame:
+    """Totals per account and the name it bore on each line's transaction date.
+
+    Lines are first summed per account and day, so a busy account meets its few
+    name periods with one row a day. Of two entries with one start date the
+    later ``period_id`` counts. Days before an account's first period, undated
+    lines and unknown accounts have a NULL name.
+    """
+    starts = history.groupBy("account_number", "valid_from").agg(F.expr("max_by(account_name, period_id) AS name"))
+    until = Window.partitionBy("account_number").orderBy("valid_from")
+    periods = starts.withColumn("valid_to", F.lead("valid_from").over(until)).withColumnRenamed("account_number", "account")
+    days = ledger.groupBy("account_number", "txn_date").agg(
+        F.expr("coalesce(sum(debit), 0) AS d"), F.expr("coalesce(sum(credit), 0) AS c"), F.expr("count(1) AS n"))
+    named = days.join(periods, (F.col("account_number") == F.col("account")) & (F.col("txn_date") >= F.col("valid_from"))
+                      & (F.col("valid_to").isNull() | (F.col("txn_date") < F.col("valid_to"))), "left")
+    return named.groupBy("account_number", F.col("name").alias("account_name")).agg(
+        F.expr("CAST(sum(d) AS DECIMAL(25,2)) AS total_debit"), F.expr("CAST(sum(c) AS DECIMAL(25,2)) AS total_credit"),
+        F.expr("CAST(sum(c) - sum(d) AS DECIMAL(26,2)) AS net"), F.expr("sum(n) AS line_count"))
+
+
+GL_BY_NAME_IN_FORCE_SQL = """
+WITH named AS (
+  SELECT g.account_number, g.debit, g.credit,
+         (SELECT h.account_name FROM account_history h WHERE h.account_number = g.account_number AND h.valid_from <= g.txn_date
+          ORDER BY h.valid_from DESC, h.period_id DESC LIMIT 1) AS account_name
+  FROM general_ledger g)
+SELECT account_number, account_name, CAST(coalesce(sum(debit), 0) AS DECIMAL(25,2)) AS total_debit,
+       CAST(coalesce(sum(credit), 0) AS DECIMAL(25,2)) AS total_credit,
+       CAST(coalesce(sum(credit), 0) - coalesce(sum(debit), 0) AS DECIMAL(26,2)) AS net, count(*) AS line_count
+FROM named GROUP BY 1, 2
+"""
+
+
+def gl_changes_after_close(ledger: DataFrame, close_days: int = 10) -> DataFrame:
+    """Each month's totals as reported at its close, and what was posted later.
+
+    A month closes at midnight UTC on the ``close_days``-th day of the next
+    month; lines loaded from then on are late. One scan, one aggregate.
+    """
+    close = f"date_add(add_months(trunc(txn_date, 'MM'), 1), {int(close_days) - 1})"
+    lines = ledger.filter("txn_date IS NOT NULL").selectExpr(
+        "date_format(txn_date, 'yyyy-MM') AS month", "debit", "credit",
+        f"unix_micros(created_at) >= unix_date({close}) * 86400000000L AS late")
+    part = lambda column, late: F.expr(
+        f"CAST(coalesce(sum({column}) FILTER (WHERE {'' if late else 'NOT '}late), 0) AS DECIMAL(25,2))"
+    ).alias(f"{'late' if late else 'closed'}_{column}")
+    return lines.groupBy("month").agg(part("debit", False), part("credit", False), F.expr("count_if(late) AS late_lines"),
+                                      part("debit", True), part("credit", True))
+
+
+GL_CHANGES_AFTER_CLOSE_SQL = """
+WITH l AS (
+  SELECT strftime(txn_date, '%Y-%m') AS month, coalesce(debit, 0) AS debit, coalesce(credit, 0) AS credit,
+         timezone('UTC', created_at) >= date_trunc('month', txn_date) + INTERVAL 1 MONTH + INTERVAL 9 DAY AS late
+  FROM general_ledger WHERE txn_date IS NOT NULL)
+SELECT month, CAST(sum(CASE WHEN late THEN 0 ELSE debit END) AS DECIMAL(25,2)) AS closed_debit,
+       CAST(sum(CASE WHEN late THEN 0 ELSE credit END) AS DECIMAL(25,2)) AS closed_credit,
+       count(*) FILTER (WHERE late) AS late_lines,
+       CAST(sum(CASE WHEN late THEN debit ELSE 0 END) AS DECIMAL(25,2)) AS late_debit,
+       CAST(sum(CASE WHEN late THEN credit ELSE 0 END) AS DECIMAL(25,2)) AS late_credit
+FROM l GROUP BY month
+"""

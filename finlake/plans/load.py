@@ -13,14 +13,16 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.operators.budget import variance_columns
-from finlake.operators.quality import check_constraints
+from finlake.operators.quality import check_constraints, normalize_nulls
 from finlake.operators.tables import assign_ids, insert_if_absent
-from finlake.sources.tables import new_version, write_version
+from finlake.sources.csv_ingest import conform_schema, csv_ingest
+from finlake.sources.tables import new_version, read_current, write_version
 
 # Column order of the loaded budget table: the stored variance columns sit
 # after the money columns.
@@ -128,6 +130,26 @@ def load_finance_tables(spark: SparkSession, extracts: dict[str, DataFrame], use
     return results
 
 
+LOADED_AMOUNTS = {"general_ledger": "coalesce(debit, 0) + coalesce(credit, 0)", "budget_forecast": "actual_usd"}
+
+
+def load_csv_tables(spark: SparkSession, files: dict[str, str], warehouse: str, strict: bool = False) -> DataFrame:
+    """Load finance tables from CSV files (table name -> path) and report rows and amounts.
+
+    Columns are bound by header name, null tokens become NULL and values are
+    typed; rows that break a rule, unreadable values included, go to quarantine
+    or, in strict mode, fail their table's load. Returns ``table_name,
+    loaded_rows, rejected_rows, loaded_amount``.
+    """
+    report = []
+    for table, path in files.items():
+        typed = conform_schema(normalize_nulls(csv_ingest(spark, path, table, multi_line=True)), table)
+        result = load_table(typed, table, f"{warehouse}/{table}", f"{warehouse}/_quarantine/{table}", strict=strict)
+        amount = read_current(spark, result.target).agg(F.expr(f"sum({LOADED_AMOUNTS.get(table, 'amount')})")).first()[0]
+        report.append((table, result.loaded_rows, result.rejected_rows, amount or Decimal(0)))
+    return spark.createDataFrame(report, "table_name string, loaded_rows bigint, rejected_rows bigint, loaded_amount decimal(27,2)")
+
+
 def load_report(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
     """``table_name, loaded_rows, rejected_rows`` for a list of load results."""
     return spark.createDataFrame([(r.table, r.loaded_rows, r.rejected_rows) for r in results],

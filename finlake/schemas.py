@@ -68,6 +68,10 @@ CHART_OF_ACCOUNTS = _schema(
     ("account_number", IntegerType()), ("account_name", StringType()),
     ("account_class", StringType()), ("is_active", BooleanType()))
 
+ACCOUNT_HISTORY = _schema(
+    ("period_id", LongType()), ("account_number", IntegerType()), ("valid_from", DateType()),
+    ("account_name", StringType()))
+
 EXTRACTS: dict[str, StructType] = {
     "general_ledger": GENERAL_LEDGER,
     "accounts_payable": ACCOUNTS_PAYABLE,
@@ -78,6 +82,7 @@ EXTRACTS: dict[str, StructType] = {
     "api_key_changes": API_KEY_CHANGES,
     "questions": QUESTIONS,
     "chart_of_accounts": CHART_OF_ACCOUNTS,
+    "account_history": ACCOUNT_HISTORY,
 }
 
 # The five tables the question assistant may read, in the order the

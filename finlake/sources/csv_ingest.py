@@ -49,8 +49,8 @@ def csv_ingest(spark: SparkSession, path: str, table: str, bind: str = "name",
     try:
         raw = reader.csv(path)
         raw.schema
-    except AnalysisException:
-        if skip_missing:
+    except AnalysisException as problem:
+        if skip_missing and "PATH_NOT_FOUND" in str(problem):
             return None
         raise
     wanted = load_columns(table)

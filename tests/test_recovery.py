@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from finlake.operators import aging, budget, expenses, quality
+from finlake.operators import aging, budget, expenses, keys, quality
 from finlake.operators.ledger import gl_monthly_trend
 from finlake.plans.keys import sync_key_table
 from finlake.plans.load import ConstraintViolation, load_table
@@ -130,3 +130,22 @@ def test_sql_outside_the_tables_is_refused(spark, text):
     ("SELECT count(*) FROM budget_forecast a WHERE EXISTS (SELECT 1 FROM budget_forecast b WHERE b.dept = a.dept AND b.quarter > a.quarter)", (3,))])
 def test_sql_families(spark, text, want):
     assert tuple(read_only_sql(spark, text, {"budget_forecast": table(spark, "budget_forecast", budget_rows())}).first()) == want
+
+
+def test_possible_duplicates_and_logins(spark):
+    bill = {"amount": D(5), "currency": None, "created_at": TS}
+    rows = [bill | {"ap_id": i, "vendor": v, "invoice_date": dt.date(2025, 1, d)}
+            for i, v, d in (("A", "Acme", 1), ("A", "Acme", 1), ("B", " ACME\t", 8), ("C", "acme", 16), ("D", "acme", 17), ("E", "Other", 1))]
+    found = sorted(tuple(r) for r in aging.possible_duplicate_invoices(table(spark, "accounts_payable", rows)).collect())
+    assert found == [("acme", D(5), None, dt.date(2025, 1, 1), dt.date(2025, 1, 8), ["A", "B"], D(5)),
+                     ("acme", D(5), None, dt.date(2025, 1, 16), dt.date(2025, 1, 17), ["C", "D"], D(5))]
+    users = [(1, "a@x.com", True), (2, "A@x.com", True), (3, "B@x.com", True), (4, "no", True), (5, "c@x.com", None)]
+    accounts = table(spark, "app_users", [{"user_id": i, "email": e, "is_active": a, "hashed_password": "x", "created_at": TS} for i, e, a in users])
+    assert [(r.matched_user_id, r.outcome) for r in keys.account_login_check(accounts).orderBy("user_id").collect()] == [
+        (1, "ok"), (1, "ok"), (None, "no_account"), (None, "invalid_email"), (5, "disabled")]
+
+
+def test_kpi_cards(spark):
+    cards = budget.kpi_cards(table(spark, "budget_forecast", budget_rows()), 2025).collect()
+    assert len(cards) == 4 and all((c.trend == "up") == c.change_text.startswith("+") for c in cards)
+    assert {(c.change_text, c.trend) for c in budget.kpi_cards(table(spark, "budget_forecast", []), 2025).collect()} == {("0.0%", "flat")}

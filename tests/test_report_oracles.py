@@ -48,6 +48,9 @@ CASES = {
                                         aging.CUSTOMERS_WITHOUT_OPEN_INVOICES_SQL, False),
     "vendors_billed_not_next_month": (jobs.vendors_billed_not_next_month,
                                       aging.VENDORS_BILLED_NOT_NEXT_MONTH_SQL, False),
+    "gl_by_name_in_force": (jobs.gl_by_name_in_force, ledger.GL_BY_NAME_IN_FORCE_SQL, False),
+    "gl_changes_after_close": (jobs.gl_changes_after_close, ledger.GL_CHANGES_AFTER_CLOSE_SQL, False),
+    "forecast_accuracy_by_dept": (jobs.forecast_accuracy_by_dept, budget.FORECAST_ACCURACY_BY_DEPT_SQL, False),
     "gl_by_account": (jobs.gl_by_account, ledger.GL_BY_ACCOUNT_SQL, False),
     "gl_by_dept": (jobs.gl_by_dept, ledger.GL_BY_DEPT_SQL, False),
     "gl_monthly_trend": (jobs.gl_monthly_trend, ledger.GL_MONTHLY_TREND_SQL, True),
