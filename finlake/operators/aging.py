@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from finlake.functions import sqltext
 from finlake.functions.aging import OPEN_BUCKETS
 
-SUM_TYPE = "decimal(25,2)"
-
 # Matrix column names for the open buckets, in report order.
 BUCKET_COLUMNS = ("current", "d1_30", "d31_60", "d61_90", "d90_plus")
 

@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from finlake.functions.sqltext import (money_kpi, pct_decimal, pct_double, rounded_pct, sum0_money,
                                        sum_money)
 
-SUM_TYPE = "decimal(25,2)"
-
 # The four KPI cards, in dashboard order.
 KPI_LABELS = ("Total Actual Spend", "Total Budget", "Budget Variance", "Forecast Accuracy")
 

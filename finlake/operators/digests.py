@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from finlake.functions.sqltext import pct_decimal, sum_money
 from finlake.operators.expenses import mean_double
 
-SUM_TYPE = "decimal(25,2)"
-
 
 def budget_digest(budget: DataFrame, k: int = 100) -> DataFrame:
     """Budget rows of all years, newest first, variance percent to two places."""

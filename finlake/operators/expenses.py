@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from finlake.functions.sqltext import sum0_money, sum_money
 from finlake.session import run_dir
 
-SUM_TYPE = "decimal(25,2)"
-
 
 def _totals():
     return F.expr(f"{sum_money('amount')} AS total"), F.expr("count(1) AS claim_count")

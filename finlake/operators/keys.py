@@ -55,11 +55,6 @@ def key_reject_sql() -> str:
             f"WHEN action = 'put' AND char_length(model_preference) > {MAX_MODEL_CHARS} THEN 'model_length' END")
 
 
-def key_reject_reason() -> Column:
-    """The first failed check of a key change, or NULL when it passes."""
-    return F.expr(key_reject_sql())
-
-
 def validate_key_records(changes: DataFrame) -> DataFrame:
     """Every change with its normalized provider and first reject reason (NULL when valid)."""
     return changes.selectExpr("change_id", "user_id", f"{PROVIDER_NORM_SQL} AS provider_norm", "action",

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from finlake.functions.sqltext import sum_money
 from finlake.sources.sinks import export_json
 
-SUM_TYPE = "decimal(25,2)"
-
 
 def _debit_credit():
     return (F.expr(f"{sum_money('debit')} AS total_debit"), F.expr(f"{sum_money('credit')} AS total_credit"))

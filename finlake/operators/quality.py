@@ -35,7 +35,6 @@ class TableRules:
     money: tuple[str, ...]
     quarter: bool = False
     variance_pct: bool = False
-    extra: dict = field(default_factory=dict)
 
 
 # The loaded tables' constraints, per table.

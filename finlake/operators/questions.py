@@ -75,11 +75,6 @@ def screen_questions(questions: DataFrame) -> DataFrame:
         f"CASE WHEN reject_reason IS NULL THEN {sqltext.strip_ws('query_text')} END AS query_text")
 
 
-def resolved_tables(tables: Column) -> Column:
-    """The question's table list, or budget, ledger and expenses when it names none."""
-    return F.coalesce(tables, F.array(*[F.lit(t) for t in DEFAULT_QUESTION_TABLES]))
-
-
 def check_table_selection(questions: DataFrame) -> DataFrame:
     """Resolve each question's tables and check them against the five finance tables."""
     resolved = questions.selectExpr("question_id", f"{RESOLVED_SQL} AS tables")

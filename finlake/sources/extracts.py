@@ -19,7 +19,3 @@ def extract_path(root: str, name: str) -> str:
 def read_extract(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one extract with its declared schema."""
     return spark.read.schema(EXTRACTS[name]).parquet(extract_path(root, name))
-
-
-def read_extracts(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
-    return {name: read_extract(spark, root, name) for name in names}

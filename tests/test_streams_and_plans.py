@@ -54,7 +54,7 @@ def test_request_quota_stream_counts_each_question_once(spark):
              "asked_at": dt.datetime(2025, 1, 1, 10, minute, 30)} for i in ids])
     parts = [asks(range(0, 8), 1), asks(range(8, 14), 1), asks(range(0, 3), 1), asks(range(20, 22), 0, "10.0.0.2")]
     out = run_in_two_parts(spark, parts, "questions",
-                           lambda src, ck, o: start_request_quota(spark, src, ck, o, limit=10),
+                           lambda src, ck, o: start_request_quota(spark, src, ck, o),
                            read=read_request_quota)
     whole = parts[0]
     for p in parts[1:]:
@@ -103,20 +103,18 @@ def test_repartitioning_changes_no_result(spark, sf0001):
     assert same_rows(gl_monthly_trend(ledger), gl_monthly_trend(ledger.repartition(5).withColumn("x", F.lit(1)).drop("x")))
 
 
-def test_request_quota_with_lateness_appends_closed_windows(spark):
+def test_request_quota_counts_late_questions_and_repeats(spark):
     def asks(ids, hour, minute):
         return table(spark, "questions", [
             {"question_id": i, "user_id": 1, "client_addr": "10.0.0.9", "received_at": TS, "query_text": "abc",
              "asked_at": dt.datetime(2025, 1, 1, hour, minute, 10)} for i in ids])
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = f"{work}/source"
-    for part in (asks(range(0, 3), 10, 0), asks(range(3, 5), 10, 1), asks(range(0, 2), 10, 0),
-                 asks(range(5, 6), 12, 0)):
+    for part in (asks(range(0, 3), 10, 0), asks(range(3, 5), 12, 1), asks(range(0, 2), 10, 0), asks(range(5, 7), 10, 0)):
         part.write.mode("append").parquet(src)
-    start_request_quota(spark, src, f"{work}/checkpoint", f"{work}/out", limit=2,
-                        lateness="10 minutes").awaitTermination()
-    got = {(r.window_start.minute, r.requests, r.over_limit) for r in read_request_quota(spark, f"{work}/out").collect()}
-    assert (0, 3, 1) in got and (1, 2, 0) in got
+    start_request_quota(spark, src, f"{work}/checkpoint", f"{work}/out").awaitTermination()
+    got = {(r.window_start.minute, r.requests, r.over_limit) for r in read_request_quota(spark, f"{work}/out", limit=2).collect()}
+    assert got == {(0, 5, 3), (1, 2, 0)}
 
 
 def test_grouped_reports_combine_before_the_shuffle(spark, sf0001):
