@@ -27,8 +27,9 @@ def start_audit_stream(spark: SparkSession, source_dir: str, tables: dict[str, D
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        answers = answer_questions(batch, context)
+        answers = answer_questions(batch, context).persist()
         append_audit(batch.sparkSession, answers, log_path)
+        answers.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
