@@ -20,6 +20,7 @@ from finlake.operators import ledger as GL
 from finlake.operators import quality as QA
 from finlake.operators import keys as KY
 from finlake.operators import questions as QN
+from finlake.operators import settlement as ST
 from finlake.plans import keys as KY_PLAN
 from finlake.plans import answering as QA_PLAN
 from finlake.plans import load as LD
@@ -207,6 +208,17 @@ def distinct_counterparties_approx(spark, root):
                                              _read(spark, root, "accounts_receivable"))
 
 
+def cash_forecast(spark, root, as_of: dt.date = DEFAULT_AS_OF):
+    """Cash expected in and out per week from all open invoices, by each party's past delay."""
+    return ST.cash_forecast(_read(spark, root, "accounts_receivable"), _read(spark, root, "accounts_payable"), as_of)
+
+
+def subledger_reconciliation(spark, root, payables_account: int = 2000, receivables_account: int = 1100):
+    """Invoices against their control accounts in the ledger, month by month."""
+    return ST.subledger_reconciliation(_read(spark, root, "accounts_payable"), _read(spark, root, "accounts_receivable"),
+                                       _read(spark, root, "general_ledger"), payables_account, receivables_account)
+
+
 # --- general ledger ---------------------------------------------------------
 
 def gl_by_account(spark, root):

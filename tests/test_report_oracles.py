@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from finlake import jobs
-from finlake.operators import aging, budget, digests, expenses, keys, ledger, quality, questions
+from finlake.operators import aging, budget, digests, expenses, keys, ledger, quality, questions, settlement
 from tests.compare import assert_same_rows
 
 # (report job, DuckDB statement, result order is part of the answer)
@@ -48,6 +48,8 @@ CASES = {
                                         aging.CUSTOMERS_WITHOUT_OPEN_INVOICES_SQL, False),
     "vendors_billed_not_next_month": (jobs.vendors_billed_not_next_month,
                                       aging.VENDORS_BILLED_NOT_NEXT_MONTH_SQL, False),
+    "cash_forecast": (jobs.cash_forecast, settlement.CASH_FORECAST_SQL, False),
+    "subledger_reconciliation": (jobs.subledger_reconciliation, settlement.SUBLEDGER_RECONCILIATION_SQL, False),
     "gl_by_name_in_force": (jobs.gl_by_name_in_force, ledger.GL_BY_NAME_IN_FORCE_SQL, False),
     "gl_changes_after_close": (jobs.gl_changes_after_close, ledger.GL_CHANGES_AFTER_CLOSE_SQL, False),
     "forecast_accuracy_by_dept": (jobs.forecast_accuracy_by_dept, budget.FORECAST_ACCURACY_BY_DEPT_SQL, False),
