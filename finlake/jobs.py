@@ -536,23 +536,25 @@ def build_prompts(spark, root):
     return QN.build_prompts(accepted, context).select("question_id", "user_id", "tables", "messages")
 
 
-def question_answering_with_models(spark, root, responders=None, server_keys=None,
-                                   secret: str | None = None, log_path: str | None = None):
-    """Answer through the caller's responders (none by default: data summaries only)."""
+def question_answering_with_models(spark, root, responders=None, server_keys=None, secret: str | None = None,
+                                   log_path: str | None = None, retry_delays=MD.RETRY_DELAYS):
+    """Answer every accepted question through the caller's responders, else from the data summaries.
+
+    Without responders (the default) every answer is a data summary. Returns
+    each answer with its source and the number of calls made for it.
+    """
     work = run_dir(spark, "model_answers")
     secret = key_secret(spark, secret)
-    state = KY_PLAN.sync_key_table(spark, _read(spark, root, "api_key_changes"),
-                                   _read(spark, root, "app_users"), secret, f"{work}/api_keys")
+    questions = _read(spark, root, "questions")
+    log = KY.encrypted_log(KY.checked_changes(_read(spark, root, "api_key_changes"), _read(spark, root, "app_users")), secret)
     context = QA_PLAN.write_context(spark, _finance(spark, root), f"{work}/context")
-    answers = QN.answer_questions(_read(spark, root, "questions"), context)
-    prompts = QN.build_prompts(MD.user_keys(answers.filter("accepted"), state, secret), context)
-    answered = MD.answer_with_models(prompts, responders, server_keys)
-    answered.write.parquet(f"{work}/answers")
-    written = spark.read.parquet(f"{work}/answers")
-    audit_input = written.join(answers.select("question_id", "accepted", "clean_text", "tables"),
-                               "question_id", "inner")
-    QA_PLAN.append_audit(spark, audit_input, log_path or f"{work}/query_audit_log")
-    return written
+    accepted = QN.answer_questions(questions, context).filter("accepted").select(
+        "question_id", "user_id", "accepted", "clean_text", "tables", "answer")
+    with_keys = accepted.join(KY.keys_when_asked(questions, log, secret), "question_id", "left")
+    MD.answer_with_models(with_keys, context, responders, server_keys, retry_delays).write.parquet(f"{work}/answers")
+    answered = spark.read.parquet(f"{work}/answers")
+    QA_PLAN.append_audit(spark, answered, log_path or f"{work}/query_audit_log")
+    return answered.select("question_id", "user_id", "answer", "source", "calls")
 
 
 # A caller's query run by the read-only SQL job when none is given: actual and
@@ -567,3 +569,8 @@ GROUP BY ROLLUP (fiscal_year, dept)
 def read_only_sql(spark, root, sql: str = DEFAULT_SQL, args: dict | None = None):
     """Run a caller's read-only SQL query over the finance tables."""
     return SQ.read_only_sql(spark, sql, _finance(spark, root), args)
+
+
+def sql_batch(spark, root, statements: dict[str, str]):
+    """Run named read-only statements over the finance tables; report which were accepted and their row counts."""
+    return SQ.sql_batch(spark, statements, _finance(spark, root))

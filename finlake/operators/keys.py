@@ -126,11 +126,13 @@ def key_listing(state: DataFrame, secret: str) -> DataFrame:
                         "model_preference", F.lit(True).alias("has_key"))
 
 
-def question_user_keys(questions: DataFrame, changes: DataFrame) -> DataFrame:
-    """For each signed-in user's question, the providers holding a key when it was asked.
+def last_changes_when_asked(questions: DataFrame, changes: DataFrame, fields: tuple[str, ...] = ("action",)) -> DataFrame:
+    """For each signed-in user's question, that user's last change per provider when it was asked.
 
-    An as-of lookup done as a distributed scan, so no window ever holds more
-    than one user's activity on one (UTC) day:
+    Returns ``question_id``, ``user_id`` and one struct of ``fields`` per
+    provider, NULL before the first change. An as-of lookup done as a
+    distributed scan, so no window ever holds more than one user's activity on
+    one (UTC) day:
 
     1. the last change per (user, provider, day) - an aggregate;
     2. the state carried into each day a user asks questions, from a window over
@@ -139,41 +141,55 @@ def question_user_keys(questions: DataFrame, changes: DataFrame) -> DataFrame:
        first on equal times, ties by ``change_id``); the last change at or
        before a question wins, else the carried-in state.
 
-    ``changes`` are the applied changes of :func:`applied_changes`; the
-    allowed providers are fixed, so each question carries one value per
-    provider.
+    ``changes`` are valid changes with their normalized provider; the allowed
+    providers are fixed, so each question carries one value per provider.
     """
     day = "date_from_unix_date(CAST(floor(unix_micros(ts) / 86400000000) AS INT))"
     asked = questions.filter("user_id > 0").dropDuplicates(["question_id"]) \
         .selectExpr("question_id", "user_id", "asked_at AS ts").selectExpr("*", f"{day} AS day")
-    moves = changes.selectExpr("user_id", "provider", "action", "changed_at AS ts", "change_id") \
+    moves = changes.selectExpr("user_id", "provider", f"struct({', '.join(fields)}) AS entry", "changed_at AS ts", "change_id") \
         .selectExpr("*", f"{day} AS day")
 
     daily = moves.groupBy("user_id", "provider", "day") \
-        .agg(F.expr("max_by(action, struct(ts, change_id)) AS action"), F.expr("1 AS kind"))
+        .agg(F.expr("max_by(entry, struct(ts, change_id)) AS entry"), F.expr("1 AS kind"))
     provider_list = ", ".join(f"'{p}'" for p in ALLOWED_PROVIDERS)
     asking_days = asked.select("user_id", "day").distinct().selectExpr(
-        "user_id", f"explode(array({provider_list})) AS provider", "day",
-        "CAST(NULL AS STRING) AS action", "0 AS kind")
-    carried = daily.unionByName(asking_days).selectExpr(
-        "*", "last(action, true) OVER (PARTITION BY user_id, provider ORDER BY day, kind "
+        "user_id", f"explode(array({provider_list})) AS provider", "day", "0 AS kind")
+    carried = daily.unionByName(asking_days, allowMissingColumns=True).selectExpr(
+        "*", "last(entry, true) OVER (PARTITION BY user_id, provider ORDER BY day, kind "
              "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS carried").filter("kind = 0")
     carry_in = carried.groupBy("user_id", "day").agg(
-        *[F.expr(f"max(CASE WHEN provider = '{p}' THEN carried END) AS carry_{p}") for p in ALLOWED_PROVIDERS])
+        *[F.expr(f"any_value(carried) FILTER (WHERE provider = '{p}') AS carry_{p}") for p in ALLOWED_PROVIDERS])
 
-    timeline = asked.selectExpr("question_id", "user_id", "ts", "day", "1 AS kind", "CAST(NULL AS STRING) AS provider",
-                                "CAST(NULL AS STRING) AS action", "CAST(NULL AS BIGINT) AS change_id") \
-        .unionByName(moves.selectExpr("CAST(NULL AS BIGINT) AS question_id", "user_id", "ts", "day", "0 AS kind",
-                                      "provider", "action", "change_id"))
+    timeline = asked.withColumn("kind", F.lit(1)).unionByName(moves.withColumn("kind", F.lit(0)), allowMissingColumns=True)
     upto = "OVER (PARTITION BY user_id, day ORDER BY ts, kind, change_id " \
            "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
     same_day = timeline.selectExpr(
         "question_id", "user_id", "day", "kind",
-        *[f"last(CASE WHEN provider = '{p}' THEN action END, true) {upto} AS today_{p}" for p in ALLOWED_PROVIDERS]
+        *[f"last(CASE WHEN provider = '{p}' THEN entry END, true) {upto} AS today_{p}" for p in ALLOWED_PROVIDERS]
     ).filter("kind = 1")
-    state = same_day.join(carry_in, ["user_id", "day"], "left")
-    held = ", ".join(f"CASE WHEN coalesce(today_{p}, carry_{p}) = 'put' THEN '{p}' END" for p in ALLOWED_PROVIDERS)
-    return state.selectExpr("question_id", "user_id", f"array_compact(array({held})) AS providers")
+    return same_day.join(carry_in, ["user_id", "day"], "left").selectExpr(
+        "question_id", "user_id", *[f"coalesce(today_{p}, carry_{p}) AS {p}" for p in ALLOWED_PROVIDERS])
+
+
+def question_user_keys(questions: DataFrame, changes: DataFrame) -> DataFrame:
+    """For each signed-in user's question, the providers holding a key when it was asked."""
+    held = ", ".join(f"CASE WHEN {p}.action = 'put' THEN '{p}' END" for p in ALLOWED_PROVIDERS)
+    return last_changes_when_asked(questions, changes).selectExpr(
+        "question_id", "user_id", f"array_compact(array({held})) AS providers")
+
+
+def keys_when_asked(questions: DataFrame, log: DataFrame, secret: str) -> DataFrame:
+    """For each signed-in user's question, the key and model held per provider when it was asked.
+
+    ``log`` is the encrypted change log of :func:`encrypted_log`. A key that does
+    not decrypt under ``secret`` counts as absent.
+    """
+    last = last_changes_when_asked(questions, log, ("action", "encrypted_key", "model_preference"))
+    held = [column for p in ALLOWED_PROVIDERS for column in (
+        F.when(F.col(f"{p}.action") == "put", decrypt_column(F.col(f"{p}.encrypted_key"), secret)).alias(f"{p}_key"),
+        F.when(F.col(f"{p}.action") == "put", F.col(f"{p}.model_preference")).alias(f"{p}_model"))]
+    return last.select("question_id", *held)
 
 
 def normalize_emails(users: DataFrame) -> DataFrame:

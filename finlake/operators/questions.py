@@ -259,6 +259,13 @@ def build_prompts(questions: DataFrame, context: DataFrame, system: str = SYSTEM
     return questions.withColumn("_json", json_by_table).withColumn("messages", messages).drop("_json")
 
 
+def prompt_messages(question: str, tables: list[str], data: dict[str, str], system: str = SYSTEM_PROMPT) -> list[dict[str, str]]:
+    """The messages of :func:`build_prompts` for one question; ``data`` maps a table to the JSON of its digest rows."""
+    parts = ",".join(f'"{name}":{data.get(name) or "null"}' for name in dict.fromkeys(tables))
+    return [{"role": "system", "content": system},
+            {"role": "user", "content": f"{question}\n\n{CONTEXT_HEADING}\n{{{parts}}}"}]
+
+
 # DuckDB statement stating what check_table_selection returns.
 
 CHECK_TABLE_SELECTION_SQL = """

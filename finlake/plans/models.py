@@ -1,134 +1,117 @@
 """Answering questions through hosted language models, with a data-summary fallback.
 
-Responders are caller-supplied callables ``(provider, api_key, model,
-messages) -> str | None``; this module never opens a connection itself. For
-each question the candidates are tried in priority order - the user's own
+A responder is a caller-supplied function that takes a :class:`Request` and
+returns an answer or nothing; this module never opens a connection itself. For
+each question the candidates are tried in priority order - the asker's own
 keys (OpenRouter, then Perplexity), then the server's - and the first
 non-empty answer wins. A responder that raises :class:`RetryableError`
 (server errors, timeouts, failed connections) is retried twice, after 1 s and
 2 s; any other error moves on to the next candidate. With no answer the
 data summary is used.
 
-Questions are answered in ``mapInPandas`` batches, so only the rows that
-need a model cross into Python; without responders the whole plan stays in
-the JVM. Task retries repeat responder calls, so answers are written once
-and the audit rows are derived from what was written.
+Responders are called inside the tasks, batch by batch. Only the questions
+cross into Python: the data they are answered from is the same few digests for
+all of them, so it is sent along once and each message is put together where
+it is used. Task retries repeat calls, so answers are written once and the
+audit rows are derived from what was written.
 """
 
 from __future__ import annotations
 
-import json
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from finlake.functions.secrets import decrypt_column
 from finlake.operators.keys import ALLOWED_PROVIDERS
-from finlake.operators.questions import DATA_SUMMARY_SOURCE, DEFAULT_STORE_LABEL
+from finlake.operators.questions import DATA_SUMMARY_SOURCE, prompt_messages
 
-Responder = Callable[[str, str, str | None, list], str | None]
+SOURCE_NAMES = {"openrouter": "OpenRouter", "perplexity": "Perplexity Sonar"}
 RETRY_DELAYS = (1.0, 2.0)
 
 
+class Request(NamedTuple):
+    """One call of a responder; ``attempt`` counts from 0 and grows with retries."""
+
+    question_id: int
+    question: str
+    messages: list[dict[str, str]]
+    provider: str
+    key: str
+    model: str | None
+    attempt: int = 0
+
+
+Responder = Callable[[Request], str | None]
+
+
 class RetryableError(Exception):
     """A responder failure worth retrying: server error, timeout or lost connection."""
 
 
-def call_with_retries(responder: Responder, provider: str, key: str, model: str | None,
-                      messages: list, sleep=time.sleep) -> str | None:
-    for attempt in range(len(RETRY_DELAYS) + 1):
+def call_with_retries(responder: Responder, request: Request, delays: tuple[float, ...] = RETRY_DELAYS,
+                      sleep=time.sleep) -> tuple[str | None, int]:
+    """The answer, if any, and how many calls it took."""
+    for attempt in range(len(delays) + 1):
         try:
-            return responder(provider, key, model, messages)
+            return responder(request._replace(attempt=attempt)), attempt + 1
         except RetryableError:
-            if attempt == len(RETRY_DELAYS):
-                return None
-            sleep(RETRY_DELAYS[attempt])
+            if attempt < len(delays):
+                sleep(delays[attempt])
         except Exception:
-            return None
-    return None
+            return None, attempt + 1
+    return None, len(delays) + 1
 
 
-def user_keys(questions: DataFrame, key_state: DataFrame, secret: str) -> DataFrame:
-    """Each question with its user's decrypted key and model per allowed provider.
+def _candidates(row: dict, server_keys: dict) -> Iterator[tuple[str, str, str | None, str]]:
+    """(provider, key, model, source) in the order they are tried."""
+    for provider in ALLOWED_PROVIDERS:
+        if row[f"{provider}_key"]:
+            yield provider, row[f"{provider}_key"], row[f"{provider}_model"], f"{SOURCE_NAMES[provider]} (BYOK)"
+    for provider in ALLOWED_PROVIDERS:
+        if provider in server_keys:
+            yield provider, *server_keys[provider], SOURCE_NAMES[provider]
 
-    The key table has at most one row per (user, provider), so it folds to one
-    row per user (columns ``<provider>_key`` and ``<provider>_model``) before
-    the join. A key that does not decrypt under ``secret`` counts as absent.
-    """
-    plain = key_state.select("user_id", "provider", decrypt_column("encrypted_key", secret).alias("key"),
-                             F.col("model_preference").alias("model"))
-    aggs = []
-    for p in ALLOWED_PROVIDERS:
-        mine = F.col("provider") == p
-        aggs += [F.max(F.when(mine, F.col("key"))).alias(f"{p}_key"),
-                 F.max(F.when(mine & F.col("key").isNotNull(), F.col("model"))).alias(f"{p}_model")]
-    per_user = plain.groupBy("user_id").agg(*aggs)
-    return questions.join(per_user, "user_id", "left")
-
-
-def _candidates(row, server_keys):
-    found = []
-    for p in ALLOWED_PROVIDERS:
-        key = getattr(row, f"{p}_key")
-        if isinstance(key, str) and key:
-            model = getattr(row, f"{p}_model")
-            found.append((p, key, model if isinstance(model, str) else None, f"{p} (your key)"))
-    for p in ALLOWED_PROVIDERS:
-        if p in server_keys:
-            found.append((p, server_keys[p][0], server_keys[p][1], p))
-    return found
-
-
-def answer_with_models(prompts: DataFrame, responders: dict[str, Responder] | None = None,
+
+def answer_with_models(questions: DataFrame, context: DataFrame, responders: dict[str, Responder] | None = None,
                        server_keys: dict[str, tuple[str, str | None]] | None = None,
-                       store_label: str = DEFAULT_STORE_LABEL) -> DataFrame:
-    """``question_id, user_id, answer, sources`` for prompts answered by the first
-    responder that gives a non-empty answer, else by the data summary.
-
-    ``prompts`` carries ``question_id``, ``user_id``, ``messages``, the data
-    summary ``answer`` and the ``<provider>_key`` / ``<provider>_model``
-    columns of :func:`user_keys`. ``responders`` maps a provider name to its
-    callable; ``server_keys`` maps a provider to the server's (key, model),
-    tried after the user's own keys.
+                       retry_delays: tuple[float, ...] = RETRY_DELAYS) -> DataFrame:
+    """``questions`` with ``answer`` replaced by the first non-empty model answer, its ``source`` and the ``calls`` made.
+
+    ``questions`` carries ``question_id``, ``clean_text``, resolved ``tables``,
+    the data summary ``answer`` and ``<provider>_key`` and ``<provider>_model``
+    columns, which are dropped. ``responders`` maps a provider name to its
+    function; ``server_keys`` maps a provider to the server's (key, model).
     """
     responders = dict(responders or {})
-    server_keys = dict(server_keys or {})
-    fallback = F.array(F.lit(store_label), F.lit(DATA_SUMMARY_SOURCE))
+    server_keys = {p: own for p, own in (server_keys or {}).items() if p in responders}
+    key_columns = [f"{p}_{part}" for p in ALLOWED_PROVIDERS for part in ("key", "model")]
     if not responders:
-        return prompts.select("question_id", "user_id", "answer", fallback.alias("sources"))
-
-    key_cols = [c for p in ALLOWED_PROVIDERS for c in (f"{p}_key", f"{p}_model")]
-    flat = prompts.select("question_id", "user_id", "answer", *key_cols,
-                          F.to_json("messages").alias("messages_json"))
-    kept = ["question_id", "user_id", "answer"]
-    out_schema = StructType([flat.schema[c] for c in kept] + [StructField("model_answer", StringType()),
-                                                              StructField("model_source", StringType())])
-
-    def answer_batches(batches):
-        for pdf in batches:
-            answers, sources = [], []
-            for row in pdf.itertuples(index=False):
-                got, source = None, None
-                messages = json.loads(row.messages_json)
-                for provider, key, model, label in _candidates(row, server_keys):
-                    responder = responders.get(provider)
-                    if responder is None:
-                        continue
-                    got = call_with_retries(responder, provider, key, model, messages)
-                    if got:
-                        source = label
-                        break
-                answers.append(got or None)
-                sources.append(source)
-            yield pdf[kept].assign(model_answer=answers, model_source=sources)
-
-    answered = flat.mapInPandas(answer_batches, out_schema)
-    has_model = F.col("model_answer").isNotNull()
-    return answered.select(
-        "question_id", "user_id",
-        F.when(has_model, F.col("model_answer")).otherwise(F.col("answer")).alias("answer"),
-        F.when(has_model, F.array(F.lit(store_label), F.col("model_source")))
-        .otherwise(fallback).alias("sources"))
+        return questions.drop(*key_columns).withColumns({"source": F.lit(DATA_SUMMARY_SOURCE), "calls": F.lit(0)})
+    data = {row.table_name: row.rows for row in context.select("table_name", F.to_json("rows").alias("rows")).collect()}   # a row per finance table
+
+    def answer(row: dict) -> tuple[str, str, int]:
+        calls = 0
+        messages = prompt_messages(row["clean_text"], row["tables"], data)
+        for provider, key, model, source in _candidates(row, server_keys):
+            if provider in responders:
+                request = Request(row["question_id"], row["clean_text"], messages, provider, key, model)
+                got, made = call_with_retries(responders[provider], request, retry_delays)
+                calls += made
+                if got:
+                    return got, source, calls
+        return row["answer"], DATA_SUMMARY_SOURCE, calls
+
+    kept = [c for c in questions.columns if c not in ("answer", *key_columns)]
+
+    def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            answers = list(map(answer, batch.to_pylist()))
+            columns = [pa.array([a[n] for a in answers], kind) for n, kind in enumerate((pa.string(), pa.string(), pa.int32()))]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *columns], [*kept, "answer", "source", "calls"])
+
+    schema = questions.select(*kept, F.lit("").alias("answer"), F.lit("").alias("source"), F.lit(0).alias("calls")).schema
+    return questions.mapInArrow(answer_batches, schema)

@@ -15,18 +15,31 @@ This guards against mistakes; it is not a security boundary.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 REFUSED_FUNCTIONS = {"reflect", "java_method", "try_reflect"}
 REFUSED_NODES = ("ScriptTransformation", "WithUnresolvedIdentifier", "UnresolvedIdentifier")
 
 
+# Quoted text, then what may follow a statement without changing it: white
+# space, semicolons and comments; then any other character.
+_PIECES = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|(?P<ending>\s+|;|--[^\n]*|/\*.*?\*/)|.""", re.DOTALL)
+
+
 class ReadOnlyViolation(ValueError):
     """The statement is not a single read-only query over the registered tables."""
 
 
+def _without_ending(text: str) -> str:
+    """``text`` up to its last piece that is part of a statement."""
+    return text[:max((piece.end() for piece in _PIECES.finditer(text) if not piece["ending"]), default=0)]
+
+
 def _parsed_nodes(spark: SparkSession, text: str) -> Iterator[dict]:
     """Every node of the statement's parsed plan, with those of subqueries and expressions."""
     try:
@@ -63,13 +76,46 @@ def _check(nodes: list[dict], tables: set[str]) -> None:
                 raise ReadOnlyViolation(f"the statement reads outside the registered tables: {'.'.join(name)}")
 
 
+@contextmanager
+def _registered(spark: SparkSession, tables: dict[str, DataFrame]) -> Iterator[None]:
+    """``tables`` as temporary views; the caller's own views of those names are put back afterwards."""
+    catalog = spark.catalog
+    own = {name: spark.table(name) for name in tables if catalog.tableExists(name) and catalog.getTable(name).isTemporary}
+    try:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+        yield
+    finally:
+        for name in tables:
+            catalog.dropTempView(name)
+            if name in own:
+                own[name].createTempView(name)
+
+
 def read_only_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
                   args: dict | None = None) -> DataFrame:
-    """Run ``sql`` over ``tables`` (registered as temporary views) or refuse it."""
-    text = sql.strip()
-    while text.endswith(";"):
-        text = text[:-1].rstrip()
+    """Run ``sql`` over ``tables``, named as given, or refuse it."""
+    text = _without_ending(sql)
     _check(list(_parsed_nodes(spark, text)), {name.lower() for name in tables})
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(text, args or None)
+    with _registered(spark, tables):
+        return spark.sql(text, args or None)
+
+
+def sql_batch(spark: SparkSession, statements: dict[str, str], tables: dict[str, DataFrame]) -> DataFrame:
+    """(name, accepted, row_count) for each named statement, run read-only one after the other.
+
+    A statement that is refused, or names a column that does not exist, runs no
+    part of itself and does not stop the others. One that fails while it runs
+    is accepted but has no row count.
+    """
+    outcomes = []
+    for name, text in statements.items():
+        accepted, rows = False, None
+        try:
+            result = read_only_sql(spark, text, tables)
+            accepted = True
+            rows = result.count()
+        except (ReadOnlyViolation, PySparkException):
+            pass
+        outcomes.append((name, accepted, rows))
+    return spark.createDataFrame(outcomes, "name string, accepted boolean, row_count long")

@@ -6,8 +6,9 @@ import pytest
 from finlake.functions.secrets import decrypt_column, encrypt_column, mask_column
 from finlake.operators import keys as KY
 from finlake.plans.keys import sync_key_table
-from finlake.plans.models import RetryableError, answer_with_models, call_with_retries, user_keys
-from finlake.plans.sql import ReadOnlyViolation, read_only_sql
+from finlake.operators.questions import build_prompts
+from finlake.plans.models import Request, RetryableError, answer_with_models, call_with_retries
+from finlake.plans.sql import ReadOnlyViolation, read_only_sql, sql_batch
 from tests.rows import TS, budget_rows, table
 
 # Made-up keys and secrets for the tests; none is a real credential.
@@ -107,33 +108,65 @@ def test_read_only_sql(spark):
             read_only_sql(spark, bad, tables)
 
 
-def test_retries_and_model_fallback(spark):
-    calls = []
+def test_sql_keeps_the_callers_views(spark):
+    tables = {"budget_forecast": table(spark, "budget_forecast", budget_rows())}
+    spark.range(3).createOrReplaceTempView("budget_forecast")
+    result = read_only_sql(spark, "SELECT fiscal_year FROM budget_forecast", tables)
+    assert result.count() == len(budget_rows()) and spark.table("budget_forecast").columns == ["id"]
+    assert read_only_sql(spark, "SELECT id FROM budget_forecast", {"budget_forecast": spark.table("budget_forecast")}).count() == 3
+    spark.catalog.dropTempView("budget_forecast")
+    read_only_sql(spark, "SELECT 1", tables)
+    assert not spark.catalog.tableExists("budget_forecast")
+
+
+def test_sql_batch(spark):
+    tables = {"budget_forecast": table(spark, "budget_forecast", budget_rows())}
+    count = len(budget_rows())
+    statements = {"plain": ("SELECT * FROM budget_forecast", count), "spaced": ("/* a; b */ select\n*\tFROM Budget_Forecast ; -- done; \n", count),
+                  "semicolon text": ("SELECT * FROM budget_forecast WHERE dept <> '; DROP TABLE x'", count),
+                  "unknown column": ("SELECT nothing FROM budget_forecast", None), "no text": ("", None),
+                  "hidden": ("SELECT 1 /* ; */ ; /**/ DROP TABLE budget_forecast", None), "outside": ("SELECT * FROM app_users", None)}
+    got = {r.name: (r.accepted, r.row_count) for r in sql_batch(spark, {n: text for n, (text, _) in statements.items()}, tables).collect()}
+    assert got == {name: (rows is not None, rows) for name, (_, rows) in statements.items()}
 
-    def flaky(provider, key, model, messages):
-        calls.append(provider)
-        raise RetryableError("timeout")
 
-    assert call_with_retries(flaky, "openrouter", "k", None, [], sleep=lambda s: calls.append(s)) is None
-    assert calls == ["openrouter", 1.0, "openrouter", 2.0, "openrouter"]
+def test_retries():
+    calls = []
+    request = Request(1, "hi", [], "openrouter", "k", None)
 
-    def echo(provider, key, model, messages):
-        return None if provider == "openrouter" else f"{provider}:{key}:{messages[-1]['content']}"
+    def flaky(request):
+        calls.append(request.attempt)
+        raise RetryableError("timeout")
 
-    prompts = spark.createDataFrame(
-        [(1, 1, "summary", [("user", "hi")], "sk-user", None, None, None),
-         (2, 2, "summary", [("user", "yo")], None, None, None, None)],
-        "question_id long, user_id long, answer string, messages array<struct<role:string,content:string>>, "
-        "openrouter_key string, openrouter_model string, perplexity_key string, perplexity_model string")
-    got = {r.question_id: r for r in answer_with_models(prompts, {"openrouter": echo, "perplexity": echo},
+    def broken(request):
+        raise ValueError("refused")
+
+    assert call_with_retries(flaky, request, sleep=lambda s: calls.append(s)) == (None, 3)
+    assert calls == [0, 1.0, 1, 2.0, 2]
+    assert call_with_retries(broken, request) == (None, 1)
+
+
+def test_model_answers_and_fallback(spark):
+    def echo(request):
+        return None if request.provider == "openrouter" else f"{request.provider}:{request.key}:{request.messages[-1]['content']}"
+
+    context = spark.createDataFrame([("budget_forecast", [{"dept": "Sales"}])], "table_name string, rows array<map<string,string>>")
+    asked = spark.createDataFrame([(1, 1, "hi", ["budget_forecast", "other"], "summary"), (2, None, "yo", [], "summary")],
+                                  "question_id long, user_id long, clean_text string, tables array<string>, answer string")
+    qs = table(spark, "questions", [{"question_id": i, "user_id": u, "client_addr": "a", "asked_at": t(5), "received_at": t(5),
+                                      "query_text": "abc"} for i, u in ((1, 1), (2, 0))])
+    log = KY.encrypted_log(KY.checked_changes(changes(spark, [(1, 1, "openrouter", "put", "sk-user1", "m", 1),
+                                                              (2, 1, "openrouter", "put", "sk-later", "m", 9)]), users(spark)), SECRET)
+    keys = KY.keys_when_asked(qs, log, SECRET)
+    assert [tuple(r) for r in keys.collect()] == [(1, "sk-user1", "m", None, None)]
+    keyed = asked.join(keys, "question_id", "left")
+    got = {r.question_id: r for r in answer_with_models(keyed, context, {"openrouter": echo, "perplexity": echo},
                                                          {"perplexity": ("pplx-server", None)}).collect()}
-    assert got[1].answer == "perplexity:pplx-server:hi" and got[1].sources[1] == "perplexity"
-    only_fallback = answer_with_models(prompts).collect()
-    assert {r.answer for r in only_fallback} == {"summary"}
-    state = sync_key_table(spark, changes(spark, [(1, 1, "openrouter", "put", "sk-user1", "m", 1)]), users(spark),
-                           SECRET, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    joined = user_keys(spark.createDataFrame([(1,), (2,)], "user_id long"), state, SECRET).orderBy("user_id").collect()
-    assert joined[0].openrouter_key == "sk-user1" and joined[1].openrouter_key is None
+    sent = build_prompts(asked, context).collect()
+    for row in sent:
+        assert got[row.question_id].answer == f"perplexity:pplx-server:{row.messages[-1].content}"
+    assert (got[1].source, got[1].calls, got[2].calls, got[2].user_id) == ("Perplexity Sonar", 2, 1, None)
+    assert {(r.answer, r.calls) for r in answer_with_models(keyed, context).collect()} == {("summary", 0)}
 
 
 def test_question_user_keys_across_days(spark):
