@@ -1,49 +1,15 @@
-"""Percent changes and money text.
-
-Percentages are ``(value - base) / base * 100`` and 0 (not NULL, not an error)
-when the base is 0. Rounded figures are rounded on the exact decimal value so
-that half-way cases follow the stated rule rather than binary floating point;
-unrounded figures are returned as doubles.
-"""
+"""Money and percent changes as dashboard text."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from finlake.functions import sqltext
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def pct_decimal(value, base) -> Column:
-    """Exact decimal percentage of ``value`` over ``base``; 0 when base is 0."""
-    if isinstance(value, str) and isinstance(base, str):
-        return F.expr(sqltext.pct_decimal(value, base))
-    value, base = _col(value), _col(base)
-    return F.when(base != 0, (value - base) * F.lit(100) / base).otherwise(F.lit(0))
-
-
-def pct_double(value, base) -> Column:
-    """Unrounded percentage as a double; 0.0 when base is 0 (or NULL)."""
-    if isinstance(value, str) and isinstance(base, str):
-        return F.expr(sqltext.pct_double(value, base))
-    value, base = _col(value), _col(base)
-    return F.when(base != 0, (value - base).cast("double") / base.cast("double") * F.lit(100.0)) \
-        .otherwise(F.lit(0.0))
-
-
-def rounded_pct(value, base, places: int, half_even: bool) -> Column:
-    """Percentage rounded to ``places`` (half-even or half away from zero), as a double."""
-    if isinstance(value, str) and isinstance(base, str):
-        return F.expr(sqltext.rounded_pct(value, base, places, half_even))
-    exact = pct_decimal(value, base)
-    rounded = F.bround(exact, places) if half_even else F.round(exact, places)
-    return rounded.cast("double")
-
-
 def format_money(c, style: str = "kpi") -> Column:
     """Money as dashboard text.
 
@@ -52,8 +18,6 @@ def format_money(c, style: str = "kpi") -> Column:
     * ``report``: half away from zero, sign first: -1234.50 -> '-$1,235'.
     * ``thousands``: whole thousands with a 'k': 12345 -> '$12k'.
     """
-    if style == "kpi" and isinstance(c, str):
-        return F.expr(sqltext.money_kpi(c))
     c = _col(c)
     if style == "kpi":
         return F.concat(F.lit("$"), F.format_number(c.cast("decimal(38,2)"), 0))

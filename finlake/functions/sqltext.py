@@ -3,9 +3,7 @@
 Building a Column through the DataFrame DSL costs one JVM round trip per
 call; a whole expression written as SQL text and parsed once with
 ``F.expr`` costs one. Reports use these snippets for their per-row
-arithmetic; the functions in :mod:`finlake.functions.money` and
-:mod:`finlake.functions.aging` wrap the same text for callers who prefer
-Column objects. Arguments are SQL expressions (usually column names).
+arithmetic. Arguments are SQL expressions (usually column names).
 """
 
 from __future__ import annotations
@@ -53,6 +51,11 @@ def date_literal(d) -> str:
     return str(d)
 
 
+# Aging buckets of open invoices in report order; the settled label ('Paid' for
+# payables, 'Collected' for receivables) comes last.
+OPEN_BUCKETS = ("Current", "1-30 days", "31-60 days", "61-90 days", "90+ days")
+
+
 def aging_bucket(status: str, due_date: str, as_of: str, settled: str = "Paid") -> str:
     """First match: status exactly 'Paid' -> settled label; due on/after as_of -> 'Current';
     then days late up to 30, 60, 90; otherwise (and for NULL due dates) '90+ days'."""
@@ -64,8 +67,9 @@ def aging_bucket(status: str, due_date: str, as_of: str, settled: str = "Paid")
 
 
 def bucket_rank(bucket: str) -> str:
-    return (f"CASE {bucket} WHEN 'Current' THEN 0 WHEN '1-30 days' THEN 1 WHEN '31-60 days' THEN 2 "
-            f"WHEN '61-90 days' THEN 3 WHEN '90+ days' THEN 4 ELSE 5 END")
+    """Position of a bucket in report order (the settled bucket last)."""
+    ranks = " ".join(f"WHEN '{label}' THEN {rank}" for rank, label in enumerate(OPEN_BUCKETS))
+    return f"CASE {bucket} {ranks} ELSE {len(OPEN_BUCKETS)} END"
 
 
 def string_literal(text: str) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finlake.functions import sqltext
-from finlake.functions.aging import OPEN_BUCKETS
+from finlake.functions.sqltext import OPEN_BUCKETS
 
 # Matrix column names for the open buckets, in report order.
 BUCKET_COLUMNS = ("current", "d1_30", "d31_60", "d61_90", "d90_plus")
