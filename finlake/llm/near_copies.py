@@ -9,7 +9,8 @@ their smallest shingle hashes; documents without enough such partners have no
 link and leave. Those that stay form groups: each set is tied to the sets it
 shares many small hashes with, and lets go of those it shares so few with
 (a passage, a licence) that no link can depend on them. Each group is joined
-exactly in the metric space (``regions``). Exact copies count as one set.
+exactly in the metric space (``regions``), a large one in several tasks. Exact
+copies count as one set.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finlake.llm.common import stored
@@ -33,6 +34,9 @@ EXTRA = 0.1                    # share of its hashes a set must have in common,
 TIED = 0.35                    # the same, once most documents have left
 BUCKET_CHARS = 1 << 24         # characters of text whose hashes meet in one bucket
 
+PART_HASHES = 1 << 18          # hashes of one group's sets joined in one task
+SHARED_SETS = 8                # sets of a larger group that all its parts have in common, about
+
 _ENTRIES = "bucket int, hashes binary, owners binary, met boolean"
 
 
@@ -162,16 +166,63 @@ def _meetings(nodes: DataFrame, buckets: int) -> DataFrame:
             .filter((F.col("below") * 2 >= asked)).select("a", "b"))
 
 
-def _joined(nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """(node, root) for every set linked with another one: the sets of each group, joined exactly."""
+_LINKED = "id long, node binary, root long, root_node binary, split boolean"
+
+
+def _link(group: pd.DataFrame) -> pd.DataFrame:
+    """Each set of a part with the first one it is connected with; equal ``known`` values are connected already."""
+    group = group.drop_duplicates("node").sort_values("node", ignore_index=True)
+    labels = link_sets([np.frombuffer(own, np.uint64) for own in group["members"]], PERCENT, group["known"].to_numpy())
+    return pd.DataFrame({"id": group["id"], "node": group["node"], "root": group["id"].to_numpy()[labels],
+                         "root_node": group["node"].to_numpy()[labels], "split": group["split"]})
+
 
-    def join(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("node", ignore_index=True)
-        labels = link_sets([np.frombuffer(own, np.uint64) for own in group["members"]], PERCENT)
-        return pd.DataFrame({"node": group["node"], "root": group["node"].to_numpy()[labels]})
+def _blocks(size: str) -> Column:
+    return F.ceil(F.col(size) / PART_HASHES).cast("int")
 
-    return (nodes.join(groups, nodes["id"] == groups["node"]).select("component", nodes["node"], "members")
-            .groupBy("component").applyInPandas(join, "node binary, root binary"))
+
+def _joined(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """(node, root) for every set linked with another one: the sets of each group, joined exactly.
+
+    A group of more than ``PART_HASHES`` hashes is dealt over several tasks. A
+    few of its sets go to every part, so the parts of a dense group connect
+    through them. Only sets still apart from the largest class then have links
+    to look for, and meet all others block by block.
+    """
+    placed = nodes.join(groups.select(F.col("node").alias("id"), "component"), "id")
+    weights = placed.groupBy("component").agg(F.sum("size").alias("weight"), F.count("*").alias("sets"))
+    large = stored(weights.select("component", "sets", _blocks("weight").alias("parts")).filter("parts > 1"), "large-groups")
+    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    every = F.sequence(F.lit(0), F.col("parts") - 1)
+    shared = F.pmod(F.xxhash64("id", F.lit(1)), F.col("sets")) < SHARED_SETS
+    dealt = placed.join(large, "component", "left").select(
+        "component", "id", "node", "members", F.col("id").alias("known"), F.col("parts").isNotNull().alias("split"),
+        F.explode(F.when(F.col("parts").isNull(), F.array(F.lit(0))).when(shared, every).otherwise(F.array(part))).alias("part"))
+    linked = stored(dealt.groupBy("component", "part").applyInPandas(_link, _LINKED), "linked-sets")
+    whole = linked.filter("NOT split AND node != root_node").select("node", F.col("root_node").alias("root"))
+    if large.isEmpty():
+        return whole
+
+    links = linked.filter("split").select(F.col("id").alias("a"), F.col("root").alias("b"))
+    known = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("known"))
+    split = placed.join(large, "component").join(known, "id")
+    classes = split.groupBy("component", "parts", "known").agg(F.sum("size").alias("weight"), F.count("*").alias("n"))
+    apart = (classes.groupBy("component", "parts").agg(F.max_by("known", F.struct("n", "known")).alias("main"), F.sum("weight").alias("all"),
+                                                       F.max_by("weight", F.struct("n", "known")).alias("most"))
+             .withColumn("rest", F.col("all") - F.col("most")).select("component", "main", _blocks("rest").alias("blocks")).filter("blocks > 0"))
+    apart = stored(apart, "groups-apart")
+    if not apart.isEmpty():
+        block = F.pmod(F.xxhash64("id", F.lit(2)), F.col("blocks")).cast("int")
+        pair = lambda own, other: F.struct(own.alias("part"), other.alias("block"))
+        own = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: pair(part, other))
+        asked = F.when(F.col("known") != F.col("main"), F.transform(every, lambda other: pair(other, block))).otherwise(F.array().cast(
+            "array<struct<part:int,block:int>>"))
+        met = split.join(apart, "component").select("component", "id", "node", "members", "known", F.lit(True).alias("split"),
+                                                    F.explode(F.array_distinct(F.concat(own, asked))).alias("at"))
+        more = met.groupBy("component", "at").applyInPandas(_link, _LINKED).select(F.col("id").alias("a"), F.col("root").alias("b"))
+        known = connected_components(links.union(more)).select(F.col("node").alias("id"), F.col("component").alias("known"))
+    named = linked.filter("split").select("id", "node").distinct().join(known, "id")
+    return whole.union(named.select("node", F.unhex(F.hex("known"))))
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
@@ -190,7 +241,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     chosen = sets.groupBy("node").agg(F.min("place").alias("place"))
     nodes = sets.join(chosen, ["node", "place"], "left_semi").select(F.xxhash64("node").alias("id"), "node", "size", "members")
     groups = connected_components(_meetings(nodes, buckets))
-    roots = _joined(nodes, groups).filter("node != root")
+    roots = _joined(nodes, groups)
     placed = profiles.select("doc_id", "size", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     placed = stored(placed.select("doc_id", "size", "root"), "set-roots")
     least = placed.filter("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("least"))

@@ -20,12 +20,12 @@ PAIRS_PER_SET = 2_000    # with more candidate pairs a set, whole passes over th
 class Region:
     """Sets of one group, with the component label of each."""
 
-    def __init__(self, sets: list[np.ndarray], percent: int):
+    def __init__(self, sets: list[np.ndarray], percent: int, labels: np.ndarray | None = None):
         self.percent, self.radius = percent, 1 - percent / 100
         self.sizes = np.array([len(own) for own in sets])
         self.starts = np.cumsum(self.sizes) - self.sizes
         _, self.items = np.unique(np.concatenate(sets), return_inverse=True)
-        self.labels = np.arange(len(sets))
+        self.labels = np.arange(len(sets)) if labels is None else labels.copy()
         self._compared = np.zeros(len(sets), bool)
         self._marked = np.zeros(int(self.items.max()) + 1, bool)
 
@@ -96,7 +96,6 @@ class Region:
             if len(partners):
                 self._compare(members[one[at]], partners)
 
-
     def _one_by_one(self, members: np.ndarray) -> None:
         """Compare each set outside the largest component with all others, for sets that share most items."""
         items, owner = self.items[self._places(members)], np.repeat(np.arange(len(members)), self.sizes[members])
@@ -114,8 +113,14 @@ class Region:
         self._compared[members] = False
 
 
-def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the number of the first set it is connected with by links of ``percent`` similarity or more."""
-    region = Region(sets, percent)
+def link_sets(sets: list[np.ndarray], percent: int, known: np.ndarray | None = None) -> np.ndarray:
+    """For each set, the number of the first set it is connected with by links of ``percent`` similarity or more.
+
+    Sets with the same value in ``known`` are connected from the start.
+    """
+    if known is not None:
+        _, first, place = np.unique(known, return_index=True, return_inverse=True)
+        known = first[place]
+    region = Region(sets, percent, known)
     region.join(np.arange(len(sets)))
     return region.labels

@@ -96,7 +96,9 @@ def shingle_set(text):
     return set() if not found else {tuple(found[i:i + 5]) for i in range(max(1, len(found) - 4))}
 
 
-def test_near_copies(docs, empty):
+@pytest.mark.parametrize("part_hashes", [near_copies.PART_HASHES, 150])
+def test_near_copies(docs, empty, monkeypatch, part_hashes):
+    monkeypatch.setattr(near_copies, "PART_HASHES", part_hashes)
     sets = {number * 3: shingle_set(text) for number, text in enumerate(odd_texts())}
     component = {number: number for number in sets}
     for one in sets:
@@ -109,6 +111,26 @@ def test_near_copies(docs, empty):
     assert near_copies.near_copy_classes(empty).count() == 0
 
 
+@pytest.mark.parametrize("changes", [2, 5, 9])
+def test_large_groups_join_in_parts(spark, monkeypatch, changes):
+    """Copies of a few texts with some words changed, in groups of many parts."""
+    monkeypatch.setattr(near_copies, "PART_HASHES", 1000)
+    rng, texts = random.Random(changes), []
+    for number in range(120):
+        own = words(number % 2, 120, 9999).split()
+        for _ in range(rng.randint(0, changes)):
+            own[rng.randrange(len(own))] = f"changed{rng.randrange(10 ** 6)}"
+        texts.append(" ".join(own))
+    sets, label = [shingle_set(text) for text in texts], list(range(len(texts)))
+    for one in range(len(sets)):
+        for other in range(one):
+            if 100 * len(sets[one] & sets[other]) >= 75 * len(sets[one] | sets[other]) and label[one] != label[other]:
+                low, high = sorted((label[one], label[other]))
+                label = [low if n == high else n for n in label]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert by_id(near_copies.near_copy_classes(frame), "component_id") == {n: (own,) for n, own in enumerate(label)}
+
+
 def test_regions_join_exactly(monkeypatch):
     rng = np.random.default_rng(4)
 
