@@ -6,11 +6,17 @@ with the smallest hash: equal strings have equal anchors, and neighbouring
 strings mostly share theirs. A Bloom filter of anchors seen at least twice
 tells which stretches can repeat at all. Only those are brought together, by
 anchor, and their suffixes sorted (``suffixes``).
+
+Where a widespread phrase begins or ends, each document's stretch also holds
+text of its own, so one anchor could gather a different stretch from every
+document. The strings of such crowded anchors are filtered and brought together
+one by one, by a hash of all their bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -26,6 +32,9 @@ CHOICES = LENGTH - ANCHOR + 1      # anchors to choose from in each string
 BITS_PER_ANCHOR = 8
 CHUNK_BYTES = 1 << 20
 BUCKET_CHARS = 1 << 23             # characters of text whose stretches meet in one bucket
+CROWD = 1 << 13                    # different stretches that may share an anchor
+SAMPLED_CROWD = 64                 # how many of them a sample has to show
+PIECE_BYTES = 1 << 13              # text is sampled in pieces of this size
 
 _CODES = np.random.default_rng(23).integers(1, 1 << 63, 256, np.uint64)
 _BASE = 0xD1342543DE82EF95
@@ -77,11 +86,63 @@ def _chunks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
             held, first, waiting = [], number + 1, 0
 
 
-def _anchors(docs: DataFrame) -> DataFrame:
+def _cut_out(texts: list[bytes], owner: np.ndarray, start: np.ndarray, count: np.ndarray) -> list[bytes]:
+    """The text of each stretch."""
+    return [texts[o][s:s + c + LENGTH - 1] for o, s, c in zip(owner.tolist(), start.tolist(), count.tolist())]
+
+
+def _strings(stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every string of the stretches: a hash of all its bytes, its stretch and its start there."""
+    if not stretches:
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    sizes = np.array([len(text) for text in stretches])
+    counts = sizes - LENGTH + 1
+    owner = np.repeat(np.arange(len(stretches)), counts)
+    inner = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    place = (np.cumsum(sizes) - sizes)[owner] + inner
+    parts = _anchor_hashes(np.frombuffer(b"".join(stretches), np.uint8))
+    whole = np.zeros(len(owner), np.uint64)
+    for offset in range(0, LENGTH, ANCHOR):
+        whole = (whole ^ (whole >> np.uint64(29))) * _MIX + parts[place + offset]
+    return whole, owner, inner
+
+
+def _crowded_anchors(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """Anchors that more than about ``CROWD`` different stretches share, and how many strings those hold.
+
+    They are judged by a sample of the text. Which anchors are named affects only
+    how strings are brought together, never the result.
+    """
+    part = min(1.0, SAMPLED_CROWD / CROWD)
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chance = np.random.default_rng(29)
         for batch in batches:
             for _, texts in _chunks(batch.column(0).to_pylist()):
-                yield pa.RecordBatch.from_arrays([pa.array(_stretches(texts)[0].view(np.int64))], ["hash"])
+                pieces = [text[at:at + PIECE_BYTES + LENGTH - 1] for text in texts
+                          for at in range(0, len(text), PIECE_BYTES) if chance.random() < part]
+                anchor, *where = _stretches(pieces)
+                kinds = [crc32(text) for text in _cut_out(pieces, *where)]
+                yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(kinds, pa.int64()), pa.array(where[2])],
+                                                 ["hash", "kind", "strings"])
+
+    found = (docs.select("text").mapInArrow(find, "hash long, kind long, strings long")
+             .groupBy("hash", "kind").agg(F.sum("strings").alias("strings"))
+             .groupBy("hash").agg(F.count("*").alias("kinds"), F.sum("strings").alias("strings"))
+             .filter(F.col("kinds") > CROWD * part).collect())
+    return np.array([row["hash"] for row in found], np.int64).view(np.uint64), int(sum(row["strings"] for row in found) / part)
+
+
+def _hashes(docs: DataFrame, crowded: np.ndarray) -> DataFrame:
+    """The anchor of each stretch or, if that is crowded, the hash of each of its strings."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in _chunks(batch.column(0).to_pylist()):
+                anchor, *where = _stretches(texts)
+                apart = np.isin(anchor, crowded)
+                single = _strings(_cut_out(texts, *(part[apart] for part in where)))[0]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([anchor[~apart], single]).view(np.int64))], ["hash"])
 
     return docs.select("text").mapInArrow(find, "hash long")
 
@@ -97,6 +158,18 @@ def _settle(records: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.nda
     return keep, again
 
 
+def _joined(records: np.ndarray) -> np.ndarray:
+    """Stretches in order, those that continue the one before joined to it."""
+    follows = np.zeros(len(records), bool)
+    follows[1:] = records["start"][1:] == (records["start"] + records["count"])[:-1]
+    for name in ("doc", "row"):
+        follows[1:] &= records[name][1:] == records[name][:-1]
+    heads = np.flatnonzero(~follows)
+    runs = records[heads]
+    runs["count"] = np.add.reduceat(records["count"], heads)
+    return runs
+
+
 def _packed(records: np.ndarray, texts: list[bytes], buckets: int) -> Iterator[pa.RecordBatch]:
     """Stretches packed by bucket. Of equal ones only the first goes on; the others are settled."""
     keep, again = _settle(records, texts)
@@ -106,7 +179,7 @@ def _packed(records: np.ndarray, texts: list[bytes], buckets: int) -> Iterator[p
     rows = [(n, records[part].tobytes(), b"".join(texts[p] for p in part), False)
             for n in range(buckets) if len(part := order[edges[n]:edges[n + 1]])]
     if again.any():
-        rows.append((int(bucket[0]), records[again].tobytes(), b"", True))
+        rows.append((int(bucket[0]), _joined(records[again]).tobytes(), b"", True))
     if rows:
         kinds = (pa.int32(), pa.binary(), pa.binary(), pa.bool_())
         yield pa.RecordBatch.from_arrays([pa.array(part, kind) for part, kind in zip(zip(*rows), kinds)],
@@ -120,8 +193,13 @@ def _covered(records: np.ndarray) -> pd.DataFrame:
     return runs.rename("runs").reset_index() if len(rows) else pd.DataFrame({"doc": [], "row": [], "runs": []})
 
 
-def _repeated_runs(docs: DataFrame, seen, bits: int, buckets: int) -> DataFrame:
-    """(doc, row, runs): the starts of strings that occurred earlier, as packed (start, count) pairs."""
+def _gathered(docs: DataFrame) -> DataFrame:
+    """Stretches that may repeat, packed by the bucket in which equal strings meet."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    crowded, strings = _crowded_anchors(docs)
+    bits = lines.filter_bits((2 * size // CHOICES + strings) * BITS_PER_ANCHOR // lines.BITS_PER_LINE)
+    seen = docs.sparkSession.sparkContext.broadcast(lines.twice_seen(_hashes(docs, crowded), bits))
+    buckets = int(size // BUCKET_CHARS) + 8
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.frombuffer(seen.value, np.uint8)
@@ -130,13 +208,25 @@ def _repeated_runs(docs: DataFrame, seen, bits: int, buckets: int) -> DataFrame:
             order = np.lexsort((keys, ids))
             for first, raw in _chunks(batch.column(2).take(pa.array(order)).to_pylist()):
                 anchor, owner, start, count = _stretches(raw)
-                may = lines.in_filter(known, anchor.view(np.int64), bits)
-                records = np.empty(int(may.sum()), _STRETCH)
-                place = order[first + owner[may]]
-                for name, value in zip(_STRETCH.names, (anchor[may], ids[place], keys[place], start[may], count[may])):
-                    records[name] = value
-                texts = [raw[o][s:s + c + LENGTH - 1] for o, s, c in zip(owner[may].tolist(), start[may].tolist(), count[may].tolist())]
-                yield from _packed(records, texts, buckets)
+                apart = np.isin(anchor, crowded)
+                may = ~apart & lines.in_filter(known, anchor.view(np.int64), bits)
+                single, stretch, inner = _strings(_cut_out(raw, owner[apart], start[apart], count[apart]))
+                again = lines.in_filter(known, single.view(np.int64), bits)
+                stretch = np.flatnonzero(apart)[stretch[again]]
+                for anchor, owner, start, count in (
+                        (anchor[may], owner[may], start[may], count[may]),
+                        (single[again], owner[stretch], start[stretch] + inner[again], np.ones(len(stretch), np.int64))):
+                    records = np.empty(len(anchor), _STRETCH)
+                    place = order[first + owner]
+                    for name, value in zip(_STRETCH.names, (anchor, ids[place], keys[place], start, count)):
+                        records[name] = value
+                    yield from _packed(records, _cut_out(raw, owner, start, count), buckets)
+
+    return docs.select("_doc", "_row", "text").mapInArrow(gather, "bucket int, records binary, texts binary, settled boolean")
+
+
+def _repeated_runs(docs: DataFrame) -> DataFrame:
+    """(doc, row, runs): the starts of strings that occurred earlier, as packed (start, count) pairs."""
 
     def sort(group: pd.DataFrame) -> pd.DataFrame:
         settled = np.frombuffer(b"".join(group["records"][group["settled"]]), _STRETCH)
@@ -159,9 +249,7 @@ def _repeated_runs(docs: DataFrame, seen, bits: int, buckets: int) -> DataFrame:
         partly["count"] = np.diff(np.append(heads, len(owner)))
         return _covered(np.concatenate([settled, records[again], partly]))
 
-    kind = "bucket int, records binary, texts binary, settled boolean"
-    return (docs.select("_doc", "_row", "text").mapInArrow(gather, kind).groupBy("bucket")
-            .applyInPandas(sort, "doc long, row long, runs binary"))
+    return _gathered(docs).groupBy("bucket").applyInPandas(sort, "doc long, row long, runs binary")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -173,13 +261,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     with another text count as further documents; rows equal in both are one
     document and get one result. A null id comes first.
     """
-    spark = docs.sparkSession
     keyed = docs.withColumn("_doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))).withColumn("_row", F.xxhash64("text"))
-    size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = lines.filter_bits(2 * size // CHOICES * BITS_PER_ANCHOR // lines.BITS_PER_LINE)
-    seen = spark.sparkContext.broadcast(lines.twice_seen(_anchors(keyed), bits))
-    runs = (_repeated_runs(keyed, seen, bits, int(size // BUCKET_CHARS) + 8)
-            .groupBy("doc", "row").agg(F.collect_list("runs").alias("_runs")))
+    runs = _repeated_runs(keyed).groupBy("doc", "row").agg(F.collect_list("runs").alias("_runs"))
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:

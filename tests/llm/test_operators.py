@@ -65,9 +65,10 @@ def test_repeated_lines(docs, empty):
     assert lines.drop_repeated_lines(empty).count() == 0
 
 
-def test_repeated_strings(docs, empty):
+def without_repeats(texts):
+    """For each text, with thrice its number as id: what stays, the bytes removed and the runs removed."""
     seen, want = set(), {}
-    for number, text in enumerate(odd_texts()):
+    for number, text in enumerate(texts):
         raw = (text or "").encode()
         gone = np.zeros(len(raw), bool)
         for at in range(len(raw) - 99):
@@ -75,11 +76,34 @@ def test_repeated_strings(docs, empty):
             gone[at:at + 100] |= piece in seen
             seen.add(piece)
         want[number * 3] = (bytes(np.frombuffer(raw, np.uint8)[~gone]), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) == 1).sum()))
+    return want
+
+
+def test_repeated_strings(docs, empty):
     got = by_id(repeats.remove_repeats(docs), "kept", "n_removed", "n_spans")
-    assert {k: (bytes(v[0]), *v[1:]) for k, v in got.items()} == want
+    assert {k: (bytes(v[0]), *v[1:]) for k, v in got.items()} == without_repeats(odd_texts())
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_widespread_passages_do_not_gather_every_document(spark, monkeypatch):
+    """A passage and a short phrase stand in every text, each time between other words."""
+    monkeypatch.setattr(repeats, "CROWD", 20)
+    passage, phrase = words(1, 40, 9999), "a phrase of some fifty bytes that all of them share"
+    texts = [f"{words(2 * n + 5, 30, 9999)} {passage} {words(2 * n + 6, 30, 9999)} {phrase} {words(n + 999, 30, 9999)}" for n in range(200)]
+    docs = spark.createDataFrame([(3 * n, text) for n, text in enumerate(texts)], "doc_id long, text string").repartition(3)
+    got = by_id(repeats.remove_repeats(docs), "kept", "n_removed", "n_spans")
+    assert {k: (bytes(v[0]), *v[1:]) for k, v in got.items()} == without_repeats(texts)
+
+    meeting = defaultdict(set)
+    for row in repeats._gathered(docs.selectExpr("doc_id _doc", "xxhash64(text) _row", "text")).filter("NOT settled").collect():
+        at = 0
+        for record in np.frombuffer(row["records"], repeats._STRETCH):
+            end = at + int(record["count"]) + repeats.LENGTH - 1
+            meeting[int(record["anchor"])].add(bytes(row["texts"][at:end]))
+            at = end
+    assert 0 < max(map(len, meeting.values())) <= 20
+
+
 def test_suffix_sorting_finds_repeats():
     rng = np.random.default_rng(0)
     raw = np.concatenate([np.tile(rng.integers(97, 99, 300).astype(np.uint8), 3), rng.integers(97, 100, 500).astype(np.uint8)])
