@@ -170,17 +170,17 @@ def parse(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.ndarra
 def gather_samples(labelled: DataFrame, chars: int = TRAIN_CHARS) -> dict[str, str]:
     """A bounded, repeatable sample of text per value of ``lang``.
 
-    Documents are chosen by a hash of their text, at a rate that yields a few
-    times ``chars``; at most ``PIECE_CHARS`` of each are used, so that no
+    Documents are chosen by a hash of their text, so copies count once, at a rate
+    of the different texts that yields a few times ``chars``; at most ``PIECE_CHARS`` of each are used, so that no
     document dominates. Only this sample reaches the driver.
     """
     known = labelled.filter("lang IS NOT NULL AND length(text) > 0").select("lang", "text")
-    sizes = {row["lang"]: row["n"] for row in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    order = F.xxhash64("text")
+    sizes = {row["lang"]: row["n"] for row in known.groupBy("lang").agg(F.count_distinct(order).alias("n")).collect()}
     wanted = 6 * max(1, chars // PIECE_CHARS)
     rate = F.lit(0)
     for language, count in sizes.items():
         rate = F.when(F.col("lang") == language, F.lit(min(1_000_000, 1_000_000 * wanted // count + 1))).otherwise(rate)
-    order = F.xxhash64("text")
     rows = (known.filter(F.pmod(order, F.lit(1_000_000)) < rate)
             .select("lang", F.substring("text", 1, PIECE_CHARS).alias("piece"), order.alias("place"))
             .distinct().orderBy("lang", "place").collect())

@@ -250,6 +250,12 @@ def test_languages(spark, docs, empty):
     assert set(language.gather_samples(labelled)) == {"xx"}
 
 
+def test_copies_do_not_crowd_out_a_language_sample(spark):
+    texts = spark.createDataFrame([(words(n, 100), "xx") for n in range(300)], "text string, lang string")
+    copies = spark.range(100_000).selectExpr("'the same text over and over' AS text", "'xx' AS lang")
+    assert len(language.gather_samples(texts.union(copies))["xx"]) >= language.TRAIN_CHARS
+
+
 def test_classifiers(spark, docs, empty):
     insult = lambda n: f"{words(n, 40)} blockhead {words(n + 999, 40)}" if n % 4 == 0 else words(n, 80)     # made up
     frame = spark.createDataFrame([(n, insult(n) if n % 3 else (words(n, 5) + " ") * 20) for n in range(600)], "doc_id long, text string")
