@@ -16,9 +16,9 @@ from finlake.llm.common import read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose text has no letter, so no language."""
+    """Drop documents whose text has no letter, so no language; labels are not needed for that."""
     model = language.learn(language.gather_samples(docs))
-    return language.identify_languages(docs, model).filter(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    return language.identify_languages(docs, model).filter("has_letter").select(docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -193,25 +193,27 @@ def gather_samples(labelled: DataFrame, chars: int = TRAIN_CHARS) -> dict[str, s
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``lang_score`` for each whole text.
+    """``docs`` with ``lang_pred``, ``lang_score`` and ``has_letter`` for each whole text.
 
     The score is the chosen language's share of likelihood, 0 to 1. Null texts
     and texts without a letter get ``und`` and 0; ties go to the language that
-    sorts first. An empty table stays empty.
+    sorts first. With a model of no language every text gets ``und``, and only
+    ``has_letter`` tells those with letters apart. An empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, letter boolean")
     def classify(texts: pd.Series) -> pd.DataFrame:
         known = shared.value
         bits, letters = parse([text or "" for text in texts], known)
         if not known.languages:
-            return pd.DataFrame({"lang": [UNDETERMINED] * len(texts), "score": 0.0})
+            return pd.DataFrame({"lang": [UNDETERMINED] * len(texts), "score": 0.0, "letter": letters > 0})
         gap = bits - bits.min(axis=1, keepdims=True)
         score = 1 / np.exp2(-np.minimum(gap, 1000)).sum(axis=1)
         names = np.array(known.languages, object)[bits.argmin(axis=1)]
-        return pd.DataFrame({"lang": np.where(letters > 0, names, UNDETERMINED), "score": np.where(letters > 0, score, 0.0)})
+        return pd.DataFrame({"lang": np.where(letters > 0, names, UNDETERMINED), "score": np.where(letters > 0, score, 0.0),
+                             "letter": letters > 0})
 
     found = docs.withColumn("_language", classify("text"))
     return (found.withColumn("lang_pred", F.col("_language.lang")).withColumn("lang_score", F.col("_language.score"))
-            .drop("_language"))
+            .withColumn("has_letter", F.col("_language.letter")).drop("_language"))

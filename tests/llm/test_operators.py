@@ -332,3 +332,9 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     assert kept.filter("NOT exact").count() == 0
     assert {r.doc_id for r in kept.collect()} == {3, 4, 7, 10, 11, 12, 14, 15}
 
+
+def test_documents_without_language_labels_pass(spark):
+    import corpus_pipeline
+    rows = [(1, "some text", None), (2, "12 34", None), (3, None, None), (4, "über", None)]
+    unlabelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()} == {1, 4}
