@@ -27,9 +27,14 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
-    copies = near_copies.near_copy_classes(docs).filter("component_id < doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the largest id of each class of near copies.
+
+    That is the one in which ``drop_boilerplate_lines`` leaves a line they share.
+    """
+    copies = stored(near_copies.near_copy_classes(docs).filter("component_id < doc_id").select("doc_id", "component_id"), "near-copies")
+    last = copies.groupBy("component_id").agg(F.max("doc_id").alias("doc_id"))
+    others = copies.select("doc_id").union(last.select("component_id")).join(last.select("doc_id"), "doc_id", "left_anti")
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

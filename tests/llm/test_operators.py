@@ -330,7 +330,7 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     spark.createDataFrame([(1, words(2, 60, 9999))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     kept = corpus_pipeline.run(spark, str(tmp_path))
     assert kept.filter("NOT exact").count() == 0
-    assert {r.doc_id for r in kept.collect()} == {3, 4, 7, 10, 11, 12, 14, 15}
+    assert {r.doc_id for r in kept.collect()} == {3, 6, 7, 10, 11, 12, 14, 16}
 
 
 def test_documents_without_language_labels_pass(spark):
@@ -338,3 +338,12 @@ def test_documents_without_language_labels_pass(spark):
     rows = [(1, "some text", None), (2, "12 34", None), (3, None, None), (4, "über", None)]
     unlabelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()} == {1, 4}
+
+
+def test_a_repeated_line_outlives_near_copies(spark):
+    import corpus_pipeline
+    line, body = "This line stands in three documents.", words(1, 80, 9999)
+    texts = [f"{words(2, 30, 9999)}\n{line}", f"{body}\n{line}", f"{body}\n{line}", words(3, 30, 9999)]
+    docs = spark.createDataFrame([(n, text, len(text)) for n, text in enumerate(texts)], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, corpus_pipeline.drop_boilerplate_lines(spark, docs, ""), "").collect()
+    assert {r.doc_id for r in kept} == {0, 2, 3} and sum(line in r.text for r in kept) == 1
