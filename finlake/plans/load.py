@@ -133,17 +133,19 @@ def load_finance_tables(spark: SparkSession, extracts: dict[str, DataFrame], use
 LOADED_AMOUNTS = {"general_ledger": "coalesce(debit, 0) + coalesce(credit, 0)", "budget_forecast": "actual_usd"}
 
 
-def load_csv_tables(spark: SparkSession, files: dict[str, str], warehouse: str, strict: bool = False) -> DataFrame:
+def load_csv_tables(spark: SparkSession, files: dict[str, str], warehouse: str, strict: bool = False,
+                    multi_line: bool = True) -> DataFrame:
     """Load finance tables from CSV files (table name -> path) and report rows and amounts.
 
     Columns are bound by header name, null tokens become NULL and values are
     typed; rows that break a rule, unreadable values included, go to quarantine
-    or, in strict mode, fail their table's load. Returns ``table_name,
-    loaded_rows, rejected_rows, loaded_amount``.
+    or, in strict mode, fail their table's load. Files without quoted line breaks
+    can be read with ``multi_line=False``, which splits a large one across tasks.
+    Returns ``table_name, loaded_rows, rejected_rows, loaded_amount``.
     """
     report = []
     for table, path in files.items():
-        typed = conform_schema(normalize_nulls(csv_ingest(spark, path, table, multi_line=True)), table)
+        typed = conform_schema(normalize_nulls(csv_ingest(spark, path, table, multi_line=multi_line)), table)
         result = load_table(typed, table, f"{warehouse}/{table}", f"{warehouse}/_quarantine/{table}", strict=strict)
         amount = read_current(spark, result.target).agg(F.expr(f"sum({LOADED_AMOUNTS.get(table, 'amount')})")).first()[0]
         report.append((table, result.loaded_rows, result.rejected_rows, amount or Decimal(0)))

@@ -4,6 +4,7 @@ import tempfile
 from decimal import Decimal
 
 from finlake.operators.quality import normalize_nulls
+from finlake.plans import load
 from finlake.sources.csv_ingest import conform_schema, csv_ingest
 from finlake.sources.sinks import export_json
 
@@ -67,3 +68,25 @@ def test_unparseable_values_are_quarantined(spark):
     (bad,) = read_current(spark, f"{out}/q").collect()
     assert bad.violations == ["parse:budget_usd"]
     assert "parse_errors" not in read_current(spark, f"{out}/b").columns
+
+
+def test_large_csv_files_load_in_several_tasks(spark, tmp_path, monkeypatch):
+    # Made-up budget rows.
+    path = write_csv("FiscalYear,Dept,Quarter,BudgetUSD,ForecastUSD,ActualUSD,Notes\n"
+                     + "".join(f"2025,Dept{n},1,3,2,1,none\n" for n in range(2000)))
+    parts = []
+
+    def watched(*args, **options):
+        parts.append(csv_ingest(*args, **options).rdd.getNumPartitions())
+        return csv_ingest(*args, **options)
+
+    monkeypatch.setattr(load, "csv_ingest", watched)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        reports = [load.load_csv_tables(spark, {"budget_forecast": path}, str(tmp_path / str(whole)), multi_line=whole).collect()
+                   for whole in (True, False)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert reports[0] == reports[1] and reports[0][0].loaded_rows == 2000
+    assert parts[0] == 1 < parts[1]
