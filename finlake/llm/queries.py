@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.llm import bpe, contamination, language, lines, near_copies, neighbours, personal, quality, repeats, toxicity
+from finlake.llm import bpe, contamination, language, lines, near_copies, neighbours, personal, quality, repeats, top_k, toxicity
 from finlake.llm.common import held_out, read_table
 
 
@@ -85,6 +85,12 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"))
 
 
+def top_scoring_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 highest integer inner products of every fiftieth embedding with all others."""
+    vectors = read_table(spark, root, "embeddings")
+    return top_k.exact_top_k(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
 def documents_as_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token counts and digests of every document's BPE ids and of the text decoded from them."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
