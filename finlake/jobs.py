@@ -23,6 +23,8 @@ from finlake.operators import questions as QN
 from finlake.operators import settlement as ST
 from finlake.plans import keys as KY_PLAN
 from finlake.plans import answering as QA_PLAN
+from finlake.plans import budget_revisions as BR
+from finlake.plans import ledger_months as LM
 from finlake.plans import load as LD
 from finlake.plans import models as MD
 from finlake.plans import sql as SQ
@@ -135,6 +137,11 @@ def budget_forecast_drift(spark, root):
     return B.budget_forecast_drift(_budget(spark, root))
 
 
+def dept_spend_forecast(spark, root, fiscal_year: int = DEFAULT_FISCAL_YEAR, quarter: int = DEFAULT_QUARTER):
+    """Each active department's expected spend in the four quarters after the last closed one."""
+    return B.dept_spend_forecast(_budget(spark, root), fiscal_year, quarter)
+
+
 def dashboard_summary(spark, root, fiscal_year: int = DEFAULT_FISCAL_YEAR):
     """The dashboard's budget summary for a fiscal year as one nested row."""
     return B.dashboard_summary(_budget(spark, root), fiscal_year)
@@ -219,6 +226,11 @@ def subledger_reconciliation(spark, root, payables_account: int = 2000, receivab
                                        _read(spark, root, "general_ledger"), payables_account, receivables_account)
 
 
+def vendor_payment_run(spark, root, pay_by: dt.date = dt.date(2026, 7, 7), closed: tuple[str, ...] = ("Paid", "Void")):
+    """Vendor invoices to pay by a date, and what is left to pay after the vendor's credit notes."""
+    return ST.vendor_payment_run(_read(spark, root, "accounts_payable"), pay_by, closed)
+
+
 # --- general ledger ---------------------------------------------------------
 
 def gl_by_account(spark, root):
@@ -262,6 +274,16 @@ def account_running_balance(spark, root):
     return GL.account_running_balance(_read(spark, root, "general_ledger"))
 
 
+def ledger_journal_book(spark, root):
+    """Every accepted ledger line in date order, numbered per year, with totals carried forward."""
+    return GL.journal_book(_read(spark, root, "general_ledger"))
+
+
+def balance_sheet_by_month(spark, root):
+    """Assets, liabilities, equity and earnings at every month end, and by how much the books don't balance."""
+    return GL.balance_sheet(_read(spark, root, "general_ledger"), _read(spark, root, "chart_of_accounts"))
+
+
 def ledger_vs_budget_by_quarter(spark, root):
     """Ledger spend against the budget's actual per year, quarter and department."""
     return GL.ledger_vs_budget_by_quarter(_read(spark, root, "general_ledger"),
@@ -366,6 +388,16 @@ def claims_load(spark, root, warehouse: str | None = None, strict: bool = False)
     return _load_one(spark, root, "expense_claims", warehouse, strict)
 
 
+def ledger_month_reload(spark, root, table_dir: str | None = None, last_load: dt.datetime | None = None):
+    """Replace the stored ledger's months that have lines loaded since the last load; line counts before and after."""
+    return LM.reload_months(_read(spark, root, "general_ledger"), table_dir or run_dir(spark, "ledger"), last_load)
+
+
+def budget_revisions_merge(spark, root, table_dir: str | None = None):
+    """Merge budget revisions into the current plan, one row per department and quarter."""
+    return BR.merge_revisions(_budget(spark, root), table_dir or run_dir(spark, "budget_plan"))
+
+
 def finance_tables_load(spark, root, warehouse: str | None = None, strict: bool = False):
     """Load all five finance tables and seed the administrator; rows loaded and rejected per table."""
     warehouse = warehouse or run_dir(spark, "warehouse")

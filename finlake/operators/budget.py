@@ -386,3 +386,21 @@ SELECT fiscal_year, dept, quarter, count(DISTINCT budget_usd) AS budget_versions
 FROM budget_forecast GROUP BY fiscal_year, dept, quarter
 HAVING count(DISTINCT budget_usd) >= 2
 """
+
+
+FORECAST_HISTORY = 8
+
+
+def dept_spend_forecast(budget: DataFrame, fiscal_year: int, quarter: int) -> DataFrame:
+    """Each active department's expected spend in the four quarters after the last closed one.
+
+    The forecast is the median of its quarterly spend over the last two years: a
+    past value wrong by a factor of 100 moves it by at most one place. A
+    department is active with a row in the last four closed quarters.
+    """
+    last = 4 * int(fiscal_year) + int(quarter) - 1
+    spend = budget.filter("quarter BETWEEN 1 AND 4").selectExpr("dept", "4 * fiscal_year + quarter - 1 AS at", "actual_usd") \
+        .filter(f"at BETWEEN {last - FORECAST_HISTORY + 1} AND {last}").groupBy("dept", "at").agg(F.expr("coalesce(sum(actual_usd), 0) AS spend"))
+    usual = spend.groupBy("dept").agg(F.expr("median(spend) AS usual"), F.expr("max(at) AS latest")).filter(f"latest > {last - 4}")
+    return usual.selectExpr("dept", "usual", f"explode(sequence({last + 1}, {last + 4})) AS at").selectExpr(
+        "dept", "CAST(at DIV 4 AS INT) AS fiscal_year", "CAST(at % 4 + 1 AS INT) AS quarter", "CAST(usual AS DECIMAL(17,2)) AS forecast_spend")

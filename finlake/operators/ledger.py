@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finlake.functions.sqltext import sum_money
+from finlake.operators.quality import check_constraints, rule_sql
+from finlake.operators.tables import running_totals
 from finlake.sources.sinks import export_json
 
 
@@ -304,3 +306,72 @@ SELECT month, CAST(sum(CASE WHEN late THEN 0 ELSE debit END) AS DECIMAL(25,2)) A
        CAST(sum(CASE WHEN late THEN credit ELSE 0 END) AS DECIMAL(25,2)) AS late_credit
 FROM l GROUP BY month
 """
+
+
+JOURNAL_ORDER = ["txn_date", "created_at", "gl_id", "account_number", "account_name", "dept", "cost_center", "description",
+                 "currency", "debit", "credit"]
+
+
+def journal_book(ledger: DataFrame) -> DataFrame:
+    """Every accepted line in date order, numbered without gaps per year, with the year's totals carried forward.
+
+    Lines that break a rule of the ledger table are left out; repeated lines
+    count each time. Lines equal in every column are numbered in any order.
+    """
+    lines = check_constraints(ledger, "general_ledger").filter("size(violations) = 0").selectExpr("year(txn_date) AS year", *JOURNAL_ORDER)
+    totals = running_totals(lines, ["year"], JOURNAL_ORDER, {"entry_no": "1L", "debit_to_date": "debit", "credit_to_date": "credit"})
+    return totals.selectExpr("year", "entry_no", *JOURNAL_ORDER, "CAST(debit_to_date AS DECIMAL(25,2)) AS debit_to_date",
+                             "CAST(credit_to_date AS DECIMAL(25,2)) AS credit_to_date")
+
+
+_IN_JOURNAL_ORDER = ", ".join(f"{column} NULLS FIRST" for column in JOURNAL_ORDER)
+
+JOURNAL_BOOK_SQL = f"""
+SELECT year(txn_date)::INT AS year, row_number() OVER w AS entry_no, {', '.join(JOURNAL_ORDER)},
+       (sum(debit) OVER w)::DECIMAL(25,2) AS debit_to_date, (sum(credit) OVER w)::DECIMAL(25,2) AS credit_to_date
+FROM general_ledger
+WHERE NOT ({' OR '.join(condition.replace('char_length', 'length') for _, condition in rule_sql('general_ledger'))})
+WINDOW w AS (PARTITION BY year(txn_date) ORDER BY {_IN_JOURNAL_ORDER} ROWS UNBOUNDED PRECEDING)
+"""
+
+
+BALANCE_FIGURES = ("assets", "liabilities", "equity", "earnings", "unclassified")
+
+
+def balance_sheet(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Assets, liabilities, equity and accumulated earnings at every month end, and by how much the books don't balance.
+
+    Lines are summed per month and account number before they meet the chart of
+    accounts, then carried forward over the months. Lines whose account has no
+    class, an unknown one or no entry count as unclassified; undated lines are
+    left out.
+    """
+    monthly = ledger.filter("txn_date IS NOT NULL").groupBy(F.expr("trunc(txn_date, 'MM') AS first_day"), "account_number").agg(
+        F.expr("sum(coalesce(debit, 0) - coalesce(credit, 0)) AS net"))
+    figure = F.expr("""CASE account_class WHEN 'asset' THEN 'assets' WHEN 'liability' THEN 'liabilities' WHEN 'equity' THEN 'equity'
+                       WHEN 'revenue' THEN 'earnings' WHEN 'expense' THEN 'earnings' ELSE 'unclassified' END""")
+    classed = monthly.join(accounts.select("account_number", "account_class"), "account_number", "left").withColumn("figure", figure)
+    sign = {"assets": "", "unclassified": ""}
+    moved = classed.groupBy("first_day").agg(*(
+        F.expr(f"coalesce({sign.get(name, '-')}sum(net) FILTER (WHERE figure = '{name}'), 0) AS {name}") for name in BALANCE_FIGURES))
+    to_date = moved.selectExpr("date_format(first_day, 'yyyy-MM') AS month", *(
+        f"CAST(sum({name}) OVER (ORDER BY first_day) AS DECIMAL(27,2)) AS {name}" for name in BALANCE_FIGURES))
+    return to_date.selectExpr("*", "CAST(assets + unclassified - liabilities - equity - earnings AS DECIMAL(28,2)) AS difference")
+
+
+BALANCE_SHEET_SQL = """
+WITH lines AS (
+  SELECT date_trunc('month', txn_date) AS m, coalesce(debit, 0) - coalesce(credit, 0) AS net, account_class AS class
+  FROM general_ledger LEFT JOIN chart_of_accounts USING (account_number) WHERE txn_date IS NOT NULL),
+months AS (SELECT DISTINCT m FROM lines),
+sheet AS (
+  SELECT strftime(months.m, '%Y-%m') AS month,
+         coalesce(sum(net) FILTER (class = 'asset'), 0) AS assets,
+         coalesce(-sum(net) FILTER (class = 'liability'), 0) AS liabilities,
+         coalesce(-sum(net) FILTER (class = 'equity'), 0) AS equity,
+         coalesce(-sum(net) FILTER (class IN ('revenue', 'expense')), 0) AS earnings,
+         coalesce(sum(net) FILTER (coalesce(class, '') NOT IN ('asset', 'liability', 'equity', 'revenue', 'expense')), 0) AS unclassified,
+         sum(net) AS difference
+  FROM months JOIN lines ON lines.m <= months.m GROUP BY months.m)
+SELECT * FROM sheet
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finlake.functions import sqltext
+from finlake.operators.tables import running_totals
 
 
 def _expected_by_week(invoices: DataFrame, party: str, paid_on: str, as_of) -> DataFrame:
@@ -128,3 +129,38 @@ SELECT *, billed - settled - posted AS difference,
        sum(billed - settled - posted) OVER (PARTITION BY side ORDER BY month NULLS LAST) AS open_difference
 FROM months
 """
+
+
+PAYMENT_COLUMNS = ["ap_id", "vendor", "currency", "invoice_date", "due_date", "amount"]
+
+
+def vendor_payment_run(payables: DataFrame, pay_by, closed: tuple[str, ...] = ("Paid",)) -> DataFrame:
+    """The open vendor invoices due by a date, and what is left to pay after the vendor's credit notes.
+
+    An invoice is open unless its status is exactly one of ``closed``. The open
+    credit notes of a vendor in a currency cover its due invoices one after the
+    other, oldest due date first. Rows equal in every column are one invoice
+    loaded twice. Invoices without an amount or a due date are not due.
+    """
+    invoices = payables.filter(~F.coalesce(F.col("status").isin(*closed), F.lit(False))).dropDuplicates()
+    credit = invoices.filter("amount < 0").groupBy(F.col("vendor").alias("_vendor"), F.col("currency").alias("_currency")).agg(
+        F.expr("-sum(amount) AS credit"))
+    due = invoices.filter(f"amount > 0 AND due_date <= {sqltext.date_literal(pay_by)}").select(*PAYMENT_COLUMNS)
+    totals = running_totals(due, ["vendor", "currency"], ["due_date", "invoice_date", "ap_id", "amount"], {"due_to_date": "amount"})
+    return totals.join(credit, F.expr("vendor <=> _vendor AND currency <=> _currency"), "left").selectExpr(
+        *PAYMENT_COLUMNS, "CAST(greatest(0, least(amount, coalesce(credit, 0) - due_to_date + amount)) AS DECIMAL(15,2)) AS credit_applied") \
+        .selectExpr("*", "CAST(amount - credit_applied AS DECIMAL(15,2)) AS to_pay")
+
+
+VENDOR_PAYMENT_RUN_SQL = """
+WITH invoices AS (SELECT DISTINCT * FROM accounts_payable WHERE coalesce(status NOT IN ('Paid', 'Void'), true)),
+credit AS (SELECT vendor, currency, -sum(amount) AS credit FROM invoices WHERE amount < 0 GROUP BY ALL),
+due AS (
+  SELECT *, sum(amount) OVER (PARTITION BY vendor, currency ORDER BY due_date, invoice_date, ap_id, amount ROWS UNBOUNDED PRECEDING) AS to_date
+  FROM invoices WHERE amount > 0 AND due_date <= DATE '2026-07-07'),
+covered AS (
+  SELECT due.*, greatest(0, least(amount, coalesce(credit, 0) - to_date + amount)) AS applied
+  FROM due LEFT JOIN credit ON due.vendor IS NOT DISTINCT FROM credit.vendor AND due.currency IS NOT DISTINCT FROM credit.currency)
+SELECT ap_id, vendor, currency, invoice_date, due_date, amount, applied::DECIMAL(15,2) AS credit_applied, (amount - applied)::DECIMAL(15,2) AS to_pay
+FROM covered
+"""

@@ -72,6 +72,18 @@ ACCOUNT_HISTORY = _schema(
     ("period_id", LongType()), ("account_number", IntegerType()), ("valid_from", DateType()),
     ("account_name", StringType()))
 
+# Stored tables that later runs change in place of replacing them whole.
+LEDGER_BY_MONTH = _schema(("id", LongType()), *((f.name, f.dataType) for f in GENERAL_LEDGER.fields), ("month", DateType()))
+
+BUDGET_PLAN = _schema(
+    ("id", LongType()), ("fiscal_year", IntegerType()), ("dept", StringType()), ("quarter", IntegerType()),
+    ("budget_usd", MONEY), ("forecast_usd", MONEY), ("actual_usd", MONEY), ("variance_usd", MONEY),
+    ("variance_pct", PERCENT), ("notes", StringType()), ("created_at", TimestampType()), ("updated_at", TimestampType()))
+
+STORED_KEYS = _schema(
+    ("user_id", LongType()), ("provider", StringType()), ("encrypted_key", StringType()), ("masked_key", StringType()),
+    ("model_preference", StringType()), ("created_at", TimestampType()), ("updated_at", TimestampType()))
+
 EXTRACTS: dict[str, StructType] = {
     "general_ledger": GENERAL_LEDGER,
     "accounts_payable": ACCOUNTS_PAYABLE,

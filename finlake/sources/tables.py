@@ -16,6 +16,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from finlake.session import run_dir
+
 VERSION_COLUMN = "v"
 
 
@@ -31,14 +33,27 @@ def write_version(df: DataFrame, table_dir: str, version: str | None = None) ->
     return path
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match ``pattern``, on whatever file system it names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or ()]
+
+
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest committed version of the table at ``table_dir``, which may be empty.
 
     Versions are chosen by folder name and commit marker, so older ones are
     never opened, however many there are.
     """
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{VERSION_COLUMN}=*/_SUCCESS")
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
-    if not found:
+    committed = matching_paths(spark, f"{table_dir.rstrip('/')}/{VERSION_COLUMN}=*/_SUCCESS")
+    if not committed:
         raise FileNotFoundError(f"no committed version of {table_dir}")
-    return spark.read.parquet(max(status.getPath().getParent().toString() for status in found))
+    return spark.read.parquet(max(committed).rsplit("/", 1)[0])
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once below the session's shared folder and read back from there."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

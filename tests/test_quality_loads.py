@@ -113,7 +113,8 @@ def test_table_steps(spark):
                                     "k string, v int, created_at timestamp, seq int")
     got = sorted((tuple(r)[:3] for r in upsert(target, changes.drop("created_at"), ["k"], ["seq"]).collect()),
                  key=lambda t: t[1])
-    assert got == [(1, "a", 10), (2, "b", None), (None, "c", 30)]
+    assert [row[1:] for row in got] == [("a", 10), ("b", None), ("c", 30)]
+    assert [row[0] for row in got[:2]] == [1, 2] and got[2][0] > 2
     once = upsert(target, changes.drop("created_at"), ["k"], ["seq"])
     twice = upsert(spark.createDataFrame(once.collect(), once.schema), changes.drop("created_at"), ["k"], ["seq"])
     assert sorted(map(str, twice.collect())) == sorted(map(str, once.collect()))

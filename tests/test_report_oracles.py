@@ -53,6 +53,9 @@ CASES = {
     "gl_by_name_in_force": (jobs.gl_by_name_in_force, ledger.GL_BY_NAME_IN_FORCE_SQL, False),
     "gl_changes_after_close": (jobs.gl_changes_after_close, ledger.GL_CHANGES_AFTER_CLOSE_SQL, False),
     "forecast_accuracy_by_dept": (jobs.forecast_accuracy_by_dept, budget.FORECAST_ACCURACY_BY_DEPT_SQL, False),
+    "ledger_journal_book": (jobs.ledger_journal_book, ledger.JOURNAL_BOOK_SQL, False),
+    "balance_sheet_by_month": (jobs.balance_sheet_by_month, ledger.BALANCE_SHEET_SQL, False),
+    "vendor_payment_run": (jobs.vendor_payment_run, settlement.VENDOR_PAYMENT_RUN_SQL, False),
     "gl_by_account": (jobs.gl_by_account, ledger.GL_BY_ACCOUNT_SQL, False),
     "gl_by_dept": (jobs.gl_by_dept, ledger.GL_BY_DEPT_SQL, False),
     "gl_monthly_trend": (jobs.gl_monthly_trend, ledger.GL_MONTHLY_TREND_SQL, True),
@@ -92,7 +95,7 @@ def test_matches_duckdb(spark, sf001, name):
                                   "null_token_cleanup", "orphan_user_references", "budget_duplicate_rows",
                                   "screen_questions", "validate_key_records", "normalize_emails",
                                   "constraint_violation_report", "question_activity_by_user_day",
-                                  "budget_forecast_drift"])
+                                  "budget_forecast_drift", "ledger_journal_book", "balance_sheet_by_month", "vendor_payment_run"])
 def test_matches_duckdb_on_odd_rows(spark, data_dir, name):
     job, sql, ordered = CASES[name]
     odd = f"{data_dir}/odd"
