@@ -4,7 +4,7 @@ A caller's statement runs only when Spark's own parser accepts it as a single
 query, which refuses DROP, INSERT, SET, ``WITH ... INSERT``, ``EXECUTE
 IMMEDIATE`` and several statements. The parsed plan is then searched, however
 the text was written: every relation must be one of the given tables or a
-common table expression of the statement, and it may not call functions that
+common table expression in scope there, and it may not call functions that
 reach the JVM (``reflect``, ``java_method``), run scripts (``TRANSFORM ...
 USING``) or build names at run time (``IDENTIFIER``). The result is a lazy
 DataFrame; there is no row limit or timeout.
@@ -26,34 +26,80 @@ REFUSED_FUNCTIONS = {"reflect", "java_method", "try_reflect"}
 REFUSED_NODES = ("ScriptTransformation", "WithUnresolvedIdentifier", "UnresolvedIdentifier")
 
 
-# Quoted text, then what may follow a statement without changing it: white
-# space, semicolons and comments; then any other character.
-_PIECES = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|(?P<ending>\s+|;|--[^\n]*|/\*.*?\*/)|.""", re.DOTALL)
+# Quoted text, then what may follow a statement without changing it (white
+# space, semicolons and comments), then any other character.
+_PIECES = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|(?P<ending>\s+|;|--[^\n]*)|(?P<comment>/\*)|.""", re.DOTALL)
+_COMMENT_MARKS = re.compile(r"/\*|\*/")
 
 
 class ReadOnlyViolation(ValueError):
     """The statement is not a single read-only query over the registered tables."""
 
 
+def _comment_end(text: str, at: int) -> int:
+    """Where the comment opened at ``at`` ends; comments nest."""
+    depth = 0
+    for mark in _COMMENT_MARKS.finditer(text, at):
+        depth += 1 if mark[0] == "/*" else -1
+        if not depth:
+            return mark.end()
+    return len(text)
+
+
 def _without_ending(text: str) -> str:
     """``text`` up to its last piece that is part of a statement."""
-    return text[:max((piece.end() for piece in _PIECES.finditer(text) if not piece["ending"]), default=0)]
+    at = last = 0
+    while piece := _PIECES.match(text, at):
+        at = _comment_end(text, at) if piece["comment"] else piece.end()
+        if not (piece["comment"] or piece["ending"]):
+            last = at
+    return text[:last]
 
 
-def _parsed_nodes(spark: SparkSession, text: str) -> Iterator[dict]:
-    """Every node of the statement's parsed plan, with those of subqueries and expressions."""
+def _parsed(spark: SparkSession, text: str) -> list:
+    """The statement's parsed plan: nodes in a list, each followed by its children."""
     try:
-        plan = json.loads(spark._jsparkSession.sessionState().sqlParser().parseQuery(text).toJSON())
+        return json.loads(spark._jsparkSession.sessionState().sqlParser().parseQuery(text).toJSON())
     except Exception as exc:
         raise ReadOnlyViolation(f"not a single read-only query: {str(exc).splitlines()[0]}") from None
-    waiting = [plan]
+
+
+def _end(tree: list, at: int) -> int:
+    """Where the node at ``at`` and all below it end."""
+    open_nodes = 1
+    while open_nodes:
+        open_nodes += int(tree[at]["num-children"]) - 1
+        at += 1
+    return at
+
+
+def _nodes(plan: list) -> Iterator[tuple[dict, frozenset[str]]]:
+    """Every node, those of subqueries and expressions too, with the names that WITH gives it.
+
+    Such a name holds in the query below its WITH and in later entries of it; in
+    its own entry only if the WITH is recursive.
+    """
+    waiting: list[tuple] = [(plan, frozenset())]
     while waiting:
-        node = waiting.pop()
-        if isinstance(node, dict):
-            yield node
-            waiting.extend(node.values())
-        elif isinstance(node, list):
-            waiting.extend(node)
+        part, names = waiting.pop()
+        if isinstance(part, dict):
+            waiting.extend((value, names) for value in part.values())
+        elif isinstance(part, list) and part and isinstance(part[0], dict) and "num-children" in part[0]:
+            scopes = [(len(part), names)]
+            for at, node in enumerate(part):
+                scopes = [scope for scope in scopes if at < scope[0]]
+                seen = scopes[-1][1]
+                if node["class"].endswith(".UnresolvedWith"):
+                    recursive = str(node.get("allowRecursion")).lower() == "true"
+                    for entry in node["cteRelations"]:
+                        name = {str(entry["_1"]).lower()}
+                        waiting.append((entry["_2"], seen | name if recursive else seen))
+                        seen = seen | name
+                    scopes.append((_end(part, at), seen))
+                yield node, seen
+                waiting.extend((value, seen) for field, value in node.items() if field != "cteRelations")
+        elif isinstance(part, list):
+            waiting.extend((value, names) for value in part)
 
 
 def _names(parts) -> list[str]:
@@ -62,9 +108,8 @@ def _names(parts) -> list[str]:
     return [str(part).lower() for part in parts]
 
 
-def _check(nodes: list[dict], tables: set[str]) -> None:
-    own = {str(entry["_1"]).lower() for node in nodes for entry in node.get("cteRelations") or [] if isinstance(entry, dict)}
-    for node in nodes:
+def _check(plan: list, tables: set[str]) -> None:
+    for node, own in _nodes(plan):
         kind = str(node.get("class", "")).rsplit(".", 1)[-1]
         if any(name in kind for name in REFUSED_NODES):
             raise ReadOnlyViolation("the statement runs a script or builds names at run time")
@@ -96,7 +141,7 @@ def read_only_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
                   args: dict | None = None) -> DataFrame:
     """Run ``sql`` over ``tables``, named as given, or refuse it."""
     text = _without_ending(sql)
-    _check(list(_parsed_nodes(spark, text)), {name.lower() for name in tables})
+    _check(_parsed(spark, text), {name.lower() for name in tables})
     with _registered(spark, tables):
         return spark.sql(text, args or None)
 

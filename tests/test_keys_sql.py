@@ -108,6 +108,24 @@ def test_read_only_sql(spark):
             read_only_sql(spark, bad, tables)
 
 
+def test_sql_with_names_hold_only_in_their_scope(spark):
+    tables = {"budget_forecast": table(spark, "budget_forecast", budget_rows())}
+    spark.createDataFrame([("s",)], "secret string").createOrReplaceTempView("payroll")
+    for bad in ["SELECT p.secret FROM payroll p WHERE NOT EXISTS (WITH payroll AS (SELECT 1 FROM budget_forecast WHERE dept = 'none') SELECT * FROM payroll)",
+                "WITH payroll AS (SELECT * FROM payroll) SELECT * FROM payroll",
+                "WITH a AS (SELECT * FROM payroll), payroll AS (SELECT 1) SELECT * FROM a",
+                "SELECT * FROM (WITH payroll AS (SELECT 1 AS x) SELECT * FROM payroll) JOIN payroll"]:
+        with pytest.raises(ReadOnlyViolation):
+            read_only_sql(spark, bad, tables)
+    for good, rows in [("WITH payroll AS (SELECT 1 AS x) SELECT * FROM payroll WHERE EXISTS (SELECT * FROM payroll)", [(1,)]),
+                       ("WITH a AS (SELECT 1 AS x), b AS (SELECT x + 1 AS x FROM a) SELECT * FROM b", [(2,)]),
+                       ("WITH RECURSIVE n(i) AS (SELECT 1 UNION ALL SELECT i + 1 FROM n WHERE i < 3) SELECT max(i) FROM n", [(3,)]),
+                       ("SELECT count(*) FROM budget_forecast b JOIN range(2021, 2030) y ON b.fiscal_year = y.id", [(len(budget_rows()),)]),
+                       ("SELECT 1; /* a /* ; */ it's c */ -- done", [(1,)])]:
+        assert list(map(tuple, read_only_sql(spark, good, tables).collect())) == rows
+    spark.catalog.dropTempView("payroll")
+
+
 def test_sql_keeps_the_callers_views(spark):
     tables = {"budget_forecast": table(spark, "budget_forecast", budget_rows())}
     spark.range(3).createOrReplaceTempView("budget_forecast")
