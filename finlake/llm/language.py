@@ -7,9 +7,9 @@ phrase costs about log2(n) bits (a pointer into n characters of that
 language), so the language with the fewest bits per character explains the
 text best.
 
-The automata are one transition table in which a failed match already leads
-to the start of the next phrase. Blocks of many texts then walk the table in
-step, one array operation for all blocks and languages.
+Only the transitions that exist are kept, packed into one array for all
+languages, so that an alphabet of thousands of letters costs a few MB. Blocks of many texts walk the automata in step, a few
+array operations for all blocks and languages.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ BLOCK_CHARS = 512        # each block of a text is parsed on its own
 CHUNK_CHARS = 1 << 20    # characters handled at a time, whatever a text's length
 
 _SPACE, _UNKNOWN = 0, 1  # symbols: any run of non-letters; a letter no language has
+_FREE = -1               # owner of an empty slot
+_CROWDED = 64            # transitions of a state that gets a stretch of its own
 
 
 @dataclass(frozen=True)
@@ -36,10 +38,12 @@ class LanguageModel:
 
     languages: list[str]
     symbols: np.ndarray      # symbol of each code point
-    table: np.ndarray        # (next row start) * 2 + (1 if a new phrase began)
-    roots: np.ndarray        # row start of each language's root
+    base: np.ndarray         # a state's transition on a symbol is at base + symbol,
+    owner: np.ndarray        # if the owner there is that state;
+    target: np.ndarray       # this is the state it leads to
+    restart: np.ndarray      # per language and symbol, the state after a new phrase's first symbol
+    roots: np.ndarray        # root state of each language, which has no transitions here
     bits: np.ndarray         # bits per phrase
-    pad: int                 # symbol that changes nothing, after a text's end
 
 
 def _suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
@@ -82,13 +86,55 @@ def _squeeze(symbols: np.ndarray) -> np.ndarray:
     return keep
 
 
+def _pack(moves: list[dict[int, int]], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(base, owner, target) of the given transitions, most of whose slots stay free.
+
+    States with very many transitions get stretches of their own. The others
+    draw places anywhere, those with more transitions first: a state whose slots
+    are all free, and wanted by no other in that draw, stays there. The rest draw
+    again, with more room if none could stay.
+    """
+    degree = np.array([len(out) for out in moves])
+    codes = np.fromiter((code for out in moves for code in out), np.int64, degree.sum())
+    targets = np.fromiter((to for out in moves for to in out.values()), np.int32, degree.sum())
+    begins = np.cumsum(degree) - degree
+    order = np.argsort(-degree, kind="stable")[:np.count_nonzero(degree)]
+    crowded = np.count_nonzero(degree > _CROWDED)
+    base, stretch = np.zeros(len(moves), np.int64), 0
+    for state in order[:crowded]:
+        own = codes[begins[state]:begins[state] + degree[state]]
+        base[state] = stretch + width - own.min()
+        stretch += own.max() - own.min() + 1
+    room = max(3 * len(codes), stretch) + 2 * width
+    owner, target = np.full(room, _FREE, np.int32), np.zeros(room, np.int32)
+    draw, places, some = np.random.default_rng(0), base[order[:crowded]], order[:crowded]
+    order = order[crowded:]
+    while True:
+        which = np.repeat(np.arange(len(some)), degree[some])
+        entry = np.repeat(begins[some] - np.cumsum(degree[some]) + degree[some], degree[some]) + np.arange(len(which))
+        slots = places[which] + codes[entry]
+        alone = np.zeros(len(slots), bool)
+        alone[np.unique(slots, return_index=True)[1]] = True
+        placed = np.bincount(which, ~alone | (owner[slots] != _FREE), len(some)) == 0
+        base[some[placed]] = places[placed]
+        kept = placed[which]
+        owner[slots[kept]], target[slots[kept]] = some[which[kept]], targets[entry[kept]]
+        if len(some) and not placed.any():
+            owner, target = np.concatenate([owner, np.full(width, _FREE, np.int32)]), np.concatenate([target, np.zeros(width, np.int32)])
+        order = np.concatenate([some[~placed], order])
+        if not len(order):
+            return base, owner, target
+        some = order[:max(1, len(owner) // (8 * degree[order[0]]))]
+        order = order[len(some):]
+        places = draw.integers(0, len(owner) - width, len(some))
+
+
 def learn(samples: dict[str, str]) -> LanguageModel:
     """Build the model from one text per language."""
     languages = sorted(samples)
     alphabet = sorted({c for text in samples.values() for c in text.lower() if c.isalpha()})
-    width = len(alphabet) + 3
-    pad = width - 1
-    symbols = np.zeros(0x110000, np.uint16 if width > 256 else np.uint8)
+    width = len(alphabet) + 2
+    symbols = np.zeros(0x110000, np.min_scalar_type(width))
     for point in range(0x110000):
         if chr(point).isalpha():
             symbols[point] = _UNKNOWN
@@ -96,43 +142,43 @@ def learn(samples: dict[str, str]) -> LanguageModel:
         symbols[ord(letter)] = number
         if len(letter.upper()) == 1:
             symbols[ord(letter.upper())] = number
-    rows, roots, bits = [np.empty((0, width), np.int32)], [], []
-    base = 0
+    packs, restarts, roots, bits = [], [np.empty(0, np.int32)], [], []
+    states = slots = 0
     for language in languages:
         codes = symbols[_code_points(samples[language])]
         codes = codes[_squeeze(codes)]
         moves = _suffix_automaton(codes.tolist())
-        lost = len(moves)                       # after a symbol this language never has
-        restart = np.full(width, (base + lost) * width * 2 + 1, np.int32)
+        restart = np.full(width, states, np.int32)      # a symbol this language never has is a phrase of its own
         for code, state in moves[0].items():
-            restart[code] = (base + state) * width * 2 + 1
-        table = np.tile(restart, (lost + 1, 1))
-        for state, out in enumerate(moves):
-            for code, to in out.items():
-                table[state, code] = (base + to) * width * 2
-        table[:, pad] = (base + np.arange(lost + 1)) * width * 2
-        rows.append(table)
-        roots.append(base * width)
+            restart[code] = states + state
+        base, owner, target = _pack([{}, *moves[1:]], width)
+        packs.append((base + slots, np.where(owner == _FREE, _FREE, owner + states), target + states))
+        restarts.append(restart)
+        roots.append(states)
         bits.append(np.log2(max(len(codes), 2)))
-        base += lost + 1
-    return LanguageModel(languages, symbols, np.concatenate(rows).ravel(), np.array(roots, np.int32),
-                         np.array(bits), pad)
+        states, slots = states + len(moves), slots + len(owner)
+    base, owner, target = (np.concatenate(part).astype(np.int32) for part in zip(*packs)) if packs else [np.empty(0, np.int32)] * 3
+    return LanguageModel(languages, symbols, base, owner, target, np.concatenate(restarts), np.array(roots, np.int32), np.array(bits))
 
 
 def _phrases(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, model: LanguageModel) -> np.ndarray:
     """Phrases per (language, text) for texts at ``starts`` in ``codes``."""
     blocks = -(-lengths // BLOCK_CHARS)
     total = int(blocks.sum())
-    grid = np.full(total * BLOCK_CHARS, model.pad, np.int32)
+    grid, filled = np.zeros(total * BLOCK_CHARS, np.int32), np.zeros(total * BLOCK_CHARS, bool)
     first = np.concatenate([[0], np.cumsum(blocks)])[:-1]
-    grid[np.repeat(first * BLOCK_CHARS - starts, lengths) + np.arange(len(codes))] = codes
-    steps = np.ascontiguousarray(grid.reshape(total, BLOCK_CHARS).T)
+    places = np.repeat(first * BLOCK_CHARS - starts, lengths) + np.arange(len(codes))
+    grid[places], filled[places] = codes, True
+    steps, live = (np.ascontiguousarray(part.reshape(total, BLOCK_CHARS).T) for part in (grid, filled))
     state = np.repeat(model.roots[:, None], total, axis=1)
-    count = np.ones_like(state)
-    for symbols in steps:
-        moved = model.table.take(state + symbols, mode="clip")
-        count += moved & 1
-        state = moved >> 1
+    count = np.zeros_like(state)
+    width = len(model.restart) // max(len(model.roots), 1)
+    row = np.arange(len(model.roots), dtype=np.int32)[:, None] * width
+    for symbols, counted in zip(steps, live):
+        place = model.base.take(state) + symbols
+        broken = model.owner.take(place) != state
+        count += broken & counted
+        state = np.where(broken, model.restart.take(row + symbols), model.target.take(place))
     sums = np.concatenate([np.zeros((len(model.roots), 1), np.int64), np.cumsum(count, axis=1)], axis=1)
     return sums[:, first + blocks] - sums[:, first]
 
@@ -171,8 +217,9 @@ def gather_samples(labelled: DataFrame, chars: int = TRAIN_CHARS) -> dict[str, s
     """A bounded, repeatable sample of text per value of ``lang``.
 
     Documents are chosen by a hash of their text, so copies count once, at a rate
-    of the different texts that yields a few times ``chars``; at most ``PIECE_CHARS`` of each are used, so that no
-    document dominates. Only this sample reaches the driver.
+    of the different texts that yields a few times ``chars``. No document dominates:
+    each gives at most ``PIECE_CHARS``, from a place that its hash picks in the
+    whole text. Only this sample reaches the driver.
     """
     known = labelled.filter("lang IS NOT NULL AND length(text) > 0").select("lang", "text")
     order = F.xxhash64("text")
@@ -181,8 +228,9 @@ def gather_samples(labelled: DataFrame, chars: int = TRAIN_CHARS) -> dict[str, s
     rate = F.lit(0)
     for language, count in sizes.items():
         rate = F.when(F.col("lang") == language, F.lit(min(1_000_000, 1_000_000 * wanted // count + 1))).otherwise(rate)
+    start = F.pmod(F.xxhash64("text", F.lit("piece")), F.greatest(F.length("text") - PIECE_CHARS + 1, F.lit(1))) + 1
     rows = (known.filter(F.pmod(order, F.lit(1_000_000)) < rate)
-            .select("lang", F.substring("text", 1, PIECE_CHARS).alias("piece"), order.alias("place"))
+            .select("lang", F.substring("text", start.cast("int"), F.lit(PIECE_CHARS)).alias("piece"), order.alias("place"))
             .distinct().orderBy("lang", "place").collect())
     samples: dict[str, str] = {}
     for row in rows:

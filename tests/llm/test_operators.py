@@ -1,5 +1,6 @@
 """Corpus operators against plain versions, on small texts made up for the tests, odd rows included."""
 
+import pickle
 import random
 import re
 import string
@@ -250,6 +251,33 @@ def test_languages(spark, docs, empty):
     assert set(language.gather_samples(labelled)) == {"xx"}
 
 
+def plain_phrases(text, sample):
+    """Longest matches one after the other, in blocks as the operator cuts them."""
+    squeeze = lambda text: re.sub(r"\0+", "\0", "".join(c if c.isalpha() else "\0" for c in text.lower())).strip("\0")
+    known, codes, count = squeeze(sample), squeeze(text), 0
+    for at in range(0, len(codes), language.BLOCK_CHARS):
+        block, start = codes[at:at + language.BLOCK_CHARS], 0
+        while start < len(block):
+            end = start + 1
+            while end <= len(block) and block[start:end] in known:
+                end += 1
+            start, count = max(end - 1, start + 1), count + 1
+    return count
+
+
+def test_languages_with_thousands_of_letters():
+    rng = random.Random(11)
+    samples = {f"latin{n}": words(n, 3000, 300) for n in range(7)}
+    for script in range(3):
+        letters = [chr(0x3400 + 4000 * script + n) for n in range(3000)]
+        samples[f"script{script}"] = "".join(rng.choice(letters[:40] + letters + [" "] * 300) for _ in range(language.TRAIN_CHARS))
+    model = language.learn(samples)
+    assert len(pickle.dumps(model)) < 50_000_000
+    for text in [words(3, 200, 300), samples["script1"][50:900], "xyz" + samples["script2"][:30], "a"]:
+        bits, _ = language.parse([text], model)
+        assert np.rint(bits[0] / model.bits).tolist() == [plain_phrases(text, samples[name]) for name in model.languages]
+
+
 def test_copies_do_not_crowd_out_a_language_sample(spark):
     texts = spark.createDataFrame([(words(n, 100), "xx") for n in range(300)], "text string, lang string")
     copies = spark.range(100_000).selectExpr("'the same text over and over' AS text", "'xx' AS lang")
