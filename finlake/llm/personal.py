@@ -2,8 +2,9 @@
 
 Patterns find the well-formed cases. From those labelled spans a
 character-level BiLSTM-CRF learns what the four kinds look like in context,
-and adds spans that the patterns miss: a card number with a mistyped digit, a
-phone number without its plus sign, an address with one part too large.
+and adds spans that the patterns miss: a phone number without its plus sign,
+with or without brackets, or an address with one part too large. Card numbers
+must pass their checksum all the same, as order numbers look like them.
 
 Every such span holds a digit or an @, so only the text around those is
 tagged. It is cut into overlapping windows; where they overlap, each character
@@ -96,20 +97,40 @@ def _windows(symbols: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[::STRIDE]
 
 
+def _loosened(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
+    """The text with its phone numbers as people also write them: no plus sign, every other one without brackets."""
+    pieces, moved, done, shift = [], [], 0, 0
+    for kind, start, end in sorted(spans, key=lambda span: span[1:]):
+        if kind == "phone" and start >= done:
+            number = text[start + 1:end]
+            number = number if start % 2 else number.replace("(", "").replace(")", "")
+            pieces += [text[done:start], number]
+            moved.append((kind, start - shift, start - shift + len(number)))
+            done, shift = end, shift + end - start - len(number)
+        elif start >= done:
+            moved.append((kind, start - shift, end - shift))
+    return "".join([*pieces, text[done:]]), moved
+
+
 def _labelled(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    tags = np.zeros(len(text), np.uint8)
-    for kind, start, end in pattern_spans(text):
-        tags[start:end] = np.where(tags[start:end] == 0, KINDS.index(kind) + 1, tags[start:end])
-    symbols = tagger.text_symbols(text)
-    for start, end in _stretches(text):
-        yield from zip(_windows(symbols[start:end]), _windows(tags[start:end]))
+    """Windows of symbols and tags, those around phone numbers once more with the numbers loosened."""
+    spans = pattern_spans(text)
+    variants = [(text, spans)]
+    if any(kind == "phone" for kind, _, _ in spans):
+        variants.append(_loosened(text, spans))
+    for whole, known in variants:
+        tags = np.zeros(len(whole), np.uint8)
+        for kind, start, end in known:
+            tags[start:end] = np.where(tags[start:end] == 0, KINDS.index(kind) + 1, tags[start:end])
+        symbols = tagger.text_symbols(whole)
+        for start, end in _stretches(whole):
+            yield from zip(_windows(symbols[start:end]), _windows(tags[start:end]))
 
 
 def learn(docs: DataFrame, windows: int = TRAIN_WINDOWS) -> dict[str, np.ndarray]:
     """Train the tagger on at most ``windows`` windows labelled by the patterns.
 
-    They are chosen by a hash from all documents. Some are also shown with the
-    plus sign of their phone numbers missing, as people write them.
+    They are chosen by a hash from all documents.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,12 +146,7 @@ def learn(docs: DataFrame, windows: int = TRAIN_WINDOWS) -> dict[str, np.ndarray
     tags = np.array([np.frombuffer(row["tags"], np.uint8) for row in rows]).reshape(-1, WINDOW)
     if not len(rows):
         return {}
-    plus = int(tagger.text_symbols("+")[0])
-    again = np.flatnonzero(((symbols == plus) & (tags == len(KINDS))).any(axis=1))[::3]
-    bare, bare_tags = symbols[again], tags[again]
-    gone = (bare == plus) & (bare_tags == len(KINDS))
-    bare, bare_tags = np.where(gone, tagger.SPACE, bare), np.where(gone, 0, bare_tags)
-    return tagger.train(np.concatenate([symbols, bare]), np.concatenate([tags, bare_tags]).astype(np.int64), len(KINDS) + 1)
+    return tagger.train(symbols, tags.astype(np.int64), len(KINDS) + 1)
 
 
 _INSIDE = np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1])[:, None] + np.float32(1)
@@ -143,7 +159,7 @@ def _plausible(kind: str, text: str) -> bool:
         return bool(re.fullmatch(r"\S+@\S+\.\S+", text))
     if kind == "ip":
         return bool(re.fullmatch(r"[0-9]+(\.[0-9]+){3}", text))
-    return 13 <= count <= 19 if kind == "card" else 9 <= count <= 15
+    return 13 <= count <= 19 and _luhn(_digits(text)) if kind == "card" else 9 <= count <= 15
 
 
 def tag_spans(texts: list[str], model: dict) -> list[list[Span]]:
@@ -170,8 +186,10 @@ def tag_spans(texts: list[str], model: dict) -> list[list[Span]]:
                     piece = texts[number][start + low:start + high]
                     low += len(piece) - len(piece.lstrip())
                     kind, piece = KINDS[tags[low] - 1], piece.strip().rstrip(".,;:")
-                    if _plausible(kind, piece):
-                        found[number].append((kind, int(start + low), int(start + low + len(piece))))
+                    low, high = int(start + low), int(start + low + len(piece))
+                    cut = any(c.isdigit() for c in texts[number][max(low - 1, 0):low] + texts[number][high:high + 1])
+                    if _plausible(kind, piece) and not cut:
+                        found[number].append((kind, low, high))
     return found
 
 

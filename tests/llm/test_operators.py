@@ -328,6 +328,15 @@ def test_personal_data_tagger(spark, docs, empty):
     held = [f"{words(n, 9)} {number()} {words(n, 9)}" for n in range(1000, 1030)]
     tagged = personal.tag_spans(held, model)
     assert sum(plain_spans(text) == [s for s in own if s[0] == "phone"] for text, own in zip(held, tagged)) >= 27
+    loose, found = [number()[1:].translate(str.maketrans("", "", "()" if n % 2 else "")) for n in range(60)], 0
+    for n, text in enumerate(loose):         # phone numbers without plus signs, every other one without brackets
+        whole = f"{words(n, 9)} {text} {words(n + 7, 9)}"
+        start = whole.index(f" {text} ") + 1
+        assert personal.pattern_spans(whole) == []
+        found += personal.tag_spans([whole], model) == [[("phone", start, start + len(text))]]
+    clean = [f"{words(n, 20)} order {rng.randrange(10 ** 15, 10 ** 16)} of {words(n, 20)}" for n in range(60)]
+    added = sum(len(set(own) - set(personal.pattern_spans(text))) for text, own in zip(clean, personal.tag_spans(clean, model)))
+    assert found >= 54 and added <= 3
     got = by_id(personal.find_personal_data(docs, model), "pattern_spans", "spans")
     assert all([tuple(s) for s in known] == plain_spans(text or "") and set(known) <= set(every)
                for text, (known, every) in zip(odd_texts(), (got[n * 3] for n in range(len(got)))))
