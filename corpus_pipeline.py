@@ -16,9 +16,13 @@ from finlake.llm.common import read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose text has no letter, so no language; labels are not needed for that."""
-    model = language.learn(language.gather_samples(docs))
-    return language.identify_languages(docs, model).filter("has_letter").select(docs.columns)
+    """Drop documents whose text has no letter, so no language, and give unlabelled ones the language found.
+
+    Without any labels there is no language to learn: ``lang`` stays null then.
+    """
+    found = language.identify_languages(docs, language.learn(language.gather_samples(docs))).filter("has_letter")
+    known = F.when(F.col("lang_pred") != language.UNDETERMINED, F.col("lang_pred"))
+    return found.withColumn("lang", F.coalesce("lang", known)).select(docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
