@@ -208,8 +208,8 @@ def learn(docs: DataFrame, labels: DataFrame, label: str, terms: bool = True, st
 
 
 def _size(docs: DataFrame) -> Column:
-    """The length metadata, where the table has it."""
-    return F.col("n_chars").cast("long") if "n_chars" in docs.columns else F.lit(None).cast("long")
+    """The length metadata, where the table has it; what is no number counts as missing."""
+    return F.col("n_chars").cast("string").try_cast("long") if "n_chars" in docs.columns else F.lit(None).cast("long")
 
 
 def score(docs: DataFrame, machine: Machine, column: str, terms: bool = True, structure: bool = True) -> DataFrame:

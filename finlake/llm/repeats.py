@@ -259,10 +259,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     document with a smaller id, or further left in its own. Texts are UTF-8;
     null is empty, and texts under 100 bytes stay whole. Rows that repeat an id
     with another text count as further documents; rows equal in both are one
-    document and get one result. A null id comes first.
+    document and get one result. A null id comes first. An empty table stays empty.
     """
     keyed = docs.withColumn("_doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))).withColumn("_row", F.xxhash64("text"))
-    runs = _repeated_runs(keyed).groupBy("doc", "row").agg(F.collect_list("runs").alias("_runs"))
+    runs = _repeated_runs(keyed.select("_doc", "_row", "text")).groupBy(F.col("doc").alias("_run_doc"), F.col("row").alias("_run_row")).agg(
+        F.collect_list("runs").alias("_runs"))
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
@@ -278,8 +279,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             rows.append((raw[~gone].tobytes(), len(raw), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    joined = keyed.join(runs, (F.col("_doc") == F.col("doc")) & F.col("_row").eqNullSafe(F.col("row")), "left")
+    joined = keyed.join(runs, (F.col("_doc") == F.col("_run_doc")) & F.col("_row").eqNullSafe(F.col("_run_row")), "left")
     result = joined.withColumn("_cut", cut("text", "_runs"))
     for name in ("kept", "n_bytes", "n_removed", "n_spans"):
         result = result.withColumn(name, F.col(f"_cut.{name}"))
-    return result.drop("_doc", "_row", "doc", "row", "_runs", "_cut")
+    return result.drop("_doc", "_row", "_run_doc", "_run_row", "_runs", "_cut")

@@ -377,6 +377,23 @@ def test_documents_without_language_labels_pass(spark):
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()} == {1, 4}
 
 
+def test_unlabelled_documents_get_the_language_found(spark):
+    import corpus_pipeline
+    texts = {"xx": "the cat and the dog went over the hill ", "yy": "der hund und die katze gingen zum berg "}
+    rows = [(n, texts[lang] * 20, lang) for n, lang in enumerate(["xx", "yy"] * 9)] + [(90, "Die Katze und der Hund", None), (91, "the dog", "yy"), (92, "?", "xx")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = by_id(corpus_pipeline.keep_known_languages(spark, docs, ""), "lang")
+    assert kept[90] == ("yy",) and kept[91] == ("yy",) and 92 not in kept and len(kept) == 20
+
+
+def test_columns_named_as_the_operators_name_theirs(spark):
+    rows = spark.createDataFrame([(1, words(1, 90), 7, "r", "many"), (2, words(1, 90), 8, "s", "12")],
+                                 "doc_id long, text string, doc int, row string, n_chars string")
+    assert by_id(repeats.remove_repeats(rows), "doc", "row", "n_spans") == {1: (7, "r", 0), 2: (8, "s", 1)}
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    assert quality.score_quality(rows, quality.learn_quality(rows, labels)).filter("quality BETWEEN 0 AND 1").count() == 2
+
+
 def test_a_repeated_line_outlives_near_copies(spark):
     import corpus_pipeline
     line, body = "This line stands in three documents.", words(1, 80, 9999)
