@@ -20,6 +20,7 @@ from finlake.llm.common import ascii_lower, stored
 
 MIN_DOCS = 3
 MIN_CHARS = 20
+HOLDER_SHARES = 16       # tasks among which the documents of one line are dealt
 BITS_PER_LINE = 16
 MAX_FILTER_BITS = 1 << 30      # 128 MB, the most that is ever broadcast
 BLOCK_BYTES = 1 << 14
@@ -108,7 +109,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: in
     rest, joined by line breaks; ``n_lines`` counts the lines before and
     ``n_dropped`` those dropped. Null and empty texts are one empty line and
     become "". Every row counts as a document; rows that share the largest id
-    all keep the line, and a null id is smaller than any other.
+    all keep the line, and a null id is smaller than any other. An empty table
+    stays empty.
     """
     keys = F.array_distinct(F.filter(F.transform(text_lines(F.col("text")), line_key), lambda k: F.length(k) >= min_chars))
     lines = docs.select("doc_id", F.explode(keys).alias("line")).select("doc_id", "line", F.xxhash64("line").alias("hash"))
@@ -124,7 +126,9 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: in
     repeats = stored(lines.filter(suspected("hash")).select("doc_id", F.unhex(F.md5("line")).alias("line")), "line-repeats")
     confirmed = (repeats.groupBy("line").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"))
                  .filter(F.col("docs") >= min_docs).select("line", "keeper"))
-    drops = (repeats.join(confirmed, "line").filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(HOLDER_SHARES))          # the holders of a common line meet it in several tasks
+    shared = confirmed.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(HOLDER_SHARES - 1))))
+    drops = (repeats.withColumn("share", share).join(shared, ["line", "share"]).filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
              .groupBy(F.col("doc_id").alias("_owner")).agg(F.collect_set("line").alias("_drops")))
     split = (docs.join(drops, F.col("doc_id").eqNullSafe(F.col("_owner")), "left")
              .withColumn("_lines", text_lines(F.col("text"))))
