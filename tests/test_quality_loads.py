@@ -123,3 +123,10 @@ def test_table_steps(spark):
     assert found == {"b": True, "c": False}
     ids = assign_ids(target.drop("id").repartition(2)).select("id").collect()
     assert len({r.id for r in ids}) == 2
+
+
+def test_row_counts_of_every_table(spark, sf0001):
+    from finlake import jobs
+    counts = {r.tbl: r.cnt for r in jobs.table_row_counts(spark, sf0001).collect()}
+    tables = ("general_ledger", "accounts_payable", "accounts_receivable", "budget_forecast", "expense_claims", "app_users")
+    assert counts == {name: len(spark.read.parquet(f"{sf0001}/{name}.parquet").collect()) for name in tables}
