@@ -56,8 +56,10 @@ class KeyedTable:
         """
         names = [name for name in self.keys if name in keys.columns]
         stored = self._stored(keys.sparkSession)
-        held = stored.filter(F.col("bucket").isin(self._touched(keys))).join(keys, names, "left_semi")
-        buckets = {row.bucket for row in held.select("bucket").distinct().collect()} | (self._touched(rows) if rows is not None else set())
+        buckets = self._touched(keys)
+        if rows is None:
+            held = stored.filter(F.col("bucket").isin(buckets)).join(keys, names, "left_semi")
+            buckets = {row.bucket for row in held.select("bucket").distinct().collect()}
         if buckets:
             kept = delete_by_key(stored.filter(F.col("bucket").isin(buckets)), keys, names).select(*self.schema.names)
             self._write(kept if rows is None else kept.union(rows.select(*self.schema.names)), buckets)
