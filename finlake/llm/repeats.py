@@ -21,10 +21,12 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finlake.llm import lines
+from finlake.llm.common import stored
 from finlake.llm.suffixes import LENGTH, repeated_suffixes
 
 ANCHOR = 20
@@ -107,11 +109,11 @@ def _strings(stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return whole, owner, inner
 
 
-def _crowded_anchors(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """Anchors that more than about ``CROWD`` different stretches share, and how many strings those hold.
+def _crowded_anchors(docs: DataFrame) -> tuple[bytes, int, int]:
+    """A filter of the anchors that more than about ``CROWD`` different stretches share, its bits, and how many strings those hold.
 
-    They are judged by a sample of the text. Which anchors are named affects only
-    how strings are brought together, never the result.
+    They are judged by a sample of the text. Which anchors the filter holds affects
+    only how strings are brought together, never the result, so its size is bounded.
     """
     part = min(1.0, SAMPLED_CROWD / CROWD)
 
@@ -129,18 +131,26 @@ def _crowded_anchors(docs: DataFrame) -> tuple[np.ndarray, int]:
     found = (docs.select("text").mapInArrow(find, "hash long, kind long, strings long")
              .groupBy("hash", "kind").agg(F.sum("strings").alias("strings"))
              .groupBy("hash").agg(F.count("*").alias("kinds"), F.sum("strings").alias("strings"))
-             .filter(F.col("kinds") > CROWD * part).collect())
-    return np.array([row["hash"] for row in found], np.int64).view(np.uint64), int(sum(row["strings"] for row in found) / part)
+             .filter(F.col("kinds") > CROWD * part))
+    found = stored(found.select("hash", "strings"), "crowded-anchors")
+    anchors, strings = found.agg(F.count("*"), F.coalesce(F.sum("strings"), F.lit(0))).first()
+    bits = lines.filter_bits(anchors)
+    return lines.twice_seen(found.select(F.explode(F.array("hash", "hash"))), bits), bits, int(strings / part)
 
 
-def _hashes(docs: DataFrame, crowded: np.ndarray) -> DataFrame:
+def _apart(anchor: np.ndarray, crowded: Broadcast[bytes], bits: int) -> np.ndarray:
+    """Which anchors the filter of crowded ones may hold."""
+    return lines.in_filter(np.frombuffer(crowded.value, np.uint8), anchor.view(np.int64), bits)
+
+
+def _hashes(docs: DataFrame, crowded: Broadcast[bytes], crowded_bits: int) -> DataFrame:
     """The anchor of each stretch or, if that is crowded, the hash of each of its strings."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in _chunks(batch.column(0).to_pylist()):
                 anchor, *where = _stretches(texts)
-                apart = np.isin(anchor, crowded)
+                apart = _apart(anchor, crowded, crowded_bits)
                 single = _strings(_cut_out(texts, *(part[apart] for part in where)))[0]
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([anchor[~apart], single]).view(np.int64))], ["hash"])
 
@@ -196,9 +206,11 @@ def _covered(records: np.ndarray) -> pd.DataFrame:
 def _gathered(docs: DataFrame) -> DataFrame:
     """Stretches that may repeat, packed by the bucket in which equal strings meet."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    crowded, strings = _crowded_anchors(docs)
+    context = docs.sparkSession.sparkContext
+    anchors, crowded_bits, strings = _crowded_anchors(docs)
+    crowded = context.broadcast(anchors)
     bits = lines.filter_bits((2 * size // CHOICES + strings) * BITS_PER_ANCHOR // lines.BITS_PER_LINE)
-    seen = docs.sparkSession.sparkContext.broadcast(lines.twice_seen(_hashes(docs, crowded), bits))
+    seen = context.broadcast(lines.twice_seen(_hashes(docs, crowded, crowded_bits), bits))
     buckets = int(size // BUCKET_CHARS) + 8
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +220,7 @@ def _gathered(docs: DataFrame) -> DataFrame:
             order = np.lexsort((keys, ids))
             for first, raw in _chunks(batch.column(2).take(pa.array(order)).to_pylist()):
                 anchor, owner, start, count = _stretches(raw)
-                apart = np.isin(anchor, crowded)
+                apart = _apart(anchor, crowded, crowded_bits)
                 may = ~apart & lines.in_filter(known, anchor.view(np.int64), bits)
                 single, stretch, inner = _strings(_cut_out(raw, owner[apart], start[apart], count[apart]))
                 again = lines.in_filter(known, single.view(np.int64), bits)
