@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from finlake.llm import (bpe, contamination, factorisation, language, lines, near_copies, neighbours, personal, quality,
+from finlake.llm import (bpe, components, contamination, factorisation, language, lines, near_copies, neighbours, personal, quality,
                          regions, repeats, suffixes, tagger, toxicity)
 from finlake.llm.components import connected_components
 
@@ -185,6 +185,25 @@ def test_components(spark):
     assert {r.node: r.component for r in connected_components(edges).collect()} == want
 
 
+def test_components_around_hubs(spark, monkeypatch):
+    """A third of all edges end at one node, so some nodes are hubs and most are not."""
+    monkeypatch.setattr(components, "HUBS", 20)
+    rng = np.random.default_rng(8)
+    pairs = [*rng.integers(0, 1500, (500, 2)).tolist(), *([1501, n] for n in rng.integers(0, 1500, 250).tolist())]
+    parent = list(range(1502))
+
+    def root(node):
+        while parent[node] != node:
+            node = parent[node]
+        return node
+
+    for a, b in pairs:
+        low, high = sorted((root(a), root(b)))
+        parent[high] = low
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
+    assert got == {node: root(node) for pair in pairs for node in pair}
+
+
 def test_contamination(spark, docs, empty):
     items = [(1, words(2, 60, 9999)), (2, "ab"), (3, None), (4, "!!"), (5, "C, d")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
