@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 
 WORDS = 5
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 _INSIDE = np.ones(256, bool)
 _INSIDE[[32, 9, 10, 11, 12, 13]] = False
