@@ -117,19 +117,19 @@ def _profiles(docs: DataFrame, partners: DataFrame) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, count = batch.column(0), batch.column(2).to_numpy(zero_copy_only=False)
-            rows, known = [], set()
+            known = set()
             for first, values, starts in shingle_sets(batch.column(1).to_pylist()):
                 sizes = np.diff(starts)
+                rows = []
                 open_to = (count[first:first + len(sizes)] >= _asked(sizes, EXTRA)) & (sizes > 0)
                 for number, size in enumerate(sizes.tolist()):
                     members = values[starts[number]:starts[number + 1]].tobytes()
                     node = hashlib.blake2b(members, digest_size=16).digest()
                     rows.append((size, node if size else None, members if open_to[number] and node not in known else None))
                     known.add(node)
-            if rows:
                 size, node, members = zip(*rows)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(size, pa.int64()), pa.array(node, pa.binary()), pa.array(members, pa.binary())],
-                                                 ["doc_id", "size", "node", "members"])
+                yield pa.RecordBatch.from_arrays([ids.slice(first, len(rows)), pa.array(size, pa.int64()), pa.array(node, pa.binary()),
+                                                  pa.array(members, pa.binary())], ["doc_id", "size", "node", "members"])
 
     joined = docs.join(partners, F.col("_row") == F.col("row"), "left").select("doc_id", "text", F.coalesce("partners", F.lit(0)).alias("partners"))
     return joined.mapInArrow(describe, "doc_id long, size long, node binary, members binary").withColumn("place", F.monotonically_increasing_id())
