@@ -32,7 +32,7 @@ from finlake.llm.shingles import shingle_sets
 PERCENT = 75
 EXTRA = 0.1                    # share of its hashes a set must have in common, among the first ones
 TIED = 0.35                    # the same, once most documents have left
-BUCKET_CHARS = 1 << 24         # characters of text whose hashes meet in one bucket
+BUCKET_CHARS = 1 << 23         # characters of text whose hashes meet in one bucket
 
 PART_HASHES = 1 << 22          # hashes of one group's sets joined in one task: 32 MB, as every further part repeats work
 SHARED_SETS = 8                # sets of a larger group that all its parts have in common, about
