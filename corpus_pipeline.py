@@ -15,11 +15,21 @@ from finlake.llm import bpe, contamination, language, lines, near_copies
 from finlake.llm.common import read_table, stored
 
 
+def bound_batches(spark: SparkSession, megabytes: int) -> None:
+    """Hand Python workers at most about ``megabytes`` of text at a time.
+
+    By default a batch is 10,000 rows, however long their texts. The setting
+    stays in the session, as a stage's result is computed after it returns.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(megabytes << 20))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose text has no letter, so no language, and give unlabelled ones the language found.
 
     Without any labels there is no language to learn: ``lang`` stays null then.
     """
+    bound_batches(spark, 4)
     found = language.identify_languages(docs, language.learn(language.gather_samples(docs))).filter("has_letter")
     known = F.when(F.col("lang_pred") != language.UNDETERMINED, F.col("lang_pred"))
     return found.withColumn("lang", F.coalesce("lang", known)).select(docs.columns)
@@ -35,6 +45,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) ->
 
     That is the one in which ``drop_boilerplate_lines`` leaves a line they share.
     """
+    bound_batches(spark, 16)        # larger ones, as hashes that meet in a batch are not shuffled
     copies = stored(near_copies.near_copy_classes(docs).filter("component_id < doc_id").select("doc_id", "component_id"), "near-copies")
     last = copies.groupBy("component_id").agg(F.max("doc_id").alias("doc_id"))
     others = copies.select("doc_id").union(last.select("component_id")).join(last.select("doc_id"), "doc_id", "left_anti")
@@ -49,6 +60,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its exact text."""
+    bound_batches(spark, 4)
     coded = bpe.decode_documents(bpe.encode_documents(docs))
     return coded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
                         (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("exact"))
