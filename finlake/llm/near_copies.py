@@ -6,9 +6,10 @@ similarity of at least 75 %; the classes are the connected components.
 Distances between unrelated texts are all close to 1, where pivots cannot tell
 them apart, so documents first meet by content. Linked sets share many of
 their smallest shingle hashes; documents without enough such partners have no
-link and leave. Those that stay form groups: each set is tied to the sets it
-shares many small hashes with, and lets go of those it shares so few with
-(a passage, a licence) that no link can depend on them. Each group is joined
+link and leave. Those that stay form groups by their rarest hashes, of which
+linked sets share many too: what many texts repeat (a passage, a licence) comes
+last, so it ties no groups together. A set also lets go of those it shares so
+few with that no link can depend on them. Each group is joined
 exactly in the metric space (``regions``), a large one in several tasks. Exact
 copies count as one set.
 """
@@ -27,12 +28,14 @@ from pyspark.sql import functions as F
 from finlake.llm.common import stored
 from finlake.llm.components import connected_components
 from finlake.llm.regions import link_sets
-from finlake.llm.shingles import shingle_sets
+from finlake.llm.shingles import mixed, shingle_sets
 
 PERCENT = 75
 EXTRA = 0.1                    # share of its hashes a set must have in common, among the first ones
-TIED = 0.35                    # the same, once most documents have left
 BUCKET_CHARS = 1 << 23         # characters of text whose hashes meet in one bucket
+SLOTS = 1 << 22                # counters that tell common hashes from rare ones
+BLOCK = 1 << 12                # counters that are added up together
+SLICE = 512                    # sets worked on at a time
 
 PART_HASHES = 1 << 22          # hashes of one group's sets joined in one task: 32 MB, as every further part repeats work
 SHARED_SETS = 8                # sets of a larger group that all its parts have in common, about
@@ -40,20 +43,29 @@ SHARED_SETS = 8                # sets of a larger group that all its parts have
 _ENTRIES = "bucket int, hashes binary, owners binary, met boolean"
 
 
-def _asked(sizes: np.ndarray, share: float) -> np.ndarray:
+def _asked(sizes: np.ndarray) -> np.ndarray:
     """How many of its first hashes a set of each size shares at least with a linked set, whatever that one's size."""
-    return np.ceil(sizes * share).astype(np.int64) * PERCENT // 100
+    return np.ceil(sizes * EXTRA).astype(np.int64) * PERCENT // 100
 
 
-def _first_hashes(values: np.ndarray, starts: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each set's smallest hashes, among which linked sets must meet, and their sets' numbers."""
+def _first_hashes(values: np.ndarray, starts: np.ndarray, levels: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each set's first hashes, among which linked sets must meet, and their sets' numbers.
+
+    The smallest come first or, with ``levels``, the rarest.
+    """
     sizes = np.diff(starts)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    length = sizes * (100 - PERCENT) // 100 + np.ceil(sizes * share).astype(np.int64)
+    length = sizes * (100 - PERCENT) // 100 + np.ceil(sizes * EXTRA).astype(np.int64)
+    if levels is not None:
+        values = values[np.argsort(owner * 256 + levels[_slots(values)], kind="stable")]
     first = np.arange(len(values)) - starts[owner] < length[owner]
     return values[first], owner[first]
 
 
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(20)).astype(np.int64) & (SLOTS - 1)
+
+
 def _meet(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Sort entries by hash; also tells each group's first place and which entries share their hash."""
     order = np.lexsort((owners, hashes))
@@ -84,14 +96,15 @@ def _partner_counts(docs: DataFrame, buckets: int) -> DataFrame:
 
     Hashes that meet inside a batch are settled there, and only one entry of
     each goes on, so a passage in a third of all documents is shuffled once per
-    batch.
+    batch. A bucket hands on its counts in a few blocks, not one row a document.
     """
+    blocks = 32 + buckets // 16
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             parts = [(part, first + own) for first, values, starts in shingle_sets(batch.column(1).to_pylist())
-                     for part, own in [_first_hashes(values, starts, EXTRA)]]
+                     for part, own in [_first_hashes(values, starts)]]
             if not parts:
                 continue
             hashes, owners, heads, shared = _meet(np.concatenate([p for p, _ in parts]), ids[np.concatenate([o for _, o in parts])])
@@ -104,11 +117,25 @@ def _partner_counts(docs: DataFrame, buckets: int) -> DataFrame:
         _, owners, _, shared = _meet(read("hashes", ~group["met"], np.uint64), read("owners", ~group["met"], np.int64))
         owners = np.concatenate([owners[shared], read("owners", group["met"], np.int64)])
         each = np.concatenate([np.ones(int(shared.sum()), np.int64), read("hashes", group["met"], np.int64)])
-        rows, places = np.unique(owners, return_inverse=True)
-        return pd.DataFrame({"row": rows, "partners": np.bincount(places, each, len(rows)).astype(np.int64)})
+        rows, partners = _summed(owners, each)
+        block = (mixed(rows.view(np.uint64)) % np.uint64(blocks)).astype(np.int64)
+        order = np.argsort(block, kind="stable")
+        edges = np.searchsorted(block[order], np.arange(blocks + 1))
+        return pd.DataFrame([(number, rows[order[at:end]].tobytes(), partners[order[at:end]].tobytes())
+                             for number, (at, end) in enumerate(zip(edges, edges[1:])) if end > at], columns=["block", "rows", "partners"])
 
-    return (docs.select("_row", "text").mapInArrow(describe, _ENTRIES).groupBy("bucket").applyInPandas(count, "row long, partners long")
-            .groupBy("row").agg(F.sum("partners").alias("partners")))
+    def total(group: pd.DataFrame) -> pd.DataFrame:
+        rows, partners = _summed(*(np.frombuffer(b"".join(group[column]), np.int64) for column in ("rows", "partners")))
+        return pd.DataFrame({"row": rows, "partners": partners})
+
+    return (docs.select("_row", "text").mapInArrow(describe, _ENTRIES).groupBy("bucket").applyInPandas(count, "block int, rows binary, partners binary")
+            .groupBy("block").applyInPandas(total, "row long, partners long"))
+
+
+def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, and the sum of each one's values."""
+    found, places = np.unique(keys, return_inverse=True)
+    return found, np.bincount(places, values, len(found)).astype(np.int64)
 
 
 def _profiles(docs: DataFrame, partners: DataFrame) -> DataFrame:
@@ -121,7 +148,7 @@ def _profiles(docs: DataFrame, partners: DataFrame) -> DataFrame:
             for first, values, starts in shingle_sets(batch.column(1).to_pylist()):
                 sizes = np.diff(starts)
                 rows = []
-                open_to = (count[first:first + len(sizes)] >= _asked(sizes, EXTRA)) & (sizes > 0)
+                open_to = (count[first:first + len(sizes)] >= _asked(sizes)) & (sizes > 0)
                 for number, size in enumerate(sizes.tolist()):
                     members = values[starts[number]:starts[number + 1]].tobytes()
                     node = hashlib.blake2b(members, digest_size=16).digest()
@@ -135,21 +162,54 @@ def _profiles(docs: DataFrame, partners: DataFrame) -> DataFrame:
     return joined.mapInArrow(describe, "doc_id long, size long, node binary, members binary").withColumn("place", F.monotonically_increasing_id())
 
 
+def _levels(nodes: DataFrame) -> bytes:
+    """How common the hashes of each slot are, in quarter powers of two.
+
+    Hashes that share a slot are counted together. That only changes the order
+    in which sets are compared, so a fixed number of slots will do.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.uint32)
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE):
+                hashes = np.frombuffer(b"".join(batch.column(0).slice(at, SLICE).to_pylist()), np.uint64)
+                slots, more = np.unique(_slots(hashes), return_counts=True)
+                counts[slots] += more.astype(np.uint32)
+        blocks = counts.reshape(-1, BLOCK)
+        for number in np.flatnonzero(blocks.any(axis=1)):
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([blocks[number].tobytes()], pa.binary())], ["block", "counts"])
+
+    def add(group: pd.DataFrame) -> pd.DataFrame:
+        counts = np.frombuffer(b"".join(group["counts"]), np.uint32).reshape(-1, BLOCK).sum(axis=0, dtype=np.float64)
+        return pd.DataFrame({"block": group["block"][:1], "levels": [(4 * np.log2(counts + 1)).astype(np.uint8).tobytes()]})
+
+    levels = np.zeros((SLOTS // BLOCK, BLOCK), np.uint8)
+    added = nodes.select("members").mapInArrow(count, "block int, counts binary").groupBy("block").applyInPandas(add, "block int, levels binary")
+    for row in added.toLocalIterator():
+        levels[row["block"]] = np.frombuffer(row["levels"], np.uint8)
+    return levels.tobytes()
+
+
 def _meetings(nodes: DataFrame, buckets: int) -> DataFrame:
-    """Edges (a, b) that connect all linked sets, each to the first set its hashes meet in.
+    """Edges (a, b) that connect all linked sets, each to the first set its rarest hashes meet in.
 
     A set drops the edges with the fewest common hashes while their sum stays
     below half of what it shares with any linked set. Two linked sets then keep
     at least one common hash, and so a common first set.
     """
+    common = nodes.sparkSession.sparkContext.broadcast(_levels(nodes))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels = np.frombuffer(common.value, np.uint8)
         for batch in batches:
-            sets = [np.frombuffer(own, np.uint64) for own in batch.column(1).to_pylist()]
-            if sets:
-                values, owner = _first_hashes(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(own) for own in sets])]), TIED)
-                ids = batch.column(0).to_numpy(zero_copy_only=False)
-                hashes, owners, *_ = _meet(values, ids[owner])
+            ids, parts = batch.column(0).to_numpy(zero_copy_only=False), []
+            for at in range(0, batch.num_rows, SLICE):
+                sets = [np.frombuffer(own, np.uint64) for own in batch.column(1).slice(at, SLICE).to_pylist()]
+                values, owner = _first_hashes(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(own) for own in sets])]), levels)
+                parts.append((values, ids[at + owner]))
+            if parts:
+                hashes, owners, *_ = _meet(np.concatenate([p for p, _ in parts]), np.concatenate([o for _, o in parts]))
                 yield from _batch(list(_entry_rows(hashes, owners, buckets)))
 
     def connect(group: pd.DataFrame) -> pd.DataFrame:
@@ -161,7 +221,7 @@ def _meetings(nodes: DataFrame, buckets: int) -> DataFrame:
     edges = (nodes.select("id", "members").mapInArrow(describe, _ENTRIES).groupBy("bucket").applyInPandas(connect, "a long, b long, met long")
              .groupBy("a", "b").agg(F.sum("met").alias("met")))
     least = Window.partitionBy("a").orderBy("met", "b").rowsBetween(Window.unboundedPreceding, 0)
-    asked = F.floor(F.ceil(F.col("size") * TIED) * PERCENT / 100)
+    asked = F.floor(F.ceil(F.col("size") * EXTRA) * PERCENT / 100)
     return (edges.join(nodes.select(F.col("id").alias("a"), "size"), "a").withColumn("below", F.sum("met").over(least))
             .filter((F.col("below") * 2 >= asked)).select("a", "b"))
 
@@ -239,7 +299,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     profiles = stored(_profiles(keyed, _partner_counts(keyed, buckets)), "set-profiles")
     sets = profiles.filter("members IS NOT NULL")
     chosen = sets.groupBy("node").agg(F.min("place").alias("place"))
-    nodes = sets.join(chosen, ["node", "place"], "left_semi").select(F.xxhash64("node").alias("id"), "node", "size", "members")
+    nodes = stored(sets.join(chosen, ["node", "place"], "left_semi").select(F.xxhash64("node").alias("id"), "node", "size", "members"), "distinct-sets")
     groups = connected_components(_meetings(nodes, buckets))
     roots = _joined(nodes, groups)
     placed = profiles.select("doc_id", "size", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -17,7 +17,7 @@ _BASE = np.uint64(0xD1342543DE82EF95)
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
+def mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(33))) * _MIX
     return values ^ (values >> np.uint64(29))
 
@@ -36,7 +36,7 @@ def _word_hashes(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     place = np.arange(starts[0], len(raw)) - np.repeat(starts, spans)
     codes = _CODES[raw[starts[0]:]] * _powers(int(spans.max()))[place]
     codes[~inside[starts[0]:]] = 0
-    return _mixed(np.add.reduceat(codes, starts - starts[0])), np.searchsorted(ends, starts, side="right")
+    return mixed(np.add.reduceat(codes, starts - starts[0])), np.searchsorted(ends, starts, side="right")
 
 
 def shingle_sets(texts: list[str | None], words: int = WORDS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -64,7 +64,7 @@ def shingle_sets(texts: list[str | None], words: int = WORDS) -> Iterator[tuple[
             own = hashes[begin[text_number]:begin[text_number] + counts[text_number]]
             rolled[begin[text_number]] = (own * _powers(words)[:len(own)]).sum() + np.uint64(len(own))
         whole[begin[short]] = True
-        values, owner = _mixed(rolled[whole]), owner[whole]
+        values, owner = mixed(rolled[whole]), owner[whole]
         order = np.lexsort((values, owner))
         values, owner = values[order], owner[order]
         fresh = np.ones(len(values), bool)

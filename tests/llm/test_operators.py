@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from finlake.llm import (bpe, components, contamination, factorisation, language, lines, near_copies, neighbours, personal, quality,
-                         regions, repeats, suffixes, tagger, toxicity)
+                         regions, repeats, shingles, suffixes, tagger, toxicity)
 from finlake.llm.components import connected_components
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -136,6 +136,17 @@ def test_near_copies(docs, empty, monkeypatch, part_hashes):
     assert near_copies.near_copy_classes(empty).count() == 0
 
 
+def test_a_common_passage_ties_no_groups_together(spark):
+    """Pairs of near copies, all with the same passage, are compared pair by pair."""
+    rng, passage = random.Random(5), " ".join(f"licence{n}" for n in range(24))
+    own = [" ".join(f"own{rng.randrange(10 ** 9)}" for _ in range(40)) for _ in range(60)]
+    texts = [text for one in own for text in (f"{one} {passage}", f"{one} {passage} again")]
+    sets = [values.tobytes() for text in texts for _, values, _ in shingles.shingle_sets([text])]
+    nodes = spark.createDataFrame(list(enumerate(sets)), "id long, members binary").withColumn("size", F.length("members") / 8)
+    met = near_copies._meetings(nodes, 8).select("a", "b").distinct().collect()
+    assert sorted(map(sorted, met)) == [[n, n + 1] for n in range(0, 120, 2)]
+
+
 @pytest.mark.parametrize("changes", [2, 5, 9])
 def test_large_groups_join_in_parts(spark, monkeypatch, changes):
     """Copies of a few texts with some words changed, in groups of many parts."""
