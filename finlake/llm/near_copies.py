@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finlake.llm.common import stored
@@ -91,6 +91,16 @@ def _batch(rows: list[tuple[int, bytes, bytes, bool]]) -> Iterator[pa.RecordBatc
                                          ["bucket", "hashes", "owners", "met"])
 
 
+def _in_blocks(blocks: int, keys: np.ndarray, *more: np.ndarray) -> Iterator[tuple]:
+    """Equally long arrays dealt over ``blocks`` by the hash of ``keys``, one row a block."""
+    block = (mixed(keys.view(np.uint64)) % np.uint64(blocks)).astype(np.int64)
+    order = np.argsort(block, kind="stable")
+    edges = np.searchsorted(block[order], np.arange(blocks + 1))
+    for number, (at, end) in enumerate(zip(edges, edges[1:])):
+        if end > at:
+            yield number, *(values[order[at:end]].tobytes() for values in (keys, *more))
+
+
 def _partner_counts(docs: DataFrame, buckets: int) -> DataFrame:
     """(row, partners): how many of a document's first hashes other documents have too.
 
@@ -117,12 +127,7 @@ def _partner_counts(docs: DataFrame, buckets: int) -> DataFrame:
         _, owners, _, shared = _meet(read("hashes", ~group["met"], np.uint64), read("owners", ~group["met"], np.int64))
         owners = np.concatenate([owners[shared], read("owners", group["met"], np.int64)])
         each = np.concatenate([np.ones(int(shared.sum()), np.int64), read("hashes", group["met"], np.int64)])
-        rows, partners = _summed(owners, each)
-        block = (mixed(rows.view(np.uint64)) % np.uint64(blocks)).astype(np.int64)
-        order = np.argsort(block, kind="stable")
-        edges = np.searchsorted(block[order], np.arange(blocks + 1))
-        return pd.DataFrame([(number, rows[order[at:end]].tobytes(), partners[order[at:end]].tobytes())
-                             for number, (at, end) in enumerate(zip(edges, edges[1:])) if end > at], columns=["block", "rows", "partners"])
+        return pd.DataFrame(_in_blocks(blocks, *_summed(owners, each)), columns=["block", "rows", "partners"])
 
     def total(group: pd.DataFrame) -> pd.DataFrame:
         rows, partners = _summed(*(np.frombuffer(b"".join(group[column]), np.int64) for column in ("rows", "partners")))
@@ -191,13 +196,14 @@ def _levels(nodes: DataFrame) -> bytes:
     return levels.tobytes()
 
 
-def _meetings(nodes: DataFrame, buckets: int) -> DataFrame:
-    """Edges (a, b) that connect all linked sets, each to the first set its rarest hashes meet in.
+def _met_hashes(nodes: DataFrame, buckets: int) -> DataFrame:
+    """(block, a, b, met): how many of its rarest hashes each set ``a`` shares with ``b``, the first set that has them.
 
-    A set drops the edges with the fewest common hashes while their sum stays
-    below half of what it shares with any linked set. Two linked sets then keep
-    at least one common hash, and so a common first set.
+    Two sets share hashes in many buckets, so a bucket hands on its counts in a
+    few blocks; all those of a set are in the same one. What a set asks for is
+    given as its edge to itself.
     """
+    blocks = 32 + buckets // 16
     common = nodes.sparkSession.sparkContext.broadcast(_levels(nodes))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,20 +216,37 @@ def _meetings(nodes: DataFrame, buckets: int) -> DataFrame:
                 parts.append((values, ids[at + owner]))
             if parts:
                 hashes, owners, *_ = _meet(np.concatenate([p for p, _ in parts]), np.concatenate([o for _, o in parts]))
-                yield from _batch(list(_entry_rows(hashes, owners, buckets)))
+                asked = _asked(batch.column(2).to_numpy(zero_copy_only=False))
+                yield from _batch([*_entry_rows(hashes, owners, buckets), (int(ids[0]) % buckets, asked.tobytes(), ids.tobytes(), True)])
 
     def connect(group: pd.DataFrame) -> pd.DataFrame:
-        _, owners, heads, shared = _meet(np.frombuffer(b"".join(group["hashes"]), np.uint64), np.frombuffer(b"".join(group["owners"]), np.int64))
+        read = lambda column, rows, kind: np.frombuffer(b"".join(group[column][rows]), kind)
+        _, owners, heads, shared = _meet(read("hashes", ~group["met"], np.uint64), read("owners", ~group["met"], np.int64))
         first = np.repeat(owners[heads], np.diff(np.append(heads, len(owners))))
-        met = pd.DataFrame({"a": owners[shared], "b": first[shared]}).query("a != b")
-        return met.groupby(["a", "b"], as_index=False).size().rename(columns={"size": "met"})
+        met = pd.DataFrame({"a": owners[shared], "b": first[shared]}).query("a != b").groupby(["a", "b"], as_index=False).size()
+        sets, asked = read("owners", group["met"], np.int64), read("hashes", group["met"], np.int64)
+        columns = zip((met["a"], met["b"], met["size"]), (sets, sets, asked))
+        return pd.DataFrame(_in_blocks(blocks, *(np.concatenate(pair) for pair in columns)), columns=["block", "a", "b", "met"])
+
+    return nodes.select("id", "members", "size").mapInArrow(describe, _ENTRIES).groupBy("bucket").applyInPandas(connect, "block int, a binary, b binary, met binary")
+
+
+def _meetings(nodes: DataFrame, buckets: int) -> DataFrame:
+    """Edges (a, b) that connect all linked sets, each to the first set its rarest hashes meet in.
+
+    A set drops the edges with the fewest common hashes while their sum stays
+    below half of what it shares with any linked set. Two linked sets then keep
+    at least one common hash, and so a common first set.
+    """
+
+    def choose(group: pd.DataFrame) -> pd.DataFrame:
+        edges = pd.DataFrame({column: np.frombuffer(b"".join(group[column]), np.int64) for column in ("a", "b", "met")})
+        own = edges["a"] == edges["b"]
+        asked = edges[own].drop_duplicates("a").set_index("a")["met"]
+        edges = edges[~own].groupby(["a", "b"], as_index=False)["met"].sum().sort_values(["a", "met", "b"])
+        return edges.loc[edges.groupby("a")["met"].cumsum() * 2 >= edges["a"].map(asked), ["a", "b"]]
 
-    edges = (nodes.select("id", "members").mapInArrow(describe, _ENTRIES).groupBy("bucket").applyInPandas(connect, "a long, b long, met long")
-             .groupBy("a", "b").agg(F.sum("met").alias("met")))
-    least = Window.partitionBy("a").orderBy("met", "b").rowsBetween(Window.unboundedPreceding, 0)
-    asked = F.floor(F.ceil(F.col("size") * EXTRA) * PERCENT / 100)
-    return (edges.join(nodes.select(F.col("id").alias("a"), "size"), "a").withColumn("below", F.sum("met").over(least))
-            .filter((F.col("below") * 2 >= asked)).select("a", "b"))
+    return _met_hashes(nodes, buckets).groupBy("block").applyInPandas(choose, "a long, b long")
 
 
 _LINKED = "id long, node binary, root long, root_node binary, split boolean"
@@ -300,7 +323,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     sets = profiles.filter("members IS NOT NULL")
     chosen = sets.groupBy("node").agg(F.min("place").alias("place"))
     nodes = stored(sets.join(chosen, ["node", "place"], "left_semi").select(F.xxhash64("node").alias("id"), "node", "size", "members"), "distinct-sets")
-    groups = connected_components(_meetings(nodes, buckets))
+    groups = connected_components(stored(_meetings(nodes, buckets), "meetings"))
     roots = _joined(nodes, groups)
     placed = profiles.select("doc_id", "size", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     placed = stored(placed.select("doc_id", "size", "root"), "set-roots")

@@ -147,6 +147,17 @@ def test_a_common_passage_ties_no_groups_together(spark):
     assert sorted(map(sorted, met)) == [[n, n + 1] for n in range(0, 120, 2)]
 
 
+def test_sets_that_meet_in_many_buckets_take_few_rows(spark):
+    """Copies share hashes in all buckets; the rows handed on don't grow with their number."""
+    texts = [f"{words(0, 300, 9999)} ending{n}" for n in range(400)]
+    sets = [values.tobytes() for _, values, starts in shingles.shingle_sets(texts) for values in np.split(values, starts[1:-1])]
+    nodes = spark.createDataFrame(list(enumerate(sets)), "id long, members binary").withColumn("size", F.length("members") / 8)
+    assert near_copies._met_hashes(nodes.limit(100), 16).count() <= 16 * 33
+    assert near_copies._met_hashes(nodes, 16).count() <= 16 * 33
+    met = near_copies._meetings(nodes, 16).collect()
+    assert {row.a for row in met} == set(range(1, 400)) and {row.b for row in met if row.a == 399} == {0}
+
+
 @pytest.mark.parametrize("changes", [2, 5, 9])
 def test_large_groups_join_in_parts(spark, monkeypatch, changes):
     """Copies of a few texts with some words changed, in groups of many parts."""
