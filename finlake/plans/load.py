@@ -15,20 +15,23 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.operators.budget import variance_columns
 from finlake.operators.quality import check_constraints, normalize_nulls
 from finlake.operators.tables import assign_ids, insert_if_absent
 from finlake.sources.csv_ingest import conform_schema, csv_ingest
-from finlake.sources.tables import new_version, read_current, write_version
+from finlake.sources.tables import new_version, write_version
 
 # Column order of the loaded budget table: the stored variance columns sit
 # after the money columns.
 BUDGET_COLUMNS = ("fiscal_year", "dept", "quarter", "budget_usd", "forecast_usd", "actual_usd",
                   "variance_usd", "variance_pct", "notes", "created_at")
 
+# What adds up to a table's loaded amount.
+LOADED_AMOUNTS = {"general_ledger": "coalesce(debit, 0) + coalesce(credit, 0)", "budget_forecast": "actual_usd"}
+
 # The administrator account seeded after a load. The password hash is a
 # placeholder no password matches; operators set the real one.
 DEFAULT_ADMIN = {"email": "admin@fpa.example", "hashed_password": "!",
@@ -45,11 +48,15 @@ class LoadResult:
     target: str
     loaded_rows: int
     rejected_rows: int
+    loaded_amount: Decimal | None = None
 
 
-def accepted_rows(extract: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+def accepted_rows(extract: DataFrame, table: str, counts: Observation) -> tuple[DataFrame, DataFrame]:
     """(rows to load, with ids and stored columns; rows to quarantine, with ``violations``).
 
+    Writing the rows to load fills ``counts`` with ``loaded``, ``rejected`` and
+    the loaded ``amount``, so that nothing has to be read again to count it.
+
     An extract typed by :func:`finlake.sources.csv_ingest.conform_schema`
     carries ``parse_errors``; a value that did not parse is reported as
     'parse:COLUMN' instead of the 'not_null:COLUMN' its NULL would raise.
@@ -60,7 +67,10 @@ def accepted_rows(extract: DataFrame, table: str) -> tuple[DataFrame, DataFrame]
             "concat(parse_errors, array_except(violations, "
             "transform(parse_errors, e -> replace(e, 'parse:', 'not_null:'))))")).drop("parse_errors")
     broken = F.size("violations") > 0
-    good = checked.filter(~broken).drop("violations")
+    amount = F.expr(LOADED_AMOUNTS.get(table, "amount"))
+    counted = checked.observe(counts, F.count_if(~broken).alias("loaded"), F.count_if(broken).alias("rejected"),
+                              F.sum(F.when(~broken, amount)).alias("amount"))
+    good = counted.filter(~broken).drop("violations")
     if table == "budget_forecast":
         good = variance_columns(good).select(*BUDGET_COLUMNS)
     return assign_ids(good), checked.filter(broken)
@@ -74,25 +84,22 @@ def load_table(extract: DataFrame, table: str, target: str, quarantine: str | No
     :class:`ConstraintViolation` with the per-rule counts; nothing is written.
     Otherwise accepted rows are written as a new version of ``target`` and
     broken rows, with their rule names, as a new version of ``quarantine``.
+    The extract is read once more for these, unless it has none.
     """
-    spark = extract.sparkSession
-    good, bad = accepted_rows(extract, table)
+    counts = Observation()
+    good, bad = accepted_rows(extract, table, counts)
     if strict:
-        counts = bad.select(F.explode("violations").alias("rule")).groupBy("rule") \
+        broken = bad.select(F.explode("violations").alias("rule")).groupBy("rule") \
             .agg(F.count("*").alias("violating_rows")).orderBy("rule").collect()
-        if counts:
-            detail = ", ".join(f"{r.rule}: {r.violating_rows}" for r in counts)
+        if broken:
+            detail = ", ".join(f"{r.rule}: {r.violating_rows}" for r in broken)
             raise ConstraintViolation(f"{table}: {detail}")
     version = new_version()
-    written = write_version(good, target, version)
-    rejected = 0
-    if not strict:
-        if quarantine:
-            rejected = spark.read.parquet(write_version(bad, quarantine, version)).count()
-        else:
-            rejected = bad.count()
-    loaded = spark.read.parquet(written).count()
-    return LoadResult(table, target, loaded, rejected)
+    write_version(good, target, version)
+    found = counts.get
+    if quarantine and not strict:
+        write_version(bad if found["rejected"] else bad.limit(0), quarantine, version)
+    return LoadResult(table, target, found["loaded"], found["rejected"], found["amount"])
 
 
 def seed_admin(spark: SparkSession, users: DataFrame, target: str,
@@ -130,9 +137,6 @@ def load_finance_tables(spark: SparkSession, extracts: dict[str, DataFrame], use
     return results
 
 
-LOADED_AMOUNTS = {"general_ledger": "coalesce(debit, 0) + coalesce(credit, 0)", "budget_forecast": "actual_usd"}
-
-
 def load_csv_tables(spark: SparkSession, files: dict[str, str], warehouse: str, strict: bool = False,
                     multi_line: bool = True) -> DataFrame:
     """Load finance tables from CSV files (table name -> path) and report rows and amounts.
@@ -147,8 +151,7 @@ def load_csv_tables(spark: SparkSession, files: dict[str, str], warehouse: str,
     for table, path in files.items():
         typed = conform_schema(normalize_nulls(csv_ingest(spark, path, table, multi_line=multi_line)), table)
         result = load_table(typed, table, f"{warehouse}/{table}", f"{warehouse}/_quarantine/{table}", strict=strict)
-        amount = read_current(spark, result.target).agg(F.expr(f"sum({LOADED_AMOUNTS.get(table, 'amount')})")).first()[0]
-        report.append((table, result.loaded_rows, result.rejected_rows, amount or Decimal(0)))
+        report.append((table, result.loaded_rows, result.rejected_rows, result.loaded_amount or Decimal(0)))
     return spark.createDataFrame(report, "table_name string, loaded_rows bigint, rejected_rows bigint, loaded_amount decimal(27,2)")
 
 

@@ -53,6 +53,31 @@ def test_budget_load_quarantine_law_and_variance(spark):
     assert quarantined.filter(F.size("violations") == 0).count() == 0
 
 
+def test_load_counts_rows_while_it_writes_them(spark):
+    extract, read = budget_extract(spark), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def load(rows, quarantine, strict=False):
+        before, out = read.value, fresh_dir()
+        result = LD.load_table(rows.mapInArrow(counted, rows.schema), "budget_forecast", f"{out}/b", quarantine and f"{out}/q", strict)
+        assert read_current(spark, f"{out}/b").count() == result.loaded_rows
+        if quarantine:
+            held = read_current(spark, f"{out}/q")
+            assert held.count() == result.rejected_rows and held.columns == [*rows.columns, "violations"]
+        return result.loaded_rows, result.rejected_rows, result.loaded_amount, read.value - before
+
+    clean = extract.filter("quarter = 3")
+    assert load(extract, quarantine=False) == (4, 4, D("325.99"), 8)
+    assert load(extract, quarantine=True) == (4, 4, D("325.99"), 16)
+    assert load(clean, quarantine=True) == (1, 0, D("100.99"), 1)
+    assert load(clean, quarantine=False, strict=True) == (1, 0, D("100.99"), 2)
+    assert load(extract.filter("false"), quarantine=True) == (0, 0, None, 0)
+
+
 def test_strict_load_writes_nothing(spark):
     out = fresh_dir()
     with pytest.raises(LD.ConstraintViolation):
