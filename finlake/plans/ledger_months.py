@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.operators.quality import check_constraints
@@ -13,6 +13,8 @@ from finlake.schemas import LEDGER_BY_MONTH
 from finlake.sources.parts import read_parts, replace_parts
 from finlake.sources.tables import write_version, written
 
+MONTH = "CAST(trunc(txn_date, 'MM') AS DATE)"
+
 
 def read_ledger(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored ledger lines; a filter on ``month`` (its first day) reads only those months."""
@@ -31,19 +33,24 @@ def reload_months(extract: DataFrame, table_dir: str, last_load: dt.datetime | N
     """
     spark = extract.sparkSession
     checked = check_constraints(extract, "general_ledger")
-    write_version(checked.filter("size(violations) > 0"), f"{table_dir}/quarantine")
-    lines = checked.filter("size(violations) = 0").withColumn("month", F.expr("CAST(trunc(txn_date, 'MM') AS DATE)")).drop("violations")
-    late = lines if last_load is None else lines.filter(F.col("created_at") >= F.lit(last_load))
-    months = [row.month for row in late.select("month").distinct().collect()]
-
-    stored = read_ledger(spark, table_dir)
-    before = written(stored.groupBy("month").agg(F.count("*").alias("lines_before"), F.max("id").alias("last_id")), "months")
+    late = F.expr("size(violations) = 0")
+    if last_load is not None:
+        late &= F.col("created_at") >= F.lit(last_load)
+    found = Observation()
+    seen = checked.observe(found, F.collect_set(F.when(late, F.expr(MONTH))).alias("months"))
+    write_version(seen.filter("size(violations) > 0"), f"{table_dir}/quarantine")
+    months = found.get["months"]
+    replaced = F.col("month").isin(months)
+
+    totals = F.count("*").alias("lines"), F.sum("debit").alias("total_debit"), F.sum("credit").alias("total_credit")
+    before = written(read_ledger(spark, table_dir).groupBy("month").agg(*totals, F.max("id").alias("last_id")), "months")
     if months:
+        lines = checked.filter("size(violations) = 0").withColumn("month", F.expr(MONTH)).drop("violations")
         next_id = (before.agg(F.max("last_id")).first()[0] or 0) + 1
-        replace_parts(assign_ids(lines.filter(F.col("month").isin(months)), order_by=["txn_date"], start=next_id),
-                      f"{table_dir}/lines", "month", months)
-    after = read_ledger(spark, table_dir).groupBy("month").agg(
-        F.count("*").alias("lines_after"), F.sum("debit").alias("total_debit"), F.sum("credit").alias("total_credit"))
-    return after.join(before, "month", "left").select(
-        F.date_format("month", "yyyy-MM").alias("month"), F.col("month").isin(months).alias("reloaded"),
-        F.coalesce("lines_before", F.lit(0)).alias("lines_before"), "lines_after", "total_debit", "total_credit")
+        replace_parts(assign_ids(lines.filter(replaced), order_by=["txn_date"], start=next_id), f"{table_dir}/lines", "month", months)
+    # The other months keep their files, so their totals still hold.
+    after = before.filter(~replaced).drop("last_id").unionByName(
+        read_ledger(spark, table_dir).filter(replaced).groupBy("month").agg(*totals))
+    return after.join(before.select("month", F.col("lines").alias("lines_before")), "month", "left").select(
+        F.date_format("month", "yyyy-MM").alias("month"), replaced.alias("reloaded"),
+        F.coalesce("lines_before", F.lit(0)).alias("lines_before"), F.col("lines").alias("lines_after"), "total_debit", "total_credit")

@@ -20,6 +20,7 @@ from finlake.plans.ledger_months import read_ledger, reload_months
 from finlake.schemas import APP_USERS, STORED_KEYS
 from finlake.sources.extracts import read_extract
 from finlake.sources.parts import part_folders
+from finlake.sources.tables import read_current
 from tests.rows import TS, D, table
 
 
@@ -83,6 +84,37 @@ def test_reload_replaces_only_months_with_late_lines(spark, ledger):
     assert part_folders(spark, f"{work}/lines") == after
 
 
+def test_reload_reads_no_more_than_it_needs(spark, ledger):
+    work, read = folder(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    ledger = ledger.filter("txn_date BETWEEN '2026-01-01' AND '2026-06-30'")
+    reload_months(ledger.filter(F.col("created_at") < F.lit(LAST_LOAD)), work)
+    report = reload_months(ledger.mapInArrow(counted, ledger.schema), work, LAST_LOAD)
+    assert read.value <= 3 * ledger.count()     # once for the months and broken lines, twice to sort the new ones
+    assert "PartitionFilters: [month" in report._jdf.queryExecution().toString()    # only replaced months are read again
+
+
+def test_reload_of_odd_lines(spark, ledger):
+    work = folder()
+    assert reload_months(ledger.filter("false"), work).collect() == []
+    undated = ledger.limit(50).withColumn("txn_date", F.lit(None).cast("date"))
+    assert reload_months(undated, work).collect() == []
+    assert read_current(spark, f"{work}/quarantine").count() == 50
+    one = check_constraints(ledger, "general_ledger").filter("size(violations) = 0").drop("violations").limit(1)
+    one = spark.createDataFrame(one.collect(), ledger.schema)
+    (first,) = reload_months(one.union(one), work).collect()
+    assert (first.reloaded, first.lines_before, first.lines_after) == (True, 0, 2)
+    never_created = one.withColumn("created_at", F.lit(None).cast("timestamp"))
+    (second,) = reload_months(never_created, work, LAST_LOAD).collect()
+    assert (second.reloaded, second.lines_before, second.lines_after) == (False, 2, 2)
+    assert (second.total_debit, second.total_credit) == (first.total_debit, first.total_credit)
+
+
 def test_a_stopped_reload_leaves_the_ledger_as_it_was(spark, ledger, monkeypatch):
     work = folder()
     few = ledger.filter("txn_date BETWEEN '2026-01-01' AND '2026-06-30'")
