op12_hard_negatives: sort scores once for all windows

Symptom: Mining hard negatives spent much of its Python time choosing the best scores, not computing them.
Evidence: Each anchor's scores were copied and partitioned anew for each of its five positives; a small input took 238 Python CPU seconds per GB.
Fix: The scores are sorted once, every window finds its lowest kept score there, and only rows with surplus ties are counted through.
Effect: at 0.6 GB of input CPU 332 -> 197 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4884 -> 1431 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 219 -> 40 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 0.6 GB of input CPU 407 -> 255 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -98,10 +98,9 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
         for strip in strips(batches):
             scores = strip.scores()
             scores[strip.facts[:, :1] == strip.other_facts[:, 0]] = NOTHING
-            kept = np.zeros(scores.shape, bool)
+            kept, ranked = np.zeros(scores.shape, bool), np.sort(scores, axis=1)
             for top in strip.facts[:, 1:].T[:, :, None]:
-                fits = (scores >= -(-low * top // 100)) & (scores <= high * top // 100)
-                kept |= best(np.where(fits, scores, np.array(NOTHING, scores.dtype)), negatives)
+                kept |= best(scores, negatives, (-(-low * top // 100), high * top // 100), ranked)
             row, column = np.nonzero(kept)
             yield _keys(strip.ids[row], scores[row, column], strip.other_ids[column], True)
 

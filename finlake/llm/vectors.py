@@ -107,11 +107,25 @@ def strips(batches: Iterator[pa.RecordBatch]) -> Iterator[Strip]:
                 yield Strip(ids[part], numbers[part], facts[part], held)
 
 
-def best(scores: np.ndarray, k: int) -> np.ndarray:
-    """Marks the ``k`` highest scores of each row; ties go to the smaller column."""
-    real = scores > NOTHING
-    if scores.shape[1] <= k:
-        return real
-    edge = np.partition(scores, -k, axis=1)[:, -k, None]
-    above, level = scores > edge, scores == edge
-    return real & (above | (level & (level.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True))))
+def best(scores: np.ndarray, k: int, window: tuple[np.ndarray, np.ndarray] | None = None, ranked: np.ndarray | None = None) -> np.ndarray:
+    """Marks the ``k`` highest scores of each row; ties go to the smaller column.
+
+    With ``window``, each row's lowest and highest score to choose from, it also
+    needs ``ranked``, the scores sorted within rows, which serves any number of windows.
+    """
+    kept = scores > NOTHING
+    if window:
+        low, high = window
+        below = scores <= high
+        kept &= below & (scores >= low)
+        edge = np.take_along_axis(ranked, np.maximum(np.count_nonzero(below, axis=1)[:, None] - k, 0), axis=1)
+    elif scores.shape[1] <= k:
+        return kept
+    else:
+        edge = np.partition(scores, -k, axis=1)[:, -k, None]
+    kept &= scores >= edge
+    tied = np.flatnonzero(np.count_nonzero(kept, axis=1) > k)
+    level = kept[tied] & (scores[tied] == edge[tied])
+    above = kept[tied] & ~level
+    kept[tied] = above | (level & (level.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True)))
+    return kept

@@ -13,6 +13,7 @@ import pytest
 from finlake.llm.hard_negatives import hard_negatives
 from finlake.llm.top_k import exact_top_k
 from finlake.llm.tries import conversation_steps, end_digests, prefix_trie
+from finlake.llm.vectors import NOTHING, best
 
 VECTORS = "vec_id long, embedding array<double>, label int, score string, rank string, numbers string"
 NAN, INF = float("nan"), float("inf")
@@ -57,6 +58,24 @@ def test_few_candidates_and_other_lengths(spark):
         (1, 1, 2, -8192), (2, 1, 1, -8192), (3, 1, 4, 131072), (4, 1, 3, 131072)]
 
 
+@pytest.mark.parametrize("kind", [np.float32, np.float64, np.int64])
+@pytest.mark.parametrize("columns", [1, 5, 60])
+def test_best_scores_of_a_window(kind, columns):
+    rng = np.random.default_rng(7)
+    for spread in (3, 40, 100_000):      # few different scores tie often
+        scores = rng.integers(-spread, spread, (40, columns)).astype(kind)
+        scores[rng.random(scores.shape) < 0.3] = NOTHING
+        scores[0] = NOTHING
+        low, high = np.sort(rng.integers(-spread, spread, (2, 40, 1)), axis=0)
+        high[1] = low[1] - 1             # an empty window
+        for window, (least, most) in ((None, (low * 0 - spread, low * 0 + spread)), ((low, high), (low, high))):
+            want = np.zeros(scores.shape, bool)
+            for row, marked in enumerate(want):
+                fits = [at for at, score in enumerate(scores[row]) if least[row, 0] <= score <= most[row, 0]]
+                marked[sorted(fits, key=lambda at: (-scores[row, at], at))[:5]] = True
+            assert (best(scores, 5, window, np.sort(scores, axis=1)) == want).all()
+
+
 @pytest.mark.parametrize("blocks", [(16_384, 8192), (20, 7)])
 def test_hard_negatives(vectors, blocks):
     known = whole(vector_rows(), labelled=True)
